@@ -1,0 +1,142 @@
+"""Exact set similarity between vertices: shared sources (co-citation) and shared targets (mirrors).
+
+Sets are kept as flat rows ``(id, item)``, so one of any size is spread over many tasks. Vertices
+with equal sets are compared once, through a representative.
+"""
+
+from __future__ import annotations
+
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linkloom.operators.graph import both_ways, neighbor_pairs, out_degrees, reverse_edges, simple_edges
+from linkloom.operators.ordering import number_rows, top_per_group
+from linkloom.operators.skew import attach_ends, spread_join, tiled_join
+from linkloom.runtime.scratch import Snapshot, snapshot
+
+
+def equal_sets(members: DataFrame) -> Snapshot:
+    """``(id, size, representative)``, the last being the least id with the same 128-bit set fingerprint."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("low", "high")]
+    sets = snapshot(members.groupBy("id").agg(F.count("*").alias("size"), *halves))
+    fingerprint = ["size", "low", "high"]
+    firsts = sets.df.groupBy(*fingerprint).agg(F.min("id").alias("representative"))
+    return snapshot(spread_join(sets, firsts, fingerprint).select("id", "size", "representative"))
+
+
+def _representatives(sets: Snapshot) -> DataFrame:
+    return sets.df.where(F.col("id") == F.col("representative")).select("id", "size")
+
+
+def shared_counts(pairs: DataFrame, members: Snapshot, sets: Snapshot) -> DataFrame:
+    """``(src, dst, shared, either)`` for the distinct pairs that share an item.
+
+    The items of each pair's smaller set are looked up in the larger one.
+    """
+    src, dst, src_is_smaller = F.col("src"), F.col("dst"), F.col("src_size") <= F.col("dst_size")
+    probes = attach_ends(snapshot(pairs.select("src", "dst").distinct()), sets.df.select("id", "size")).select(
+        "src",
+        "dst",
+        (F.col("src_size") + F.col("dst_size")).alias("sizes"),
+        F.when(src_is_smaller, src).otherwise(dst).alias("id"),
+    )
+    larger = F.when(F.col("id") == src, dst).otherwise(src).alias("id")
+    lookups = snapshot(tiled_join(snapshot(probes), members, ["id"]).select("src", "dst", "sizes", larger, "item"))
+    hits = spread_join(lookups, members.df.select("id", "item"), ["id", "item"], "left_semi")
+    return hits.groupBy("src", "dst").agg(F.count("*").alias("shared"), (F.max("sizes") - F.count("*")).alias("either"))
+
+
+def _best_through_broad_sources(cited: Snapshot, sets: Snapshot, k: int) -> DataFrame:
+    """Pairs that include each vertex's ``k`` best partners among those that share two broad sources.
+
+    Two sets with two items in common share one that is the broadest of neither, so each set's
+    broadest source is left out of the search, and the broadest of all pairs nothing.
+    """
+    distinct = snapshot(spread_join(cited, _representatives(sets).where(F.col("size") > 1), ["id"]))
+    broadest = distinct.df.groupBy("id").agg(F.max(F.struct("fanout", "item"))["item"].alias("item"))
+    searched = snapshot(distinct.df.join(broadest, ["id", "item"], "left_anti").select("item", "id"))
+    meetings = tiled_join(searched.renamed("item", "src"), searched.renamed("item", "dst"), ["item"])
+    overlaps = snapshot(shared_counts(meetings, cited, sets).where(F.col("shared") > 1))
+
+    # One more than k, because a vertex may find itself among the best of its own set.
+    firsts = top_per_group(sets.df, ["representative"], ["id"], k + 1).select(F.col("representative").alias("dst"), "id")
+    best = top_per_group(spread_join(overlaps, firsts, ["dst"]), ["src"], [F.desc("shared"), "id"], k + 1)
+    partners = best.select(F.col("src").alias("representative"), F.col("id").alias("dst"))
+    return spread_join(sets, partners, ["representative"]).select(F.col("id").alias("src"), "dst")
+
+
+def cocited(edges: DataFrame, k: int = 5, narrow_limit: int = 64) -> DataFrame:
+    """For each ``id``, the ``k`` vertices that share the most sources with it, at least two.
+
+    Only sources with up to ``narrow_limit`` targets list their pairs, which is linear in the edges.
+    Broader sources, such as directories, count just the same but are never expanded: they are
+    looked up for the pairs found so far, and for the few best pairs that broad sources alone create.
+    """
+    links = snapshot(simple_edges(edges))
+    fanouts = out_degrees(links.df, "fanout").withColumnRenamed("id", "src")
+    citations = snapshot(spread_join(links, fanouts, ["src"])).df
+    is_narrow = F.col("fanout") <= narrow_limit
+
+    lists = citations.where(is_narrow).groupBy("src").agg(F.collect_list("dst").alias("targets"))
+    together = lists.select(F.explode("targets").alias("src"), "targets").select("src", F.explode("targets").alias("dst"))
+    counts = snapshot(together.where(F.col("src") < F.col("dst")).groupBy("src", "dst").agg(F.count("*").alias("shared"))).df
+
+    cited = snapshot(citations.where(~is_narrow).select(F.col("dst").alias("id"), F.col("src").alias("item"), "fanout"))
+    if cited.rows:
+        sets = equal_sets(cited.df)
+        candidates = neighbor_pairs(_best_through_broad_sources(cited, sets, k)).union(counts.select("src", "dst"))
+        through_broad = shared_counts(candidates, cited, sets).drop("either")
+        counts = counts.unionByName(through_broad).groupBy("src", "dst").agg(F.sum("shared").alias("shared"))
+
+    best = top_per_group(both_ways(counts.where(F.col("shared") > 1)), ["src"], [F.desc("shared"), "dst"], k)
+    sized = attach_ends(snapshot(best), out_degrees(reverse_edges(links.df), "sources"))
+    return sized.select(
+        F.col("src").alias("id"),
+        "place",
+        F.col("dst").alias("related"),
+        "shared",
+        (F.col("shared") / (F.col("src_sources") + F.col("dst_sources") - F.col("shared"))).alias("jaccard"),
+    )
+
+
+def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
+    return part * share.denominator >= whole * share.numerator
+
+
+def mirrors(edges: DataFrame, threshold: Fraction = Fraction(4, 5), least_targets: int = 5) -> DataFrame:
+    """All pairs ``src < dst`` whose sets of targets have a Jaccard similarity of ``threshold`` or more.
+
+    With each set ordered from its rarest target, two similar sets must meet within the first few
+    targets of both (prefix filtering), so popular targets bring no pairs together.
+    """
+    links = snapshot(simple_edges(edges).toDF("id", "item"))
+    sets = equal_sets(links.df)
+    compared = _representatives(sets).where(F.col("size") >= least_targets)
+    members = snapshot(spread_join(links, compared, ["id"]))
+    popularity = members.df.groupBy("item").agg(F.count("*").alias("popularity"))
+    ordered = number_rows(snapshot(spread_join(members, popularity, ["item"])).df, ["popularity", "item"], "pos", ["id"])
+
+    def prefixes(end: str, least_overlap: Fraction) -> Snapshot:
+        rest = F.col("size") - F.col("pos")
+        rows = ordered.where(_reaches(rest, F.col("size"), least_overlap) & (F.col("popularity") > 1))
+        return snapshot(rows.select("item", "id", "size", rest).toDF("item", end, f"{end}_size", f"{end}_rest"))
+
+    meetings = tiled_join(prefixes("src", 2 * threshold / (1 + threshold)), prefixes("dst", threshold), ["item"])
+    src_size, dst_size = F.col("src_size"), F.col("dst_size")
+    smaller_first = (src_size < dst_size) | ((src_size == dst_size) & (F.col("src") < F.col("dst")))
+    can_qualify = _reaches(F.least("src_rest", "dst_rest"), src_size + dst_size, threshold / (1 + threshold))
+    overlaps = shared_counts(meetings.where(smaller_first & can_qualify), links, sets)
+    similar = overlaps.where(_reaches(F.col("shared"), F.col("either"), threshold))
+
+    groups = snapshot(similar.union(compared.select("id", "id", "size", "size")))
+    copies = snapshot(sets.df.select("representative", "id"))
+    one_end = snapshot(tiled_join(groups, copies.renamed("src", "one"), ["src"]))
+    pairs = tiled_join(one_end, copies.renamed("dst", "other"), ["dst"])
+    return pairs.where((F.col("src") != F.col("dst")) | (F.col("one") < F.col("other"))).select(
+        F.least("one", "other").alias("src"),
+        F.greatest("one", "other").alias("dst"),
+        "shared",
+        (F.col("shared") / F.col("either")).alias("jaccard"),
+    )
