@@ -106,6 +106,7 @@ def extract_in_ranges(
     crawl: Crawl,
     domains: Sequence[str],
     ranges: int = 4,
+    *,
     before_publish: Callable[[int], None] | None = None,
 ) -> Report:
     """Count page links range by range into the table ``edges``, going on where an earlier run stopped.

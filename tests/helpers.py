@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+import random
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linkloom.sinks.tables import VersionedTable
 from linkloom.sources.tables import SCHEMAS
 
 
@@ -66,3 +71,26 @@ def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection,
     assert result.dtypes == result.sparkSession.createDataFrame(expected.schema.empty_table()).dtypes
     assert_rows(result, expected, tolerance)
     return expected.num_rows
+
+
+def random_graph(seed: int, vertices: int = 40, arcs: int = 90) -> list[tuple[int, int]]:
+    """Arcs with repeats, self-loops, dead ends, ids beyond 32 bits, and a hub at each end."""
+    rng = random.Random(seed)
+    ids = [rng.randrange(-(2**40), 2**40) for _ in range(vertices)]
+    pairs = [(rng.choice(ids[: -vertices // 5]), rng.choice(ids)) for _ in range(arcs)]
+    hubs = [(ids[0], other) for other in ids[::3]] + [(other, ids[1]) for other in ids[: vertices // 2]]
+    return pairs + hubs + pairs[:7] + [(ids[2], ids[2])]
+
+
+@contextmanager
+def stop_before_publishing(table_name: str) -> Iterator[None]:
+    """Expect the block to crash at the moment when it has written, but not yet published, a table."""
+    publish = VersionedTable.publish
+
+    def crash(table: VersionedTable, *arguments, **progress) -> None:
+        if table.path.endswith(f"/{table_name}"):
+            raise InterruptedError("planned stop")
+        publish(table, *arguments, **progress)
+
+    with patch.object(VersionedTable, "publish", crash), pytest.raises(Exception, match="planned stop"):
+        yield
