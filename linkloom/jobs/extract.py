@@ -21,11 +21,21 @@ from linkloom.operators.records import parse_wat
 from linkloom.runtime import files
 from linkloom.runtime.reports import Report, write_report
 from linkloom.runtime.scratch import Snapshot, cleaned_up, snapshot
-from linkloom.sinks.tables import VersionedTable
+from linkloom.sinks.tables import MergedTable
 from linkloom.sinks.text import write_edges, write_edges_by_domain
 from linkloom.sources.archives import Crawl, read_manifest, scan_archives, scan_crawl
 
-COUNTED_EDGES = "label string, src string, dst string, link_count long, first_range int"
+
+class CountedEdges(MergedTable):
+    """The table that :func:`extract_in_ranges` keeps: each edge's links, and the first range with one."""
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        schema = "label string, src string, dst string, link_count long, first_range int"
+        super().__init__(spark, f"{output}/edges", ["label", "src", "dst"], schema)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        totals = [F.sum("link_count").alias("link_count"), F.min("first_range").alias("first_range")]
+        return rows.groupBy(*self.keys).agg(*totals)
 
 
 def _digest(judged: DataFrame, level: str, src: str, targets: str) -> Snapshot:
@@ -120,7 +130,7 @@ def extract_in_ranges(
         raise ValueError("at least one range is needed")
     lines = snapshot(read_manifest(spark, crawl), checksum=F.bit_xor(F.xxhash64("line_pos", "archive_path")))
     plan = {"manifest": lines.metrics["checksum"], "ranges": ranges, "domains": list(domains)}
-    table = VersionedTable(spark, f"{output}/edges", COUNTED_EDGES)
+    table = CountedEdges(spark, output)
     if table.progress.get("plan", plan) != plan:
         raise ValueError(f"{output} was begun with another manifest, domain list or number of ranges")
 
@@ -130,16 +140,11 @@ def extract_in_ranges(
         with cleaned_up():
             digest = digest_pages(scan_archives(archives.where(F.col("range_no") == number), crawl.prefix), domains)
             counted = edge_counts(labelled_links(digest, domains), "link_count", ["label"])
-            merged = (
-                table.read()
-                .unionByName(counted.withColumn("first_range", F.lit(number)))
-                .groupBy("label", "src", "dst")
-                .agg(F.sum("link_count").alias("link_count"), F.min("first_range").alias("first_range"))
-            )
-            folder = table.stage(merged)
+            counted = counted.withColumn("first_range", F.lit(number))
+            folders = table.stage_merge(counted)
         if before_publish:
             before_publish(number)
         so_far = table.progress.get("counters", {})
         counters = {name: so_far.get(name, 0) + count for name, count in digest.metrics.items()}
-        table.publish([folder], merged.schema, plan=plan, finished_ranges=number + 1, counters=counters)
+        table.publish(folders, counted.schema, plan=plan, finished_ranges=number + 1, counters=counters)
     return table.progress["counters"]

@@ -13,7 +13,7 @@ from linkloom.operators.counters import exceptions, records_in
 from linkloom.operators.domains import validate_labels
 from linkloom.operators.graph import edge_counts
 from linkloom.operators.host_links import host_pairs, judge_hosts
-from linkloom.operators.ordering import with_places
+from linkloom.operators.ordering import rank_order, with_places
 from linkloom.operators.pagerank import (
     ITERATIONS,
     RESET,
@@ -83,9 +83,9 @@ def rank_indexed_graph(
 
 
 def _write_ranking(ranks: DataFrame, output: str, key: str, by: Sequence[str] = ()) -> None:
-    placed = with_places(ranks.withColumnRenamed("id", key), key, by).orderBy(*by, "place")
-    write_ranks(placed, f"{output}/ranks", key, by=by)
-    placed.write.parquet(f"{output}/places")
+    named = ranks.withColumnRenamed("id", key)
+    write_ranks(named.orderBy(*by, *rank_order(key)), f"{output}/ranks", key, by=by)
+    with_places(named, key, by).write.parquet(f"{output}/places")
 
 
 @cleaned_up()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.columns import compute_once
 from linkloom.operators.graph import both_ways, distinct_edges
-from linkloom.operators.propagation import pinned_graph
+from linkloom.operators.propagation import PLAIN_STATE_BYTES, pinned_graph
 
 _HASH_BITS = 64
 
@@ -34,7 +34,8 @@ def embed_vertices(edges: DataFrame, dimensions: int = 32, steps: int = 4, stay:
     }
     weight = F.coalesce("share", F.lit(stay))
     sums = [F.sum(F.col(name) * weight).alias(name) for name in names]
-    with pinned_graph(distinct_edges(both_ways(edges.select("src", "dst"))), memory=True) as graph:
+    ties = distinct_edges(both_ways(edges.select("src", "dst")))
+    with pinned_graph(ties, memory=True, state_bytes=PLAIN_STATE_BYTES + 8 * dimensions) as graph:
         start = graph.vertices().withColumns(signs)
         smoothed = graph.iterate(start, lambda state: graph.receive(graph.send(state)).agg(*sums), steps)
     vectors = smoothed.select("id", F.array(*names).alias("vector"))

@@ -58,7 +58,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
             histogram = graph.receive(graph.send(state), "core").agg(*tally)
             return histogram.withColumn("supported", F.least(core, at_least)).groupBy("id").agg(*update)
 
-        cores = graph.settle(graph.vertices().withColumn("core", F.lit(_GREATEST_LONG)), step)
+        cores = graph.settle(graph.vertices().withColumn("core", F.lit(_GREATEST_LONG)), step, steps_per_job=6).df
     return cores.select("id", core.cast("int").alias("core_number"))
 
 

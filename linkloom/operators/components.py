@@ -1,14 +1,14 @@
-"""Reachability: distances, weak and strong components, and the bow tie of a web graph."""
+"""Weak and strong components, and the bow tie of a web graph."""
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.floods import lowest_labels
 from linkloom.operators.graph import (
     both_ways,
     distinct_edges,
@@ -17,37 +17,12 @@ from linkloom.operators.graph import (
     vertex_degrees,
     vertices,
 )
-from linkloom.operators.propagation import is_memory, pinned_graph
 from linkloom.operators.skew import attach_ends, spread_join
 from linkloom.runtime.scratch import Snapshot, materialize, snapshot
 
 _LEAST_LONG = -(2**63)
 
 
-def lowest_labels(edges: DataFrame, start: DataFrame, by: Sequence[str] = (), per_edge: int = 0) -> DataFrame:
-    """Flood the graph from ``start`` ``(*by, id, label)``; each vertex keeps the lowest label it is sent.
-
-    A label grows by ``per_edge`` on every edge. Only vertices whose label has just fallen send
-    it on. Vertices that nothing reaches, and start vertices without an edge, have no row.
-    """
-    label = F.col("label")
-    travels = is_memory() | F.col("changed")
-    own, offered = F.min(F.when(is_memory(), label)), F.min(F.when(~is_memory(), label + per_edge))
-    update = [F.least(own, offered).alias("label"), (~own.eqNullSafe(F.least(own, offered))).alias("changed")]
-    with pinned_graph(edges.select(*by, "src", "dst"), by, memory=True) as graph:
-        return graph.settle(
-            start.withColumn("changed", F.lit(True)),
-            lambda state: graph.receive(graph.send(state).where(travels)).agg(*update),
-        )
-
-
-def distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """``(id, distance)``: the fewest edges from any ``id`` of ``sources`` to each vertex they reach."""
-    start = sources.select("id", F.lit(0).alias("label"))
-    reached = lowest_labels(edges, start, per_edge=1).unionByName(start)
-    return reached.groupBy("id").agg(F.min("label").alias("distance"))
-
-
 def _name_groups(labels: DataFrame) -> DataFrame:
     """From ``(id, label)`` to ``(id, component, component_size)``, naming each group by its least id."""
     stored = snapshot(labels)
@@ -99,17 +74,16 @@ def _strong_labels(edges: DataFrame) -> DataFrame:
     remaining = snapshot(drop_self_links(edges))
     found = [remaining.df.limit(0).toDF("id", "label")]
     pivot = F.lit(_best_connected(remaining.df)).cast("long")
+    each_way = F.explode(F.lit([True, False])).alias("forward")
+    up, down = (F.min(F.when(F.col("forward") == way, F.col("label"))) for way in (True, False))
     for phase in itertools.count():
         if not remaining.rows:
             break
         # Hashing one 64-bit value is a bijection, so priorities are unique. The pivot gets the lowest.
         priority = F.xxhash64(F.lit(phase), "id").bitwiseXOR(F.xxhash64(F.lit(phase), pivot)).bitwiseXOR(_LEAST_LONG)
-        start = vertices(remaining.df).select(F.explode(F.lit([True, False])).alias("forward"), "id", priority.alias("label"))
+        start = vertices(remaining.df).select(each_way, "id", priority.alias("label"))
         flooded = lowest_labels(both_ways(remaining.df), start, by=["forward"])
-        forward, label = F.col("forward"), F.col("label")
-        learned = snapshot(
-            flooded.groupBy("id").agg(F.min(F.when(forward, label)).alias("up"), F.min(F.when(~forward, label)).alias("down"))
-        )
+        learned = snapshot(flooded.groupBy("id").agg(up.alias("up"), down.alias("down")))
         done = F.col("up") == F.col("down")
         roots = learned.df.where(done & (F.col("up") == priority)).select("up", F.col("id").alias("label"))
         found.append(spread_join(learned, roots, ["up"]).where(done).select("id", "label"))
@@ -151,9 +125,8 @@ def strong_components(arcs: DataFrame) -> DataFrame:
 def _regions_around(edges: DataFrame, pivot: int | None) -> DataFrame:
     """The bow tie whose core is the strong component of ``pivot``, from three floods run together."""
     ways = F.array(F.when(F.col("forward"), "out").otherwise("in"), F.lit("any"))
-    start = edges.sparkSession.range(1).select(
-        F.explode(F.lit(["out", "in", "any"])).alias("way"), F.lit(pivot).cast("long").alias("id"), F.lit(0).alias("label")
-    )
+    origin = vertices(edges).where(F.col("id") == pivot)
+    start = origin.select(F.explode(F.lit(["out", "in", "any"])).alias("way"), "id", F.lit(0).alias("label"))
     reached = lowest_labels(both_ways(edges).withColumn("way", F.explode(ways)), start, by=["way"])
     out, into, attached = (F.bool_or(F.col("way") == way) for way in ("out", "in", "any"))
     region = F.when(out & into, "core").when(into, "in").when(out, "out").when(attached, "attached")

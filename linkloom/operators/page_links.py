@@ -7,6 +7,7 @@ their page's array, where their order is at hand, and nothing is shuffled before
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +49,10 @@ def resolve_links(pages: DataFrame) -> DataFrame:
     return resolved.select(*links.columns, "_resolved.*")
 
 
-def _verdicts(links: Column, src: Column, domain: Column) -> Column:
-    """``struct<failure, dst>`` per link; both are null for a link that is merely skipped."""
+@cache
+def _verdicts() -> Column:
+    """``struct<failure, dst>`` per link of a keyed page; both are null for a link that is merely skipped."""
+    links, src, domain = F.col("links"), F.col("src"), F.col("domain")
 
     def resolve(link: Column) -> Column:
         resolved = F.when(is_anchor(link["path"], link["url"]), urls.resolve_href(src, link["url"]))
@@ -75,9 +78,7 @@ def judge_pages(pages: DataFrame, domains: Sequence[str], on_error: str = "abort
     link; ``first_failure``, the position of the first link that fails; and ``targets``, the pages
     linked to, with repeats. ``page_exception`` marks an error in the URL or in that first failure.
     """
-    usable = F.col("key_status") == "ok"
-    verdicts = F.when(usable, _verdicts(F.col("links"), F.col("src"), F.col("domain")))
-    judged = compute_once(key_pages(pages, domains), verdicts=verdicts)
+    judged = compute_once(key_pages(pages, domains), verdicts=F.when(F.col("key_status") == "ok", _verdicts()))
     failures = F.transform("verdicts", lambda link, pos: F.when(link["failure"].isNotNull(), pos))
     judged = compute_once(judged, first_failure=F.array_min(failures))
 

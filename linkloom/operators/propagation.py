@@ -28,6 +28,8 @@ DEFAULT_ARCS_PER_TASK = 5_000_000
 
 # Below this, starting a task costs more than the work in it.
 _LEAST_ARCS_PER_TASK = 25_000
+# The size of a vertex's state that the number of arcs per task allows for: a name and a few numbers.
+PLAIN_STATE_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -70,16 +72,17 @@ class PinnedGraph:
             previous.drop()
         return stored.df
 
-    def settle(self, state: DataFrame, step: Step, steps_per_job: int = STEPS_PER_JOB // 2) -> DataFrame:
-        """Repeat ``step`` until no row of the state is marked ``changed``."""
-        previous = None
-        while True:
-            stored = self.run(repeat(step, state, steps_per_job), changed=F.count_if("changed"))
-            if previous:
-                previous.drop()
-            if not stored.metrics["changed"]:
-                return stored.df.drop("changed")
-            state, previous = stored.df, stored
+    def settle(
+        self, state: DataFrame, step: Step, steps_per_job: int, max_jobs: float = math.inf, **metrics: Column
+    ) -> Snapshot:
+        """Repeat ``step`` until no row of the state is marked ``changed``, which is also a metric."""
+        metrics["changed"] = F.count_if("changed")
+        stored, jobs = self.run(repeat(step, state, steps_per_job), **metrics), 1
+        while stored.metrics["changed"] and jobs < max_jobs:
+            previous, stored = stored, self.run(repeat(step, stored.df, steps_per_job), **metrics)
+            previous.drop()
+            jobs += 1
+        return stored
 
 
 def is_memory() -> Column:
@@ -94,14 +97,18 @@ def repeat(step: Step, state: DataFrame, times: int) -> DataFrame:
     return state
 
 
-def _loop_settings(partitions: int) -> dict[str, int | bool]:
+def _loop_settings(partitions: int) -> dict[str, str | int | bool]:
     return {
         # Messages must land in the partitions of the cached arcs, so their number may not adapt.
         "spark.sql.shuffle.partitions": partitions,
         "spark.sql.adaptive.enabled": False,
         # All steps can then share one compiled class.
         "spark.sql.codegen.useIdInClassName": False,
+        # These take time on a long chain of joins and find nothing to improve in it.
         "spark.sql.constraintPropagation.enabled": False,
+        "spark.sql.optimizer.dynamicPartitionPruning.enabled": False,
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": False,
+        "spark.sql.ui.explainMode": "simple",
     }
 
 
@@ -129,17 +136,20 @@ def _place(arcs: DataFrame, stored: DataFrame, hubs: HotKeys, partitions: int) -
 
 
 @contextmanager
-def pinned_graph(edges: DataFrame, by: Sequence[str] = (), memory: bool = False) -> Iterator[PinnedGraph]:
+def pinned_graph(
+    edges: DataFrame, by: Sequence[str] = (), memory: bool = False, state_bytes: int = PLAIN_STATE_BYTES
+) -> Iterator[PinnedGraph]:
     """Hold edges, one row per ``(*by, src, dst)``, ready for iteration.
 
     A column ``weight`` weights the shares; other columns just stay on the arcs.
     Sources with very many arcs are split over several tasks. Very popular targets need no such
-    care, because each task combines its messages before the shuffle.
+    care, because each task combines its messages before the shuffle. A task holds the state of its
+    vertices in memory, so more ``state_bytes`` per vertex make for more and smaller tasks.
     """
     spark = edges.sparkSession
     weighted = edges if "weight" in edges.columns else edges.withColumn("weight", F.lit(1))
     stored = snapshot(weighted.withColumnRenamed("src", "id"))
-    partitions = _partition_count(spark, stored.rows)
+    partitions = _partition_count(spark, stored.rows * max(1, state_bytes // PLAIN_STATE_BYTES))
     hubs = HotKeys.find(stored, [*by, "id"], partitions)
     arcs = _with_memory_arcs(stored.df, by) if memory else stored.df
     with sql_settings(spark, _loop_settings(partitions)):

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.urls import page_host, same_site
-from linkloom.operators.components import distances
+from linkloom.operators.floods import distances
 from linkloom.operators.graph import drop_self_links, simple_edges
 from linkloom.operators.ordering import rank_order, top_per_group
 from linkloom.operators.skew import attach_ends, hot_vertices
+from linkloom.runtime.scratch import materialize
 
 
 def with_host(index: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def click_depths(arcs: DataFrame, index: DataFrame) -> DataFrame:
     """``(page_id, host, depth)``: the fewest links inside the host from one of its home pages, or null."""
     inside = attach_ends(drop_self_links(arcs), _hosts(index)).where(F.col("src_host") == F.col("dst_host"))
     homes = index.where(_is_home()).select(F.col("page_id").alias("id"))
-    depths = distances(simple_edges(inside), homes).toDF("page_id", "depth")
+    depths = distances(materialize(simple_edges(inside)), homes).toDF("page_id", "depth")
     return with_host(index).join(depths, "page_id", "left").select("page_id", "host", "depth")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.operators import backlinks, cohesion, similarity
+from linkloom.operators import backlinks, cocitation, cohesion, mirrors
 from linkloom.sources.tables import read_host_links
 
 
@@ -15,13 +15,14 @@ def host_link_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cocited_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each host, the five hosts most often linked from the same sites."""
-    related = similarity.cocited(read_host_links(spark, data_dir), k=5)
+    related = cocitation.cocited(read_host_links(spark, data_dir), k=5)
     return related.toDF("host", "place", "related_host", "shared_sources", "jaccard")
 
 
 def mirror_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of hosts with nearly the same out-links, whose votes ranking counts twice."""
-    return similarity.mirrors(read_host_links(spark, data_dir)).toDF("host_a", "host_b", "shared_targets", "jaccard")
+    pairs = mirrors.mirror_pairs(read_host_links(spark, data_dir))
+    return pairs.toDF("host_a", "host_b", "shared_targets", "jaccard")
 
 
 def host_triangles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ appears leaves the table as it was. Each table has one writer at a time, and not
 from __future__ import annotations
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import Any
 
@@ -81,19 +82,28 @@ class VersionedTable:
         return [f"{self.path}/data/{name}" for name in names if name not in self.folders]
 
 
-class KeyedTable(VersionedTable):
-    """A table with one row per key, in which a merge writes only the rows that it changes.
+class MergedTable(VersionedTable, ABC):
+    """A table with one row per key, in which a merge writes only its own rows.
 
-    Reading takes each key's newest row. Every ``compact_after`` merges the table is rewritten,
-    which bounds both the number of folders and the rows per key.
+    A key's rows are combined when they are read. Every ``compact_after`` merges the table is
+    rewritten, which bounds both the number of folders and the rows per key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str = "", compact_after: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str = "", compact_after: int = 16
+    ) -> None:
         super().__init__(spark, path, schema)
         self.keys, self.compact_after = list(keys), compact_after
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self.keys, [F.desc("_version")]).where(~F.col("_deleted"))
+    @abstractmethod
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        """Reduce stored rows to at most one per key."""
+
+    def stage_merge(self, rows: DataFrame) -> list[str]:
+        """Write what merging ``rows`` takes, and return the folders to :meth:`publish`."""
+        if len(self.folders) < self.compact_after:
+            return [*self.folders, self.stage(rows)]
+        return [self.stage(self._combine(super().read().unionByName(rows)))]
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching`` in its key columns."""
@@ -102,12 +112,20 @@ class KeyedTable(VersionedTable):
             return rows
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi").select(*rows.columns)
-        return self._newest(rows).drop("_version", "_deleted")
+        return self._combine(rows)
+
+
+class KeyedTable(MergedTable):
+    """A merged table in which each key's newest row counts."""
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, self.keys, [F.desc("_version")]).where(~F.col("_deleted"))
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that agree with a row of ``matching`` in its key columns."""
+        return super().read(matching).drop("_version", "_deleted")
 
     def merge(self, rows: DataFrame, delete_where: Column | bool = False, **progress: Any) -> None:
         """Insert or update ``rows``, one per key; those that meet ``delete_where`` are deleted instead."""
         changes = rows.withColumns({"_version": F.lit(self.version + 1), "_deleted": F.lit(delete_where)})
-        if len(self.folders) < self.compact_after:
-            self.append(changes, **progress)
-        else:
-            self.replace(self._newest(super().read().unionByName(changes)), **progress)
+        self.publish(self.stage_merge(changes), changes.schema, **progress)

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from linkloom.operators.ordering import number_rows
 from linkloom.runtime import files
+from linkloom.runtime.scratch import snapshot
 from linkloom.sources import warc
 
 ARCHIVES_PER_TASK = 16
@@ -81,16 +82,17 @@ def scan_locations(archives: DataFrame) -> DataFrame:
 def scan_archives(archives: DataFrame, prefix: str) -> DataFrame:
     """Deal the distinct ``archive_path`` values out to tasks and scan each file once."""
     spark = archives.sparkSession
-    paths = archives.select("archive_path").distinct()
-    count = paths.count()
-    tasks = max(1, min(count, spark.sparkContext.defaultParallelism), math.ceil(count / ARCHIVES_PER_TASK))
+    paths = snapshot(archives.select("archive_path").distinct())
+    tasks = max(1, min(paths.rows, spark.sparkContext.defaultParallelism), math.ceil(paths.rows / ARCHIVES_PER_TASK))
     location = F.concat(F.lit(files.qualified(spark, prefix) + "/"), "archive_path")
-    return scan_locations(paths.repartition(tasks).withColumn("location", location))
+    return scan_locations(paths.df.repartition(tasks).withColumn("location", location))
 
 
 def scan_crawl(spark: SparkSession, crawl: Crawl) -> DataFrame:
     """Scan the archives of a manifest range, closing rows included; no other file is opened."""
-    return scan_archives(read_manifest(spark, crawl), crawl.prefix)
+    is_whole = crawl.first <= 0 and crawl.last is None
+    listed = spark.read.text(crawl.manifest).toDF("archive_path") if is_whole else read_manifest(spark, crawl)
+    return scan_archives(listed, crawl.prefix)
 
 
 def records_of(scan: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from linkloom.sinks.tables import VersionedTable
 from linkloom.sources.archives import list_archives, scan_locations
 from linkloom.sources.text import good_lines, parse_edge_lines
 from linkloom.streaming.feeds import Feed, is_due, publish_batches
+from linkloom.streaming.repeats import new_rows
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
@@ -40,8 +41,9 @@ def start_archive_page_graphs(spark: SparkSession, feed: Feed, output: str, doma
     relative = F.substr("path", F.lit(len(files.qualified(spark, feed.folder)) + 2))
     arrived = feed.read(spark, _BINARY_FILES, "binaryFile").select(relative, "path").toDF("archive_path", "location")
     judged = judge_pages(parse_wat(scan_locations(arrived)), domains)
+    bad_archive = F.when(F.col("archive_status") != "ok", F.col("archive_path"))
     findings = (
-        judged.select(F.when(F.col("archive_status") != "ok", F.col("archive_path")).alias("archive_path"), "src", "targets")
+        judged.select(bad_archive.alias("archive_path"), "src", "targets")
         .withColumn("domain", F.explode_outer(domains_in(F.col("src"), domains)))
         .select("archive_path", "domain", "src", F.explode_outer("targets").alias("dst"))
         .where(F.col("archive_path").isNotNull() | (F.col("domain").isNotNull() & F.col("dst").isNotNull()))
@@ -57,7 +59,7 @@ def start_archive_page_graphs(spark: SparkSession, feed: Feed, output: str, doma
         if is_due(edges, batch_id):
             edges.append(new.drop("archive_path").dropna(), batch=batch_id)
 
-    return publish_batches(findings.dropDuplicates(), feed, output, publish)
+    return publish_batches(new_rows(findings), feed, output, publish)
 
 
 def ranking_table(spark: SparkSession, output: str) -> VersionedTable:
@@ -76,4 +78,4 @@ def start_rank_refresh(spark: SparkSession, feed: Feed, output: str, iterations:
             ranking.replace(pagerank_fixed(edges.read(), iterations).withColumnRenamed("id", "page"), batch=batch_id)
 
     lines = parse_edge_lines(feed.read(spark, "line_text string", "text"))
-    return publish_batches(good_lines(lines, "src", "dst").dropDuplicates(), feed, output, publish)
+    return publish_batches(new_rows(good_lines(lines, "src", "dst")), feed, output, publish)

@@ -13,6 +13,7 @@ from linkloom.operators.records import json_records, parse_wat
 from linkloom.sinks.tables import KeyedTable
 from linkloom.sources.tables import SCHEMAS
 from linkloom.streaming.feeds import Feed, keep_current
+from linkloom.streaming.repeats import first_deliveries
 
 
 def edge_count_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -26,7 +27,7 @@ def start_host_edge_counts(spark: SparkSession, feed: Feed, output: str) -> Stre
     judged = judge_hosts(parse_wat(json_records(feed.read(spark, SCHEMAS["wat_records"]))))
     linking = judged.where(F.array_size("target_hosts") > 0).select("record_id", "fetched_at", "host", "target_hosts")
     counts = (
-        host_pairs(linking.dropDuplicates(["record_id"]), "fetched_at")
+        host_pairs(first_deliveries(linking, "record_id"), "fetched_at")
         .groupBy("src", "dst")
         .agg(
             F.count("*").alias("link_count"),
@@ -51,7 +52,7 @@ def start_crawl_counters(spark: SparkSession, feed: Feed, output: str) -> Stream
     )
     is_usable = F.col("status") == "ok"
     counters = (
-        slim.dropDuplicates(["record_id"])
+        first_deliveries(slim, "record_id")
         .groupBy("fetch_day")
         .agg(
             F.count("*").alias("records"),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from linkloom.operators import components
+from linkloom.operators import components, floods
 from linkloom.plans import structure
 from tests import brute_force
 from tests.helpers import assert_rows, frame, random_graph
@@ -52,10 +52,18 @@ def test_the_core_need_not_hold_the_best_connected_vertex(spark, arcs):
 
 
 def test_distances_run_to_any_depth(spark):
-    found = components.distances(frame(spark, RING + LONERS), frame(spark, [(1,), (99,)], "id long"))
+    found = floods.distances(frame(spark, RING + LONERS), frame(spark, [(1,), (99,)], "id long"))
     assert_rows(found, [(no, no - 1) for no in range(1, 21)] + [(99, 0)])
 
 
+def test_long_chains_are_crossed_by_shortcuts(spark):
+    one_way = [(no, no + 1) for no in range(600)] + [(no, 0) for no in range(600)]
+    two_way = [arc for no in range(600, 1_200) for arc in [(no, no + 1), (no + 1, no)]]
+    arcs = [*one_way, *two_way, (100, 300), (700, 1_100), (2_000, 5)]
+    found = floods.distances(frame(spark, arcs), frame(spark, [(0,)], "id long"))
+    assert_rows(found, brute_force.distances(brute_force.targets_of(arcs), 0).items())
+
+
 def test_weak_components_of_the_sample_graph(spark, data_dir, page_arcs):
     assert_rows(structure.weak_components(spark, data_dir), _weak_rows(page_arcs))
 

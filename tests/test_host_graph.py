@@ -6,7 +6,7 @@ import random
 import duckdb
 import pytest
 
-from linkloom.operators import cohesion, similarity
+from linkloom.operators import cocitation, cohesion, mirrors
 from linkloom.plans import hosts, hosts_sql, models
 from linkloom.runtime.reports import read_report
 from tests import brute_force
@@ -44,18 +44,27 @@ def host_edges(duck):
 
 @pytest.mark.parametrize("narrow_limit", [0, 30, 100])
 def test_cocitation_is_exact_whichever_sources_count_as_broad(spark, crowded_sql, narrow_limit):
-    found = similarity.cocited(frame(spark, CROWDED, NAMED), narrow_limit=narrow_limit)
+    found = cocitation.cocited(frame(spark, CROWDED, NAMED), narrow_limit=narrow_limit)
     assert_rows(found, crowded_sql(hosts_sql.COCITED_HOSTS))
 
 
 def test_cocitation_is_exact_with_hot_keys_split(spark, as_if_large, crowded_sql):
-    assert_rows(similarity.cocited(frame(spark, CROWDED, NAMED), narrow_limit=7), crowded_sql(hosts_sql.COCITED_HOSTS))
+    assert_rows(cocitation.cocited(frame(spark, CROWDED, NAMED), narrow_limit=7), crowded_sql(hosts_sql.COCITED_HOSTS))
+
+
+def test_cocitation_is_exact_with_more_broad_sources_than_mask_bits(spark):
+    rng = random.Random(8)
+    edges = [(f"s{no}", f"t{other}") for no in range(80) for other in rng.sample(range(150), rng.randrange(8, 30))]
+    duck = duckdb.connect()
+    duck.register("host_links", arrow_table(edges, "src_host string, dst_host string"))
+    found = cocitation.cocited(frame(spark, edges, NAMED), narrow_limit=2, block_size=4)
+    assert_rows(found, duck.sql(hosts_sql.COCITED_HOSTS).fetchall())
 
 
 def test_every_mirror_pair_is_found(spark, as_if_large, crowded_sql):
     expected = crowded_sql(hosts_sql.MIRROR_HOSTS)
     assert min(expected["jaccard"].to_pylist()) < max(expected["jaccard"].to_pylist()) == 1
-    assert_rows(similarity.mirrors(frame(spark, CROWDED, NAMED)), expected)
+    assert_rows(mirrors.mirror_pairs(frame(spark, CROWDED, NAMED)), expected)
 
 
 def test_triangles_around_hubs(spark, as_if_large, crowded_sql):

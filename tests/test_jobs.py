@@ -75,7 +75,7 @@ def test_ranges_resume_without_rereading_or_double_counting(spark, crawl, output
     Path(crawl.prefix, "0/a.gz").write_bytes(b"")
     for _ in range(2):
         assert extract.extract_in_ranges(spark, output, crawl, DOMAINS, ranges=2) == {**SCANNED, "page_exceptions": 2}
-    table = VersionedTable(spark, f"{output}/edges")
+    table = extract.CountedEdges(spark, output)
     counted = [("ex", *edge, count, 0) for edge, count in zip(EX_EDGES, [3, 1, 1], strict=True)]
     assert_rows(table.read(), [*counted, ("other", "other.org", "other.org/p", 1, 1)])
     assert table.version == 2
