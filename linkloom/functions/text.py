@@ -23,7 +23,11 @@ def escape_separators(text: Column) -> Column:
     return text
 
 
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A to Z in lower case; other characters stay."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def normalize_link_text(text: Column) -> Column:
-    """Collapse and trim ASCII white space and lower-case A to Z; other characters stay."""
-    squeezed = F.trim(F.regexp_replace(text, r"\s+", " "))
-    return F.translate(squeezed, string.ascii_uppercase, string.ascii_lowercase)
+    """``text`` with ASCII white space collapsed and trimmed, and A to Z in lower case."""
+    return lower_ascii(F.trim(F.regexp_replace(text, r"\s+", " ")))

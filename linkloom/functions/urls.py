@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linkloom.functions.text import lower_ascii
+
 # Schemes that are left out of keys.
 SCHEMES = ("http://", "https://")
 # Endings that mark the last path segment as a file rather than a folder.
@@ -24,6 +26,8 @@ NO_HOST_PREFIXES = ("/", ".", "#", "javascript")
 PAGE_STOPS = "?#%"
 HOST_STOPS = "?#/"
 
+_SAME_PAGE = r"(?s)^(?:www\.)?([^/]*?)(?::80|:443)?(/.*?)??(?:/index\.(?:html?|php))?\z"
+
 
 def _starts_with_any(text: Column, prefixes: Iterable[str]) -> Column:
     return reduce(operator.or_, map(text.startswith, prefixes))
@@ -83,6 +87,11 @@ def page_host(page_name: Column) -> Column:
     return F.substring_index(page_name, "/", 1)
 
 
+def canonical_name(page_name: Column) -> Column:
+    """A page name without what seldom makes another page: capitals, ``www.``, a standard port, an index file."""
+    return F.regexp_replace(lower_ascii(page_name), _SAME_PAGE, "$1$2")
+
+
 def too_short_for_host(url: Column) -> Column:
     """Whether ``url`` is too short to tell which scheme it has."""
     return (F.length(url) < max(map(len, SCHEMES))) & ~url.isin(*SCHEMES)

@@ -148,11 +148,12 @@ def rank_resumably(arcs: DataFrame, output: str, tolerance: float = TOLERANCE, m
     if not state.progress.get("settled"):
         with pinned_graph(edge_counts(arcs), memory=True) as graph:
             if not state.exists:
-                state.append(start_changes(graph.vertices()).withColumn("step", F.lit(0)), plan=plan, steps=0)
+                start = start_changes(graph.vertices(), rank=RESET)
+                state.append(start.withColumn("step", F.lit(0)), plan=plan, steps=0)
             resumed_at = state.progress["steps"]
             pending = state.read().where(F.col("step") == resumed_at).drop("step")
             for steps, changes in pass_on_changes(graph, pending, tolerance, max_steps=max_steps):
-                step, settled = resumed_at + steps, (changes.metrics["largest"] or 0.0) <= tolerance
+                step, settled = resumed_at + steps, changes.metrics["largest"] <= tolerance
                 state.append(changes.df.withColumn("step", F.lit(step)), steps=step, settled=settled)
     if state.progress.get("settled") and not ranks.exists:
         ranks.replace(add_up_changes([state.read().drop("step")]))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.learning.linear import LinearModel, fit
-from linkloom.operators.cohesion import find_communities
+from linkloom.operators.communities import find_communities
 from linkloom.operators.graph import both_ways, out_degrees, reverse_edges, simple_edges, vertices
 from linkloom.operators.ordering import first_per_group
 from linkloom.operators.skew import attach_ends, spread_join

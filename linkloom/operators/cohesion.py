@@ -1,19 +1,17 @@
-"""How tightly vertices are knit, with direction ignored: triangles, cores and communities."""
+"""How tightly vertices are knit, with direction ignored: triangles and cores."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.operators.components import weak_components
 from linkloom.operators.graph import both_ways, neighbor_pairs, out_degrees
-from linkloom.operators.propagation import PinnedGraph, is_memory, pinned_graph, repeat
+from linkloom.operators.propagation import PinnedGraph, Step, is_memory, pinned_graph
 from linkloom.operators.skew import attach_ends, spread_join
-from linkloom.runtime.scratch import Snapshot, materialize, snapshot
-
-_GREATEST_LONG = 2**63 - 1
+from linkloom.runtime.scratch import materialize, snapshot
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
@@ -33,113 +31,51 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
         )
     )
     lists = pointed.df.groupBy(src.alias("id")).agg(F.collect_list("dst").alias("above"))
-    corners = attach_ends(pointed, lists).select("src", "dst", F.explode(F.array_intersect("src_above", "dst_above")))
-    counts = corners.select(F.explode(F.array(*corners.columns)).alias("id")).groupBy("id").agg(F.count("*").alias("triangles"))
+    found = attach_ends(pointed, lists).select("src", "dst", F.explode(F.array_intersect("src_above", "dst_above")))
+    corners = found.select(F.explode(F.array(*found.columns)).alias("id"))
+    counts = corners.groupBy("id").agg(F.count("*").alias("triangles"))
 
     k = F.col("neighbor_count").cast("double")
     clustering = F.when(k > 1, F.col("triangles") / (k * (k - 1) / 2)).otherwise(0.0)
     return degrees.join(counts, "id", "left").fillna(0, "triangles").withColumn("clustering", clustering)
 
 
-def core_numbers(edges: DataFrame) -> DataFrame:
-    """``(id, core_number)``: the greatest ``k`` for which the vertex is in a set of minimum degree ``k``.
+def _h_index_step(graph: PinnedGraph, low: int, high: int) -> Step:
+    """Give each vertex with a value above ``low`` and up to ``high`` the h-index of its neighbors' values.
 
-    Every vertex repeatedly takes the h-index of its neighbors' values, which falls from its degree
-    to its core number. Neighbors are counted per value first, so even a hub's window is short.
+    Neighbors are counted per value first, so even a hub's window is short.
     """
-    core = F.col("core")
+    core, own = F.col("core"), F.max("own")
     tally = [F.count("share").alias("neighbors"), F.max(F.when(is_memory(), core)).alias("own")]
-    at_least = F.sum("neighbors").over(Window.partitionBy("id").orderBy(core.desc()))
-    update = [F.max("supported").alias("core"), (F.max("supported") != F.max("own")).alias("changed")]
-
-    with pinned_graph(both_ways(neighbor_pairs(edges)).drop("forward"), memory=True) as graph:
-
-        def step(state: DataFrame) -> DataFrame:
-            histogram = graph.receive(graph.send(state), "core").agg(*tally)
-            return histogram.withColumn("supported", F.least(core, at_least)).groupBy("id").agg(*update)
-
-        cores = graph.settle(graph.vertices().withColumn("core", F.lit(_GREATEST_LONG)), step, steps_per_job=6).df
-    return cores.select("id", core.cast("int").alias("core_number"))
+    supported = F.least(core, F.sum("neighbors").over(Window.partitionBy("id").orderBy(core.desc())))
+    value = F.when((own > low) & (own <= high), F.max("supported")).otherwise(own)
+    update = [value.alias("core"), own.alias("before"), (value != own).alias("changed")]
 
+    def step(state: DataFrame) -> DataFrame:
+        histogram = graph.receive(graph.send(state), "core").agg(*tally)
+        return histogram.withColumn("supported", supported).groupBy("id").agg(*update)
 
-@dataclass(frozen=True)
-class Communities:
-    """A grouping ``(id, community)`` and its modularity."""
+    return step
 
-    members: DataFrame
-    modularity: float
 
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """``(id, core_number)``: the greatest ``k`` for which the vertex is in a set of minimum degree ``k``.
 
-def _vote(graph: PinnedGraph, labels: DataFrame) -> DataFrame:
-    """Every vertex takes the commonest label among itself and its neighbors, the least of equals."""
-    votes = graph.receive(graph.send(labels), "label").agg(F.count("*").alias("votes"), F.max("degree").alias("size"))
-    winner = F.min(F.struct(-F.col("votes"), "label"))["label"]
-    return votes.groupBy("id").agg(winner.alias("label"), F.max("size").alias("size"))
-
-
-def _move(graph: PinnedGraph, labels: Snapshot, ends: int, sweep: int) -> Snapshot:
-    """Move half of the vertices, chosen by hash, to the neighboring group that adds most modularity.
-
-    The metric ``modularity`` of the result is that of the grouping before the moves.
-    """
-    volumes = labels.df.groupBy("label").agg(F.sum("size").alias("volume"))
-    options = graph.receive(graph.send(spread_join(labels, volumes, ["label"])), "label", "volume").agg(
-        F.count("share").alias("links"),
-        F.max(is_memory()).alias("is_own"),
-        F.max(F.when(is_memory(), F.col("size")).otherwise(F.col("degree"))).alias("size"),
-    )
-    links, size, is_own = F.col("links"), F.col("size"), F.col("is_own")
-    gain = links - size * ((F.col("volume") - F.when(is_own, size).otherwise(0)) / ends)
-    allowed = is_own | (F.xxhash64(F.lit(sweep), "id") > 0)
-    moved = options.groupBy("id").agg(
-        F.min(F.when(allowed, F.struct(-gain, ~is_own, "label")))["label"].alias("label"),
-        F.max("size").alias("size"),
-        F.sum(F.when(is_own, (links - size * (F.col("volume") / ends)) / ends)).alias("quality"),
-    )
-    return graph.run(moved, modularity=F.sum("quality"))
-
-
-def modularity(pairs: DataFrame | Snapshot, members: DataFrame) -> float:
-    """Newman's modularity of the grouping ``(id, community)`` over distinct neighbor pairs."""
-    labelled = attach_ends(pairs, members).select("src_community", "dst_community").toDF("src", "dst")
-    groups = both_ways(labelled).groupBy("src").agg(
-        F.count_if(F.col("src") == F.col("dst")).alias("inside"), F.count("*").alias("volume")
-    )
-    inside, ends, squares = groups.agg(F.sum("inside"), F.sum("volume"), F.sum(F.pow("volume", 2))).first()
-    return inside / ends - squares / ends**2 if ends else 0.0
-
-
-def _connected_groups(pairs: Snapshot, joining: DataFrame, members: DataFrame) -> Communities:
-    groups = materialize(weak_components(joining, members).select("id", F.col("component").alias("community")))
-    return Communities(groups, modularity(pairs, groups))
-
-
-def find_communities(edges: DataFrame, votes: int = 5, max_sweeps: int = 12, least_gain: float = 0.002) -> Communities:
-    """Group the vertices with a neighbor into connected communities, each named by its least id.
-
-    Label propagation gives a first grouping, and moves that raise modularity refine it until they
-    gain too little. The best grouping is split into connected parts, which can only improve it.
+    Every vertex repeatedly takes the h-index of its neighbors' values, which falls from its degree
+    to its core number. A fall only affects values within its own span. So the work goes in phases of
+    doubling length, each on just the links into vertices that the latest falls can still affect.
     """
-    pairs = snapshot(neighbor_pairs(edges))
-    degrees = materialize(out_degrees(both_ways(pairs.df), "degree"))
-    arcs = both_ways(attach_ends(pairs, degrees))
-    degree = F.when(F.col("forward"), F.col("dst_degree")).otherwise(F.col("src_degree"))
-
-    with pinned_graph(arcs.select("src", "dst", degree.alias("degree")), memory=True) as graph:
-        start = graph.vertices().withColumn("label", F.col("id"))
-        labels = graph.run(repeat(lambda state: _vote(graph, state), start, votes))
-        best, best_score = labels, -1.0
-        for sweep in range(max_sweeps):
-            moved = _move(graph, labels, max(1, 2 * pairs.rows), sweep)
-            score = round(moved.metrics["modularity"] or 0.0, 9)
-            gained = score - best_score
-            if gained > 0:
-                best, best_score = labels, score
-            if gained < least_gain:
-                break
-            labels = moved
-
-    inside = attach_ends(pairs, best.df.select("id", "label")).where(F.col("src_label") == F.col("dst_label"))
-    found = _connected_groups(pairs, inside, degrees.select("id"))
-    # The components of the whole graph never have a negative modularity.
-    return found if found.modularity >= 0 else _connected_groups(pairs, pairs.df, degrees.select("id"))
+    ties = snapshot(both_ways(neighbor_pairs(edges)).drop("forward"))
+    states, low, high = [materialize(out_degrees(ties.df, "core"))], 0, ties.rows
+    changed, core = F.col("changed"), F.col("core")
+    span = {"low": F.min(F.when(changed, core)), "high": F.max(F.when(changed, F.col("before")))}
+    for phase in itertools.count(1):
+        with pinned_graph(ties.df, memory=True) as graph:
+            fallen = graph.settle(states[-1], _h_index_step(graph, low, high), 6, max_jobs=2**phase, **span)
+        states.append(fallen.df.select("id", "core"))
+        if not fallen.metrics["changed"]:
+            break
+        low, high = fallen.metrics["low"], fallen.metrics["high"]
+        affected = fallen.df.where((core > low) & (core <= high)).select(F.col("id").alias("dst"))
+        ties = snapshot(spread_join(ties, affected, ["dst"], "left_semi"))
+    return reduce(DataFrame.union, states).groupBy("id").agg(F.min(core).cast("int").alias("core_number"))

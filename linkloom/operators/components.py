@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-import itertools
-from functools import reduce
-
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators import stars
 from linkloom.operators.floods import lowest_labels
-from linkloom.operators.graph import (
-    both_ways,
-    distinct_edges,
-    drop_self_links,
-    neighbor_pairs,
-    vertex_degrees,
-    vertices,
-)
+from linkloom.operators.graph import both_ways, distinct_edges, drop_self_links, neighbor_pairs, vertices
 from linkloom.operators.skew import attach_ends, spread_join
 from linkloom.runtime.scratch import Snapshot, materialize, snapshot
 
 _LEAST_LONG = -(2**63)
 
+# Executors then need NumPy and Arrow, but no copy of this package.
+cloudpickle.register_pickle_by_value(stars)
+
 
 def _name_groups(labels: DataFrame) -> DataFrame:
     """From ``(id, label)`` to ``(id, component, component_size)``, naming each group by its least id."""
@@ -34,34 +29,53 @@ def _label_all(members: DataFrame, labels: DataFrame) -> DataFrame:
     return members.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
 
 
+def _as_stars(edges: DataFrame, seed: int) -> Snapshot:
+    """Fewer edges that connect the same vertices, found by each task alone."""
+    priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
+    pairs = edges.select("src", "dst")
+    return snapshot(pairs.withColumns(priorities).mapInArrow(stars.star_batches, pairs.schema))
+
+
 def weak_components(edges: DataFrame, members: DataFrame | None = None) -> DataFrame:
     """``(id, component, component_size)`` with direction ignored, for ``members`` or all endpoints.
 
-    Every vertex merges into the neighbor, or itself, with the lowest hash, and the shrunken graph is
-    treated alike with a new hash. A constant share of the vertices goes each time, so the number of
-    passes is logarithmic even for long chains.
+    Each task first thins its edges out to stars. Every vertex then merges into the neighbor, or
+    itself, with the lowest hash, and the shrunken graph is treated alike with a new hash. A constant
+    share of the vertices goes each time, so the number of passes is logarithmic even for long chains.
     """
-    pairs, merges = snapshot(neighbor_pairs(edges)), []
+    pairs, merges = _as_stars(edges, seed=0), []
     while pairs.rows:
-        choices = both_ways(pairs.df).select(F.col("src").alias("id"), F.explode(F.array("src", "dst")).alias("label"))
+        choices = both_ways(pairs.df).select("src", F.explode(F.array("src", "dst"))).toDF("id", "label")
         lowest = F.min_by("label", F.xxhash64(F.lit(len(merges)), "label"))
         merges.append(snapshot(choices.groupBy("id").agg(lowest.alias("label"))))
         merged = attach_ends(pairs, merges[-1].df).select("src_label", "dst_label").toDF("src", "dst")
-        previous, pairs = pairs, snapshot(neighbor_pairs(merged))
+        previous, pairs = pairs, _as_stars(neighbor_pairs(merged), seed=len(merges))
         previous.drop()
 
-    labels = pairs.df.toDF("id", "label")
+    labels = merges.pop().df if merges else pairs.df.toDF("id", "label")
     for merge in reversed(merges):
         followed = spread_join(merge, labels.toDF("label", "final"), ["label"], "left")
         labels = followed.select("id", F.coalesce("final", "label").alias("label"))
     return _name_groups(_label_all(vertices(edges) if members is None else members, labels))
 
 
-def _best_connected(edges: DataFrame) -> int | None:
+def _ways_through(edges: DataFrame) -> DataFrame:
+    """``(id, ways)``: each vertex's number of in-links times its number of out-links."""
+    ways = F.count_if("forward").cast("double") * F.count_if(~F.col("forward"))
+    return both_ways(edges).groupBy(F.col("src").alias("id")).agg(ways.alias("ways"))
+
+
+def _best_connected(ways: DataFrame) -> int:
     """The vertex with the most ways through it, which very likely lies in the largest strong component."""
-    ways = F.col("in_degree").cast("double") * F.col("out_degree")
-    best = vertex_degrees(edges).orderBy(ways.desc(), "id").first()
-    return None if best is None else best.id
+    return ways.orderBy(F.desc("ways"), "id").first().id
+
+
+def _flood_both_ways(edges: DataFrame, start: DataFrame) -> DataFrame:
+    """``(id, up, down)``: the lowest label of ``start`` that reaches a vertex, and the lowest that it reaches."""
+    each_way = start.select(F.explode(F.lit([True, False])).alias("forward"), "id", "label")
+    up, down = (F.min(F.when(F.col("forward") == way, F.col("label"))) for way in (True, False))
+    flooded = lowest_labels(both_ways(edges), each_way, by=["forward"])
+    return flooded.groupBy("id").agg(up.alias("up"), down.alias("down"))
 
 
 def _strong_labels(edges: DataFrame) -> DataFrame:
@@ -70,35 +84,32 @@ def _strong_labels(edges: DataFrame) -> DataFrame:
     Each vertex learns the lowest priority that reaches it and the lowest that it reaches. Where both
     agree, it lies on a cycle with that vertex. Edges whose ends learned different things lie on no
     cycle and are dropped, which splits the rest into ever smaller pieces that advance together.
+    The first pass only takes out the giant component, for which one sender is enough.
     """
     remaining = snapshot(drop_self_links(edges))
-    found = [remaining.df.limit(0).toDF("id", "label")]
-    pivot = F.lit(_best_connected(remaining.df)).cast("long")
-    each_way = F.explode(F.lit([True, False])).alias("forward")
-    up, down = (F.min(F.when(F.col("forward") == way, F.col("label"))) for way in (True, False))
-    for phase in itertools.count():
-        if not remaining.rows:
-            break
+    found, is_first = remaining.df.limit(0).toDF("id", "label"), True
+    while remaining.rows:
+        ways = materialize(_ways_through(remaining.df))
+        pivot = F.lit(_best_connected(ways)).cast("long")
         # Hashing one 64-bit value is a bijection, so priorities are unique. The pivot gets the lowest.
-        priority = F.xxhash64(F.lit(phase), "id").bitwiseXOR(F.xxhash64(F.lit(phase), pivot)).bitwiseXOR(_LEAST_LONG)
-        start = vertices(remaining.df).select(each_way, "id", priority.alias("label"))
-        flooded = lowest_labels(both_ways(remaining.df), start, by=["forward"])
-        learned = snapshot(flooded.groupBy("id").agg(up.alias("up"), down.alias("down")))
-        done = F.col("up") == F.col("down")
+        priority = F.xxhash64(pivot, "id").bitwiseXOR(F.xxhash64(pivot, pivot)).bitwiseXOR(_LEAST_LONG)
+        senders = ways.where(F.col("id") == pivot) if is_first else ways
+        flooded = _flood_both_ways(remaining.df, senders.withColumn("label", priority))
+        learned = snapshot(ways.select("id").join(flooded, "id", "left"))
+        done = F.coalesce(F.col("up") == F.col("down"), F.lit(False))
         roots = learned.df.where(done & (F.col("up") == priority)).select("up", F.col("id").alias("label"))
-        found.append(spread_join(learned, roots, ["up"]).where(done).select("id", "label"))
+        found = found.union(spread_join(learned, roots, ["up"]).where(done).select("id", "label"))
         open_vertices = learned.df.where(~done).select("id", F.struct("up", "down").alias("piece"))
         inside = attach_ends(remaining, open_vertices).where(F.col("src_piece") == F.col("dst_piece"))
-        remaining = _without_loose_ends(inside.select("src", "dst"))
-    return reduce(DataFrame.union, found)
+        remaining, is_first = _without_loose_ends(inside.select("src", "dst")), False
+    return found
 
 
 def _without_loose_ends(edges: DataFrame) -> Snapshot:
     """Drop the edges at vertices that lack in-links or out-links, for as long as that pays."""
     remaining = snapshot(edges)
     while remaining.rows:
-        ways = both_ways(remaining.df).groupBy(F.col("src").alias("id"))
-        passable = ways.agg((F.max("forward") != F.min("forward")).alias("both")).where("both").select("id")
+        passable = _ways_through(remaining.df).where(F.col("ways") > 0).select("id")
         previous, remaining = remaining, snapshot(attach_ends(remaining, passable).select("src", "dst"))
         previous.drop()
         if remaining.rows > 0.8 * previous.rows:
@@ -122,16 +133,19 @@ def strong_components(arcs: DataFrame) -> DataFrame:
     return marked.select("id", "component", "component_size", "is_trap")
 
 
-def _regions_around(edges: DataFrame, pivot: int | None) -> DataFrame:
-    """The bow tie whose core is the strong component of ``pivot``, from three floods run together."""
-    ways = F.array(F.when(F.col("forward"), "out").otherwise("in"), F.lit("any"))
-    origin = vertices(edges).where(F.col("id") == pivot)
-    start = origin.select(F.explode(F.lit(["out", "in", "any"])).alias("way"), "id", F.lit(0).alias("label"))
-    reached = lowest_labels(both_ways(edges).withColumn("way", F.explode(ways)), start, by=["way"])
-    out, into, attached = (F.bool_or(F.col("way") == way) for way in ("out", "in", "any"))
-    region = F.when(out & into, "core").when(into, "in").when(out, "out").when(attached, "attached")
-    everyone = vertices(edges).unionByName(reached, allowMissingColumns=True)
-    return materialize(everyone.groupBy("id").agg(region.otherwise("disconnected").alias("region")))
+def _regions_around(edges: DataFrame, pieces: DataFrame, pivot: int) -> DataFrame:
+    """The bow tie whose core is the strong component of ``pivot``; ``pieces`` are the weak components."""
+    origin = pieces.where(F.col("id") == pivot)
+    reached = _flood_both_ways(edges, origin.select("id", F.lit(0).alias("label")))
+    is_reached, reaches = F.col("up").isNotNull(), F.col("down").isNotNull()
+    region = (
+        F.when(is_reached & reaches, "core")
+        .when(reaches, "in")
+        .when(is_reached, "out")
+        .when(F.col("component") == origin.first().component, "attached")
+        .otherwise("disconnected")
+    )
+    return materialize(pieces.join(reached, "id", "left").select("id", region.alias("region")))
 
 
 def bow_tie_regions(arcs: DataFrame) -> DataFrame:
@@ -140,11 +154,14 @@ def bow_tie_regions(arcs: DataFrame) -> DataFrame:
     Every other component lies within one region. So if the core around the best connected vertex
     outnumbers each other region it is the largest, and only otherwise are all components computed.
     """
-    edges = materialize(distinct_edges(arcs))
-    regions = _regions_around(edges, _best_connected(edges))
+    edges = snapshot(distinct_edges(arcs))
+    if not edges.rows:
+        return vertices(edges.df).withColumn("region", F.lit("core"))
+    pieces = materialize(weak_components(arcs))
+    regions = _regions_around(edges.df, pieces, _best_connected(_ways_through(edges.df)))
     sizes = dict(regions.groupBy("region").count().collect())
-    core = sizes.pop("core", 0)
+    core = sizes.pop("core")
     if all(size < core for size in sizes.values()):
         return regions
-    largest = strong_components(edges).orderBy(F.desc("component_size"), "component").first()
-    return _regions_around(edges, largest.component)
+    largest = strong_components(edges.df).orderBy(F.desc("component_size"), "component").first()
+    return _regions_around(edges.df, pieces, largest.component)

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.dates import SECONDS_PER_DAY
 from linkloom.functions.urls import page_key
 from linkloom.operators.ordering import first_per_group, number_rows, with_places
 from linkloom.operators.page_links import judge_pages, page_graph
 from linkloom.operators.pagerank import pagerank_converged
+from linkloom.operators.records import is_anchor
 from linkloom.operators.skew import HotKeys, spread_join
 from linkloom.runtime.scratch import materialize
 
@@ -70,6 +72,35 @@ def link_churn(pages: DataFrame, domains: Sequence[str]) -> DataFrame:
     return churn.where("in_both").drop("in_both")
 
 
+def change_rates(pages: DataFrame) -> DataFrame:
+    """Per page that was fetched again: ``revisits``, ``changes`` of its set of anchors, and ``changes_per_day``.
+
+    A revisit shows only whether the page changed, not how often. The rate corrects for that as Cho and
+    Garcia-Molina do, and is null if no time has passed. Fetches without a time or a link list are left out.
+    """
+    anchors = F.filter("links", lambda link: is_anchor(link["path"], link["url"]))
+    content = F.xxhash64(F.sort_array(F.array_distinct(anchors["url"])))
+    fetches = pages.where(F.col("links").isNotNull()).select(
+        page_key(F.col("page_url")).alias("page"), "fetched_at", "record_id", content.alias("content")
+    )
+    visits = number_rows(materialize(fetches.dropna()), ["fetched_at", "record_id"], "visit", by=["page"])
+
+    # Each fetch ends one interval and begins the next, which pairs neighbors without a window per page.
+    moment = F.unix_micros("fetched_at")
+    intervals = (
+        visits.withColumn("interval", F.explode(F.array("visit", F.col("visit") + 1)))
+        .groupBy("page", "interval")
+        .agg(F.count("*"), F.min("content") != F.max("content"), F.max(moment) - F.min(moment))
+        .toDF("page", "interval", "ends", "changed", "micros")
+        .where(F.col("ends") == 2)
+    )
+    revisits, changes, days = F.count("*"), F.count_if("changed"), F.sum("micros") / (SECONDS_PER_DAY * 1e6)
+    rate = F.try_divide(revisits * F.log((revisits + 0.5) / (revisits - changes + 0.5)), days)
+    return intervals.groupBy("page").agg(
+        revisits.alias("revisits"), changes.alias("changes"), rate.alias("changes_per_day")
+    )
+
+
 def crawl_frontier(pages: DataFrame, domains: Sequence[str]) -> DataFrame:
     """Each domain's linked but never fetched pages, with rank, linking pages and place."""
     edges = materialize(page_graph(pages, domains))

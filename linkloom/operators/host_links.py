@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from linkloom.functions import urls
 from linkloom.functions.text import normalize_link_text
 from linkloom.operators.columns import compute_once
+from linkloom.operators.graph import edge_counts
 from linkloom.operators.ordering import top_per_group
 from linkloom.operators.page_links import stops_at_failure
 from linkloom.operators.records import ANCHOR_PATH, is_incomplete
+from linkloom.operators.skew import spread_join
+from linkloom.runtime.scratch import snapshot
 
 
 def _hosts_by_position(links: Column, src: Column, on_error: str) -> Column:
@@ -63,6 +66,21 @@ def host_edge_counts(pages: DataFrame) -> DataFrame:
     )
 
 
+def sitewide_links(pages: DataFrame, least_share: float = 0.5, least_pages: int = 5) -> DataFrame:
+    """The links ``(src, dst)`` that stand on ``least_share`` of a host's URLs, as template and paid links do.
+
+    Only URLs fetched with a link list count, and only hosts with ``least_pages`` of them.
+    """
+    listed = judge_hosts(pages).where(F.col("target_hosts").isNotNull())
+    # A null target stands for the page itself, so one aggregation also counts each host's pages.
+    with_page = listed.withColumn("target_hosts", F.array_append("target_hosts", F.lit(None).cast("string")))
+    counts = snapshot(edge_counts(host_pairs(with_page, "page_url").distinct(), "linking_pages"))
+    hosts = counts.df.where(F.col("dst").isNull()).select("src", F.col("linking_pages").alias("host_pages"))
+    links = spread_join(counts, hosts.where(F.col("host_pages") >= least_pages), ["src"]).dropna()
+    shares = links.withColumn("page_share", F.col("linking_pages") / F.col("host_pages"))
+    return shares.where(F.col("page_share") >= least_share)
+
+
 def anchor_texts(pages: DataFrame, k: int = 5) -> DataFrame:
     """For each ``host``, the ``k`` link texts that the most other sites use for it."""
     entries = F.arrays_zip(F.col("link_hosts").alias("dst"), F.col("links.text").alias("text"))

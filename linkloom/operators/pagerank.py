@@ -18,7 +18,7 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import distinct_edges, edge_counts
@@ -71,56 +71,73 @@ def pagerank_fixed(
         return iterate_ranks(graph, iterations, {"rank": reset})
 
 
-def start_changes(vertices: DataFrame, amount: float = RESET) -> DataFrame:
-    """The changes that give each row of ``vertices`` its first ``amount`` of rank."""
-    return vertices.withColumns({"gained": F.lit(amount), "delta": F.lit(amount)})
+def unsent(score: str) -> str:
+    """The column of a table of changes that holds the part of ``score`` that is still to be sent on."""
+    return f"unsent_{score}"
+
+
+def _scores(changes: DataFrame) -> list[str]:
+    return [name for name in changes.columns if unsent(name) in changes.columns]
+
+
+def start_changes(vertices: DataFrame, **amounts: Column | float) -> DataFrame:
+    """The changes that give each row of ``vertices`` its first amount of each named score."""
+    columns = {name: F.lit(amount) for score, amount in amounts.items() for name in (score, unsent(score))}
+    return vertices.withColumns(columns)
 
 
 def pass_on_changes(
-    graph: PinnedGraph, changes: DataFrame, tolerance: float, reset: float = RESET, max_steps: float = math.inf
+    graph: PinnedGraph,
+    changes: DataFrame,
+    tolerance: float,
+    reset: float = RESET,
+    max_steps: float = math.inf,
+    **metrics: Column,
 ) -> Iterator[tuple[int, Snapshot]]:
     """Send rank changes along the arcs until none exceeds ``tolerance``, or for ``max_steps``.
 
-    ``changes`` has ``(*by, id, gained, delta)``, of which ``delta`` is still to be sent; any further
-    columns keep apart separate rankings of the same graph. After each job this yields the steps done
-    so far and a table of the same form, with the rank ``gained`` in that job alone. Such a table
-    holds only the vertices that were reached, so shuffles shrink as the ranks settle.
+    ``changes`` has ``(*by, id)`` and one or more scores, each beside its :func:`unsent` part; the
+    scores travel together but do not affect each other. After each job this yields the steps done so
+    far and a table of the same form with what was gained in that job alone, whose metric ``largest``
+    is its largest unsent change. It holds only the vertices reached, so shuffles shrink as ranks settle.
     """
     check_parameters(reset, tolerance)
-    lanes = [name for name in changes.columns if name not in (*graph.by, "id", "gained", "delta")]
-    sends = F.abs("delta") > tolerance
-    sent = (1 - reset) * F.col("delta") * F.col("share")
-    travels = is_memory() | sends
-    totals = [F.sum(F.coalesce(sent, "gained")).alias("gained"), F.sum(sent).alias("delta")]
-    metrics = {"largest": F.max(F.abs("delta")), "delta": F.sum("delta"), "gained": F.sum("gained")}
+    scores, totals = _scores(changes), []
+    for score in scores:
+        change = F.col(unsent(score))
+        sent = F.when(F.abs(change) > tolerance, (1 - reset) * change * F.col("share"))
+        gained = F.when(is_memory(), F.col(score)).otherwise(sent)
+        totals += [F.sum(gained).alias(score), F.sum(sent).alias(unsent(score))]
+    largest = F.greatest(F.lit(0.0), *(F.abs(unsent(score)) for score in scores))
+    travels = is_memory() | (largest > tolerance)
+    metrics["largest"] = F.coalesce(F.max(largest), F.lit(0.0))
 
     def step(state: DataFrame) -> DataFrame:
-        return graph.receive(graph.send(state).where(travels), *lanes).agg(*totals)
+        return graph.receive(graph.send(state).where(travels)).agg(*totals)
 
     done, expected = 0, STEPS_PER_JOB
     while done < max_steps:
         steps = int(min(STEPS_PER_JOB, expected, max_steps - done))
-        stored = graph.run(repeat(step, changes.where(sends).withColumn("gained", F.lit(0.0)), steps), **metrics)
+        senders = changes.where(largest > tolerance).withColumns(dict.fromkeys(scores, F.lit(0.0)))
+        stored = graph.run(repeat(step, senders, steps), **metrics)
         done += steps
         yield done, stored
-        largest = stored.metrics["largest"] or 0.0
-        if largest <= tolerance:
+        if stored.metrics["largest"] <= tolerance:
             return
         # Changes fade by the damping factor, which tells how many steps are still worth planning.
-        changes, expected = stored.df, math.ceil(math.log(tolerance / largest, 1 - reset)) + 1
+        changes, expected = stored.df, math.ceil(math.log(tolerance / stored.metrics["largest"], 1 - reset)) + 1
 
 
-def add_up_changes(changes: Sequence[DataFrame]) -> DataFrame:
-    """The ``rank`` that tables of changes add up to."""
+def add_up_changes(changes: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """The scores that tables of changes add up to."""
     rows = reduce(DataFrame.unionByName, changes)
-    keys = [name for name in rows.columns if name not in ("gained", "delta")]
-    return rows.groupBy(*keys).agg(F.sum("gained").alias("rank"))
+    return rows.groupBy(*by, "id").agg(*(F.sum(score).alias(score) for score in _scores(rows)))
 
 
 def converge(graph: PinnedGraph, start: DataFrame, tolerance: float = TOLERANCE, reset: float = RESET) -> DataFrame:
-    """The stored ranks that the changes ``start`` lead to, on a graph pinned with ``memory``."""
+    """The stored scores that the changes ``start`` lead to, on a graph pinned with ``memory``."""
     jobs = [stored for _, stored in pass_on_changes(graph, start, tolerance, reset)]
-    ranks = graph.run(add_up_changes([start, *(stored.df for stored in jobs)])).df
+    ranks = graph.run(add_up_changes([start, *(stored.df for stored in jobs)], graph.by)).df
     for stored in jobs:
         stored.drop()
     return ranks
@@ -132,7 +149,7 @@ def pagerank_converged(
     """``(*by, id, rank)`` for every vertex. A change too small to send stays in its vertex's rank."""
     check_parameters(reset, tolerance)
     with pinned_graph(edge_counts(arcs, by=by), by, memory=True) as graph:
-        return converge(graph, start_changes(graph.vertices(), reset), tolerance, reset)
+        return converge(graph, start_changes(graph.vertices(), rank=reset), tolerance, reset)
 
 
 def with_normalized_rank(ranks: DataFrame) -> DataFrame:

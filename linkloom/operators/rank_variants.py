@@ -5,6 +5,9 @@ The exact ranks of a graph solve ``r(v) = reset + (1 - reset) * sum of r(u) * sh
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from linkloom.operators.pagerank import (
     converge,
     pass_on_changes,
     start_changes,
+    unsent,
 )
 from linkloom.operators.propagation import PinnedGraph, is_memory, pinned_graph
 from linkloom.runtime.scratch import materialize
@@ -23,11 +27,13 @@ from linkloom.runtime.scratch import materialize
 # Leaving changes this small unsent keeps every rank within about 3e-8 of the solution, relatively.
 EXACT_TOLERANCE = 2e-9
 
+TOPICS_PER_PASS = 8
+
 
 def exact_ranks(edges: DataFrame, reset: float = RESET) -> DataFrame:
     """``(id, rank)``: the exact ranks of the graph of distinct edges."""
     with pinned_graph(distinct_edges(edges), memory=True) as graph:
-        return converge(graph, start_changes(graph.vertices(), reset), EXACT_TOLERANCE, reset)
+        return converge(graph, start_changes(graph.vertices(), rank=reset), EXACT_TOLERANCE, reset)
 
 
 def update_ranks(edges: DataFrame, old_ranks: DataFrame, reset: float = RESET) -> DataFrame:
@@ -41,9 +47,8 @@ def update_ranks(edges: DataFrame, old_ranks: DataFrame, reset: float = RESET) -
         own = F.sum(F.when(is_memory(), F.col("rank")))
         received = F.sum(F.col("rank") * F.coalesce("share", F.lit(0.0)))
         missing = reset + (1 - reset) * received - own
-        start = graph.run(graph.receive(graph.send(known)).agg(own.alias("own"), missing.alias("delta"))).df
-        changes = start.select("id", (F.col("own") + F.col("delta")).alias("gained"), "delta")
-        return converge(graph, changes, EXACT_TOLERANCE, reset)
+        changes = graph.receive(graph.send(known)).agg((own + missing).alias("rank"), missing.alias(unsent("rank")))
+        return converge(graph, graph.run(changes).df, EXACT_TOLERANCE, reset)
 
 
 def pagerank_probability(edges: DataFrame, reset: float = RESET) -> DataFrame:
@@ -63,43 +68,49 @@ def estimate_ranks(arcs: DataFrame, max_error: float = 0.1, reset: float = RESET
     given out, which bounds the summed absolute error by that share.
     """
     with pinned_graph(edge_counts(arcs), memory=True) as graph:
-        start = graph.run(start_changes(graph.vertices(), reset))
+        start = graph.run(start_changes(graph.vertices(), rank=reset))
         if not start.rows:
             return add_up_changes([start.df])
         parts, given_out, factor = [start.df], start.rows * reset, 0.0
-        for steps, stored in pass_on_changes(graph, start.df, EXACT_TOLERANCE, reset):
+        totals = {"gained": F.sum("rank"), "under_way": F.sum(unsent("rank"))}
+        for steps, stored in pass_on_changes(graph, start.df, EXACT_TOLERANCE, reset, **totals):
             parts.append(stored.df)
             given_out += stored.metrics["gained"] or 0.0
-            under_way = stored.metrics["delta"] or 0.0
+            under_way = stored.metrics["under_way"] or 0.0
             fade = (under_way / (start.rows * reset)) ** (1 / steps)
             factor = fade / (1 - fade)
             if under_way * (factor + (1 - reset) / reset) <= max_error * given_out:
                 break
-    return add_up_changes([*parts, parts[-1].withColumn("gained", F.col("delta") * factor)])
+    return add_up_changes([*parts, parts[-1].withColumn("rank", F.col(unsent("rank")) * factor)])
 
 
-def personalized_ranks(arcs: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """Converged ranks that start only on ``seeds``, for the vertices that rank reaches.
+def personalized_ranks(
+    arcs: DataFrame, seeds: DataFrame, topics: Sequence[str], tolerance: float = TOLERANCE
+) -> DataFrame:
+    """``(topic, id, rank)``: per topic, the converged ranks that start only on its seeds, where above 0.
 
-    ``seeds`` has distinct rows of ``id`` and of columns that name a ranking. All rankings advance
-    together over one copy of the arcs.
+    ``seeds`` has one row per ``id`` with the array of its ``topics``. Several topics travel in each
+    message, so they share the work of a step.
     """
     with pinned_graph(edge_counts(arcs), memory=True) as graph:
-        start = graph.run(start_changes(seeds.join(graph.vertices(), "id", "left_semi"))).df
-        return converge(graph, start, tolerance)
+        seeded = graph.run(seeds.where(F.array_size("topics") > 0).join(graph.vertices(), "id", "left_semi")).df
+        ranks = seeded.limit(0).select(F.explode("topics").alias("topic"), "id", F.lit(0.0).alias("rank"))
+        for batch in batched(dict.fromkeys(topics), TOPICS_PER_PASS):
+            amounts = {f"rank_{no}": F.when(F.array_contains("topics", name), RESET) for no, name in enumerate(batch)}
+            side_by_side = converge(graph, start_changes(seeded, **amounts).drop("topics"), tolerance)
+            by_topic = F.explode(F.map_from_arrays(F.lit(list(batch)), F.array(*amounts))).alias("topic", "rank")
+            ranks = ranks.unionByName(side_by_side.select("id", by_topic))
+    return ranks.where(F.col("rank") > 0)
 
 
 def trust_ranks(arcs: DataFrame, trusted: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Each vertex's ``rank``, the ``trust`` that stems from the ``trusted`` ids, and their ratio."""
+    seeds = trusted.select("id").distinct().withColumn("trust", F.lit(RESET))
     with pinned_graph(edge_counts(arcs), memory=True) as graph:
-        everyone = graph.vertices().withColumn("is_trust", F.lit(False))
-        seeds = graph.vertices().join(trusted, "id", "left_semi").withColumn("is_trust", F.lit(True))
-        both = converge(graph, graph.run(start_changes(everyone.union(seeds))).df, tolerance)
-    is_trust, rank = F.col("is_trust"), F.col("rank")
-    side_by_side = both.groupBy("id").agg(
-        F.sum(F.when(~is_trust, rank)).alias("rank"), F.sum(F.when(is_trust, rank).otherwise(0.0)).alias("trust")
-    )
-    return side_by_side.withColumn("trust_share", F.least(F.col("trust") / rank, F.lit(1.0)))
+        marked = graph.run(graph.vertices().join(seeds, "id", "left").fillna(0.0, "trust")).df
+        both = converge(graph, start_changes(marked, rank=RESET, trust=F.col("trust")), tolerance)
+    share = F.least(F.col("trust") / F.col("rank"), F.lit(1.0))
+    return both.select("id", "rank", "trust", share.alias("trust_share"))
 
 
 def hubs_and_authorities(edges: DataFrame, iterations: int = 10, iterations_per_job: int = 5) -> DataFrame:

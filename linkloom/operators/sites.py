@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.urls import page_host, same_site
+from linkloom.functions.urls import canonical_name, page_host, same_site
 from linkloom.operators.floods import distances
-from linkloom.operators.graph import drop_self_links, simple_edges
+from linkloom.operators.graph import both_ways, drop_self_links, edge_counts, simple_edges
 from linkloom.operators.ordering import rank_order, top_per_group
+from linkloom.operators.pagerank import RESET, contributions, converge, start_changes
+from linkloom.operators.propagation import pinned_graph
 from linkloom.operators.skew import attach_ends, hot_vertices
 from linkloom.runtime.scratch import materialize
 
@@ -92,6 +94,40 @@ def host_rank_rollup(ranks: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
+def rank_balance(arcs: DataFrame, index: DataFrame) -> DataFrame:
+    """Per ``host``, where its pages' converged rank goes: ``kept``, ``exported`` or ``lost`` in dead ends.
+
+    ``imported`` is what comes in from other pages. All four are measured before damping, so the first
+    three add up to the host's rank. Pages without an index entry count as outside every host.
+    """
+    with pinned_graph(edge_counts(arcs), memory=True) as graph:
+        ranks = converge(graph, start_changes(graph.vertices(), rank=RESET))
+        flows = graph.run(contributions(graph, ranks).dropna())
+    dead_ends = ranks.join(flows.df.select(F.col("src").alias("id")).distinct(), "id", "left_anti")
+    losses = _hosts(index).join(dead_ends, "id").select("host", F.lit("lost"), "rank")
+
+    between_hosts = attach_ends(flows, _hosts(index), "left").select("src_host", "dst_host", "contribution")
+    ends = both_ways(between_hosts.toDF("src", "dst", "amount"))
+    stays, leaves = F.col("src").eqNullSafe(F.col("dst")), F.col("forward")
+    item = F.when(stays, F.when(leaves, "kept")).when(leaves, "exported").otherwise("imported")
+    ledger = ends.select("src", item, "amount").union(losses).toDF("host", "item", "amount").dropna()
+    items = ["kept", "exported", "lost", "imported"]
+    totals = (F.sum(F.when(F.col("item") == name, F.col("amount")).otherwise(0.0)).alias(name) for name in items)
+    return ledger.groupBy("host").agg(*totals)
+
+
+def split_ranks(ranks: DataFrame, index: DataFrame) -> DataFrame:
+    """The pages that are ranked under several spellings of their name, with the rank they have together."""
+    ranked = index.join(ranks.withColumnRenamed("id", "page_id"), "page_id")
+    variants = ranked.groupBy(canonical_name(F.col("page_name")).alias("canonical_name")).agg(
+        F.count("*").alias("variants"),
+        F.min("page_id").alias("first_page_id"),
+        F.sum("rank").alias("total_rank"),
+        F.max("rank").alias("max_rank"),
+    )
+    return variants.where(F.col("variants") > 1)
+
+
 def sample_sites(arcs: DataFrame, index: DataFrame, share: float = 0.25) -> tuple[DataFrame, DataFrame]:
     """The arcs and index of the hosts whose MD5 lies in the lowest ``share`` of its range.
 

@@ -55,6 +55,11 @@ def page_link_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("record_id", "pos", "src", "outcome", "dst")
 
 
+def domain_page_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct internal page links of each chosen domain, from fetched pages rather than archives."""
+    return page_links.page_graph(read_table(spark, data_dir, "wat_pages"), read_domains(spark, data_dir))
+
+
 def page_graph_skip_bad_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted page graphs in which a failing link costs only itself, beside the strict counts."""
     return page_links.lenient_edge_counts(read_table(spark, data_dir, "wat_pages"), read_domains(spark, data_dir))
@@ -65,6 +70,11 @@ def host_edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_links.host_edge_counts(read_table(spark, data_dir, "wat_pages"))
 
 
+def sitewide_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links to other sites that stand on at least half of a host's pages, and so are one vote, not many."""
+    return host_links.sitewide_links(read_table(spark, data_dir, "wat_pages"))
+
+
 def anchor_texts_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five link texts that most other sites use for each host."""
     texts = host_links.anchor_texts(read_table(spark, data_dir, "wat_pages"), k=5)
@@ -76,6 +86,11 @@ def link_churn_between_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.link_churn(read_table(spark, data_dir, "wat_pages"), read_domains(spark, data_dir))
 
 
+def page_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each page's links change, to decide how soon it is worth fetching again."""
+    return fetches.change_rates(read_table(spark, data_dir, "wat_pages"))
+
+
 def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current internal links whose target answered with an error when last fetched."""
     return fetches.broken_links(read_table(spark, data_dir, "wat_pages"), read_domains(spark, data_dir))

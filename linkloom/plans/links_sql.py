@@ -158,6 +158,16 @@ SELECT src, dst, count(*) AS link_count, count(DISTINCT record_id) AS record_cou
 FROM ({cross_site_links(FETCHED_PAGES)}) GROUP BY src, dst
 """
 
+SITEWIDE_LINKS = f"""
+WITH hosts AS (
+    SELECT regexp_extract(regexp_replace(page_url, '^https?://', ''), '^[^?#/]*') AS src,
+           count(DISTINCT page_url) AS host_pages
+    FROM wat_pages WHERE links IS NOT NULL AND length(page_url) >= 8 GROUP BY src HAVING host_pages >= 5)
+SELECT src, dst, count(DISTINCT page_url) AS linking_pages, host_pages, linking_pages / host_pages AS page_share
+FROM ({cross_site_links(FETCHED_PAGES)}) JOIN wat_pages USING (record_id) JOIN hosts USING (src)
+GROUP BY src, dst, host_pages HAVING page_share >= 0.5
+"""
+
 ANCHOR_TEXTS = rf"""
 WITH texts AS (
     SELECT src, dst AS host, translate(trim(regexp_replace(link.text, '[ \t-\r]+', ' ', 'g'), ' '),
@@ -179,6 +189,19 @@ compared AS (
 SELECT crawl, page, now - kept AS added, earlier - kept AS removed, kept FROM compared
 """
 
+CHANGE_RATES = f"""
+WITH fetches AS (
+    SELECT page_key AS page, fetched_at, record_id,
+           list_sort(list_distinct([e.url FOR e IN links IF e.path = 'A@/href' AND e.url <> ''])) AS anchors
+    FROM ({KEYED_FETCHES}) WHERE page_key IS NOT NULL AND fetched_at IS NOT NULL AND links IS NOT NULL),
+compared AS (
+    SELECT *, anchors <> lag(anchors) OVER (PARTITION BY page ORDER BY fetched_at, record_id) AS changed FROM fetches)
+SELECT page, count(*) - 1 AS revisits, count(*) FILTER (changed) AS changes,
+       revisits * ln((revisits + 0.5) / (revisits - changes + 0.5))
+           / nullif((max(epoch_us(fetched_at)) - min(epoch_us(fetched_at))) / 86400e6, 0) AS changes_per_day
+FROM compared GROUP BY page HAVING revisits > 0
+"""
+
 BROKEN_LINKS = f"""
 WITH current AS ({newest_rows(KEYED_FETCHES, "page_key")})
 SELECT DISTINCT src, dst, http_status, fetched_at AS checked_at

@@ -14,6 +14,7 @@ from linkloom.operators.graph import simple_edges
 from linkloom.operators.ordering import top_ranked
 from linkloom.operators.page_links import page_graph
 from linkloom.plans.lines import numeric_arcs
+from linkloom.plans.structure import indexed_graph
 from linkloom.runtime.scratch import new_path
 from linkloom.sinks.tables import VersionedTable
 from linkloom.sources.tables import read_domains, read_host_links, read_table
@@ -47,6 +48,16 @@ def host_rank_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.host_rank_rollup(pagerank_fixed(spark, data_dir), read_table(spark, data_dir, "page_index"))
 
 
+def host_rank_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much rank each host keeps, passes to other sites, loses in dead ends and receives from outside."""
+    return sites.rank_balance(*indexed_graph(spark, data_dir))
+
+
+def split_rank_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages whose rank is divided among several spellings of their name."""
+    return sites.split_ranks(pagerank_fixed(spark, data_dir), read_table(spark, data_dir, "page_index"))
+
+
 def rank_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three in-links that contribute most to each page's rank."""
     return rank_studies.rank_contributors(read_table(spark, data_dir, "page_arcs"), k=3)
@@ -87,9 +98,9 @@ def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_personalized_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole page graph ranked as seen from each chosen domain."""
-    domain = F.explode(domains_in(F.col("page_name"), read_domains(spark, data_dir)))
-    seeds = read_table(spark, data_dir, "page_index").select(domain, "page_id").toDF("domain", "id")
-    return rank_variants.personalized_ranks(read_table(spark, data_dir, "page_arcs"), seeds).select("domain", "id", "rank")
+    (arcs, index), domains = indexed_graph(spark, data_dir), read_domains(spark, data_dir)
+    seeds = index.select("page_id", domains_in(F.col("page_name"), domains)).toDF("id", "topics")
+    return rank_variants.personalized_ranks(arcs, seeds, domains).withColumnRenamed("topic", "domain")
 
 
 def host_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:

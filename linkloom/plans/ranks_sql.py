@@ -73,6 +73,30 @@ SELECT host, count(*) AS page_count, count(rank) AS ranked_pages, coalesce(sum(r
 FROM ({INDEXED_PAGES}) LEFT JOIN ranks ON page_id = id GROUP BY host
 """
 
+HOST_RANK_BALANCE = f"""
+WITH flows AS MATERIALIZED (
+    SELECT a.host AS giver, b.host AS taker, dst, rank / count(*) OVER (PARTITION BY id) AS amount
+    FROM ({converged_ranks(PAGE_ARCS)}) LEFT JOIN page_arcs ON src = id
+    LEFT JOIN ({INDEXED_PAGES}) a ON a.page_id = id LEFT JOIN ({INDEXED_PAGES}) b ON b.page_id = dst)
+SELECT giver AS host, sum(if(giver = taker, amount, 0)) AS kept,
+       sum(if(giver = taker OR dst IS NULL, 0, amount)) AS exported, sum(if(dst IS NULL, amount, 0)) AS lost,
+       coalesce(max(received), 0) AS imported
+FROM flows
+LEFT JOIN (SELECT taker AS receiver, sum(if(giver = taker, 0, amount)) AS received FROM flows GROUP BY taker)
+    ON receiver = giver
+WHERE giver IS NOT NULL GROUP BY giver
+"""
+
+SPLIT_RANKS = rf"""
+WITH names AS (
+    SELECT page_id, translate(page_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS name
+    FROM page_index)
+SELECT regexp_replace(regexp_replace(name, '^www\.|/index\.(html?|php)$', '', 'g'), '^([^/]*):(80|443)(/|$)', '\1\3')
+           AS canonical_name,
+       count(*) AS variants, min(page_id) AS first_page_id, sum(rank) AS total_rank, max(rank) AS max_rank
+FROM names JOIN ({FIXED_RANKS}) ON page_id = id GROUP BY canonical_name HAVING variants > 1
+"""
+
 RANK_CONTRIBUTORS = f"""
 WITH sent AS (
     SELECT src, dst, rank / count(*) OVER (PARTITION BY src) AS contribution

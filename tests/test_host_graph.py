@@ -6,7 +6,7 @@ import random
 import duckdb
 import pytest
 
-from linkloom.operators import cocitation, cohesion, mirrors
+from linkloom.operators import cocitation, cohesion, communities, mirrors
 from linkloom.plans import hosts, hosts_sql, models
 from linkloom.runtime.reports import read_report
 from tests import brute_force
@@ -84,7 +84,7 @@ def test_cliques_joined_by_single_links_are_the_communities(spark):
     cliques = [[f"{group}{no}" for no in range(5)] for group in "abc"]
     edges = [pair for clique in cliques for pair in itertools.combinations(clique, 2)]
     edges += [("a4", "b4"), ("b3", "c3"), ("x", "x")]
-    found = cohesion.find_communities(frame(spark, edges, NAMED))
+    found = communities.find_communities(frame(spark, edges, NAMED))
     assert_rows(found.members, [(name, clique[0]) for clique in cliques for name in clique])
 
 

@@ -30,6 +30,9 @@ EXACT = {
     links.resolve_links: links_sql.RESOLVED_LINKS,
     links.page_link_outcomes: links_sql.LINK_OUTCOMES,
     links.page_graph_skip_bad_links: links_sql.LENIENT_EDGE_COUNTS,
+    links.domain_page_graphs: links_sql.DOMAIN_EDGES,
+    links.sitewide_links: links_sql.SITEWIDE_LINKS,
+    links.page_change_rates: links_sql.CHANGE_RATES,
     links.host_edge_counts: links_sql.HOST_EDGE_COUNTS,
     links.anchor_texts_by_host: links_sql.ANCHOR_TEXTS,
     links.link_churn_between_crawls: links_sql.LINK_CHURN,
@@ -51,6 +54,8 @@ EXACT = {
     ranks.top_ranked_pages: ranks_sql.TOP_RANKED_PAGES,
     ranks.top_pages_per_host: ranks_sql.TOP_PAGES_PER_HOST,
     ranks.host_rank_rollup: ranks_sql.HOST_RANK_ROLLUP,
+    ranks.host_rank_balance: ranks_sql.HOST_RANK_BALANCE,
+    ranks.split_rank_pages: ranks_sql.SPLIT_RANKS,
     ranks.rank_contributors: ranks_sql.RANK_CONTRIBUTORS,
     ranks.rank_iteration_trace: ranks_sql.ITERATION_TRACE,
     ranks.rank_method_comparison: ranks_sql.METHOD_COMPARISON,
