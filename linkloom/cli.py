@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.jobs import archives, edge_files, extract, models, rank, records, refresh
 from linkloom.operators.page_links import ON_ERROR
+from linkloom.plans import catalog
 from linkloom.runtime import files
 from linkloom.runtime.session import get_session
 from linkloom.sinks.text import FORMATS
@@ -22,6 +23,7 @@ from linkloom.streaming import records as record_streams
 from linkloom.streaming.feeds import Feed
 
 COMMANDS: dict[str, Callable[..., Any]] = {
+    "query": catalog.run_query,
     "list-records": archives.list_records,
     "count-range": archives.count_range,
     "audit-download": archives.audit_download,
@@ -44,6 +46,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "add-links": refresh.add_links_and_rerank,
     "classify-spam": models.classify_spam,
     "train-rank-estimator": models.train_rank_estimator,
+    "estimate-ranks": models.apply_rank_estimator,
     "backtest-links": models.backtest_link_prediction,
     "find-communities": models.store_communities,
     "watch-archives": graphs.start_archive_page_graphs,
@@ -58,6 +61,9 @@ COMMANDS: dict[str, Callable[..., Any]] = {
 
 OPTIONS: dict[str, dict[str, Any]] = {
     "output": {"help": "output folder"},
+    "name": {"choices": catalog.QUERIES, "metavar": "NAME", "help": "one of the queries below"},
+    "data_dir": {"help": "folder of Parquet tables"},
+    "model": {"help": "the model.json of a training run"},
     "folder": {"help": "input folder"},
     "manifest": {"help": "text file with one archive path per line"},
     "prefix": {"help": "folder to which the manifest's paths are relative"},
@@ -122,7 +128,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            epilog=catalog.describe_queries() if job is catalog.run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _add_options(command, job)
         if _returns_table(job):
             command.add_argument("--output", required=True, help="folder for the result, as Parquet")

@@ -39,7 +39,12 @@ from linkloom.sources.text import bad_lines, good_lines, parse_arc_lines, parse_
 
 @cleaned_up()
 def rank_edge_file(
-    spark: SparkSession, edges: str, output: str, iterations: int = ITERATIONS, reset: float = RESET, format: str = "text"
+    spark: SparkSession,
+    edges: str,
+    output: str,
+    iterations: int = ITERATIONS,
+    reset: float = RESET,
+    format: str = "text",
 ) -> Report:
     """Rank files of URL pairs for a fixed number of iterations, and write ``ranks``."""
     check_parameters(reset)
@@ -106,16 +111,22 @@ def rank_crawl_pages(
     files.require_new(spark, output)
     digest = digest_pages(scan_crawl(spark, crawl), domains)
     edges, by = labelled_links(digest, domains).distinct(), ["label"]
-    ranks = pagerank_fixed(edges, iterations, by=by) if tolerance is None else pagerank_converged(edges, tolerance, by=by)
+    if tolerance is None:
+        ranks = pagerank_fixed(edges, iterations, by=by)
+    else:
+        ranks = pagerank_converged(edges, tolerance, by=by)
     _write_ranking(ranks, output, "page", by)
     return report_scan(digest, output)
 
 
 @cleaned_up()
-def rank_crawl_hosts(records: DataFrame, output: str, tolerance: float = TOLERANCE) -> Report:
+def rank_crawl_hosts(
+    records: DataFrame, output: str, tolerance: float = TOLERANCE, iterations: int | None = None
+) -> Report:
     """Rank all hosts of raw crawl records to a tolerance.
 
     Writes ``ranks`` in place order, and the same as the table ``places``, whose names are not escaped.
+    Given ``iterations``, the hosts are ranked for so many instead.
     """
     check_parameters(tolerance=tolerance)
     files.require_new(records.sparkSession, output)
@@ -126,7 +137,9 @@ def rank_crawl_hosts(records: DataFrame, output: str, tolerance: float = TOLERAN
         records_in=records_in(),
         host_exceptions=exceptions("host"),
     )
-    _write_ranking(pagerank_converged(host_pairs(digest.df).distinct(), tolerance), output, "host")
+    edges = host_pairs(digest.df).distinct()
+    ranks = pagerank_converged(edges, tolerance) if iterations is None else pagerank_fixed(edges, iterations)
+    _write_ranking(ranks, output, "host")
     return write_report(records.sparkSession, output, digest.metrics)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.learning.linear import LinearModel, fit
-from linkloom.operators.graph import both_ways, edge_counts
+from linkloom.operators.graph import edge_counts, vertex_degrees
 from linkloom.operators.pagerank import RESET
 from linkloom.operators.skew import spread_join
 from linkloom.runtime.scratch import materialize, snapshot
@@ -17,13 +17,8 @@ from linkloom.runtime.scratch import materialize, snapshot
 def nearby_link_features(arcs: DataFrame) -> DataFrame:
     """``id`` and features for every vertex, from its own arc counts and those of the pages linking to it."""
     edges = snapshot(edge_counts(arcs))
-    weight, out = F.col("weight"), F.col("forward")
-    counts = materialize(
-        both_ways(edges.df)
-        .groupBy(F.col("src").alias("id"))
-        .agg(F.sum(F.when(out, weight).otherwise(0)).alias("out_arcs"), F.sum(F.when(~out, weight).otherwise(0)).alias("in_arcs"))
-    )
-    share = weight / F.col("out_arcs")
+    counts = materialize(vertex_degrees(edges.df).select("id", "out_arcs", "in_arcs"))
+    share = F.col("weight") / F.col("out_arcs")
     inflow = (
         spread_join(edges, counts.withColumnRenamed("id", "src"), ["src"])
         .groupBy(F.col("dst").alias("id"))

@@ -83,7 +83,8 @@ def area_under_roc(scores: DataFrame, verdicts: DataFrame) -> float | None:
     stored = snapshot(judged.select("spam_score", F.col("is_spam").cast("double")), varies=F.stddev_pop("is_spam") > 0)
     if not stored.metrics["varies"]:
         return None
-    return BinaryClassificationEvaluator(rawPredictionCol="spam_score", labelCol="is_spam", numBins=0).evaluate(stored.df)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="spam_score", labelCol="is_spam", numBins=0)
+    return evaluator.evaluate(stored.df)
 
 
 def link_farms(links: DataFrame, verdicts: DataFrame, least_score: float = 0.5, least_boosters: int = 3) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.ordering import number_rows
 from linkloom.operators.skew import attach_ends
-from linkloom.runtime.scratch import materialize, snapshot
+from linkloom.runtime.scratch import snapshot
 
 
 def distinct_edges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -73,10 +73,13 @@ def out_degrees(edges: DataFrame, name: str = "out_degree") -> DataFrame:
 
 
 def vertex_degrees(edges: DataFrame) -> DataFrame:
-    """Per vertex: arcs (with repeats) and degree (without) in each direction, and its self-loops."""
+    """Per vertex: arcs (with repeats) and degree (without) in each direction, and its self-loops.
+
+    Edges with a ``weight`` are taken to be counted already.
+    """
     out, weight = F.col("forward"), F.col("weight")
     return (
-        both_ways(edge_counts(edges))
+        both_ways(edges if "weight" in edges.columns else edge_counts(edges))
         .groupBy(F.col("src").alias("id"))
         .agg(
             F.sum(F.when(out, weight).otherwise(0)).alias("out_arcs"),

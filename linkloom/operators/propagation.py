@@ -1,22 +1,26 @@
 """The join that iterative graph algorithms repeat: vertex state meets the arcs that leave each vertex.
 
-Arcs are written once, partitioned by source and cached. Grouping messages by target leaves the
-next state partitioned the same way, so a step costs one shuffle of map-side combined messages and
-the arcs never move. Several steps run as one Spark job, whose result is written to shared storage;
-losing an executor costs at most those steps.
+Arcs are partitioned and cached once and never move again; a step shuffles only state and messages,
+which each task first combines by target. Several steps run as one Spark job whose result is written
+to shared storage, so losing an executor costs at most those steps.
+
+A large graph is cut into evenly sized ranges of its sorted arcs. That splits a source of any size,
+and keeps the pages of a host together, so that most messages combine before the shuffle. A small
+graph without a hot source is hashed by source instead, which saves a stage in every step.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkloom.operators.skew import HotKeys
+from linkloom.operators.skew import hot_key_rows, largest_key_rows
 from linkloom.runtime.scratch import Snapshot, snapshot
 from linkloom.runtime.session import sql_settings
 
@@ -26,38 +30,51 @@ STEPS_PER_JOB = 12
 ARCS_PER_TASK = "spark.linkloom.arcsPerTask"
 DEFAULT_ARCS_PER_TASK = 5_000_000
 
-# Below this, starting a task costs more than the work in it.
-_LEAST_ARCS_PER_TASK = 25_000
 # The size of a vertex's state that the number of arcs per task allows for: a name and a few numbers.
 PLAIN_STATE_BYTES = 128
+# Below this, starting a task costs more than the work in it.
+_LEAST_ARCS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
 class PinnedGraph:
-    """Cached arcs ``(*by, id, dst, weight, share)``; create one with :func:`pinned_graph`.
+    """Cached arcs ``(*by, id, dst, weight)``, where ``id`` is the source; create one with :func:`pinned_graph`.
 
-    ``id`` is the arc's source and ``share`` its part of that source's weight. A graph pinned with
-    ``memory`` also has an arc without weight from each vertex to itself, along which the vertex
-    hands its own state to the next step. That keeps a chain of steps linear in size, where joining
-    the old state again would double the plan at every step.
+    A graph pinned with ``memory`` also has an arc without weight from each vertex to itself, along
+    which the vertex hands its own state to the next step. That keeps a chain of steps linear in size,
+    where joining the old state again would double the plan at every step.
+
+    For a graph cut into ranges, ``routes`` says which of them hold each source's arcs.
     """
 
     arcs: DataFrame
     by: Sequence[str]
-    hubs: HotKeys
     partitions: int
+    routes: DataFrame | None = None
+
+    @cached_property
+    def _target(self) -> Column:
+        return F.col("dst").alias("id")
 
     def vertices(self) -> DataFrame:
         """``(*by, id)`` for every vertex of a graph pinned with ``memory``."""
         return self.arcs.where(is_memory()).select(*self.by, "id")
 
     def send(self, state: DataFrame) -> DataFrame:
-        """Inner join of vertex state ``(*by, id, ...)`` with the arcs that leave each vertex."""
-        return self.arcs.join(self.hubs.replicate(state).hint("shuffle_hash"), self.hubs.join_keys)
+        """Inner join of vertex state ``(*by, id, ...)`` with the arcs that leave each vertex.
+
+        Each row has the arc's ``share`` of its source's weight, which is null on memory arcs.
+        """
+        keys, state = [*self.by, "id"], state.hint("shuffle_hash")
+        if self.routes is None:
+            return self.arcs.join(state, keys)
+        routed = self.routes.join(state, keys).repartitionById(self.partitions, "_range")
+        messages = self.arcs.join(routed.hint("shuffle_hash"), [*keys, "_range"])
+        return messages.selectExpr("*", "weight / _total AS share")
 
     def receive(self, messages: DataFrame, *keys: str) -> GroupedData:
         """Group the rows of :meth:`send` by their target, which becomes ``id``, and by ``keys``."""
-        return messages.groupBy(*self.by, *keys, F.col("dst").alias("id"))
+        return messages.groupBy(*self.by, *keys, self._target)
 
     def run(self, steps: DataFrame, **metrics: Column) -> Snapshot:
         """Execute a chain of steps as one job and store its result."""
@@ -87,7 +104,7 @@ class PinnedGraph:
 
 def is_memory() -> Column:
     """Whether a row of :meth:`PinnedGraph.send` is a vertex's message to itself."""
-    return F.col("share").isNull()
+    return F.col("weight").isNull()
 
 
 def repeat(step: Step, state: DataFrame, times: int) -> DataFrame:
@@ -99,7 +116,7 @@ def repeat(step: Step, state: DataFrame, times: int) -> DataFrame:
 
 def _loop_settings(partitions: int) -> dict[str, str | int | bool]:
     return {
-        # Messages must land in the partitions of the cached arcs, so their number may not adapt.
+        # Messages must land in the partitions of the cached tables, so their number may not adapt.
         "spark.sql.shuffle.partitions": partitions,
         "spark.sql.adaptive.enabled": False,
         # All steps can then share one compiled class.
@@ -113,26 +130,43 @@ def _loop_settings(partitions: int) -> dict[str, str | int | bool]:
 
 
 def _partition_count(spark: SparkSession, arcs: int) -> int:
-    needed = math.ceil(arcs / int(spark.conf.get(ARCS_PER_TASK, str(DEFAULT_ARCS_PER_TASK))))
+    needed = math.ceil(arcs / _arcs_per_task(spark))
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(arcs / _LEAST_ARCS_PER_TASK))
     return max(2, needed, worthwhile)
 
 
+def _arcs_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ARCS_PER_TASK, str(DEFAULT_ARCS_PER_TASK)))
+
+
 def _with_memory_arcs(arcs: DataFrame, by: Sequence[str]) -> DataFrame:
     ends = arcs.select(*by, F.explode(F.array("id", "dst")).alias("id")).distinct()
     return arcs.unionByName(ends.withColumn("dst", F.col("id")), allowMissingColumns=True)
 
 
-def _place(arcs: DataFrame, stored: DataFrame, hubs: HotKeys, partitions: int) -> DataFrame:
-    """Partition arcs by source and compute their shares where they lie."""
-    placed = hubs.scatter(arcs).repartition(partitions, *hubs.join_keys)
-    total = F.sum("weight").over(Window.partitionBy(*hubs.join_keys))
-    if hubs.table is not None:
-        keys = list(hubs.keys)
-        of_hubs = stored.join(F.broadcast(hubs.table), keys, "left_semi")
-        totals = of_hubs.groupBy(*keys).agg(F.sum("weight").alias("_hub_total"))
-        placed, total = placed.join(F.broadcast(totals), keys, "left"), F.coalesce("_hub_total", total)
-    return placed.withColumn("share", F.col("weight") / total).drop("_hub_total")
+def _cached(df: DataFrame, partitions: int, cleanup: ExitStack) -> DataFrame:
+    with sql_settings(df.sparkSession, _loop_settings(partitions)):
+        cleanup.callback(df.persist().unpersist)
+    return df
+
+
+def _pin_by_hash(arcs: DataFrame, by: Sequence[str], partitions: int, cleanup: ExitStack) -> PinnedGraph:
+    share = F.col("weight") / F.sum("weight").over(Window.partitionBy(*by, "id"))
+    placed = arcs.repartition(partitions, *by, "id").withColumn("share", share)
+    return PinnedGraph(_cached(placed, partitions, cleanup), by, partitions)
+
+
+def _pin_in_ranges(arcs: DataFrame, by: Sequence[str], partitions: int, cleanup: ExitStack) -> PinnedGraph:
+    keys = [*by, "id"]
+    # The cuts come from a sample. Writing them down keeps arcs and routes in step if either is recomputed.
+    cut = arcs.repartitionByRange(partitions, *keys, "dst").sortWithinPartitions(*keys)
+    stored = snapshot(cut.withColumn("_range", F.spark_partition_id()))
+    cleanup.callback(stored.drop)
+    placed = _cached(stored.df.repartitionById(partitions, "_range"), partitions, cleanup)
+
+    parts = placed.groupBy(*keys, "_range").agg(F.sum("weight").alias("weight")).repartition(partitions, *keys)
+    routes = parts.select(*keys, "_range", F.sum("weight").over(Window.partitionBy(*keys)).alias("_total"))
+    return PinnedGraph(placed, by, partitions, _cached(routes, partitions, cleanup))
 
 
 @contextmanager
@@ -141,21 +175,16 @@ def pinned_graph(
 ) -> Iterator[PinnedGraph]:
     """Hold edges, one row per ``(*by, src, dst)``, ready for iteration.
 
-    A column ``weight`` weights the shares; other columns just stay on the arcs.
-    Sources with very many arcs are split over several tasks. Very popular targets need no such
-    care, because each task combines its messages before the shuffle. A task holds the state of its
-    vertices in memory, so more ``state_bytes`` per vertex make for more and smaller tasks.
+    A column ``weight`` weights the shares; other columns just stay on the arcs. A task holds the state
+    of its vertices in memory, so more ``state_bytes`` per vertex make for more and smaller tasks.
     """
     spark = edges.sparkSession
     weighted = edges if "weight" in edges.columns else edges.withColumn("weight", F.lit(1))
-    stored = snapshot(weighted.withColumnRenamed("src", "id"))
-    partitions = _partition_count(spark, stored.rows * max(1, state_bytes // PLAIN_STATE_BYTES))
-    hubs = HotKeys.find(stored, [*by, "id"], partitions)
+    stored = snapshot(weighted.withColumnRenamed("src", "id"), out_degree=largest_key_rows(*by, "id"))
     arcs = _with_memory_arcs(stored.df, by) if memory else stored.df
-    with sql_settings(spark, _loop_settings(partitions)):
-        arcs = _place(arcs, stored.df, hubs, partitions).persist()
-    try:
-        yield PinnedGraph(arcs, by, hubs, partitions)
-    finally:
-        arcs.unpersist()
-        stored.drop()
+    partitions = _partition_count(spark, stored.rows * max(1, state_bytes // PLAIN_STATE_BYTES))
+    is_small = stored.rows <= _arcs_per_task(spark) and stored.metrics["out_degree"] <= hot_key_rows(spark)
+    pin = _pin_by_hash if is_small else _pin_in_ranges
+    with ExitStack() as cleanup:
+        cleanup.callback(stored.drop)
+        yield pin(arcs, by, partitions, cleanup)

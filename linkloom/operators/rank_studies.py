@@ -54,9 +54,8 @@ def iteration_trace(edges: DataFrame, iterations: int = 10) -> DataFrame:
         *(F.lit(None).cast("double").alias(name) for name in ("rank", "change")),
         F.lit(True).alias("dropped"),
     )
-    events = history.withColumns({"change": change, "is_last": is_last}).select(
-        F.inline(F.when(F.col("is_last") & (F.col("iteration") < iterations), F.array(own, loss)).otherwise(F.array(own)))
-    )
+    compared = history.withColumns({"change": change, "drops_out": is_last & (F.col("iteration") < iterations)})
+    events = compared.select(F.inline(F.when(F.col("drops_out"), F.array(own, loss)).otherwise(F.array(own))))
     every_iteration = edges.sparkSession.range(iterations + 1).select(F.col("id").cast("int").alias("iteration"))
     return (
         events.unionByName(every_iteration, allowMissingColumns=True)
@@ -74,7 +73,8 @@ def compare_methods(arcs: DataFrame) -> DataFrame:
     """Each vertex's rank and place under both methods, and ``place_shift``, fixed minus converged."""
     fixed = with_places(pagerank_fixed(arcs)).toDF("id", "fixed_rank", "fixed_place")
     converged = with_places(pagerank_converged(arcs)).toDF("id", "converged_rank", "converged_place")
-    return converged.join(fixed, "id", "left").withColumn("place_shift", F.col("fixed_place") - F.col("converged_place"))
+    shift = F.col("fixed_place") - F.col("converged_place")
+    return converged.join(fixed, "id", "left").withColumn("place_shift", shift)
 
 
 def damping_sweep(edges: DataFrame, reset_percents: Sequence[int], iterations: int = ITERATIONS) -> DataFrame:
@@ -90,7 +90,8 @@ def rank_quantiles(ranks: DataFrame, permilles: Sequence[int] = TIER_PERMILLES,
     """The ``rank`` at each ``permille``, from a mergeable summary that errs by ``1 / accuracy`` of the rows."""
     values = F.percentile_approx("rank", [permille / 1000 for permille in permilles], accuracy)
     summary = ranks.agg(values.alias("values"), F.count("*").alias("ranked"))
-    return summary.select(F.explode(F.map_from_arrays(F.lit(list(permilles)), "values")).alias("permille", "rank"), "ranked")
+    by_permille = F.map_from_arrays(F.lit(list(permilles)), "values")
+    return summary.select(F.explode(by_permille).alias("permille", "rank"), "ranked")
 
 
 def rank_history(links: DataFrame) -> DataFrame:

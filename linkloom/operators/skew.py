@@ -28,6 +28,12 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def largest_key_rows(*keys: str) -> Column:
+    """Aggregate: the rows of the commonest key, from a small sketch that errs by under 2% of all rows."""
+    commonest = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(1), F.lit(128))
+    return F.coalesce(F.get(commonest, 0)["count"], F.lit(0))
+
+
 def _frame(rows: DataFrame | Snapshot) -> DataFrame:
     return rows.df if isinstance(rows, Snapshot) else rows
 

@@ -10,8 +10,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-_CHUNK_BYTES = 64 << 20
-
 
 def _lowest_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For each number below ``count``, the lowest that the pairs ``(one, other)`` connect it to."""
@@ -37,7 +35,7 @@ def _stars(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch([names.take(by_priority[leaves]), names.take(by_priority[root[leaves]])], ["src", "dst"])
 
 
-def star_batches(edges: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def star_batches(edges: Iterable[pa.RecordBatch], chunk_bytes: int = 64 << 20) -> Iterator[pa.RecordBatch]:
     """From ``(src, dst, src_priority, dst_priority)`` to ``(src, dst)``, in chunks of bounded size.
 
     Each vertex of a chunk is linked to the one with the lowest priority that the chunk connects it to.
@@ -46,7 +44,7 @@ def star_batches(edges: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in edges:
         chunk.append(batch)
         size += batch.nbytes
-        if size >= _CHUNK_BYTES:
+        if size >= chunk_bytes:
             yield _stars(chunk)
             chunk, size = [], 0
     if chunk:

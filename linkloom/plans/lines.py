@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators import audits, graph
-from linkloom.sources.tables import read_table
+from linkloom.sources.tables import read_numeric_arcs, read_table, read_url_edges
 from linkloom.sources.text import good_lines, parse_arc_lines, parse_edge_lines, parse_index_lines
 
 
@@ -25,26 +25,17 @@ def read_index_lines(spark: SparkSession, data_dir: str, strict: bool = False) -
     return parsed.select("line_id", "status", "id", "name")
 
 
-def url_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edges that the lines of URL pairs give, with repeats."""
-    return good_lines(read_edge_lines(spark, data_dir), "src", "dst")
-
-
-def numeric_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The arcs that the numeric arc file gives, with repeats."""
-    return good_lines(read_arc_lines(spark, data_dir), "src", "dst")
-
-
 def adjacency_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted distinct targets of every source page."""
-    return graph.adjacency(url_edges(spark, data_dir))
+    return graph.adjacency(read_url_edges(spark, data_dir))
 
 
 def adjacency_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same lists in rows of at most a hundred targets, which holds for any out-degree."""
-    return graph.adjacency_chunks(url_edges(spark, data_dir), chunk_size=100)
+    return graph.adjacency_chunks(read_url_edges(spark, data_dir), chunk_size=100)
 
 
 def index_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that joining ranks to names would silently lose or repeat."""
-    return audits.audit_index(numeric_arcs(spark, data_dir), good_lines(read_index_lines(spark, data_dir), "id", "name"))
+    entries = good_lines(read_index_lines(spark, data_dir), "id", "name")
+    return audits.audit_index(read_numeric_arcs(spark, data_dir), entries)

@@ -30,7 +30,9 @@ URL_EDGES = f"SELECT DISTINCT src, dst FROM ({PARSED_EDGE_LINES}) WHERE status =
 NUMERIC_ARCS = f"SELECT src, dst FROM ({PARSED_ARC_LINES}) WHERE status = 'ok'"
 INDEX_ENTRIES = f"SELECT id, name FROM ({PARSED_INDEX_LINES}) WHERE status = 'ok'"
 
-ADJACENCY_LISTS = f"SELECT src, count(*) AS out_degree, list(dst ORDER BY dst) AS neighbors FROM ({URL_EDGES}) GROUP BY src"
+ADJACENCY_LISTS = f"""
+SELECT src, count(*) AS out_degree, list(dst ORDER BY dst) AS neighbors FROM ({URL_EDGES}) GROUP BY src
+"""
 
 ADJACENCY_CHUNKS = f"""
 SELECT src, chunk_no, list(dst ORDER BY dst) AS neighbors

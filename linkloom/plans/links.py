@@ -9,7 +9,7 @@ from linkloom.jobs import records as record_jobs
 from linkloom.jobs import refresh
 from linkloom.operators import counters, fetches, host_links, page_links, records
 from linkloom.runtime.scratch import new_path
-from linkloom.sources.tables import read_domains, read_table
+from linkloom.sources.tables import read_domains, read_fetches, read_table
 
 
 def parse_wat_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,7 +28,8 @@ def wat_link_rows(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def crawl_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archive, the JSON records read and those on which page or host extraction raises."""
-    return counters.crawl_stats(read_table(spark, data_dir, "wat_records"), read_domains(spark, data_dir), ["file_name"])
+    raw = read_table(spark, data_dir, "wat_records")
+    return counters.crawl_stats(raw, read_domains(spark, data_dir), by=["file_name"])
 
 
 def html_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,40 +40,40 @@ def html_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetch's matched domain and page key."""
-    keyed = page_links.key_pages(read_table(spark, data_dir, "wat_pages"), read_domains(spark, data_dir))
+    keyed = page_links.key_pages(read_fetches(spark, data_dir), read_domains(spark, data_dir))
     return keyed.select("record_id", "domain", F.col("src").alias("page_key"), F.col("key_status").alias("status"))
 
 
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind and target of every anchor on a page that has a key."""
-    anchors = records.anchor_links(page_links.resolve_links(read_table(spark, data_dir, "wat_pages")))
+    anchors = records.anchor_links(page_links.resolve_links(read_fetches(spark, data_dir)))
     return anchors.where(F.col("src").isNotNull()).select("record_id", "pos", "kind", "target")
 
 
 def page_link_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each link of an in-domain page is kept, skipped, fails or is lost behind a failure."""
-    outcomes = page_links.link_outcomes(read_table(spark, data_dir, "wat_pages"), read_domains(spark, data_dir))
+    outcomes = page_links.link_outcomes(read_fetches(spark, data_dir), read_domains(spark, data_dir))
     return outcomes.select("record_id", "pos", "src", "outcome", "dst")
 
 
 def domain_page_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct internal page links of each chosen domain, from fetched pages rather than archives."""
-    return page_links.page_graph(read_table(spark, data_dir, "wat_pages"), read_domains(spark, data_dir))
+    return page_links.page_graph(read_fetches(spark, data_dir), read_domains(spark, data_dir))
 
 
 def page_graph_skip_bad_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted page graphs in which a failing link costs only itself, beside the strict counts."""
-    return page_links.lenient_edge_counts(read_table(spark, data_dir, "wat_pages"), read_domains(spark, data_dir))
+    return page_links.lenient_edge_counts(read_fetches(spark, data_dir), read_domains(spark, data_dir))
 
 
 def host_edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and on how many fetches, each site links to each other site."""
-    return host_links.host_edge_counts(read_table(spark, data_dir, "wat_pages"))
+    return host_links.host_edge_counts(read_fetches(spark, data_dir))
 
 
 def sitewide_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links to other sites that stand on at least half of a host's pages, and so are one vote, not many."""
-    return host_links.sitewide_links(read_table(spark, data_dir, "wat_pages"))
+    return host_links.sitewide_links(read_fetches(spark, data_dir))
 
 
 def anchor_texts_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,23 +84,23 @@ def anchor_texts_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_churn_between_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that each page gained, lost and kept from one crawl to the next."""
-    return fetches.link_churn(read_table(spark, data_dir, "wat_pages"), read_domains(spark, data_dir))
+    return fetches.link_churn(read_fetches(spark, data_dir), read_domains(spark, data_dir))
 
 
 def page_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each page's links change, to decide how soon it is worth fetching again."""
-    return fetches.change_rates(read_table(spark, data_dir, "wat_pages"))
+    return fetches.change_rates(read_fetches(spark, data_dir))
 
 
 def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current internal links whose target answered with an error when last fetched."""
-    return fetches.broken_links(read_table(spark, data_dir, "wat_pages"), read_domains(spark, data_dir))
+    return fetches.broken_links(read_fetches(spark, data_dir), read_domains(spark, data_dir))
 
 
 def upsert_recrawled_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored page graph after merging every crawl in turn."""
     output = output or new_path(spark)
-    pages, domains = read_table(spark, data_dir, "wat_pages"), read_domains(spark, data_dir)
+    pages, domains = read_fetches(spark, data_dir), read_domains(spark, data_dir)
     for crawl in refresh.crawl_names(pages):
         refresh.upsert_links(pages.where(F.col("crawl") == crawl), output, domains)
     return refresh.read_stored_links(spark, output)

@@ -10,7 +10,8 @@ RECORD_PAGES = f"""
 WITH bodies AS (
     SELECT DISTINCT record_id, file_name, fetched_at, {_BODY} AS body
     FROM wat_records WHERE content_type = 'application/json'),
-objects AS (SELECT *, CASE WHEN json_valid(body) THEN if(json_type(body) = 'OBJECT', body, NULL) END AS doc FROM bodies),
+objects AS (
+    SELECT *, CASE WHEN json_valid(body) THEN if(json_type(body) = 'OBJECT', body, NULL) END AS doc FROM bodies),
 fields AS (
     SELECT *, doc ->> '{_URL_PATH}' AS page_url,
            CASE WHEN json_type(doc, '{_LINKS_PATH}') = 'ARRAY'
@@ -40,7 +41,8 @@ def keyed_pages(pages: str) -> str:
            CASE WHEN domain IS NULL THEN 'unmatched' WHEN cut = '' THEN 'error'
                 WHEN cut = '/' THEN 'empty' ELSE 'ok' END AS status
     FROM (SELECT record_id, regexp_extract(regexp_replace(page_url, '^https?://', ''), '^[^?#%]*') AS cut,
-                 (SELECT arg_min(domain_name, domain_no) FROM crawl_domains WHERE contains(page_url, domain_name)) AS domain
+                 (SELECT arg_min(domain_name, domain_no) FROM crawl_domains
+                  WHERE contains(page_url, domain_name)) AS domain
           FROM ({pages}))
     """
 
@@ -57,13 +59,15 @@ def resolved_entries(pages: str) -> str:
                        WHEN regexp_matches(href, '^(#|mailto|javascript)') THEN 'ignored'
                        WHEN starts_with(href, '/') THEN if(len(parts) > 1, 'root', 'error')
                        WHEN regexp_matches(href, '^[^/]*\.(html?|php)$') THEN 'sibling'
-                       WHEN ups > 0 AND regexp_matches(src, '\.(html?|php)$') THEN if(len(parts) > ups + 1, 'parent', 'error')
+                       WHEN ups > 0 AND regexp_matches(src, '\.(html?|php)$')
+                           THEN if(len(parts) > ups + 1, 'parent', 'error')
                        ELSE 'other' END AS kind
         FROM entries)
     SELECT *, CASE kind WHEN 'absolute' THEN regexp_replace(href, '^(https?:)?//', '')
                         WHEN 'root' THEN parts[1] || href
                         WHEN 'sibling' THEN regexp_extract(src, '(?s)^.*/') || href
-                        WHEN 'parent' THEN array_to_string(parts[1:len(parts) - ups - 1], '/') || '/' || href[3 * ups + 1:]
+                        WHEN 'parent' THEN array_to_string(parts[1:len(parts) - ups - 1], '/') || '/'
+                                           || href[3 * ups + 1:]
                         WHEN 'other' THEN href END AS target
     FROM kinds
     """
@@ -83,7 +87,8 @@ def link_outcomes(pages: str) -> str:
                        WHEN cut_target = '' THEN 'error'
                        WHEN own_dst IN ('', src) THEN 'skip' ELSE 'keep' END AS own
         FROM cut),
-    ended AS (SELECT *, min(pos) FILTER (own IN ('abort', 'error')) OVER (PARTITION BY record_id) AS failed_at FROM judged)
+    ended AS (
+        SELECT *, min(pos) FILTER (own IN ('abort', 'error')) OVER (PARTITION BY record_id) AS failed_at FROM judged)
     SELECT record_id, pos, src, if(pos > failed_at, 'lost', own) AS outcome, if(outcome = 'keep', own_dst, NULL) AS dst,
            own, own_dst
     FROM ended
@@ -184,7 +189,8 @@ lists AS (
     SELECT crawl, page_key AS page, list_distinct(list(dst)) AS targets
     FROM ({KEYED_FETCHES}) LEFT JOIN ({KEPT_LINKS}) USING (record_id) WHERE status = 'ok' GROUP BY crawl, page_key),
 compared AS (
-    SELECT a.crawl, a.page, len(a.targets) AS now, len(b.targets) AS earlier, len(list_intersect(a.targets, b.targets)) AS kept
+    SELECT a.crawl, a.page, len(a.targets) AS now, len(b.targets) AS earlier,
+           len(list_intersect(a.targets, b.targets)) AS kept
     FROM lists a JOIN crawls USING (crawl) JOIN lists b ON b.crawl = previous AND b.page = a.page)
 SELECT crawl, page, now - kept AS added, earlier - kept AS removed, kept FROM compared
 """

@@ -13,11 +13,16 @@ from linkloom.operators.domains import domains_in
 from linkloom.operators.graph import simple_edges
 from linkloom.operators.ordering import top_ranked
 from linkloom.operators.page_links import page_graph
-from linkloom.plans.lines import numeric_arcs
-from linkloom.plans.structure import indexed_graph
 from linkloom.runtime.scratch import new_path
 from linkloom.sinks.tables import VersionedTable
-from linkloom.sources.tables import read_domains, read_host_links, read_table
+from linkloom.sources.tables import (
+    read_domains,
+    read_fetches,
+    read_host_links,
+    read_indexed_graph,
+    read_numeric_arcs,
+    read_table,
+)
 
 
 def pagerank_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +55,7 @@ def host_rank_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_rank_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much rank each host keeps, passes to other sites, loses in dead ends and receives from outside."""
-    return sites.rank_balance(*indexed_graph(spark, data_dir))
+    return sites.rank_balance(*read_indexed_graph(spark, data_dir))
 
 
 def split_rank_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,28 +82,29 @@ def rank_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def damping_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranks of the numeric host graph under reset probabilities of 5, 15, 30 and 50 percent."""
-    return rank_studies.damping_sweep(numeric_arcs(spark, data_dir), [5, 15, 30, 50]).select("reset_percent", "id", "rank")
+    sweep = rank_studies.damping_sweep(read_numeric_arcs(spark, data_dir), [5, 15, 30, 50])
+    return sweep.select("reset_percent", "id", "rank")
 
 
 def pagerank_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Textbook PageRank of the numeric host graph, as probabilities."""
-    return rank_variants.pagerank_probability(numeric_arcs(spark, data_dir))
+    return rank_variants.pagerank_probability(read_numeric_arcs(spark, data_dir))
 
 
 def domain_ranks_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The converged ranks of each chosen domain's internal page graph."""
-    edges = page_graph(read_table(spark, data_dir, "wat_pages"), read_domains(spark, data_dir))
+    edges = page_graph(read_fetches(spark, data_dir), read_domains(spark, data_dir))
     return pagerank.pagerank_converged(edges, by=["domain"]).withColumnRenamed("id", "page")
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each domain's linked but never fetched pages in rank order: the next ones to crawl."""
-    return fetches.crawl_frontier(read_table(spark, data_dir, "wat_pages"), read_domains(spark, data_dir))
+    return fetches.crawl_frontier(read_fetches(spark, data_dir), read_domains(spark, data_dir))
 
 
 def domain_personalized_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole page graph ranked as seen from each chosen domain."""
-    (arcs, index), domains = indexed_graph(spark, data_dir), read_domains(spark, data_dir)
+    (arcs, index), domains = read_indexed_graph(spark, data_dir), read_domains(spark, data_dir)
     seeds = index.select("page_id", domains_in(F.col("page_name"), domains)).toDF("id", "topics")
     return rank_variants.personalized_ranks(arcs, seeds, domains).withColumnRenamed("topic", "domain")
 
@@ -111,7 +117,8 @@ def host_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_trust_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each host's rank stems from hosts judged honest."""
     honest = read_table(spark, data_dir, "host_labels").where(~F.col("is_spam")).select(F.col("host").alias("id"))
-    return rank_variants.trust_ranks(simple_edges(read_host_links(spark, data_dir)), honest).withColumnRenamed("id", "host")
+    scores = rank_variants.trust_ranks(simple_edges(read_host_links(spark, data_dir)), honest)
+    return scores.withColumnRenamed("id", "host")
 
 
 def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +145,7 @@ def rank_with_resume(spark: SparkSession, data_dir: str, output: str | None = No
 def refresh_rank_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The log of inserts, updates and deletes from publishing each crawl's host ranks in turn."""
     output = output or new_path(spark)
-    refresh.refresh_rank_table(read_table(spark, data_dir, "wat_pages"), output)
+    refresh.refresh_rank_table(read_fetches(spark, data_dir), output)
     return refresh.rank_change_log(spark, output).read()
 
 

@@ -16,7 +16,8 @@ def fixed_iterations(edges: str, iterations: int = 5, graph: str = "0", reset: s
     """``(i, g, id, rank)`` after each iteration ``i``; the expression ``graph`` splits ``edges`` into graphs ``g``."""
     return f"""
     WITH RECURSIVE e AS MATERIALIZED (
-        SELECT *, count(*) OVER (PARTITION BY g, src) AS degree FROM (SELECT DISTINCT {graph} AS g, src, dst FROM ({edges}))),
+        SELECT *, count(*) OVER (PARTITION BY g, src) AS degree
+        FROM (SELECT DISTINCT {graph} AS g, src, dst FROM ({edges}))),
     r(i, g, id, rank) AS (
         SELECT DISTINCT 0, g, src, 1::DOUBLE FROM e
         UNION ALL
@@ -136,7 +137,8 @@ DOMAIN_RANKS = f"SELECT g AS domain, id AS page, rank FROM ({converged_ranks(DOM
 CRAWL_FRONTIER = f"""
 SELECT domain, page, rank, linking_pages, {place("page", "domain")} AS place
 FROM ({DOMAIN_RANKS})
-JOIN (SELECT domain, dst AS page, count(*) AS linking_pages FROM ({DOMAIN_EDGES}) GROUP BY domain, dst) USING (domain, page)
+JOIN (SELECT domain, dst AS page, count(*) AS linking_pages FROM ({DOMAIN_EDGES}) GROUP BY domain, dst)
+    USING (domain, page)
 ANTI JOIN ({PAGE_KEYS}) ON page_key = page
 """
 
@@ -188,7 +190,8 @@ FROM earlier FULL JOIN ranks USING (crawl, host)
 """
 
 _OLD_AND_NEW_EDGES = f"""
-SELECT DISTINCT src, dst, unnest(if(month_start = (SELECT max(month_start) FROM ({SIGHTINGS})), ['new'], ['old', 'new'])) AS age
+SELECT DISTINCT src, dst,
+       unnest(if(month_start = (SELECT max(month_start) FROM ({SIGHTINGS})), ['new'], ['old', 'new'])) AS age
 FROM ({SIGHTINGS})
 """
 OLD_AND_NEW_RANKS = f"""

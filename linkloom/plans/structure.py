@@ -7,15 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from linkloom.jobs import edge_files
 from linkloom.operators import components, graph, sites
 from linkloom.runtime.scratch import new_path
-from linkloom.sources.tables import read_table
+from linkloom.sources.tables import read_indexed_graph, read_table
 from linkloom.sources.text import read_arcs
 
 
-def indexed_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The page graph's arcs and index."""
-    return read_table(spark, data_dir, "page_arcs"), read_table(spark, data_dir, "page_index")
-
-
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's in- and out-degree, with and without repeated arcs."""
     return graph.vertex_degrees(read_table(spark, data_dir, "page_arcs")).drop("self_loops")
@@ -33,17 +28,17 @@ def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collapse_to_host_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted graph of links between different sites."""
-    return sites.collapse_to_hosts(*indexed_graph(spark, data_dir))
+    return sites.collapse_to_hosts(*read_indexed_graph(spark, data_dir))
 
 
 def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that no other page of their own site links to."""
-    return sites.orphan_pages(*indexed_graph(spark, data_dir))
+    return sites.orphan_pages(*read_indexed_graph(spark, data_dir))
 
 
 def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clicks each page lies from its own site's home page."""
-    return sites.click_depths(*indexed_graph(spark, data_dir))
+    return sites.click_depths(*read_indexed_graph(spark, data_dir))
 
 
 def weak_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,5 +59,5 @@ def bow_tie_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_indexed_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The counted arcs of a sample of one site in four, as read back from its files."""
     output = output or new_path(spark)
-    edge_files.sample_indexed_graph(*indexed_graph(spark, data_dir), output, share=0.25)
+    edge_files.sample_indexed_graph(*read_indexed_graph(spark, data_dir), output, share=0.25)
     return graph.edge_counts(read_arcs(spark, f"{output}/arcs", strict=False), "arc_count")

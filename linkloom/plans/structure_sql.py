@@ -32,7 +32,8 @@ GROUP BY direction, degree
 """
 
 COLLAPSED_HOST_GRAPH = f"""
-SELECT src_host, dst_host, count(*) AS arc_count, count(DISTINCT src) AS linking_pages, count(DISTINCT dst) AS linked_pages
+SELECT src_host, dst_host, count(*) AS arc_count,
+       count(DISTINCT src) AS linking_pages, count(DISTINCT dst) AS linked_pages
 FROM ({ARCS_WITH_HOSTS}) WHERE NOT contains(src_host, dst_host) AND NOT contains(dst_host, src_host)
 GROUP BY src_host, dst_host
 """

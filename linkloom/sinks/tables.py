@@ -49,7 +49,8 @@ class VersionedTable:
             return self.spark.createDataFrame([], self._schema).limit(0)
         reader = self.spark.read.schema(self._schema).option("basePath", f"{self.path}/data")
         rows = reader.parquet(*(f"{self.path}/data/{folder}" for folder in self.folders))
-        return rows.select(*self._schema.names)
+        # Spark reads the partition of the empty string as null.
+        return rows.select(*self._schema.names).fillna("", self.partition_by)
 
     def stage(self, rows: DataFrame) -> str:
         """Write ``rows`` to a new folder that no reader sees yet, and return its name."""

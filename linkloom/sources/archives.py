@@ -19,7 +19,8 @@ from linkloom.runtime.scratch import snapshot
 from linkloom.sources import warc
 
 ARCHIVES_PER_TASK = 16
-_HIDDEN = re.compile("/[._]")
+# The marker and checksum files that Hadoop leaves beside data.
+_BOOKKEEPING = re.compile(r"_SUCCESS|\..*\.crc")
 
 # Executors then need Arrow, but no copy of this package.
 cloudpickle.register_pickle_by_value(warc)
@@ -54,7 +55,7 @@ def read_manifest(spark: SparkSession, crawl: Crawl) -> DataFrame:
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """``(archive_path, file_bytes)`` for every file below ``folder`` that is not hidden.
+    """``(archive_path, file_bytes)`` for every file below ``folder``.
 
     Spark's own file listing leaves out empty files, which an audit has to see.
     """
@@ -63,7 +64,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     entries = [
         {"archive_path": info.path[len(root) :].lstrip("/"), "file_bytes": info.size}
         for info in found
-        if info.is_file and not _HIDDEN.search(info.path, len(root))
+        if info.is_file and not _BOOKKEEPING.fullmatch(info.base_name)
     ]
     schema = pa.schema([("archive_path", pa.string()), ("file_bytes", pa.int64())])
     return spark.createDataFrame(pa.Table.from_pylist(entries, schema))

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators.domains import MAX_DOMAINS, checked_domains
+from linkloom.sources.text import good_lines, parse_arc_lines, parse_edge_lines
+
+_FETCH = "record_id long, crawl string, fetched_at timestamp, page_url string, http_status int"
+FETCHES = f"{_FETCH}, links array<struct<path: string, url: string>>"
 
 SCHEMAS = {
     "crawl_domains": "domain_no long, domain_name string",
@@ -14,10 +18,7 @@ SCHEMAS = {
         "record_id long, file_name string, record_no long, fetched_at timestamp, "
         "content_type string, payload binary"
     ),
-    "wat_pages": (
-        "record_id long, crawl string, fetched_at timestamp, page_url string, http_status int, "
-        "links array<struct<path: string, url: string, text: string>>"
-    ),
+    "wat_pages": f"{_FETCH}, links array<struct<path: string, url: string, text: string>>",
     "edge_lines": "line_id long, file_name string, line_text string",
     "arc_lines": "line_id long, line_text string",
     "index_lines": "line_id long, line_text string",
@@ -40,6 +41,26 @@ def read_domains(spark: SparkSession, data_dir: str) -> list[str]:
     return checked_domains([row.domain_name for row in listed])
 
 
+def read_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched pages without their link texts, which Spark would not prune from inside the link arrays."""
+    return spark.read.schema(FETCHES).parquet(f"{data_dir}/wat_pages.parquet")
+
+
 def read_host_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link sightings as ``(src, dst, seen_at)``, the names that graph operators use."""
     return read_table(spark, data_dir, "host_links").toDF("src", "dst", "seen_at")
+
+
+def read_indexed_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The page graph's arcs and index."""
+    return read_table(spark, data_dir, "page_arcs"), read_table(spark, data_dir, "page_index")
+
+
+def read_url_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges that the lines of URL pairs give, with repeats."""
+    return good_lines(parse_edge_lines(read_table(spark, data_dir, "edge_lines")), "src", "dst")
+
+
+def read_numeric_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arcs that the lines of the numeric arc file give, with repeats."""
+    return good_lines(parse_arc_lines(read_table(spark, data_dir, "arc_lines")), "src", "dst")

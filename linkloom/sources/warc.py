@@ -6,7 +6,7 @@ The module imports nothing from the package, which lets Spark ship it inside the
 
 from __future__ import annotations
 
-import gzip
+import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
@@ -31,6 +31,9 @@ SCAN_SCHEMA = pa.schema(
 _LINE_END = b"\r\n"
 _VERSION_LINE = b"WARC/1.0" + _LINE_END
 _CHUNK_BYTES = 8 << 20
+# What is left over at a member's end gets copied, so compressed bytes are taken in small pieces.
+_PACKED_BYTES = 8 << 10
+_GZIP_FORMAT = zlib.MAX_WBITS | 16
 _URI = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -49,6 +52,31 @@ def locate(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return fs, root.rstrip("/") + path
 
 
+class _GzipMembers(io.RawIOBase):
+    """The content of consecutive gzip members. With a member per record, this is twice as fast as ``gzip``."""
+
+    def __init__(self, packed: BinaryIO) -> None:
+        self._packed, self._member, self._pending = packed, zlib.decompressobj(_GZIP_FORMAT), b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while True:
+            packed = self._pending or self._packed.read(_PACKED_BYTES)
+            if self._member.eof:
+                if not packed:
+                    return 0
+                self._member = zlib.decompressobj(_GZIP_FORMAT)
+            content = self._member.decompress(packed, len(buffer))
+            self._pending = self._member.unused_data or self._member.unconsumed_tail
+            if content:
+                buffer[: len(content)] = content
+                return len(content)
+            if not packed and not self._member.eof:
+                raise EOFError("gzip member is cut short")
+
+
 def _read_headers(stream: BinaryIO) -> dict[str, str]:
     headers = {}
     while (line := stream.readline(_CHUNK_BYTES)) != _LINE_END:
@@ -95,7 +123,7 @@ def archive_rows(archive_path: str, location: str) -> Iterator[dict]:
     count = 0
     try:
         with fs.open_input_stream(path, compression=None, buffer_size=_CHUNK_BYTES) as raw:
-            for headers, body in frame_records(gzip.GzipFile(fileobj=raw, mode="rb")):
+            for headers, body in frame_records(io.BufferedReader(_GzipMembers(raw))):
                 yield {
                     "archive_path": archive_path,
                     "record_no": count,
@@ -106,7 +134,7 @@ def archive_rows(archive_path: str, location: str) -> Iterator[dict]:
                 }
                 count += 1
         status = "ok" if count else "damaged"
-    except (FramingError, EOFError, gzip.BadGzipFile, zlib.error):
+    except (FramingError, EOFError, zlib.error):
         status = "damaged"
     yield {"archive_path": archive_path, "archive_status": status, "file_bytes": info.size}
 

@@ -44,7 +44,8 @@ def _apply_first_sightings(output: str, batch: DataFrame, batch_id: int) -> None
         arrived = moved.select("host", "seen_day", F.lit(1).alias("new_sources"))
         left = moved.dropna(subset="known_day").select("host", "known_day", F.lit(-1))
         stored = days.read(moved.select("host")).select(*arrived.columns)
-        counts = stored.union(arrived).union(left).groupBy("host", "seen_day").agg(F.sum("new_sources").alias("new_sources"))
+        per_day = stored.union(arrived).union(left).groupBy("host", "seen_day")
+        counts = per_day.agg(F.sum("new_sources").alias("new_sources"))
         # A host has one row per day here, however many sources it has.
         so_far = F.sum("new_sources").over(Window.partitionBy("host").orderBy("seen_day"))
         days.merge(counts.withColumn("total_sources", so_far), delete_where=F.col("new_sources") == 0, batch=batch_id)
@@ -78,5 +79,5 @@ def start_backlink_windows(spark: SparkSession, feed: Feed, output: str, days: i
             table.merge(leaders.select("window_start", "place", "host", "link_count"), batch=batch_id)
 
     counts = _sightings(spark, feed).groupBy(F.window("seen_at", f"{days} days", "1 day"), "host").count()
-    dated = counts.select(utc_day(F.col("window.start")).alias("window_start"), "host", F.col("count").alias("link_count"))
+    dated = counts.select(utc_day(F.col("window.start")), "host", "count").toDF("window_start", "host", "link_count")
     return publish_batches(dated, feed, output, publish)

@@ -18,6 +18,8 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # By default Spark passes over files that are a week older than the newest one.
 _EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}

@@ -32,6 +32,12 @@ def bad_archive_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/bad_archives", "archive_path string")
 
 
+def _empty_files(spark: SparkSession, feed: Feed) -> DataFrame:
+    """The delivered files for which the file source gives no row; hidden ones are still being written."""
+    delivered = list_archives(spark, feed.folder).where(~F.col("archive_path").rlike("(^|/)[._]"))
+    return delivered.where(F.col("file_bytes") == 0).select("archive_path")
+
+
 def start_archive_page_graphs(spark: SparkSession, feed: Feed, output: str, domains: Sequence[str]) -> StreamingQuery:
     """Append each page edge found in arriving archives to its domain's graph, once.
 
@@ -52,9 +58,7 @@ def start_archive_page_graphs(spark: SparkSession, feed: Feed, output: str, doma
     def publish(new: DataFrame, batch_id: int) -> None:
         edges, bad = page_graph_table(new.sparkSession, output), bad_archive_table(new.sparkSession, output)
         if is_due(bad, batch_id):
-            # The file source gives no row for an empty file.
-            empty = list_archives(new.sparkSession, feed.folder).where(F.col("file_bytes") == 0)
-            noticed = new.select("archive_path").dropna().union(empty.select("archive_path"))
+            noticed = new.select("archive_path").dropna().union(_empty_files(new.sparkSession, feed))
             bad.append(noticed.subtract(bad.read()), batch=batch_id)
         if is_due(edges, batch_id):
             edges.append(new.drop("archive_path").dropna(), batch=batch_id)

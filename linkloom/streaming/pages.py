@@ -14,10 +14,10 @@ from linkloom.operators.host_links import host_pairs, judge_hosts
 from linkloom.operators.page_links import judge_pages
 from linkloom.runtime.scratch import materialize
 from linkloom.sinks.tables import KeyedTable
-from linkloom.sources.tables import SCHEMAS
+from linkloom.sources.tables import FETCHES
 from linkloom.streaming.feeds import Feed, is_due, keep_current, publish_batches
 
-_FETCHES = "page_url string, record_id long, fetched_at timestamp, host string, target_hosts array<string>"
+_CURRENT = "page_url string, record_id long, fetched_at timestamp, host string, target_hosts array<string>"
 
 
 def current_edge_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -31,7 +31,7 @@ def _apply_fetches(output: str, batch: DataFrame, batch_id: int) -> None:
     The fetches are published last, so a repeated batch derives the same changes from them.
     """
     spark = batch.sparkSession
-    fetches, edges = KeyedTable(spark, f"{output}/fetches", ["page_url"], _FETCHES), current_edge_table(spark, output)
+    fetches, edges = KeyedTable(spark, f"{output}/fetches", ["page_url"], _CURRENT), current_edge_table(spark, output)
     if not is_due(fetches, batch_id):
         return
     stored = fetches.read(batch.select("page_url"))
@@ -48,7 +48,7 @@ def _apply_fetches(output: str, batch: DataFrame, batch_id: int) -> None:
 
 def start_current_host_graph(spark: SparkSession, feed: Feed, output: str) -> StreamingQuery:
     """Keep the host graph of each URL's newest fetch, withdrawing links that a recrawl no longer finds."""
-    pages = feed.read(spark, SCHEMAS["wat_pages"]).where(F.col("page_url").isNotNull())
+    pages = feed.read(spark, FETCHES).where(F.col("page_url").isNotNull())
     fetches = judge_hosts(pages).select(
         "page_url", "record_id", "fetched_at", "host", F.array_distinct("target_hosts").alias("target_hosts")
     )
@@ -67,7 +67,7 @@ def start_crawl_frontier(spark: SparkSession, feed: Feed, output: str, domains:
     Links and fetches are both mentions of a page. Aggregating them keeps one row of state per page,
     where a join of two streams would keep every mention.
     """
-    judged = judge_pages(feed.read(spark, SCHEMAS["wat_pages"]), domains).where(F.col("src").isNotNull())
+    judged = judge_pages(feed.read(spark, FETCHES), domains).where(F.col("src").isNotNull())
     mentioned = F.array_prepend(F.coalesce("targets", F.array()), F.col("src"))
     is_fetch = F.col("pos") == 0
     pages = (

@@ -47,7 +47,8 @@ def converged_ranks(arcs: Edges, tolerance: float = 1e-4, reset: float = 0.15) -
     deltas = dict.fromkeys(endpoints(arcs), reset)
     while deltas:
         ranks.update(deltas)
-        deltas = _spread(targets, {vertex: (1 - reset) * delta for vertex, delta in deltas.items() if delta > tolerance})
+        sent = {vertex: (1 - reset) * delta for vertex, delta in deltas.items() if delta > tolerance}
+        deltas = _spread(targets, sent)
     return dict(ranks)
 
 

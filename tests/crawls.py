@@ -27,7 +27,9 @@ def entries(links: list | None) -> list | None:
     return [{"path": "A@/href", "url": link} if isinstance(link, str) else link for link in links]
 
 
-def fetch(record_id: int, url: str | None, links: list | None, at: datetime | None = None, crawl="c1", status=200) -> tuple:
+def fetch(
+    record_id: int, url: str | None, links: list | None, at: datetime | None = None, crawl="c1", status=200
+) -> tuple:
     """A row of ``wat_pages``."""
     return record_id, crawl, at, url, status, entries(links)
 
@@ -39,7 +41,8 @@ def pages_of(spark: SparkSession, *fetches: tuple) -> DataFrame:
 def envelope(url: object, links: object) -> bytes:
     """A WAT body with any JSON values as its URL and links."""
     metadata = {"HTTP-Response-Metadata": {"HTML-Metadata": {"Links": links}}}
-    return json.dumps({"Envelope": {"WARC-Header-Metadata": {"WARC-Target-URI": url}, "Payload-Metadata": metadata}}).encode()
+    content = {"WARC-Header-Metadata": {"WARC-Target-URI": url}, "Payload-Metadata": metadata}
+    return json.dumps({"Envelope": content}).encode()
 
 
 def wat_body(url: str | None, links: list | None) -> bytes:

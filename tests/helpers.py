@@ -65,7 +65,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str, tolerance: float = 1e-9) -> int:
+def assert_matches_sql(
+    result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str, tolerance: float = 1e-9
+) -> int:
     """A result has the columns, types and rows of a SQL query; returns the number of rows."""
     expected = connection.sql(sql).to_arrow_table()
     assert result.dtypes == result.sparkSession.createDataFrame(expected.schema.empty_table()).dtypes

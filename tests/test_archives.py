@@ -3,8 +3,10 @@
 import gzip
 import hashlib
 import io
+import random
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +14,7 @@ from hypothesis import strategies as st
 from linkloom.jobs.archives import audit_download, count_range, list_records
 from linkloom.runtime.session import sql_settings
 from linkloom.sources.archives import read_crawl, read_manifest
-from linkloom.sources.warc import archive_rows, frame_records
+from linkloom.sources.warc import archive_rows, frame_records, scan_batches
 from tests.crawls import JSON, archive, framed, write_crawl
 from tests.helpers import assert_rows
 
@@ -37,6 +39,7 @@ def test_framing_gives_back_any_bodies(bodies):
         pytest.param(archive(b"one", b"two")[:-4], 2, "damaged", id="cut in the gzip trailer"),
         pytest.param(archive(b"one", b"two")[:-30], 1, "damaged", id="cut in a record"),
         pytest.param(gzip.compress(ONE + TWO, 0)[:-20], 1, "damaged", id="one member, cut"),
+        pytest.param(archive(b"one", b"two")[:-8] + bytes(8), 1, "damaged", id="a wrong checksum"),
         pytest.param(archive(b"one") + b"junk", 1, "damaged", id="junk after the last member"),
         pytest.param(gzip.compress(ONE + TWO[:-3]), 2, "damaged", id="no record end"),
         pytest.param(gzip.compress(ONE + b"\r\n" + TWO), 1, "damaged", id="a stray line"),
@@ -53,6 +56,13 @@ def test_records_before_any_damage_are_kept(tmp_path, content, records, status):
     assert closing == {"archive_path": "a.gz", "archive_status": status, "file_bytes": len(content)}
 
 
+def test_large_records_come_back_whole_in_bounded_batches(tmp_path):
+    bodies = [bytes(9 << 20), random.Random(0).randbytes(100_000), b""]
+    (tmp_path / "a.gz").write_bytes(archive(*bodies))
+    listed = pa.record_batch([["a.gz"], [str(tmp_path / "a.gz")]], ["archive_path", "location"])
+    assert [batch["payload"].to_pylist() for batch in scan_batches([listed])] == [bodies[:1], [*bodies[1:], None]]
+
+
 def test_a_folder_is_listed_record_by_record(spark, tmp_path):
     crawl = write_crawl(tmp_path, {"x/a b%20[1].gz": archive(ONE, b""), "_SUCCESS": b""})
     expected = [
@@ -74,7 +84,8 @@ def test_ranges_and_audits_account_for_every_path(spark, tmp_path):
     archives = {"a": archive(b"{}") + gzip.compress(framed(b"", "text/plain")), "b": archive(b"{}"), "unlisted": b""}
     crawl = write_crawl(tmp_path, archives, ["b", "a", "gone", "a"])
     assert_rows(
-        count_range(spark, replace(crawl, first=1)), [(1, "a", True, 2, 1), (2, "gone", False, 0, 0), (3, "a", True, 2, 1)]
+        count_range(spark, replace(crawl, first=1)),
+        [(1, "a", True, 2, 1), (2, "gone", False, 0, 0), (3, "a", True, 2, 1)],
     )
     assert_rows(
         audit_download(spark, crawl),

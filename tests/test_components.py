@@ -1,8 +1,13 @@
 """Components, distances and the bow tie against direct searches."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from linkloom.operators import components, floods
+from linkloom.operators.stars import star_batches
 from linkloom.plans import structure
 from tests import brute_force
 from tests.helpers import assert_rows, frame, random_graph
@@ -14,7 +19,8 @@ TANGLE = random_graph(4, vertices=30, arcs=25) + RING + CHAINED_PAIRS + LONERS +
 
 
 def _weak_rows(arcs):
-    return [(vertex, least, len(group)) for group in brute_force.weak_groups(arcs) for least in [min(group)] for vertex in group]
+    groups = {min(group): group for group in brute_force.weak_groups(arcs)}
+    return [(vertex, least, len(group)) for least, group in groups.items() for vertex in group]
 
 
 def _strong_rows(arcs):
@@ -36,6 +42,16 @@ def test_weak_components_of_a_long_chain_and_loners(spark, as_if_large):
     assert_rows(components.weak_components(frame(spark, arcs)), _weak_rows(arcs))
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), min_size=1), st.sampled_from([1, 1 << 20]))
+def test_stars_connect_what_the_edges_connect(edges, chunk_bytes):
+    src, dst = np.array(edges).T
+    table = pa.table({"src": src, "dst": dst, "src_priority": src * 7 % 11, "dst_priority": dst * 7 % 11})
+    batches = star_batches(table.to_batches(max_chunksize=5), chunk_bytes)
+    thinned = [(row["src"], row["dst"]) for batch in batches for row in batch.to_pylist()]
+    assert_rows(_weak_rows(thinned), _weak_rows([edge for edge in edges if edge[0] != edge[1]]))
+
+
 def test_strong_components_of_rings_chains_and_traps(spark, as_if_large):
     assert_rows(components.strong_components(frame(spark, TANGLE)), _strong_rows(TANGLE))
 
@@ -43,7 +59,9 @@ def test_strong_components_of_rings_chains_and_traps(spark, as_if_large):
 @pytest.mark.parametrize(
     "arcs",
     [
-        pytest.param([(1, 2), (2, 1), (7, 8), (8, 7), (5, 7), (6, 7), (7, 9), (7, 1), (2, 3), (20, 21)], id="equal cores"),
+        pytest.param(
+            [(1, 2), (2, 1), (7, 8), (8, 7), (5, 7), (6, 7), (7, 9), (7, 1), (2, 3), (20, 21)], id="equal cores"
+        ),
         pytest.param([(3, 2), (2, 1), (3, 4), (5, 6)], id="no cycle"),
     ],
 )

@@ -68,7 +68,8 @@ def test_walks_are_exact_while_their_parts_stay_large(spark, as_if_large):
 
 
 def test_estimated_ranks(spark, data_dir, duck):
-    true = dict(duck.sql(f"SELECT id, rank FROM ({ranks_sql.converged_ranks(ranks_sql.PAGE_ARCS, tolerance=1e-6)})").fetchall())
+    converged = ranks_sql.converged_ranks(ranks_sql.PAGE_ARCS, tolerance=1e-6)
+    true = dict(duck.sql(f"SELECT id, rank FROM ({converged})").fetchall())
     estimated = dict(rows_of(estimates.approx_pagerank(spark, data_dir)))
     assert estimated.keys() == true.keys()
     assert sum(abs(estimated[page] - rank) for page, rank in true.items()) <= 0.1 * sum(true.values())
@@ -77,7 +78,8 @@ def test_estimated_ranks(spark, data_dir, duck):
 
 @pytest.mark.parametrize("arcs", [[(1, 2), (2, 1), (2, 1), (3, 3)], [(1, 2), (2, 3)]], ids=["closed", "acyclic"])
 def test_estimated_ranks_where_no_rank_or_all_rank_leaks(spark, arcs):
-    assert_rows(rank_variants.estimate_ranks(frame(spark, arcs)), brute_force.converged_ranks(arcs, 1e-12).items(), 1e-6)
+    estimated = rank_variants.estimate_ranks(frame(spark, arcs))
+    assert_rows(estimated, brute_force.converged_ranks(arcs, 1e-12).items(), 1e-6)
 
 
 def test_rank_quantiles(spark, data_dir, duck):
@@ -92,7 +94,8 @@ def test_rank_quantiles(spark, data_dir, duck):
 
 def test_heavy_targets(spark, data_dir, duck):
     expected = duck.sql("""
-        SELECT link.url, count(*), sum(count(*)) OVER ()::BIGINT AS total FROM (SELECT unnest(links) AS link FROM wat_pages)
+        SELECT link.url, count(*), sum(count(*)) OVER ()::BIGINT AS total
+        FROM (SELECT unnest(links) AS link FROM wat_pages)
         WHERE link.path = 'A@/href' AND regexp_matches(link.url, '^https?://')
         GROUP BY link.url QUALIFY 500 * count(*) >= total""")
     assert_rows(estimates.approx_heavy_targets(spark, data_dir), expected.fetchall())

@@ -72,7 +72,7 @@ def test_triangles_around_hubs(spark, as_if_large, crowded_sql):
 
 
 def test_core_numbers_of_a_graph_with_a_long_tail(spark, as_if_large):
-    edges = CROWDED + [("hub", "t0"), ("alone", "alone"), *((f"t{no}", f"t{no + 1}") for no in range(14))]
+    edges = CROWDED + [("hub", "t0"), ("alone", "alone"), *((f"t{no}", f"t{no + 1}") for no in range(20))]
     assert_rows(cohesion.core_numbers(frame(spark, edges, NAMED)), brute_force.core_numbers(edges).items())
 
 

@@ -19,7 +19,9 @@ DOMAINS = ["ex.com", "other.org"]
 ARCHIVES = {
     "0/a.gz": archive(wat_body("http://ex.com/a", ["/b c", "/b c", "/t\tab", "http://other.org/"]), b"{bad"),
     "0/b.gz": archive(wat_body("http://ex.com/b c", ["/a", "http://x\ty/", "http://x%09y/"]), b"{}")[:-30],
-    "1/c.gz": archive(wat_body("http://other.org/", ["http://other.org/p", "/q"]), wat_body("http://ex.com/a", ["/b c"])),
+    "1/c.gz": archive(
+        wat_body("http://other.org/", ["http://other.org/p", "/q"]), wat_body("http://ex.com/a", ["/b c"])
+    ),
     "unlisted.gz": archive(wat_body("http://ex.com/hidden", ["/a"])),
 }
 EX_EDGES = [("ex.com/a", "ex.com/b c"), ("ex.com/a", "ex.com/t%09ab"), ("ex.com/b c", "ex.com/a")]
@@ -39,7 +41,8 @@ def _text_files(folder: Path, **contents: str) -> str:
 
 
 def test_page_graphs_are_extracted_from_the_command_line(spark, crawl, output, capsys):
-    cli.main(["extract-pages", "--output", output, "--manifest", crawl.manifest, "--prefix", crawl.prefix, "--domains", *DOMAINS])
+    inputs = ["--manifest", crawl.manifest, "--prefix", crawl.prefix, "--domains", *DOMAINS]
+    cli.main(["extract-pages", "--output", output, *inputs])
     assert json.loads(capsys.readouterr().out) == {**SCANNED, "page_exceptions": 2}
     assert sorted(lines_in(f"{output}/edges/label=ex")) == ["\t".join(edge) for edge in EX_EDGES]
     assert lines_in(f"{output}/edges/label=other") == ["other.org\tother.org/p"]
@@ -98,10 +101,17 @@ def test_hosts_are_ranked_with_repeated_records_counted_once(spark, output):
     assert [line[:10] for line in lines_in(f"{output}/ranks")] == ["(b.org,0.2", "(a.org,0.1"]
 
 
+def test_hosts_can_be_ranked_for_fixed_iterations(spark, output):
+    records = records_of(spark, record(1, wat_body("http://a.org/", ["http://b.org/"])))
+    rank.rank_crawl_hosts(records, output, iterations=1)
+    assert lines_in(f"{output}/ranks") == ["(b.org,1.0)"]
+
+
 def test_an_edge_file_is_ranked(spark, tmp_path, output):
     edges = _text_files(tmp_path / "edges", one="a b\nb a\nc a\n", two="d a\na d\na d again\nlonely\n")
     assert rank.rank_edge_file(spark, edges, output) == {"ranked": 3}
-    assert_rows(read_ranks(spark, f"{output}/ranks", "page"), [("a", 2.107029375), ("b", 0.66833796875), ("d", 0.66833796875)])
+    expected = [("a", 2.107029375), ("b", 0.66833796875), ("d", 0.66833796875)]
+    assert_rows(read_ranks(spark, f"{output}/ranks", "page"), expected)
 
 
 def test_an_exported_graph_can_be_ranked_by_name(spark, tmp_path, output):
@@ -147,6 +157,12 @@ def test_a_paused_ranking_ends_like_an_unbroken_one(spark, output):
     assert_rows(VersionedTable(spark, f"{output}/ranks").read(), brute_force.converged_ranks(rows, 1e-3).items())
 
 
+def test_a_ready_made_query_runs_by_name(spark, tmp_path, output):
+    frame(spark, [(1, 2), (1, 2), (2, 2)]).write.parquet(str(tmp_path / "page_arcs.parquet"))
+    cli.main(["query", "--name", "vertex_degrees", "--data-dir", str(tmp_path), "--output", output])
+    assert_rows(spark.read.parquet(output), [(1, 2, 0, 1, 0), (2, 1, 3, 1, 2)])
+
+
 @pytest.mark.parametrize("command", cli.COMMANDS)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):

@@ -103,12 +103,14 @@ def test_a_page_matches_one_domain_but_its_edges_go_to_all(spark):
         fetch(2, "http://other.org/p?r=ex.com", ["http://ex.com/a"]),
     )
     edge = ("docs.ex.com/p", "docs.ex.com/a")
-    assert_rows(page_links.page_graph(pages, ["docs.ex.com", "ex.com", "ex.com"]), [("docs.ex.com", *edge), ("ex.com", *edge)])
+    graphs = page_links.page_graph(pages, ["docs.ex.com", "ex.com", "ex.com"])
+    assert_rows(graphs, [("docs.ex.com", *edge), ("ex.com", *edge)])
     assert_rows(page_links.page_graph(pages, []), [])
 
 
 def test_labels_are_the_first_part_of_a_domain(spark):
-    routed = domains.route_by_domain(frame(spark, [("a.b.org/x", "y")], "src string, dst string"), ["b.org", "a.b", "c.d"])
+    edges = frame(spark, [("a.b.org/x", "y")], "src string, dst string")
+    routed = domains.route_by_domain(edges, ["b.org", "a.b", "c.d"])
     assert_rows(domains.domain_labels(routed), [("a", "a.b.org/x", "y"), ("b", "a.b.org/x", "y")])
 
 
@@ -122,16 +124,19 @@ def test_jumbled_urls_are_judged_as_in_sql(spark):
     # Deliberately garbled URLs, made up for the test.
     rng = random.Random(1)
     starts = ["", "", "http://", "https://", "//", "/", "../", "../../", "#", "mailto", "javascript", "."]
-    parts = ["ex.com", "ex.com", "o.org", "/", "/", "a", "../", ".html", ".php", "?", "#", "%", " ", "\n", "\t", "é", "\U0001f600"]
+    parts = ["ex.com", "ex.com", "o.org", "/", "/", "a", "../", ".html", ".php", "?", "#", "%"]
+    parts += [" ", "\n", "\t", "é", "\U0001f600"]
 
     def url():
         return None if rng.random() < 0.02 else rng.choice(starts) + "".join(rng.choices(parts, k=rng.randrange(6)))
 
     def link():
         path = rng.choices(["A@/href", "IMG@/src", None], [40, 5, 1])[0]
-        return None if rng.random() < 0.02 else {"path": path, "url": url(), "text": rng.choice([None, " ", "É A\x0b b ", "É a b"])}
+        texts = [None, " ", "É A\x0b b ", "É a b"]
+        return None if rng.random() < 0.02 else {"path": path, "url": url(), "text": rng.choice(texts)}
 
-    rows = [fetch(no, url(), [link() for _ in range(rng.randrange(9))]) for no in range(4_000)] + [fetch(-1, "ex.com", None)]
+    rows = [fetch(no, url(), [link() for _ in range(rng.randrange(9))]) for no in range(4_000)]
+    rows.append(fetch(-1, "ex.com", None))
     pages, listed = pages_of(spark, *rows), ["a.php", "ex.com"]
     duck = duckdb.connect()
     duck.register("wat_pages", arrow_table(rows, SCHEMAS["wat_pages"]))

@@ -88,6 +88,13 @@ def test_without_training_ids_the_least_rank_is_estimated(spark, output):
     assert_rows(spark.read.parquet(f"{output}/held_out"), [(5, 0.15, 0.15), (-10, 0.2775, 0.15)])
 
 
+def test_a_saved_estimator_ranks_another_graph(spark, tmp_path, output):
+    model = str(tmp_path / "model.json")
+    LinearModel(weights={"in_arcs": 1.0}).save(spark, model)
+    assert jobs.apply_rank_estimator(frame(spark, [(1, 2), (1, 2), (2, 2)]), model, output) == {"estimated": 2}
+    assert_rows(spark.read.parquet(f"{output}/estimates"), [(1, 1.0), (2, 4.0)])
+
+
 def test_predicted_links_beat_the_most_popular_targets(spark, data_dir, duck, output):
     sightings = duck.sql(f"SELECT DISTINCT * FROM ({ranks_sql.SIGHTINGS}) WHERE src <> dst").fetchall()
     latest = max(month for *_, month in sightings if month)

@@ -3,7 +3,15 @@
 import pytest
 
 from linkloom.operators import rank_studies, rank_variants
-from linkloom.operators.pagerank import label_ranks, pagerank_converged, pagerank_fixed
+from linkloom.operators.pagerank import (
+    iterate_ranks,
+    label_ranks,
+    pagerank_converged,
+    pagerank_fixed,
+    rank_step,
+    with_normalized_rank,
+)
+from linkloom.operators.propagation import pinned_graph
 from linkloom.runtime.session import sql_settings
 from tests import brute_force
 from tests.crawls import day
@@ -34,14 +42,44 @@ def test_split_hubs_change_no_rank(spark, as_if_large):
     graphs = {"a": random_graph(1), "b": random_graph(1)[::2]}
     arcs = frame(spark, [(g, *arc) for g, rows in graphs.items() for arc in rows], "g string, src long, dst long")
     fixed = [(g, *rank) for g, rows in graphs.items() for rank in brute_force.fixed_ranks(rows, 14, 0.3).items()]
-    converged = [(g, *rank) for g, rows in graphs.items() for rank in brute_force.converged_ranks(rows, 1e-3, 0.3).items()]
+    converged = [
+        (g, *rank) for g, rows in graphs.items() for rank in brute_force.converged_ranks(rows, 1e-3, 0.3).items()
+    ]
     assert_rows(pagerank_fixed(arcs, 14, 0.3, by=["g"]), fixed)
     assert_rows(pagerank_converged(arcs, 1e-3, 0.3, by=["g"]), converged)
 
 
+def test_rescaled_ranks_equal_those_of_graphx(spark, tmp_path):
+    arcs = random_graph(5)
+    (tmp_path / "arcs").write_text("".join(f"{src}\t{dst}\n" for src, dst in arcs))
+    jvm = spark._jvm.org.apache.spark
+    level = jvm.storage.StorageLevel.MEMORY_ONLY()
+    graph = jvm.graphx.GraphLoader.edgeListFile(spark._jsc.sc(), str(tmp_path / "arcs"), False, 1, level, level)
+    expected = [(pair._1(), pair._2()) for pair in graph.ops().pageRank(0.001, 0.15).vertices().toJavaRDD().collect()]
+    assert_rows(with_normalized_rank(pagerank_converged(frame(spark, arcs), 0.001)).drop("rank"), expected)
+
+
+def test_losing_the_cached_arcs_changes_no_rank(spark, as_if_large):
+    edges = set(random_graph(2))
+    with pinned_graph(frame(spark, edges)) as graph:
+        ranks = iterate_ranks(graph, 2, {"rank": 0.15})
+        spark.catalog.clearCache()
+        ranks = graph.run(rank_step(graph, ranks, {"rank": 0.15})).df
+    assert_rows(ranks, brute_force.fixed_ranks(edges, 3).items())
+
+
+def test_topics_are_ranked_apart_however_many_there_are(spark):
+    topics = [f"t{no}" for no in range(rank_variants.TOPICS_PER_PASS + 1)]
+    seeds = frame(spark, [(1, ["t0"]), (2, ["t0", topics[-1]]), (3, []), (9, ["t1"])], "id long, topics array<string>")
+    ranks = rank_variants.personalized_ranks(frame(spark, [(1, 2), (2, 3)]), seeds, topics + topics, tolerance=0.14)
+    expected = [("t0", 1, 0.15), ("t0", 2, 0.2775), ("t0", 3, 0.1275), (topics[-1], 2, 0.15), (topics[-1], 3, 0.1275)]
+    assert_rows(ranks, expected)
+
+
 def test_an_acyclic_graph_loses_every_rank(spark):
     trace = rank_studies.iteration_trace(frame(spark, [(1, 2), (2, 3)]), iterations=4)
-    assert_rows(trace, [(0, 2, 0, 2.0, None), (1, 2, 1, 2.0, 0.0), (2, 1, 1, 1.0, 0.0), (3, 0, 1, 0.0, None), (4, 0, 0, 0.0, None)])
+    with_ranks = [(0, 2, 0, 2.0, None), (1, 2, 1, 2.0, 0.0), (2, 1, 1, 1.0, 0.0)]
+    assert_rows(trace, [*with_ranks, (3, 0, 1, 0.0, None), (4, 0, 0, 0.0, None)])
 
 
 @pytest.mark.parametrize("parameters", [{"tolerance": 0}, {"tolerance": float("nan")}, {"reset": 0}, {"reset": 1}])

@@ -12,6 +12,7 @@ from tests.helpers import assert_rows, frame
 
 PAGE = "http://ex.com/p"
 GOOD = wat_body(PAGE, ["/a"])
+MALFORMED = [b"", b" ", b"null", b"7", b'"{}"', b"[]", b"[" + GOOD + b"]", b"{bad", b"{'a': 1}", GOOD[:-1], GOOD[:-9]]
 
 BODY_CASES = [
     (GOOD, "ok", PAGE, [("A@/href", "/a")]),
@@ -34,10 +35,7 @@ BODY_CASES = [
     (b'{"Envelope": 3}', "no_url", None, None),
     (b'{"Envelope": []}', "no_url", None, None),
     (b'{"_misfit": "x"}', "no_url", None, None),
-    *(
-        (body, "malformed", None, None)
-        for body in [b"", b" ", b"null", b"7", b'"{}"', b"[]", b"[" + GOOD + b"]", b"{bad", b"{'a': 1}", GOOD[:-1], GOOD[:-9]]
-    ),
+    *((body, "malformed", None, None) for body in MALFORMED),
 ]
 
 HTML_CASES = [
@@ -103,7 +101,8 @@ def test_links_of_a_repeated_record_are_stored_once(spark, output):
 
 
 def test_anchors_are_found_in_awkward_markup(spark):
-    pages = frame(spark, [(no, PAGE, html) for no, (html, _) in enumerate(HTML_CASES)], "id int, url string, html string")
+    rows = [(no, PAGE, html) for no, (html, _) in enumerate(HTML_CASES)]
+    pages = frame(spark, rows, "id int, url string, html string")
     expected = [(no, pos, href) for no, (_, hrefs) in enumerate(HTML_CASES) for pos, href in enumerate(hrefs)]
     assert_rows(resolve_links(wat_from_html(pages)).select("id", "pos", "href"), expected)
 

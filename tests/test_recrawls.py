@@ -1,5 +1,7 @@
 """Pages that are fetched again, and the stored tables that follow them."""
 
+import math
+
 import pytest
 
 from linkloom.jobs import refresh
@@ -14,7 +16,9 @@ A, B, C = (f"http://ex.com/{name}" for name in "abc")
 
 def test_an_older_fetch_never_brings_edges_back(spark, output):
     older = pages_of(spark, fetch(9, A, ["/old"], None), fetch(2, B, ["/old"], day(1)), fetch(3, C, ["/stays"], None))
-    newer = pages_of(spark, fetch(4, A, ["/tie"], day(2)), fetch(5, A, ["/new", "/new"], day(2)), fetch(6, B, None, day(2)))
+    newer = pages_of(
+        spark, fetch(4, A, ["/tie"], day(2)), fetch(5, A, ["/new", "/new"], day(2)), fetch(6, B, None, day(2))
+    )
     for crawl in (older, newer, older):
         refresh.upsert_links(crawl, output, DOMAINS)
     with stop_before_publishing("out_links"):
@@ -25,7 +29,10 @@ def test_an_older_fetch_never_brings_edges_back(spark, output):
 
 def test_a_stopped_refresh_logs_each_change_once(spark, output):
     first = [fetch(1, "http://a.org", ["http://b.org"]), fetch(2, "http://b.org", ["http://a.org"])]
-    second = [fetch(3, "http://a.org", ["http://c.org"], crawl="c2"), fetch(4, "http://c.org", ["http://a.org"], crawl="c2")]
+    second = [
+        fetch(3, "http://a.org", ["http://c.org"], crawl="c2"),
+        fetch(4, "http://c.org", ["http://a.org"], crawl="c2"),
+    ]
     pages = pages_of(spark, *first, *second, fetch(5, None, None, crawl="c3"))
     refresh.refresh_rank_table(pages_of(spark, *first), output)
     with stop_before_publishing("ranks"):
@@ -62,6 +69,22 @@ def test_churn_compares_only_neighboring_crawls(spark):
     assert_rows(fetches.link_churn(pages, DOMAINS), [("c2", "ex.com/a", 1, 2, 1), ("c2", "ex.com/b", 0, 0, 0)])
 
 
+def test_only_another_set_of_anchors_is_a_change(spark, as_if_large):
+    pages = pages_of(
+        spark,
+        fetch(1, A, ["/x", "/y"], day(1)),
+        fetch(2, A + "?again", ["/y", "/x", "/x", None, {"path": "IMG@/src", "url": "/i"}], day(3)),
+        fetch(3, A, [], day(5)),
+        fetch(4, A, None, day(9)),
+        fetch(5, A, ["/z"], None),
+        fetch(6, B, ["/x"], day(1)),
+        fetch(7, B, ["/y"], day(1)),
+        fetch(8, C, [], day(1)),
+    )
+    expected = [("ex.com/a", 2, 1, math.log(2.5 / 1.5) / 2), ("ex.com/b", 1, 1, None)]
+    assert_rows(fetches.change_rates(pages), expected)
+
+
 def test_a_link_is_broken_only_by_its_targets_current_fetch(spark):
     pages = pages_of(
         spark,

@@ -36,7 +36,8 @@ def test_both_ends_get_their_attributes(spark, as_if_large):
     arcs = random_graph(1)
     names = {src: str(src) for src, _ in arcs}
     attached = attach_ends(frame(spark, arcs), frame(spark, names.items(), "id long, name string"), "left")
-    assert_rows(attached.select("src", "dst", "src_name", "dst_name"), [(s, d, names[s], names.get(d)) for s, d in arcs])
+    expected = [(src, dst, names[src], names.get(dst)) for src, dst in arcs]
+    assert_rows(attached.select("src", "dst", "src_name", "dst_name"), expected)
 
 
 def test_a_third_of_all_rows_under_one_key_is_spread_out(spark):
@@ -48,7 +49,7 @@ def test_a_third_of_all_rows_under_one_key_is_spread_out(spark):
         assert _largest_share(hot.scatter(arcs).repartition(16, *hot.join_keys)) < 0.15
         with pinned_graph(arcs) as pinned:
             assert _largest_share(pinned.arcs) < 0.15
-            assert pinned.arcs.where("id = 0").agg(F.sum("share")).first()[0] == pytest.approx(1)
+            assert pinned.send(spark.range(1)).agg(F.sum("share")).first()[0] == pytest.approx(1)
 
 
 def test_rows_are_numbered_across_partitions(spark, as_if_large):

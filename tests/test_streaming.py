@@ -2,17 +2,20 @@
 
 import os
 from datetime import date
+from functools import partial
+from itertools import chain
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from linkloom.runtime.session import sql_settings
 from linkloom.sources.tables import SCHEMAS
-from linkloom.streaming import backlinks, graphs, pages, records
-from linkloom.streaming.feeds import Feed
+from linkloom.streaming import backlinks, graphs, pages, records, repeats
+from linkloom.streaming.feeds import Feed, publish_batches
 from tests import brute_force
 from tests.crawls import archive, day, fetch, record, wat_body
-from tests.helpers import arrow_table, assert_rows, stop_before_publishing
+from tests.helpers import arrow_table, assert_rows, rows_of, stop_before_publishing
 
 A, B, C = "http://a.org/", "http://b.org/", "http://c.org/"
 
@@ -62,7 +65,8 @@ def test_late_records_count_on_their_own_utc_day(spark, replay, output):
 
 def test_a_recrawl_withdraws_links_and_an_older_fetch_changes_nothing(spark, replay, output):
     first = [fetch(1, A, [B, C], day(5)), fetch(2, A + "x", [B, B], day(5)), fetch(3, B, [C], day(5))]
-    second = [fetch(4, A, [B], day(5)), fetch(5, A + "x", [C], day(1)), fetch(6, B, None, day(9)), fetch(7, C, [A], None)]
+    second = [fetch(4, A, [B], day(5)), fetch(5, A + "x", [C], day(1))]
+    second += [fetch(6, B, None, day(9)), fetch(7, C, [A], None)]
     replay(pages.start_current_host_graph, "wat_pages", first, second, "fetches")
     assert_rows(pages.current_edge_table(spark, output).read(), [("a.org", "b.org", 2), ("c.org", "a.org", 1)])
 
@@ -71,7 +75,11 @@ def test_links_meet_fetches_in_either_order(spark, replay, output):
     first = [fetch(1, A + "early", ["/late", "/never"], day(5))]
     second = [fetch(2, A + "late", ["/early", "/never"], None), fetch(3, A + "unlinked", None, day(2))]
     replay(pages.start_crawl_frontier, "wat_pages", first, second, "frontier", domains=["a.org"])
-    expected = [("a.org/early", None, day(5), False), ("a.org/late", day(5), None, False), ("a.org/never", day(5), None, True)]
+    expected = [
+        ("a.org/early", None, day(5), False),
+        ("a.org/late", day(5), None, False),
+        ("a.org/never", day(5), None, True),
+    ]
     assert_rows(pages.frontier_table(spark, output).read(), expected)
 
 
@@ -104,3 +112,16 @@ def test_the_ranking_follows_all_edges_so_far(spark, replay, output):
     replay(graphs.start_rank_refresh, None, {"one": b"a b\nb a\n"}, {"two": b"a b\na c\ndropped\n"}, "ranks")
     expected = brute_force.fixed_ranks([("a", "b"), ("b", "a"), ("a", "c")])
     assert_rows(graphs.ranking_table(spark, output).read(), expected.items())
+
+
+@pytest.mark.parametrize("drop_repeats", [repeats.new_rows, partial(repeats.first_deliveries, key="line")])
+def test_a_flood_of_copies_gives_one_row_across_files_and_batches(spark, tmp_path, output, drop_repeats):
+    feed, batches = Feed(str(tmp_path / "feed"), files_per_batch=2), []
+    os.mkdir(feed.folder)
+    for no in range(6):
+        Path(feed.folder, str(no)).write_text("everywhere\n" * 1_000 + f"only in {no}\n")
+    lines = drop_repeats(feed.read(spark, "line string", "text"))
+    with sql_settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        publish_batches(lines, feed, output, lambda rows, _: batches.append(rows_of(rows))).awaitTermination()
+    assert [len(rows) for rows in batches] == [3, 2, 2]
+    assert_rows(chain(*batches), [("everywhere",), *((f"only in {no}",) for no in range(6))])
