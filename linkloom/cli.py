@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -158,6 +159,8 @@ def _call(job: Callable[..., Any], spark: SparkSession, options: dict[str, Any])
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. Reports are printed as JSON; streams run until they have caught up or are stopped."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("linkloom").setLevel(logging.INFO)
     job, spark = COMMANDS[options["command"]], get_session(f"linkloom {options['command']}")
     if _returns_table(job):
         files.require_new(spark, options["output"])

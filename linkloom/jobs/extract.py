@@ -21,7 +21,7 @@ from linkloom.operators.records import parse_wat
 from linkloom.runtime import files
 from linkloom.runtime.reports import Report, write_report
 from linkloom.runtime.scratch import Snapshot, cleaned_up, snapshot
-from linkloom.sinks.tables import MergedTable
+from linkloom.sinks.tables import MergedTable, VersionedTable
 from linkloom.sinks.text import write_edges, write_edges_by_domain
 from linkloom.sources.archives import Crawl, read_manifest, scan_archives, scan_crawl
 
@@ -73,10 +73,13 @@ def labelled_links(digest: Snapshot, domains: Sequence[str], full_names: bool =
     return _escaped_links(domain_labels(route_by_domain(digest.df.select("src", "targets"), domains), full_names))
 
 
+def _bad_archives(digest: Snapshot) -> DataFrame:
+    return digest.df.where(F.col("archive_status") != "ok").select("archive_path", "archive_status")
+
+
 def report_scan(digest: Snapshot, output: str) -> Report:
     """Write the table ``bad_archives`` and the report of a scan."""
-    bad = digest.df.where(F.col("archive_status") != "ok").select("archive_path", "archive_status")
-    bad.hint("rebalance").write.parquet(f"{output}/bad_archives")
+    _bad_archives(digest).hint("rebalance").write.parquet(f"{output}/bad_archives")
     return write_report(digest.df.sparkSession, output, digest.metrics)
 
 
@@ -124,13 +127,14 @@ def extract_in_ranges(
     The manifest lines are split evenly, and a path listed twice belongs to its first line. A range's
     edges and the record that it is finished are published together, so no stop loses or repeats any.
     ``before_publish`` is called with a range's number once its edges are written; raising vetoes it.
+    Missing and damaged archives, if any, go to the table ``bad_archives``.
     """
     validate_labels(domains)
     if ranges < 1:
         raise ValueError("at least one range is needed")
     lines = snapshot(read_manifest(spark, crawl), checksum=F.bit_xor(F.xxhash64("line_pos", "archive_path")))
     plan = {"manifest": lines.metrics["checksum"], "ranges": ranges, "domains": list(domains)}
-    table = CountedEdges(spark, output)
+    table, bad = CountedEdges(spark, output), VersionedTable(spark, f"{output}/bad_archives")
     if table.progress.get("plan", plan) != plan:
         raise ValueError(f"{output} was begun with another manifest, domain list or number of ranges")
 
@@ -142,6 +146,8 @@ def extract_in_ranges(
             counted = edge_counts(labelled_links(digest, domains), "link_count", ["label"])
             counted = counted.withColumn("first_range", F.lit(number))
             folders = table.stage_merge(counted)
+            if digest.metrics["missing_archives"] or digest.metrics["damaged_archives"]:
+                bad.append_new(_bad_archives(digest))
         if before_publish:
             before_publish(number)
         so_far = table.progress.get("counters", {})

@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.operators.exact_ranks import exact_ranks, update_ranks
 from linkloom.operators.fetches import current_fetches, newer_fetches
-from linkloom.operators.graph import distinct_edges
 from linkloom.operators.host_links import host_pairs, judge_hosts
 from linkloom.operators.page_links import judge_pages
 from linkloom.operators.pagerank import ITERATIONS, pagerank_fixed
-from linkloom.operators.rank_variants import exact_ranks, update_ranks
 from linkloom.runtime.reports import Report
 from linkloom.runtime.scratch import cleaned_up, snapshot
 from linkloom.sinks.tables import KeyedTable, VersionedTable
@@ -91,13 +90,9 @@ def add_links_and_rerank(links: DataFrame, output: str) -> Report:
     The first run ranks afresh; later ones start from the stored ranks.
     """
     spark = links.sparkSession
-    incoming = distinct_edges(links)
-    edges = VersionedTable(spark, f"{output}/edges", incoming.schema.toDDL())
-    ranks = VersionedTable(spark, f"{output}/ranks")
-    added = snapshot(incoming.join(edges.read(), ["src", "dst"], "left_anti"))
-    if added.rows or not edges.exists:
-        edges.append(added.df)
+    edges, ranks = VersionedTable(spark, f"{output}/edges"), VersionedTable(spark, f"{output}/ranks")
+    added = edges.append_new(links.select("src", "dst"))
     if ranks.progress.get("edges_version") != edges.version:
         current = update_ranks(edges.read(), ranks.read()) if ranks.exists else exact_ranks(edges.read())
         ranks.replace(current, edges_version=edges.version)
-    return {"added_edges": added.rows, "version": ranks.version}
+    return {"added_edges": added, "version": ranks.version}

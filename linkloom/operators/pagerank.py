@@ -15,7 +15,7 @@ In both, self-links count and the rank of a dead end is not passed on.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -86,40 +86,57 @@ def start_changes(vertices: DataFrame, **amounts: Column | float) -> DataFrame:
     return vertices.withColumns(columns)
 
 
-def pass_on_changes(
-    graph: PinnedGraph,
-    changes: DataFrame,
-    tolerance: float,
-    reset: float = RESET,
-    max_steps: float = math.inf,
-    **metrics: Column,
-) -> Iterator[tuple[int, Snapshot]]:
-    """Send rank changes along the arcs until none exceeds ``tolerance``, or for ``max_steps``.
+def _largest_unsent(scores: Sequence[str]) -> Column:
+    return F.greatest(F.lit(0.0), *(F.abs(unsent(score)) for score in scores))
+
 
-    ``changes`` has ``(*by, id)`` and one or more scores, each beside its :func:`unsent` part; the
-    scores travel together but do not affect each other. After each job this yields the steps done so
-    far and a table of the same form with what was gained in that job alone, whose metric ``largest``
-    is its largest unsent change. It holds only the vertices reached, so shuffles shrink as ranks settle.
+def change_sender(
+    graph: PinnedGraph, scores: Sequence[str], tolerance: float, reset: float
+) -> Callable[[DataFrame, int], DataFrame]:
+    """A function from a table of changes, and a number of steps, to the changes that those steps bring.
+
+    Such a table has ``(*by, id)`` and the ``scores``, each beside its :func:`unsent` part. The scores
+    travel together but do not affect each other. Only changes above ``tolerance`` are sent, and only the
+    vertices that they reach have a row, so shuffles shrink as the ranks settle.
     """
     check_parameters(reset, tolerance)
-    scores, totals = _scores(changes), []
+    totals = []
     for score in scores:
         change = F.col(unsent(score))
         sent = F.when(F.abs(change) > tolerance, (1 - reset) * change * F.col("share"))
         gained = F.when(is_memory(), F.col(score)).otherwise(sent)
         totals += [F.sum(gained).alias(score), F.sum(sent).alias(unsent(score))]
-    largest = F.greatest(F.lit(0.0), *(F.abs(unsent(score)) for score in scores))
-    travels = is_memory() | (largest > tolerance)
-    metrics["largest"] = F.coalesce(F.max(largest), F.lit(0.0))
+    sends = _largest_unsent(scores) > tolerance
+    travels = is_memory() | sends
 
     def step(state: DataFrame) -> DataFrame:
         return graph.receive(graph.send(state).where(travels)).agg(*totals)
 
+    def send_on(changes: DataFrame, steps: int) -> DataFrame:
+        return repeat(step, changes.where(sends).withColumns(dict.fromkeys(scores, F.lit(0.0))), steps)
+
+    return send_on
+
+
+def pass_on_changes(
+    graph: PinnedGraph,
+    changes: DataFrame,
+    tolerance: float,
+    reset: float = RESET,
+    max_steps: float = math.inf,
+    **metrics: Column,
+) -> Iterator[tuple[int, Snapshot]]:
+    """Send rank changes along the arcs until none exceeds ``tolerance``, or for ``max_steps``.
+
+    After each job this yields the steps done so far and the changes of that job alone, whose metric
+    ``largest`` is the largest that is still unsent.
+    """
+    send_on = change_sender(graph, _scores(changes), tolerance, reset)
+    metrics["largest"] = F.coalesce(F.max(_largest_unsent(_scores(changes))), F.lit(0.0))
     done, expected = 0, STEPS_PER_JOB
     while done < max_steps:
         steps = int(min(STEPS_PER_JOB, expected, max_steps - done))
-        senders = changes.where(largest > tolerance).withColumns(dict.fromkeys(scores, F.lit(0.0)))
-        stored = graph.run(repeat(step, senders, steps), **metrics)
+        stored = graph.run(send_on(changes, steps), **metrics)
         done += steps
         yield done, stored
         if stored.metrics["largest"] <= tolerance:

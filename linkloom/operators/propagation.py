@@ -11,6 +11,7 @@ graph without a hot source is hashed by source instead, which saves a stage in e
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -35,6 +36,8 @@ PLAIN_STATE_BYTES = 128
 # Below this, starting a task costs more than the work in it.
 _LEAST_ARCS_PER_TASK = 25_000
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class PinnedGraph:
@@ -79,7 +82,9 @@ class PinnedGraph:
     def run(self, steps: DataFrame, **metrics: Column) -> Snapshot:
         """Execute a chain of steps as one job and store its result."""
         with sql_settings(steps.sparkSession, _loop_settings(self.partitions)):
-            return snapshot(steps, **metrics)
+            stored = snapshot(steps, **metrics)
+        log.info("stored the state of %d rows: %s", stored.rows, stored.metrics)
+        return stored
 
     def iterate(self, state: DataFrame, step: Step, times: int) -> DataFrame:
         """The stored state after so many steps."""

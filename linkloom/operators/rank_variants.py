@@ -1,7 +1,4 @@
-"""Other scores from the same propagation: exact, estimated and personalized PageRank, and hubs and authorities.
-
-The exact ranks of a graph solve ``r(v) = reset + (1 - reset) * sum of r(u) * share(u, v)``.
-"""
+"""Other scores from the same propagation: estimated and personalized PageRank, and hubs and authorities."""
 
 from __future__ import annotations
 
@@ -11,6 +8,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.exact_ranks import EXACT_TOLERANCE
 from linkloom.operators.graph import distinct_edges, edge_counts, reverse_edges
 from linkloom.operators.pagerank import (
     RESET,
@@ -21,46 +19,12 @@ from linkloom.operators.pagerank import (
     start_changes,
     unsent,
 )
-from linkloom.operators.propagation import PinnedGraph, is_memory, pinned_graph
+from linkloom.operators.propagation import PinnedGraph, pinned_graph
 from linkloom.runtime.scratch import materialize
 
-# Leaving changes this small unsent keeps every rank within about 3e-8 of the solution, relatively.
-EXACT_TOLERANCE = 2e-9
-
 TOPICS_PER_PASS = 8
 
 
-def exact_ranks(edges: DataFrame, reset: float = RESET) -> DataFrame:
-    """``(id, rank)``: the exact ranks of the graph of distinct edges."""
-    with pinned_graph(distinct_edges(edges), memory=True) as graph:
-        return converge(graph, start_changes(graph.vertices(), rank=reset), EXACT_TOLERANCE, reset)
-
-
-def update_ranks(edges: DataFrame, old_ranks: DataFrame, reset: float = RESET) -> DataFrame:
-    """The exact ranks of a changed graph, reached from those of an earlier one.
-
-    Only the amount by which each old rank misses the new equation is sent on, so the work starts
-    around the changed links and leaves untouched parts of the graph alone.
-    """
-    with pinned_graph(distinct_edges(edges), memory=True) as graph:
-        known = graph.vertices().join(old_ranks, "id", "left").fillna(0.0, "rank")
-        own = F.sum(F.when(is_memory(), F.col("rank")))
-        received = F.sum(F.col("rank") * F.coalesce("share", F.lit(0.0)))
-        missing = reset + (1 - reset) * received - own
-        changes = graph.receive(graph.send(known)).agg((own + missing).alias("rank"), missing.alias(unsent("rank")))
-        return converge(graph, graph.run(changes).df, EXACT_TOLERANCE, reset)
-
-
-def pagerank_probability(edges: DataFrame, reset: float = RESET) -> DataFrame:
-    """``(id, probability)``: textbook PageRank, in which dead ends share their rank among all vertices.
-
-    Sharing evenly only scales the solution, so this is the exact rank divided by the sum of all.
-    """
-    ranks = exact_ranks(edges, reset)
-    total = ranks.agg(F.sum("rank")).first()[0]
-    return ranks.select("id", (F.col("rank") / F.lit(total or 1.0)).alias("probability"))
-
-
 def estimate_ranks(arcs: DataFrame, max_error: float = 0.1, reset: float = RESET) -> DataFrame:
     """``(id, rank)`` from the first steps of the propagation, with the rest extrapolated.
 

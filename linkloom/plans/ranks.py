@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.jobs import rank as rank_jobs
 from linkloom.jobs import refresh
-from linkloom.operators import fetches, pagerank, rank_studies, rank_variants, sites
+from linkloom.operators import exact_ranks, fetches, pagerank, rank_studies, rank_variants, sites
 from linkloom.operators.backlinks import split_latest_month
 from linkloom.operators.domains import domains_in
 from linkloom.operators.graph import simple_edges
@@ -88,7 +88,7 @@ def damping_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Textbook PageRank of the numeric host graph, as probabilities."""
-    return rank_variants.pagerank_probability(read_numeric_arcs(spark, data_dir))
+    return exact_ranks.pagerank_probability(read_numeric_arcs(spark, data_dir))
 
 
 def domain_ranks_converged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from linkloom.operators.ordering import first_per_group
 from linkloom.runtime import files
+from linkloom.runtime.scratch import snapshot
 
 
 class VersionedTable:
@@ -73,6 +74,14 @@ class VersionedTable:
         """Add ``rows`` to the table."""
         self.publish([*self.folders, self.stage(rows)], rows.schema, **progress)
 
+    def append_new(self, rows: DataFrame) -> int:
+        """Add the distinct ``rows`` that the table lacks and return their number; a repeat changes nothing."""
+        new = snapshot(rows.distinct().subtract(self.read()) if self.exists else rows.distinct())
+        if new.rows or not self.exists:
+            self.append(new.df)
+        new.drop()
+        return new.rows
+
     def replace(self, rows: DataFrame, **progress: Any) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
         self.publish([self.stage(rows)], rows.schema, **progress)

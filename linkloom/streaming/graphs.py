@@ -57,9 +57,7 @@ def start_archive_page_graphs(spark: SparkSession, feed: Feed, output: str, doma
 
     def publish(new: DataFrame, batch_id: int) -> None:
         edges, bad = page_graph_table(new.sparkSession, output), bad_archive_table(new.sparkSession, output)
-        if is_due(bad, batch_id):
-            noticed = new.select("archive_path").dropna().union(_empty_files(new.sparkSession, feed))
-            bad.append(noticed.subtract(bad.read()), batch=batch_id)
+        bad.append_new(new.select("archive_path").dropna().union(_empty_files(new.sparkSession, feed)))
         if is_due(edges, batch_id):
             edges.append(new.drop("archive_path").dropna(), batch=batch_id)
 

@@ -34,11 +34,11 @@ def _apply_fetches(output: str, batch: DataFrame, batch_id: int) -> None:
     fetches, edges = KeyedTable(spark, f"{output}/fetches", ["page_url"], _CURRENT), current_edge_table(spark, output)
     if not is_due(fetches, batch_id):
         return
-    stored = fetches.read(batch.select("page_url"))
+    stored = materialize(fetches.read(batch.select("page_url")))
     newer = materialize(newer_fetches(current_fetches(batch, "page_url"), stored, "page_url"))
     if is_due(edges, batch_id):
         added = host_pairs(newer, F.lit(1).alias("url_count"))
-        withdrawn = host_pairs(fetches.read(newer.select("page_url")), F.lit(-1).alias("url_count"))
+        withdrawn = host_pairs(stored.join(newer, "page_url", "left_semi"), F.lit(-1).alias("url_count"))
         total = F.sum("url_count").alias("url_count")
         changes = materialize(added.union(withdrawn).groupBy("src", "dst").agg(total).where(F.col("url_count") != 0))
         counts = edges.read(changes.select("src", "dst")).unionByName(changes).groupBy("src", "dst").agg(total)

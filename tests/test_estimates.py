@@ -64,7 +64,8 @@ def test_walks_are_exact_while_their_parts_stay_large(spark, as_if_large):
     names, steps = brute_force.transition_matrix(edges)
     visits = 0.85 * steps + 0.85**2 * steps @ steps
     expected = [(names[a], names[b], visits[a, b]) for a, b in np.argwhere(visits)]
-    assert_rows(walks.walk_visits(frame(spark, edges), steps=2, walkers=10_000), expected, tolerance=1e-6)
+    links = walks.NumberedLinks.of(frame(spark, edges))
+    assert_rows(walks.walk_visits(links, steps=2, walkers=10_000), expected, tolerance=1e-6)
 
 
 def test_estimated_ranks(spark, data_dir, duck):

@@ -82,6 +82,7 @@ def test_ranges_resume_without_rereading_or_double_counting(spark, crawl, output
     counted = [("ex", *edge, count, 0) for edge, count in zip(EX_EDGES, [3, 1, 1], strict=True)]
     assert_rows(table.read(), [*counted, ("other", "other.org", "other.org/p", 1, 1)])
     assert table.version == 2
+    assert_rows(VersionedTable(spark, f"{output}/bad_archives").read(), [("gone.gz", "missing"), ("0/b.gz", "damaged")])
     with pytest.raises(ValueError, match="begun with another"):
         extract.extract_in_ranges(spark, output, replace(crawl, last=2), DOMAINS, ranges=2)
 

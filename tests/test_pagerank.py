@@ -2,7 +2,7 @@
 
 import pytest
 
-from linkloom.operators import rank_studies, rank_variants
+from linkloom.operators import exact_ranks, rank_studies, rank_variants
 from linkloom.operators.pagerank import (
     iterate_ranks,
     label_ranks,
@@ -98,14 +98,21 @@ def test_probabilities_solve_the_textbook_equation(spark):
     names, steps = brute_force.transition_matrix(TELLING)
     steps[steps.sum(axis=1) == 0] = 1 / len(names)
     solution = 0.15 * brute_force.expected_visits(steps).mean(axis=0)
-    assert_rows(rank_variants.pagerank_probability(frame(spark, TELLING)), zip(names, solution, strict=True), 1e-7)
+    assert_rows(exact_ranks.pagerank_probability(frame(spark, TELLING)), zip(names, solution, strict=True), 1e-7)
+
+
+def test_extrapolation_is_not_misled_by_rank_that_circles_in_rings(spark):
+    rings = [(100 * size + no, 100 * size + (no + 1) % size) for size in (3, 16) for no in range(size)]
+    edges = [*rings, (1, 300), (2, 1_600), (3, 1_600)]
+    expected = brute_force.converged_ranks(edges, 1e-13, reset=0.25)
+    assert_rows(exact_ranks.exact_ranks(frame(spark, edges), reset=0.25), expected.items(), 1e-7)
 
 
 def test_updated_ranks_equal_fresh_ones_when_links_come_and_go(spark):
     old = frame(spark, brute_force.converged_ranks(set(TELLING), 1e-13).items(), "id long, rank double")
     changed = set(TELLING) - {(6, 5), (3, 3)} | {(2, 7), (8, 2)}
     expected = brute_force.converged_ranks(changed, 1e-13)
-    assert_rows(rank_variants.update_ranks(frame(spark, changed), old), expected.items(), 1e-7)
+    assert_rows(exact_ranks.update_ranks(frame(spark, changed), old), expected.items(), 1e-7)
 
 
 def test_places_are_compared_only_with_the_month_before(spark):
