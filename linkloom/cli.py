@@ -74,6 +74,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "on_error": {"choices": ON_ERROR, "help": "what a failing link costs"},
     "full_names": {"action": "store_true", "help": "label outputs by the whole domain"},
     "format": {"choices": FORMATS, "help": "format of the main output"},
+    "sort": {"action": "store_true", "help": "write the edges in order, which costs one more shuffle"},
     "ranges": {"type": int, "help": "number of manifest ranges"},
     "edges": {"help": "text files of URL pairs"},
     "arcs": {"help": "the arcs of the graph"},

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.text import escape_separators
 from linkloom.operators.counters import exceptions, records_in
 from linkloom.operators.domains import domain_labels, route_by_domain, validate_labels
-from linkloom.operators.graph import edge_counts
+from linkloom.operators.graph import edge_counts, sorted_edges
 from linkloom.operators.host_links import judge_hosts
 from linkloom.operators.page_links import judge_pages
 from linkloom.operators.records import parse_wat
@@ -92,23 +92,31 @@ def extract_page_graphs(
     on_error: str = "abort_page",
     full_names: bool = False,
     format: str = "text",
+    sort: bool = False,
 ) -> Report:
     """Write each chosen domain's distinct internal page links to ``edges/label=<label>``."""
     validate_labels(domains, full_names)
     files.require_new(spark, output)
     digest = digest_pages(scan_crawl(spark, crawl), domains, on_error)
-    write_edges_by_domain(labelled_links(digest, domains, full_names).distinct(), f"{output}/edges", format)
+    edges = labelled_links(digest, domains, full_names).distinct()
+    write_edges_by_domain(sorted_edges(edges, ["label"]) if sort else edges, f"{output}/edges", format)
     return report_scan(digest, output)
 
 
 @cleaned_up()
 def extract_host_graph(
-    spark: SparkSession, output: str, crawl: Crawl, on_error: str = "abort_page", format: str = "text"
+    spark: SparkSession,
+    output: str,
+    crawl: Crawl,
+    on_error: str = "abort_page",
+    format: str = "text",
+    sort: bool = False,
 ) -> Report:
     """Write the distinct links between different sites to ``edges``."""
     files.require_new(spark, output)
     digest = _digest(judge_hosts(parse_wat(scan_crawl(spark, crawl)), on_error), "host", "host", "target_hosts")
-    write_edges(_escaped_links(digest.df.select("src", "targets")).distinct(), f"{output}/edges", format)
+    edges = _escaped_links(digest.df.select("src", "targets")).distinct()
+    write_edges(sorted_edges(edges) if sort else edges, f"{output}/edges", format)
     return report_scan(digest, output)
 
 

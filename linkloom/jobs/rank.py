@@ -101,16 +101,18 @@ def rank_crawl_pages(
     domains: Sequence[str],
     iterations: int = ITERATIONS,
     tolerance: float | None = None,
+    on_error: str = "abort_page",
+    full_names: bool = False,
 ) -> Report:
     """Rank each chosen domain's pages straight from the archives.
 
     Writes ``ranks/label=<label>`` in place order, and the same as the table ``places``. Given a
     ``tolerance``, the pages are ranked to it instead of for ``iterations``.
     """
-    validate_labels(domains)
+    validate_labels(domains, full_names)
     files.require_new(spark, output)
-    digest = digest_pages(scan_crawl(spark, crawl), domains)
-    edges, by = labelled_links(digest, domains).distinct(), ["label"]
+    digest = digest_pages(scan_crawl(spark, crawl), domains, on_error)
+    edges, by = labelled_links(digest, domains, full_names).distinct(), ["label"]
     if tolerance is None:
         ranks = pagerank_fixed(edges, iterations, by=by)
     else:

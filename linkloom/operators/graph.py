@@ -28,9 +28,9 @@ def merge_edges(*edge_tables: DataFrame) -> DataFrame:
     return distinct_edges(reduce(DataFrame.union, (edges.select("src", "dst") for edges in edge_tables)))
 
 
-def sorted_edges(edges: DataFrame) -> DataFrame:
+def sorted_edges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The edges in order of ``src``, then ``dst``, range-partitioned rather than in one task."""
-    return edges.orderBy("src", "dst")
+    return edges.orderBy(*by, "src", "dst")
 
 
 def drop_self_links(edges: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ cloudpickle.register_pickle_by_value(warc)
 class Crawl:
     """The archives on lines ``first`` to ``last`` of a manifest, from 0 and both included.
 
-    The manifest is one text file with a path per line, relative to the folder ``prefix``.
+    The manifest is a text file with a path per line, relative to the folder ``prefix``.
     Without ``last`` the range runs to the end of the file.
     """
 
@@ -44,7 +44,7 @@ def read_manifest(spark: SparkSession, crawl: Crawl) -> DataFrame:
     """The chosen manifest lines as ``(line_pos, archive_path)``."""
     lines = spark.read.text(crawl.manifest).select(
         F.col("value").alias("archive_path"),
-        F.col("_metadata.file_block_start").alias("block"),
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("read_order"),
     )
     chosen = F.col("line_pos") >= crawl.first

@@ -54,6 +54,14 @@ def test_the_host_graph_is_distinct_as_written(spark, crawl, output):
     assert sorted(lines_in(f"{output}/edges")) == ["ex.com\tother.org", "ex.com\tx%09y"]
 
 
+def test_lenient_page_graphs_can_be_written_in_order(spark, as_if_large, tmp_path, output):
+    targets = [f"ex.com/{no * 7 % 20}" for no in range(20)]
+    page = wat_body("http://ex.com/", ["/fails", *(f"//{target}" for target in targets)])
+    crawl = write_crawl(tmp_path, {"a.gz": archive(page)})
+    extract.extract_page_graphs(spark, output, crawl, DOMAINS, on_error="skip_link", sort=True)
+    assert lines_in(f"{output}/edges/label=ex") == [f"ex.com\t{target}" for target in sorted(targets)]
+
+
 @pytest.mark.parametrize("job", [extract.extract_page_graphs, extract.extract_in_ranges, rank.rank_crawl_pages])
 def test_domains_are_checked_before_anything_is_read(spark, output, job):
     with pytest.raises(ValueError, match="share a label"):
