@@ -35,6 +35,9 @@ DEFAULT_ARCS_PER_TASK = 5_000_000
 PLAIN_STATE_BYTES = 128
 # Below this, starting a task costs more than the work in it.
 _LEAST_ARCS_PER_TASK = 25_000
+# A shuffle has a block for each two partitions. Beyond this many, tasks grow as fast as their number,
+# which keeps the blocks from shrinking.
+_MANY_PARTITIONS = 10_000
 
 log = logging.getLogger(__name__)
 
@@ -136,6 +139,7 @@ def _loop_settings(partitions: int) -> dict[str, str | int | bool]:
 
 def _partition_count(spark: SparkSession, arcs: int) -> int:
     needed = math.ceil(arcs / _arcs_per_task(spark))
+    needed = min(needed, math.isqrt(needed * _MANY_PARTITIONS))
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(arcs / _LEAST_ARCS_PER_TASK))
     return max(2, needed, worthwhile)
 

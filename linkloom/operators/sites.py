@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.urls import canonical_name, page_host, same_site
 from linkloom.operators.floods import distances
-from linkloom.operators.graph import both_ways, drop_self_links, edge_counts, simple_edges
+from linkloom.operators.graph import both_ways, drop_self_links, edge_counts
 from linkloom.operators.ordering import rank_order, top_per_group
 from linkloom.operators.pagerank import RESET, contributions, converge, start_changes
 from linkloom.operators.propagation import pinned_graph
@@ -24,15 +24,20 @@ def _hosts(index: DataFrame) -> DataFrame:
     return with_host(index).select(F.col("page_id").alias("id"), "host")
 
 
+def _links_with_hosts(arcs: DataFrame, index: DataFrame, how: str = "inner") -> DataFrame:
+    """``(src, dst, weight, src_host, dst_host)`` without self-links; repeats are counted before the joins."""
+    return attach_ends(edge_counts(drop_self_links(arcs)), _hosts(index), how, hot_vertices(arcs))
+
+
 def _is_home() -> Column:
     return ~F.col("page_name").contains("/")
 
 
 def collapse_to_hosts(arcs: DataFrame, index: DataFrame) -> DataFrame:
     """Per two different sites: the arcs between them and the distinct pages at either end."""
-    between_sites = attach_ends(arcs, _hosts(index)).where(~same_site(F.col("src_host"), F.col("dst_host")))
+    between_sites = _links_with_hosts(arcs, index).where(~same_site(F.col("src_host"), F.col("dst_host")))
     return between_sites.groupBy("src_host", "dst_host").agg(
-        F.count("*").alias("arc_count"),
+        F.sum("weight").alias("arc_count"),
         F.count_distinct("src").alias("linking_pages"),
         F.count_distinct("dst").alias("linked_pages"),
     )
@@ -44,9 +49,9 @@ def referrer_estimates(arcs: DataFrame, index: DataFrame, precision: int = 13) -
     def estimate(column: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(column), precision))
 
-    outside = attach_ends(arcs, _hosts(index)).where(F.col("src_host") != F.col("dst_host"))
+    outside = _links_with_hosts(arcs, index).where(F.col("src_host") != F.col("dst_host"))
     return outside.groupBy(F.col("dst_host").alias("host")).agg(
-        F.count("*").alias("arc_count"),
+        F.sum("weight").alias("arc_count"),
         estimate("src").alias("referring_pages"),
         estimate("src_host").alias("referring_hosts"),
     )
@@ -54,7 +59,7 @@ def referrer_estimates(arcs: DataFrame, index: DataFrame, precision: int = 13) -
 
 def orphan_pages(arcs: DataFrame, index: DataFrame) -> DataFrame:
     """The pages, home pages apart, that no other page of their host links to, with their ``outside_sources``."""
-    links = attach_ends(simple_edges(arcs), _hosts(index), "left", hot_vertices(arcs))
+    links = _links_with_hosts(arcs, index, "left")
     linked = links.groupBy(F.col("dst").alias("page_id")).agg(
         F.count("*").alias("outside_sources"), F.count_if(F.col("src_host") == F.col("dst_host")).alias("own_sources")
     )
@@ -64,9 +69,10 @@ def orphan_pages(arcs: DataFrame, index: DataFrame) -> DataFrame:
 
 def click_depths(arcs: DataFrame, index: DataFrame) -> DataFrame:
     """``(page_id, host, depth)``: the fewest links inside the host from one of its home pages, or null."""
-    inside = attach_ends(drop_self_links(arcs), _hosts(index)).where(F.col("src_host") == F.col("dst_host"))
+    links = _links_with_hosts(arcs, index)
+    inside = materialize(links.where(F.col("src_host") == F.col("dst_host")).select("src", "dst"))
     homes = index.where(_is_home()).select(F.col("page_id").alias("id"))
-    depths = distances(materialize(simple_edges(inside)), homes).toDF("page_id", "depth")
+    depths = distances(inside, homes).toDF("page_id", "depth")
     return with_host(index).join(depths, "page_id", "left").select("page_id", "host", "depth")
 
 

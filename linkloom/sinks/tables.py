@@ -55,7 +55,7 @@ class VersionedTable:
 
     def stage(self, rows: DataFrame) -> str:
         """Write ``rows`` to a new folder that no reader sees yet, and return its name."""
-        folder = f"change={uuid.uuid4().hex}"
+        folder = f"change={uuid.uuid4()}"
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}")
         return folder
 

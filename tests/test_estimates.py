@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from linkloom.operators import rank_variants, sketches, walks
+from linkloom.operators import rank_studies, rank_variants, sketches, walks
 from linkloom.plans import estimates, hosts_sql, lines_sql, ranks_sql, structure_sql
 from tests import brute_force
 from tests.helpers import assert_rows, frame, random_graph, rows_of
@@ -59,6 +59,13 @@ def test_related_hosts(spark, data_dir, host_edges):
     _assert_related(rows_of(estimates.approx_related_hosts(spark, data_dir)), host_edges)
 
 
+def test_related_vertices_of_an_odd_graph_do_not_depend_on_row_order(spark):
+    edges = [*random_graph(3), (1, 2), (2, 1), (3, 1), (4, 4)]
+    rows = rows_of(walks.related_vertices(frame(spark, edges)))
+    _assert_related(rows, edges)
+    assert_rows(walks.related_vertices(frame(spark, edges[::-1]).repartition(3)), rows)
+
+
 def test_walks_are_exact_while_their_parts_stay_large(spark, as_if_large):
     edges = set(random_graph(7))
     names, steps = brute_force.transition_matrix(edges)
@@ -93,6 +100,12 @@ def test_rank_quantiles(spark, data_dir, duck):
         assert ranks[max(low, 1) - 1] - 1e-9 <= rank <= ranks[high - 1] + 1e-9
 
 
+def test_quantiles_of_tied_ranks_and_of_none(spark):
+    ranks = frame(spark, enumerate([0.15] * 8 + [1.0, 9.0]), "id long, rank double")
+    assert_rows(rank_studies.rank_quantiles(ranks, [100, 900, 999]), [(100, 0.15, 10), (900, 1.0, 10), (999, 9.0, 10)])
+    assert_rows(rank_studies.rank_quantiles(ranks.where("rank < 0")), [])
+
+
 def test_heavy_targets(spark, data_dir, duck):
     expected = duck.sql("""
         SELECT link.url, count(*), sum(count(*)) OVER ()::BIGINT AS total

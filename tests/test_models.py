@@ -70,6 +70,14 @@ def test_planted_farms_are_found_with_their_targets(spark):
     assert_rows(boosters, [(f"{farm}{no}", f"shop-{farm}") for farm in "ab" for no in range(8)])
 
 
+def test_the_sample_farms_hold_most_hosts_judged_spam(spark, data_dir, duck):
+    members = [row.host for row in models.link_farm_groups(spark, data_dir).collect()]
+    verdicts = dict(duck.sql("SELECT host, is_spam FROM host_labels WHERE is_spam IS NOT NULL").fetchall())
+    judged = [verdicts[host] for host in members if host in verdicts]
+    assert len(set(members)) == len(members)
+    assert all(judged) and len(judged) >= 0.8 * sum(verdicts.values())
+
+
 def test_rank_estimates_beat_a_constant_guess(spark, data_dir, duck, output):
     held_out = rows_of(models.rank_estimator(spark, data_dir, output))
     ranks = {page: rank for page, rank, _ in duck.sql(ranks_sql.CONVERGED_RANKS).fetchall()}
@@ -124,6 +132,16 @@ def test_a_source_that_has_most_targets_is_offered_all_the_rest(spark, as_if_lar
     assert_rows(predicted, [("directory", 1, "rare"), ("a", 1, "t0"), ("a", 2, "t1")])
 
 
+def test_hosts_of_one_clique_get_alike_embeddings(spark, tmp_path):
+    cliques = [[f"{group}{no}" for no in range(5)] for group in ("a", "É ")]
+    pairs = [pair for clique in cliques for pair in itertools.combinations(clique, 2)] * 2 + [("", "")]
+    links = frame(spark, [(*pair, None) for pair in pairs], SCHEMAS["host_links"])
+    links.write.parquet(str(tmp_path / "host_links.parquet"))
+    vectors = dict(rows_of(models.host_embeddings(spark, str(tmp_path))))
+    assert vectors.keys() == brute_force.endpoints(pairs)
+    assert np.dot(vectors["a0"], vectors["a4"]) > 0.99 and np.dot(vectors["a0"], vectors["É 0"]) < 0.6
+
+
 def test_embeddings_tell_held_out_links_from_random_pairs(spark, duck):
     rng = random.Random(0)
     pairs = sorted({tuple(sorted(edge)) for edge in duck.sql(hosts_sql.HOST_EDGES).fetchall()})

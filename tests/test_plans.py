@@ -1,5 +1,6 @@
 """The ready-made queries against their SQL, on the sample tables."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from linkloom.plans import (
@@ -14,7 +15,8 @@ from linkloom.plans import (
     structure,
     structure_sql,
 )
-from tests.helpers import assert_matches_sql
+from linkloom.sources.tables import SCHEMAS
+from tests.helpers import arrow_table, assert_matches_sql, connect
 
 EXACT = {
     lines.read_edge_lines: lines_sql.PARSED_EDGE_LINES,
@@ -85,3 +87,13 @@ def test_query_equals_its_sql(spark, data_dir, duck, query):
 @pytest.mark.parametrize("query", SOLVED)
 def test_query_approaches_the_exact_solution(spark, data_dir, duck, query):
     assert assert_matches_sql(query(spark, data_dir), duck, SOLVED[query], tolerance=1e-7) > 0
+
+
+@pytest.mark.parametrize(
+    "query",
+    [ranks.rank_method_comparison, ranks.refresh_rank_table, structure.graph_summary, hosts.cocited_hosts],
+)
+def test_query_equals_its_sql_on_empty_tables(spark, tmp_path, query):
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table([], schema), tmp_path / f"{name}.parquet")
+    assert_matches_sql(query(spark, str(tmp_path)), connect(str(tmp_path)), EXACT[query])

@@ -32,6 +32,13 @@ def test_links_from_outside_or_from_itself_leave_a_page_an_orphan(spark, as_if_l
     assert_rows(sites.orphan_pages(*_graph(spark)), expected)
 
 
+def test_repeated_arcs_count_but_add_no_referrer(spark, as_if_large):
+    _, index = _graph(spark)
+    arcs = frame(spark, ARCS + [(2, 4)] * 20 + [(9, 4), (4, 4)])
+    assert_rows(sites.referrer_estimates(arcs, index), [("b.org", 21, 2, 1)])
+    assert_rows(sites.collapse_to_hosts(arcs, index), [("a.org", "b.org", 21, 2, 1)])
+
+
 def test_spellings_of_one_page_get_one_name(spark):
     cases = [
         ("WWW.A.org:80/Index.html", "a.org"),
