@@ -1,23 +1,24 @@
 """Exact co-citation: for each vertex, the vertices that the most of its sources also link to.
 
-A directory that links to everyone must count without pairing everyone. So the 64 broadest sources
-become bits in a mask that each of their targets carries, and what two vertices share through them
-is read off the masks. Any source with more than a 65th of the edges is among those.
+A directory that links to everyone must count without pairing everyone. So broad sources are numbered,
+each target carries the numbers of its own, and what two vertices share through them is read off those
+lists. With ``m`` edges, up to ``sqrt(m)`` sources count as broad. That bounds the lists, and leaves no
+other source with more than ``sqrt(m)`` targets.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import both_ways, drop_self_links, simple_edges
-from linkloom.operators.ordering import top_per_group
+from linkloom.operators.ordering import number_rows, top_per_group
 from linkloom.operators.skew import attach_ends, spread_join
 from linkloom.runtime.scratch import Snapshot, materialize, snapshot
 from linkloom.runtime.session import shuffle_partitions
 
-_MASK_BITS = 64
-
 
 def _meetings(members: DataFrame, block_size: int) -> DataFrame:
     """``(one, other)`` for the members that share a group, from rows ``(group, size, member)``.
@@ -38,66 +39,66 @@ def _meetings(members: DataFrame, block_size: int) -> DataFrame:
     return halves.select("one", F.explode("others").alias("other"))
 
 
-def _common_bits() -> Column:
-    return F.bit_count(F.col("one.mask").bitwiseAND(F.col("other.mask"))).cast("long")
+def _common_broad() -> Column:
+    return F.array_size(F.array_intersect("one.broad", "other.broad")).cast("long")
 
 
 def _through_narrow_sources(citations: DataFrame, block_size: int) -> DataFrame:
-    """``(src, dst, shared)`` in both directions for the pairs with a common source outside the masks."""
-    members = citations.select("src", "fanout", F.struct("dst", "mask")).toDF("group", "size", "member")
+    """``(src, dst, shared)`` in both directions for the pairs with a common source that is not broad."""
+    members = citations.select("src", "fanout", F.struct("dst", "broad")).toDF("group", "size", "member")
     pairs = _meetings(members, block_size).where(F.col("one.dst") < F.col("other.dst"))
     counts = pairs.groupBy(F.col("one.dst").alias("src"), F.col("other.dst").alias("dst"))
-    counts = counts.agg((F.count("*") + F.max(_common_bits())).alias("shared"))
+    counts = counts.agg((F.count("*") + F.max(_common_broad())).alias("shared"))
     return both_ways(counts.where(F.col("shared") > 1)).drop("forward")
 
 
 def _through_broad_sources(citations: DataFrame, k: int, block_size: int) -> DataFrame:
-    """``(src, dst, shared)`` for each vertex's best partners by mask; ``shared`` is a lower bound.
+    """``(src, dst, shared)`` for each vertex's best partners by broad sources; ``shared`` is a lower bound.
 
     Two vertices are fully counted at the narrowest source that they share, where only the broader
-    bits matter. So each source sorts its targets into classes by those bits, and only classes meet:
-    the broadest source has one, the next two, and so on.
+    ones matter. So each source sorts its targets into classes by those, and only classes meet: the
+    broadest source has one class, the next at most two, and copies of a source add no classes.
     """
-    prefix = F.col("mask").bitwiseAND(F.bitwise_not(F.expr("shiftleft(-2L, bit)")))
-    targets = snapshot(citations.select("bit", prefix.alias("mask"), "dst").where(F.bit_count("mask") > 1))
+    so_far = F.slice("broad", 1, F.array_position("broad", F.col("number")).cast("int"))
+    targets = snapshot(citations.select("number", so_far.alias("broad"), "dst").where(F.array_size("broad") > 1))
 
     # One more than k throughout, because a vertex may find itself among the best.
-    firsts = top_per_group(targets.df, ["bit", "mask"], ["dst"], k + 1)
-    classes = snapshot(firsts.groupBy("bit", "mask").agg(F.collect_list("dst").alias("firsts")))
-    sized = spread_join(classes, classes.df.groupBy("bit").count(), ["bit"])
-    members = sized.select("bit", "count", F.struct("mask", "firsts")).toDF("group", "size", "member")
+    firsts = top_per_group(targets.df, ["number", "broad"], ["dst"], k + 1)
+    classes = snapshot(firsts.groupBy("number", "broad").agg(F.collect_list("dst").alias("firsts")))
+    sized = spread_join(classes, classes.df.groupBy("number").count(), ["number"])
+    members = sized.select("number", "count", F.struct("broad", "firsts")).toDF("group", "size", "member")
     offers = (
         _meetings(members, block_size)
-        .where(_common_bits() > 1)
-        .select("one.mask", _common_bits().alias("shared"), F.explode("other.firsts").alias("partner"))
+        .select("one.broad", _common_broad().alias("shared"), "other.firsts")
+        .where(F.col("shared") > 1)
+        .select("broad", "shared", F.explode("firsts").alias("partner"))
     )
-    best = top_per_group(offers, ["mask"], [F.desc("shared"), "partner"], k + 1)
-    pairs = spread_join(targets, best, ["mask"]).select("dst", "partner", "shared")
+    best = top_per_group(offers, ["broad"], [F.desc("shared"), "partner"], k + 1)
+    pairs = spread_join(targets, best, ["broad"]).select("dst", "partner", "shared")
     return drop_self_links(pairs.toDF("src", "dst", "shared"))
 
 
-def _with_source_bits(links: Snapshot, narrow_limit: int) -> Snapshot:
-    """The links with their source's ``fanout`` and its ``bit`` in the masks, if it has one."""
+def _with_source_numbers(links: Snapshot, narrow_limit: int) -> Snapshot:
+    """The links with their source's ``fanout`` and, if it is broad, its ``number``, broadest first."""
     fanouts = materialize(links.df.groupBy("src").agg(F.count("*").alias("fanout")))
-    broadest = fanouts.where(F.col("fanout") > narrow_limit).orderBy(F.desc("fanout"), "src").take(_MASK_BITS)
-    position = F.array_position(F.lit([row.src for row in broadest]), F.col("src"))
-    bit = F.when(position > 0, position - 1).cast("int")
-    return snapshot(spread_join(links, fanouts.withColumn("bit", bit), ["src"]), broad=F.count("bit"))
+    numbered = number_rows(fanouts.where(F.col("fanout") > narrow_limit), [F.desc("fanout"), "src"], "number")
+    broad = numbered.where(F.col("number") < math.isqrt(links.rows)).select("src", F.col("number").cast("int"))
+    return snapshot(spread_join(links, fanouts.join(broad, "src", "left"), ["src"]), broad=F.count("number"))
 
 
 def cocited(edges: DataFrame, k: int = 5, narrow_limit: int = 256, block_size: int = 1_000) -> DataFrame:
     """``(id, place, related, shared, jaccard)``: the ``k`` vertices sharing most sources, at least two.
 
-    Sources with up to ``narrow_limit`` targets are not worth a bit. Neither that limit nor
-    ``block_size`` changes the result.
+    Sources with up to ``narrow_limit`` targets are never broad. Neither that limit nor ``block_size``
+    changes the result.
     """
-    links = _with_source_bits(snapshot(simple_edges(edges)), narrow_limit)
-    mask = F.coalesce(F.bit_or(F.expr("shiftleft(1L, bit)")), F.lit(0))
-    cited = links.df.groupBy("dst").agg(F.count("*").alias("sources"), mask.alias("mask"))
+    links = _with_source_numbers(snapshot(simple_edges(edges)), narrow_limit)
+    broad = F.sort_array(F.collect_list("number"))
+    cited = links.df.groupBy("dst").agg(F.count("*").alias("sources"), broad.alias("broad"))
     cited = materialize(cited.where(F.col("sources") > 1))
     citations = spread_join(links, cited.drop("sources"), ["dst"])
 
-    is_narrow = F.col("bit").isNull()
+    is_narrow = F.col("number").isNull()
     pairs = _through_narrow_sources(citations.where(is_narrow), block_size)
     if links.metrics["broad"]:
         pairs = pairs.unionByName(_through_broad_sources(citations.where(~is_narrow), k, block_size))

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from linkloom.runtime import files
 
+# Vertex keys are too varied for dictionaries, which nearly double the time of a write.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 _own_folders: dict[str, str] = {}
 _to_drop: ContextVar[list[Snapshot]] = ContextVar("scratch tables of the innermost cleaned_up block")
 
@@ -72,7 +75,7 @@ def snapshot(df: DataFrame, **metrics: Column) -> Snapshot:
     path = new_path(spark)
     observation = Observation()
     measures = [metric.alias(name) for name, metric in metrics.items()]
-    df.observe(observation, F.count("*").alias("rows"), *measures).write.parquet(path)
+    df.observe(observation, F.count("*").alias("rows"), *measures).write.options(**_WRITE_OPTIONS).parquet(path)
     measured = dict(observation.get)
     stored = Snapshot(spark.read.schema(df.schema).parquet(path), measured.pop("rows"), measured, path)
     _to_drop.get([]).append(stored)

@@ -52,7 +52,7 @@ def test_cocitation_is_exact_with_hot_keys_split(spark, as_if_large, crowded_sql
     assert_rows(cocitation.cocited(frame(spark, CROWDED, NAMED), narrow_limit=7), crowded_sql(hosts_sql.COCITED_HOSTS))
 
 
-def test_cocitation_is_exact_with_more_broad_sources_than_mask_bits(spark):
+def test_cocitation_is_exact_when_not_all_large_sources_can_count_as_broad(spark):
     rng = random.Random(8)
     edges = [(f"s{no}", f"t{other}") for no in range(80) for other in rng.sample(range(150), rng.randrange(8, 30))]
     duck = duckdb.connect()
@@ -61,6 +61,13 @@ def test_cocitation_is_exact_with_more_broad_sources_than_mask_bits(spark):
     assert_rows(found, duck.sql(hosts_sql.COCITED_HOSTS).fetchall())
 
 
+def test_many_copies_of_a_directory_do_not_pair_its_targets(spark):
+    copies, targets = 80, 3_000
+    edges = spark.range(copies * targets).selectExpr(f"-1 - id div {targets} AS src", f"id % {targets} AS dst")
+    expected = [(target, 1, 0 if target else 1, copies, 1.0) for target in range(targets)]
+    assert_rows(cocitation.cocited(edges, k=1), expected)
+
+
 def test_every_mirror_pair_is_found(spark, as_if_large, crowded_sql):
     expected = crowded_sql(hosts_sql.MIRROR_HOSTS)
     assert min(expected["jaccard"].to_pylist()) < max(expected["jaccard"].to_pylist()) == 1
