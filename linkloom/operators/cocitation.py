@@ -3,7 +3,7 @@
 A directory that links to everyone must count without pairing everyone. So broad sources are numbered,
 each target carries the numbers of its own, and what two vertices share through them is read off those
 lists. With ``m`` edges, up to ``sqrt(m)`` sources count as broad. That bounds the lists, and leaves no
-other source with more than ``sqrt(m)`` targets.
+other source with more targets than ``sqrt(m)`` or a few hundred.
 """
 
 from __future__ import annotations

@@ -2,7 +2,8 @@
 
 The rows of a hot key are dealt out to several slices, and the other side's rows for that key are
 copied to each slice. No row is lost, and results are those of a plain join. Rows are dealt by
-their content and partition, not at random, so equal rows spread out and a retried task deals alike.
+their content and partition, not at random, so a retried task deals alike. Equal rows of one partition
+therefore stay together; count them first where there may be many.
 """
 
 from __future__ import annotations
