@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 
-def _lowest_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def lowest_connected(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For each number below ``count``, the lowest that the pairs ``(one, other)`` connect it to."""
     root = np.arange(count)
     while len(one):
@@ -30,7 +30,7 @@ def _stars(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
     priorities[codes] = np.concatenate([batch[f"{end}_priority"] for end in ("src", "dst") for batch in chunk])
 
     by_priority = np.argsort(priorities)
-    root = _lowest_connected(len(names), *np.argsort(by_priority)[codes].reshape(2, -1))
+    root = lowest_connected(len(names), *np.argsort(by_priority)[codes].reshape(2, -1))
     leaves = np.flatnonzero(root != np.arange(len(root)))
     return pa.record_batch([names.take(by_priority[leaves]), names.take(by_priority[root[leaves]])], ["src", "dst"])
 

@@ -43,19 +43,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a JSON file under a hidden name and rename it, so it appears whole or not at all."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file under a hidden name and rename it, so it appears whole or not at all."""
     fs, target = hadoop_path(spark, path)
     _, draft = hadoop_path(spark, f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}")
     stream = fs.create(draft, False)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
     if fs.exists(target) or not fs.rename(draft, target):
         raise FileExistsError(f"another run has already written {path}")
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Create a JSON file, whole or not at all."""
+    write_bytes(spark, path, json.dumps(content, indent=2).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Load a file written by :func:`write_json`."""
     fs, target = hadoop_path(spark, path)
