@@ -10,7 +10,7 @@ from linkloom.operators import stars
 from linkloom.operators.floods import lowest_labels
 from linkloom.operators.graph import both_ways, distinct_edges, drop_self_links, neighbor_pairs, vertices
 from linkloom.operators.skew import attach_ends, spread_join
-from linkloom.runtime.scratch import Snapshot, materialize, snapshot
+from linkloom.runtime.scratch import Snapshot, materialize, snapshot, tidy
 
 _LEAST_LONG = -(2**63)
 
@@ -36,6 +36,7 @@ def _as_stars(edges: DataFrame, seed: int) -> Snapshot:
     return snapshot(pairs.withColumns(priorities).mapInArrow(stars.star_batches, pairs.schema))
 
 
+@tidy
 def weak_components(edges: DataFrame, members: DataFrame | None = None) -> DataFrame:
     """``(id, component, component_size)`` with direction ignored, for ``members`` or all endpoints.
 
@@ -117,6 +118,7 @@ def _without_loose_ends(edges: DataFrame) -> Snapshot:
     return remaining
 
 
+@tidy
 def strong_components(arcs: DataFrame) -> DataFrame:
     """``(id, component, component_size, is_trap)`` for a graph with 64-bit ids.
 
@@ -148,6 +150,7 @@ def _regions_around(edges: DataFrame, pieces: DataFrame, pivot: int) -> DataFram
     return materialize(pieces.join(reached, "id", "left").select("id", region.alias("region")))
 
 
+@tidy
 def bow_tie_regions(arcs: DataFrame) -> DataFrame:
     """``(id, region)`` around the largest strong component, for a graph with 64-bit ids.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.graph import simple_edges
 from linkloom.operators.ordering import number_rows
 from linkloom.operators.skew import attach_ends, spread_join, tiled_join
-from linkloom.runtime.scratch import Snapshot, materialize, snapshot
+from linkloom.runtime.scratch import Snapshot, materialize, snapshot, tidy
 
 
 def equal_sets(members: DataFrame) -> Snapshot:
@@ -48,6 +48,7 @@ def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
     return part * share.denominator >= whole * share.numerator
 
 
+@tidy
 def mirror_pairs(edges: DataFrame, threshold: Fraction = Fraction(4, 5), least_targets: int = 5) -> DataFrame:
     """All pairs ``src < dst`` whose sets of targets have a Jaccard similarity of ``threshold`` or more.
 

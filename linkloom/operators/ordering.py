@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.runtime.scratch import materialize
+from linkloom.operators.skew import HotKeys, broadcast_rows
+from linkloom.runtime.scratch import materialize, snapshot
 
 Order = Sequence[Column | str]
 
@@ -26,25 +28,59 @@ def rank_order(key: str, value: str = "rank") -> list[Column]:
     return [F.round(F.col(value) + 1e-11, 6).desc(), F.col(key).asc()]
 
 
-def number_rows(df: DataFrame, order: Order, name: str, by: Sequence[str] = (), start: int = 0) -> DataFrame:
-    """Number the rows of each ``by`` group from ``start``, without gaps, in the total ``order``.
+def _laid_out(df: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
+    return df.orderBy(*by, *order).withColumn("_seq", F.monotonically_increasing_id())
+
 
-    A distributed sort spreads even the largest group over many partitions. Each partition counts
-    its own rows, and only those counts are added up to find where its numbers begin.
+def _number_laid_out(rows: DataFrame, name: str, by: Sequence[str], start: int) -> tuple[DataFrame, bool]:
+    """Number sorted rows that stay in their partitions; also says whether they keep their order.
+
+    Each partition counts its own rows, and only those counts are added up to find where its numbers begin.
     """
-    laid_out = materialize(df.orderBy(*by, *order).withColumn("_seq", F.monotonically_increasing_id()))
-    laid_out = laid_out.withColumn("_part", F.shiftright("_seq", _ROW_BITS))
-    runs = laid_out.groupBy(*by, "_part").agg(F.count("*").alias("_rows"), F.max("_seq").alias("_last"))
+    spark, parted = rows.sparkSession, rows.withColumn("_part", F.shiftright("_seq", _ROW_BITS))
+    runs = parted.groupBy(*by, "_part").agg(F.count("*").alias("_rows"), F.max("_seq").alias("_last"))
     if by:
         so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_part"))
-        shifts = runs.select(*by, "_part", (so_far - F.col("_last")).alias("_shift"))
+        stored = snapshot(runs.select(*by, "_part", (so_far - F.col("_last")).alias("_shift")))
+        shifts, are_few = stored.df, stored.rows <= broadcast_rows(spark)
     else:
         # One row per partition.
         counts = runs.toArrow().sort_by("_part")
         shift = pc.subtract(pc.cumulative_sum(counts["_rows"]), counts["_last"])
-        shifts = F.broadcast(df.sparkSession.createDataFrame(pa.table({"_part": counts["_part"], "_shift": shift})))
-    number = F.col("_seq") + F.col("_shift") + (start - 1)
-    return laid_out.join(shifts, [*by, "_part"]).select(*df.columns, number.alias(name))
+        shifts, are_few = spark.createDataFrame(pa.table({"_part": counts["_part"], "_shift": shift})), True
+    shifted = parted.join(F.broadcast(shifts) if are_few else shifts, [*by, "_part"])
+    return shifted.select(*rows.columns[:-1], (F.col("_seq") + F.col("_shift") + (start - 1)).alias(name)), are_few
+
+
+def number_rows(df: DataFrame, order: Order, name: str, by: Sequence[str] = (), start: int = 0) -> DataFrame:
+    """Number the rows of each ``by`` group from ``start``, without gaps, in the total ``order``.
+
+    Every row is shuffled once. A group that fits a task is numbered there; hot groups, or all rows
+    if there are no groups, are spread over many partitions by a distributed sort.
+    """
+    if not by:
+        return _number_laid_out(materialize(_laid_out(df, order, by)), name, by, start)[0]
+    hot = HotKeys.find(df, by).table
+    ordinary = df if hot is None else df.join(F.broadcast(hot), list(by), "anti").select(df.columns)
+    number = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long") + (start - 1)
+    numbered = materialize(ordinary.withColumn(name, number))
+    if hot is None:
+        return numbered
+    spread = materialize(_laid_out(df.join(F.broadcast(hot), list(by), "semi"), order, by))
+    return numbered.unionByName(_number_laid_out(spread, name, by, start)[0])
+
+
+@contextmanager
+def sorted_and_numbered(
+    df: DataFrame, order: Order, name: str, by: Sequence[str] = (), start: int = 0
+) -> Iterator[DataFrame]:
+    """The rows of :func:`number_rows` in their order, cached so that several outputs share the one sort."""
+    rows = _laid_out(df, order, by).persist()
+    try:
+        numbered, is_in_order = _number_laid_out(rows, name, by, start)
+        yield numbered if is_in_order else numbered.orderBy(*by, name)
+    finally:
+        rows.unpersist()
 
 
 def with_places(ranks: DataFrame, key: str = "id", by: Sequence[str] = ()) -> DataFrame:

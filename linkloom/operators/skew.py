@@ -19,6 +19,8 @@ from linkloom.runtime.session import shuffle_partitions
 
 HOT_KEY_ROWS = "spark.linkloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
+BROADCAST_ROWS = "spark.linkloom.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 200_000
 
 # Key sizes are estimated from so many rows per slice, which is exact to a few percent.
 _PROBES_PER_SLICE = 1_000
@@ -29,6 +31,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    """The number of short rows up to which a table may be sent to every task."""
+    return int(spark.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def largest_key_rows(*keys: str) -> Column:
     """Aggregate: the rows of the commonest key, from a small sketch that errs by under 2% of all rows."""
     commonest = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(1), F.lit(128))
@@ -105,6 +112,13 @@ def spread_join(many: DataFrame | Snapshot, few: DataFrame, keys: Sequence[str],
     return HotKeys.find(many, keys).join(_frame(many), few, how)
 
 
+def lookup_join(many: DataFrame, few: DataFrame, size: int, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``many`` to a table of ``size`` short entries: in place if those are few, else with hot keys split."""
+    if size <= broadcast_rows(many.sparkSession):
+        return many.join(F.broadcast(few), list(keys), how)
+    return spread_join(many, few, keys, how)
+
+
 def tiled_join(left: DataFrame | Snapshot, right: DataFrame | Snapshot, keys: Sequence[str]) -> DataFrame:
     """Inner join in which either side may have hot keys: each slice meets each slice of the other."""
     hot_left, hot_right = HotKeys.find(left, keys), HotKeys.find(right, keys)

@@ -34,6 +34,12 @@ def require_new(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output already exists: {path}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder with its parents, unless it exists."""
+    fs, target = hadoop_path(spark, path)
+    fs.mkdirs(target)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder`` that Spark does not treat as hidden; none if it is absent."""
     fs, target = hadoop_path(spark, folder)

@@ -7,12 +7,15 @@ sizes to choose joins by. Each application works in a folder of its own, which i
 
 from __future__ import annotations
 
+import functools
+import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -34,8 +37,8 @@ def _checkpoint_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="linkloom-"))
-    return context.getCheckpointDir()
+    # All tasks run on this machine. The session's own setting is left as it is.
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def new_path(spark: SparkSession) -> str:
@@ -88,13 +91,29 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cleaned_up() -> Iterator[None]:
+def cleaned_up() -> Iterator[list[Snapshot]]:
     """Drop the scratch tables made in a block, or a decorated function, as soon as it ends."""
     made: list[Snapshot] = []
     token = _to_drop.set(made)
     try:
-        yield
+        yield made
     finally:
         _to_drop.reset(token)
         for stored in made:
             stored.drop()
+
+
+def tidy[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Let an operator leave behind only those of its scratch tables that its result reads."""
+
+    @functools.wraps(operator)
+    def tidied(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        outer = _to_drop.get([])
+        with cleaned_up() as made:
+            result = operator(*arguments, **options)
+            read = {file.split("/")[-2] for file in result.inputFiles()}
+            outer.extend(stored for stored in made if posixpath.basename(stored._path) in read)
+            made[:] = [stored for stored in made if posixpath.basename(stored._path) not in read]
+        return result
+
+    return tidied

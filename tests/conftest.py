@@ -28,6 +28,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir(request: pytest.FixtureRequest) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables, such as sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale", "sf0.01"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linkloom.operators.propagation import PinnedGraph
 from linkloom.sinks.tables import VersionedTable
 from linkloom.sources.tables import SCHEMAS
 
@@ -96,3 +97,16 @@ def stop_before_publishing(table_name: str) -> Iterator[None]:
 
     with patch.object(VersionedTable, "publish", crash), pytest.raises(Exception, match="planned stop"):
         yield
+
+
+@contextmanager
+def recorded_jobs() -> Iterator[list[PinnedGraph]]:
+    """The graph of each iteration job that the block runs."""
+    run, graphs = PinnedGraph.run, []
+
+    def record(graph: PinnedGraph, *arguments, **metrics):
+        graphs.append(graph)
+        return run(graph, *arguments, **metrics)
+
+    with patch.object(PinnedGraph, "run", record):
+        yield graphs
