@@ -29,6 +29,8 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_misfit",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    # By default the parser takes a very long or very deep value for broken JSON.
+    **dict.fromkeys(("maxStringLen", "maxNestingDepth", "maxNumLen"), str(2**31 - 1)),
 }
 
 

@@ -3,24 +3,35 @@
 from __future__ import annotations
 
 import math
-import re
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from linkloom.operators.ordering import number_rows
+from linkloom.operators.skew import spread_join
 from linkloom.runtime import files
 from linkloom.runtime.scratch import snapshot
 from linkloom.sources import warc
+from linkloom.sources.stores import Store
 
 ARCHIVES_PER_TASK = 16
-# The marker and checksum files that Hadoop leaves beside data.
-_BOOKKEEPING = re.compile(r"_SUCCESS|\..*\.crc")
+FOLDERS_PER_TASK = 256
+RANGES_PER_TASK = 4_096
+_RECORDS_PER_RANGE = 10_000
+
+RECORD_SCHEMA = (
+    "archive_path string, record_no long, warc_type string, target_uri string, content_type string, payload binary"
+)
+INDEX_SCHEMA = (
+    "archive_path string, record_no long, target_uri string, byte_offset long, byte_length long, skip_bytes long"
+)
 
 # Executors then need Arrow, but no copy of this package.
 cloudpickle.register_pickle_by_value(warc)
@@ -54,46 +65,62 @@ def read_manifest(spark: SparkSession, crawl: Crawl) -> DataFrame:
     return numbered.where(chosen).select("line_pos", "archive_path")
 
 
+def _in_tasks(requests: DataFrame, prefix: str, rows_of: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
+    """Call ``rows_of`` with the file system, the folder ``prefix`` and the columns of each request."""
+    location = files.qualified(requests.sparkSession, prefix)
+    store, layout = Store.of(requests.sparkSession, location), to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        root, asked = store.path(location).rstrip("/"), (row for batch in batches for row in batch.to_pylist())
+        return warc.in_batches((row for request in asked for row in rows_of(store.fs, root, **request)), layout)
+
+    return requests.mapInArrow(run, schema)
+
+
+def _dealt_out(requests: DataFrame, per_task: int) -> DataFrame:
+    """Spread small rows that each stand for much reading."""
+    stored, cores = snapshot(requests), requests.sparkSession.sparkContext.defaultParallelism
+    return stored.df.repartition(max(1, min(stored.rows, cores), math.ceil(stored.rows / per_task)))
+
+
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """``(archive_path, file_bytes)`` for every file below ``folder``.
 
-    Spark's own file listing leaves out empty files, which an audit has to see.
+    Spark's own listing leaves out empty and hidden files, which an audit has to see. Here each task lists
+    a bounded number of folders and hands the rest on to further tasks.
     """
-    fs, root = warc.locate(files.qualified(spark, folder))
-    found = fs.get_file_info(pyarrow.fs.FileSelector(root, recursive=True))
-    entries = [
-        {"archive_path": info.path[len(root) :].lstrip("/"), "file_bytes": info.size}
-        for info in found
-        if info.is_file and not _BOOKKEEPING.fullmatch(info.base_name)
-    ]
-    schema = pa.schema([("archive_path", pa.string()), ("file_bytes", pa.int64())])
-    return spark.createDataFrame(pa.Table.from_pylist(entries, schema))
+    waiting, listed = spark.range(1, numPartitions=1).select(F.lit("").alias("archive_path")), []
+    is_folder = F.col("file_bytes").isNull()
+    while True:
+        requests = waiting.withColumn("max_folders", F.lit(FOLDERS_PER_TASK))
+        entries = _in_tasks(requests, folder, warc.listing_rows, "archive_path string, file_bytes long")
+        stored = snapshot(entries, folders=F.count_if(is_folder))
+        listed.append(stored.df.where(~is_folder))
+        if not stored.metrics["folders"]:
+            return reduce(DataFrame.union, listed)
+        waiting = _dealt_out(stored.df.where(is_folder).select("archive_path"), ARCHIVES_PER_TASK)
 
 
-def scan_locations(archives: DataFrame) -> DataFrame:
-    """Read each ``(archive_path, location)`` in the task that holds its row; also works on streams.
+def scan_in_place(archives: DataFrame, prefix: str, with_heads: bool = False) -> DataFrame:
+    """Read each ``archive_path`` below ``prefix`` in the task that holds its row; also works on streams.
 
     Besides its records, every archive gives one closing row, in which ``record_no`` is null and
-    ``archive_status`` is ``ok``, ``damaged`` or ``missing``.
+    ``archive_status`` is ``ok``, ``damaged`` or ``missing``. ``with_heads`` adds each record's ``head`` as written.
     """
-    schema = from_arrow_schema(warc.SCAN_SCHEMA)
-    return archives.select("archive_path", "location").mapInArrow(warc.scan_batches, schema)
+    schema = f"{RECORD_SCHEMA}, archive_status string, file_bytes long" + (", head binary" if with_heads else "")
+    return _in_tasks(archives.select("archive_path"), prefix, warc.archive_rows, schema)
 
 
-def scan_archives(archives: DataFrame, prefix: str) -> DataFrame:
+def scan_archives(archives: DataFrame, prefix: str, with_heads: bool = False) -> DataFrame:
     """Deal the distinct ``archive_path`` values out to tasks and scan each file once."""
-    spark = archives.sparkSession
-    paths = snapshot(archives.select("archive_path").distinct())
-    tasks = max(1, min(paths.rows, spark.sparkContext.defaultParallelism), math.ceil(paths.rows / ARCHIVES_PER_TASK))
-    location = F.concat(F.lit(files.qualified(spark, prefix) + "/"), "archive_path")
-    return scan_locations(paths.df.repartition(tasks).withColumn("location", location))
+    return scan_in_place(_dealt_out(archives.select("archive_path").distinct(), ARCHIVES_PER_TASK), prefix, with_heads)
 
 
-def scan_crawl(spark: SparkSession, crawl: Crawl) -> DataFrame:
+def scan_crawl(spark: SparkSession, crawl: Crawl, with_heads: bool = False) -> DataFrame:
     """Scan the archives of a manifest range, closing rows included; no other file is opened."""
     is_whole = crawl.first <= 0 and crawl.last is None
     listed = spark.read.text(crawl.manifest).toDF("archive_path") if is_whole else read_manifest(spark, crawl)
-    return scan_archives(listed, crawl.prefix)
+    return scan_archives(listed, crawl.prefix, with_heads)
 
 
 def records_of(scan: DataFrame) -> DataFrame:
@@ -109,3 +136,23 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 def read_crawl(spark: SparkSession, crawl: Crawl) -> DataFrame:
     """One row per record of the archives of a manifest range."""
     return records_of(scan_crawl(spark, crawl))
+
+
+def index_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each record with a URL lies in the archives below ``folder``, as :data:`INDEX_SCHEMA`.
+
+    Decompressing ``byte_length`` bytes from ``byte_offset`` and dropping ``skip_bytes`` leads to the record.
+    """
+    archives = _dealt_out(list_archives(spark, folder).select("archive_path"), ARCHIVES_PER_TASK)
+    return _in_tasks(archives, folder, warc.index_rows, INDEX_SCHEMA)
+
+
+def look_up_records(index: DataFrame, urls: DataFrame, folder: str) -> DataFrame:
+    """Read the records whose URL is in the column ``url`` of a table, touching only their byte ranges."""
+    found = spread_join(index, urls.select(F.col("url").alias("target_uri")).distinct(), ["target_uri"], "semi")
+    # Records that begin in one gzip member are read in one pass over it.
+    part = F.floor(F.col("record_no") / _RECORDS_PER_RANGE).alias("part")
+    ranges = found.groupBy("archive_path", "byte_offset", part)
+    records = F.sort_array(F.collect_set(F.struct("skip_bytes", "record_no"))).alias("records")
+    requests = ranges.agg(F.max("byte_length").alias("byte_length"), records).drop("part")
+    return _in_tasks(_dealt_out(requests, RANGES_PER_TASK), folder, warc.range_rows, RECORD_SCHEMA)

@@ -43,7 +43,8 @@ class Store:
         authority = rest.split("/")[2] if rest.startswith("//") else ""
         hadoop = spark._jsparkSession.sessionState().newHadoopConf()
         if scheme in _S3_SCHEMES:
-            settings = {**hadoop.getPropsWithPrefix("fs.s3a."), **hadoop.getPropsWithPrefix(f"fs.s3a.bucket.{authority}.")}
+            general, of_bucket = map(hadoop.getPropsWithPrefix, ("fs.s3a.", f"fs.s3a.bucket.{authority}."))
+            settings = {**general, **of_bucket}
             options = {option: settings[name] for name, option in _S3_OPTIONS.items() if settings.get(name)}
             anonymous = settings.get("aws.credentials.provider", "").strip().endswith("AnonymousAWSCredentialsProvider")
             return cls(scheme, authority, options | {"anonymous": anonymous and "access_key" not in options})

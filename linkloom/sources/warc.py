@@ -1,4 +1,4 @@
-"""The task side of the archive scan: open a gzip file and frame its WARC/1.0 records.
+"""The task side of the archive scan: list folders, open gzip files and frame their WARC/1.0 records.
 
 Files are streamed and batches are bounded, so a task's memory does not depend on archive size.
 The module imports nothing from the package, which lets Spark ship it inside the task.
@@ -9,146 +9,200 @@ from __future__ import annotations
 import io
 import re
 import zlib
+from bisect import bisect_left
+from collections import deque
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from typing import BinaryIO
 
 import pyarrow as pa
-import pyarrow.fs
-
-SCAN_SCHEMA = pa.schema(
-    [
-        ("archive_path", pa.string()),
-        ("record_no", pa.int64()),
-        ("warc_type", pa.string()),
-        ("target_uri", pa.string()),
-        ("content_type", pa.string()),
-        ("payload", pa.binary()),
-        ("archive_status", pa.string()),
-        ("file_bytes", pa.int64()),
-    ]
-)
+from pyarrow.fs import FileSelector, FileSystem, FileType
 
 _LINE_END = b"\r\n"
 _VERSION_LINE = b"WARC/1.0" + _LINE_END
+RECORD_END = 2 * _LINE_END
 _CHUNK_BYTES = 8 << 20
 # What is left over at a member's end gets copied, so compressed bytes are taken in small pieces.
 _PACKED_BYTES = 8 << 10
 _GZIP_FORMAT = zlib.MAX_WBITS | 16
-_URI = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*)", re.DOTALL)
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# The marker and checksum files that Hadoop leaves beside data.
+_BOOKKEEPING = re.compile(r"_SUCCESS|\..*\.crc")
+_ROW_BYTES = 256
 
 
 class FramingError(ValueError):
     """The decompressed bytes are not a sequence of whole records."""
 
 
-def locate(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The Arrow file system and the path in it for a location as Hadoop writes it."""
-    match = _URI.fullmatch(location)
-    scheme, authority, path = match.groups("") if match else ("file", "", location)
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), path
-    fs, root = pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
-    return fs, root.rstrip("/") + path
+_DAMAGE = (FramingError, EOFError, zlib.error)
 
 
 class _GzipMembers(io.RawIOBase):
-    """The content of consecutive gzip members. With a member per record, this is twice as fast as ``gzip``."""
+    """The content of consecutive gzip members, up to the very byte at which they are damaged.
 
-    def __init__(self, packed: BinaryIO) -> None:
-        self._packed, self._member, self._pending = packed, zlib.decompressobj(_GZIP_FORMAT), b""
+    ``ends`` gains the offsets, in the content and in the file, at which each sound member ends.
+    """
+
+    def __init__(self, packed: BinaryIO, ends: deque[tuple[int, int]] | None = None) -> None:
+        self._pieces, self._unread = self._inflate(packed, ends or deque(maxlen=0)), memoryview(b"")
+
+    @staticmethod
+    def _inflate(packed: BinaryIO, ends: deque[tuple[int, int]]) -> Iterator[bytes]:
+        member, consumed, produced = None, 0, 0
+        while piece := packed.read(_PACKED_BYTES):
+            consumed += len(piece)
+            while piece:
+                before, member = member and member.copy(), member or zlib.decompressobj(_GZIP_FORMAT)
+                try:
+                    content = member.decompress(piece)
+                except zlib.error:
+                    # A failing call gives no output at all, so the piece is fed again byte by byte.
+                    replay = before or zlib.decompressobj(_GZIP_FORMAT)
+                    yield from (replay.decompress(piece[at : at + 1]) for at in range(len(piece)))
+                    raise
+                produced, piece = produced + len(content), member.unused_data
+                if member.eof:
+                    ends.append((produced, consumed - len(piece)))
+                    member = None
+                yield content
+        if member:
+            raise EOFError("gzip member is cut short")
 
     def readable(self) -> bool:
         return True
 
     def readinto(self, buffer: memoryview) -> int:
-        while True:
-            packed = self._pending or self._packed.read(_PACKED_BYTES)
-            if self._member.eof:
-                if not packed:
-                    return 0
-                self._member = zlib.decompressobj(_GZIP_FORMAT)
-            content = self._member.decompress(packed, len(buffer))
-            self._pending = self._member.unused_data or self._member.unconsumed_tail
-            if content:
-                buffer[: len(content)] = content
-                return len(content)
-            if not packed and not self._member.eof:
-                raise EOFError("gzip member is cut short")
-
-
-def _read_headers(stream: BinaryIO) -> dict[str, str]:
-    headers = {}
-    while (line := stream.readline(_CHUNK_BYTES)) != _LINE_END:
+        unread = self._unread or memoryview(next(filter(None, self._pieces), b""))
+        size = min(len(unread), len(buffer))
+        buffer[:size], self._unread = unread[:size], unread[size:]
+        return size
+
+
+def _read_head(stream: BinaryIO) -> tuple[bytes, dict[str, str]]:
+    lines, headers = [_VERSION_LINE], {}
+    while (line := stream.readline()) != _LINE_END:
         name, separator, value = line.removesuffix(_LINE_END).decode(errors="replace").partition(": ")
         if not separator or not line.endswith(_LINE_END):
             raise FramingError("broken header line")
         headers[name] = value
-    return headers
+        lines.append(line)
+    return b"".join([*lines, _LINE_END]), headers
 
 
-def _read_body(stream: BinaryIO, length: str) -> bytes:
-    if not re.fullmatch("[0-9]{1,64}", length):
-        raise FramingError("no usable Content-Length")
-    chunks, wanted = [], int(length)
+def _read_chunks(stream: BinaryIO, wanted: int) -> Iterator[bytes]:
     while wanted:
-        chunks.append(stream.read(min(wanted, _CHUNK_BYTES)))
-        if not chunks[-1]:
+        if not (chunk := stream.read(min(wanted, _CHUNK_BYTES))):
             raise FramingError("body is cut short")
-        wanted -= len(chunks[-1])
-    return b"".join(chunks)
+        wanted -= len(chunk)
+        yield chunk
 
 
-def frame_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Yield headers and body of each record. Bodies are measured, so they may hold anything."""
+def frame_records(stream: BinaryIO) -> Iterator[tuple[bytes, dict[str, str], bytes]]:
+    """Yield each record's head as written, its header fields and its body, which may hold anything."""
     while line := stream.readline(len(_VERSION_LINE)):
         if line != _VERSION_LINE:
             raise FramingError("no version line")
-        headers = _read_headers(stream)
-        yield headers, _read_body(stream, headers.get("Content-Length", ""))
-        if stream.read(2 * len(_LINE_END)) != 2 * _LINE_END:
+        head, headers = _read_head(stream)
+        if not re.fullmatch("[0-9]{1,64}", length := headers.get("Content-Length", "")):
+            raise FramingError("no usable Content-Length")
+        yield head, headers, b"".join(_read_chunks(stream, int(length)))
+        if stream.read(len(RECORD_END)) != RECORD_END:
             raise FramingError("no record end")
 
 
-def archive_rows(archive_path: str, location: str) -> Iterator[dict]:
+def _record_row(archive_path: str, record_no: int, head: bytes, headers: dict[str, str], body: bytes) -> dict:
+    return {
+        "archive_path": archive_path,
+        "record_no": record_no,
+        "warc_type": headers.get("WARC-Type"),
+        "target_uri": headers.get("WARC-Target-URI"),
+        "content_type": headers.get("Content-Type"),
+        "head": head,
+        "payload": body,
+    }
+
+
+def archive_rows(fs: FileSystem, root: str, archive_path: str) -> Iterator[dict]:
     """One row per whole record, then a closing row that says how the file ended.
 
-    Only damage in the file's content is caught. A storage error fails the task, which is retried.
+    A path that the file system would resolve to some other name is missing. Only damage in the
+    file's content is caught; a storage error fails the task, which is retried.
     """
-    fs, path = locate(location)
-    info = fs.get_file_info(path)
-    if not info.is_file:
+    is_alias = "\0" in archive_path or not {"", ".", ".."}.isdisjoint(archive_path.split("/"))
+    if is_alias or not (info := fs.get_file_info(f"{root}/{archive_path}")).is_file:
         yield {"archive_path": archive_path, "archive_status": "missing"}
         return
-    count = 0
-    try:
-        with fs.open_input_stream(path, compression=None, buffer_size=_CHUNK_BYTES) as raw:
-            for headers, body in frame_records(io.BufferedReader(_GzipMembers(raw))):
-                yield {
-                    "archive_path": archive_path,
-                    "record_no": count,
-                    "warc_type": headers.get("WARC-Type"),
-                    "target_uri": headers.get("WARC-Target-URI"),
-                    "content_type": headers.get("Content-Type"),
-                    "payload": body,
-                }
-                count += 1
+    count, status = 0, "damaged"
+    with fs.open_input_stream(info.path, compression=None, buffer_size=_CHUNK_BYTES) as raw, suppress(*_DAMAGE):
+        for count, record in enumerate(frame_records(io.BufferedReader(_GzipMembers(raw))), 1):
+            yield _record_row(archive_path, count - 1, *record)
         status = "ok" if count else "damaged"
-    except (FramingError, EOFError, zlib.error):
-        status = "damaged"
     yield {"archive_path": archive_path, "archive_status": status, "file_bytes": info.size}
 
 
-def scan_batches(archives: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``(archive_path, location)`` into batches of :data:`SCAN_SCHEMA`."""
-    rows, size = [], 0
-    for batch in archives:
-        for archive in batch.to_pylist():
-            for row in archive_rows(archive["archive_path"], archive["location"]):
-                rows.append(row)
-                size += len(row["archive_path"]) + len(row.get("payload", b""))
-                if size >= _CHUNK_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, SCAN_SCHEMA)
-                    rows, size = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows, SCAN_SCHEMA)
+def index_rows(fs: FileSystem, root: str, archive_path: str) -> Iterator[dict]:
+    """For each whole record with a URL, the gzip members that hold it and the content to skip in the first."""
+    path, ends, waiting = f"{root}/{archive_path}", deque([(0, 0)]), deque()
+
+    def located() -> Iterator[dict]:
+        while waiting and waiting[0][-1] <= ends[-1][0]:
+            record_no, target_uri, start, stop = waiting.popleft()
+            while ends[1][0] <= start:
+                ends.popleft()
+            (before, offset), (_, end) = ends[0], ends[bisect_left(ends, (stop, 0))]
+            if target_uri is not None:
+                place = {"byte_offset": offset, "byte_length": end - offset, "skip_bytes": start - before}
+                yield {"archive_path": archive_path, "record_no": record_no, "target_uri": target_uri, **place}
+
+    with fs.open_input_stream(path, compression=None, buffer_size=_CHUNK_BYTES) as raw:
+        content, start = io.BufferedReader(_GzipMembers(raw, ends)), 0
+        with suppress(*_DAMAGE):
+            for record_no, (head, headers, body) in enumerate(frame_records(content)):
+                waiting.append((record_no, headers.get("WARC-Target-URI"), start, start + len(head) + len(body)))
+                start += len(head) + len(body) + len(RECORD_END)
+                yield from located()
+        # The member of the last whole record may be sound although the framing in it is not.
+        with suppress(*_DAMAGE):
+            while waiting and ends[-1][0] < waiting[-1][-1] and content.read1():
+                pass
+    ends.append((max(start, ends[-1][0]), fs.get_file_info(path).size))
+    yield from located()
+
+
+def range_rows(
+    fs: FileSystem, root: str, archive_path: str, byte_offset: int, byte_length: int, records: list[dict]
+) -> Iterator[dict]:
+    """The ``records``, each a ``skip_bytes`` and a ``record_no`` in file order, from just this range of a file."""
+    with fs.open_input_file(f"{root}/{archive_path}") as file:
+        packed = pa.BufferedInputStream(file.get_stream(byte_offset, byte_length), min(byte_length, _CHUNK_BYTES))
+        content, position = io.BufferedReader(_GzipMembers(packed)), 0
+        for wanted in records:
+            deque(_read_chunks(content, wanted["skip_bytes"] - position), maxlen=0)
+            head, headers, body = next(frame_records(content))
+            position = wanted["skip_bytes"] + len(head) + len(body)
+            yield _record_row(archive_path, wanted["record_no"], head, headers, body)
+
+
+def listing_rows(fs: FileSystem, root: str, archive_path: str, max_folders: int) -> Iterator[dict]:
+    """The files below the folder ``archive_path``. After ``max_folders``, the rest come back without a size."""
+    folders = deque([archive_path])
+    for _ in range(max_folders):
+        for info in fs.get_file_info(FileSelector(f"{root}/{folders.popleft()}".rstrip("/"))) if folders else ():
+            if info.type == FileType.Directory:
+                folders.append(info.path[len(root) + 1 :])
+            elif not _BOOKKEEPING.fullmatch(info.base_name):
+                yield {"archive_path": info.path[len(root) + 1 :], "file_bytes": info.size or 0}
+    yield from ({"archive_path": folder} for folder in folders)
+
+
+def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather rows into batches of bounded size."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += _ROW_BYTES + len(row.get("head", b"")) + len(row.get("payload", b""))
+        if size >= _CHUNK_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)

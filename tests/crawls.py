@@ -58,10 +58,11 @@ def records_of(spark: SparkSession, *records: tuple) -> DataFrame:
     return frame(spark, records, SCHEMAS["wat_records"])
 
 
-def framed(body: bytes, content_type: str = JSON) -> bytes:
+def framed(body: bytes, content_type: str = JSON, url: str | None = None) -> bytes:
     """One uncompressed WARC record."""
-    head = f"WARC/1.0\r\nWARC-Type: metadata\r\nContent-Type: {content_type}\r\nContent-Length: {len(body)}\r\n\r\n"
-    return head.encode() + body + b"\r\n\r\n"
+    head = f"WARC/1.0\r\nWARC-Type: metadata\r\nContent-Type: {content_type}\r\nContent-Length: {len(body)}\r\n"
+    target = "" if url is None else f"WARC-Target-URI: {url}\r\n"
+    return f"{head}{target}\r\n".encode() + body + b"\r\n\r\n"
 
 
 def archive(*bodies: bytes) -> bytes:

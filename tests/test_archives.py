@@ -4,19 +4,25 @@ import gzip
 import hashlib
 import io
 import random
+import zlib
 from dataclasses import replace
+from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem
 
-from linkloom.jobs.archives import audit_download, count_range, list_records
+from linkloom.jobs.archives import audit_download, count_range, export_domain_archives, index_archives, list_records
 from linkloom.runtime.session import sql_settings
-from linkloom.sources.archives import read_crawl, read_manifest
-from linkloom.sources.warc import archive_rows, frame_records, scan_batches
-from tests.crawls import JSON, archive, framed, write_crawl
-from tests.helpers import assert_rows
+from linkloom.sinks.archives import write_records
+from linkloom.sources.archives import list_archives, look_up_records, read_crawl, read_manifest
+from linkloom.sources.stores import Store
+from linkloom.sources.warc import archive_rows, frame_records, in_batches
+from tests.crawls import JSON, archive, framed, lines_in, wat_body, write_crawl
+from tests.helpers import assert_rows, frame
 
 ONE, TWO = framed(b"one"), framed(b"two")
 
@@ -25,7 +31,7 @@ ONE, TWO = framed(b"one"), framed(b"two")
 @given(st.lists(st.binary() | st.just(ONE)))
 def test_framing_gives_back_any_bodies(bodies):
     stream = io.BytesIO(b"".join(map(framed, bodies)))
-    assert [body for _, body in frame_records(stream)] == bodies
+    assert [body for *_, body in frame_records(stream)] == bodies
 
 
 @pytest.mark.parametrize(
@@ -39,7 +45,7 @@ def test_framing_gives_back_any_bodies(bodies):
         pytest.param(archive(b"one", b"two")[:-4], 2, "damaged", id="cut in the gzip trailer"),
         pytest.param(archive(b"one", b"two")[:-30], 1, "damaged", id="cut in a record"),
         pytest.param(gzip.compress(ONE + TWO, 0)[:-20], 1, "damaged", id="one member, cut"),
-        pytest.param(archive(b"one", b"two")[:-8] + bytes(8), 1, "damaged", id="a wrong checksum"),
+        pytest.param(archive(b"one", b"two")[:-8] + bytes(8), 2, "damaged", id="a wrong checksum"),
         pytest.param(archive(b"one") + b"junk", 1, "damaged", id="junk after the last member"),
         pytest.param(gzip.compress(ONE + TWO[:-3]), 2, "damaged", id="no record end"),
         pytest.param(gzip.compress(ONE + b"\r\n" + TWO), 1, "damaged", id="a stray line"),
@@ -51,7 +57,7 @@ def test_framing_gives_back_any_bodies(bodies):
 )
 def test_records_before_any_damage_are_kept(tmp_path, content, records, status):
     (tmp_path / "a.gz").write_bytes(content)
-    *found, closing = archive_rows("a.gz", str(tmp_path / "a.gz"))
+    *found, closing = archive_rows(LocalFileSystem(), str(tmp_path), "a.gz")
     assert [row["payload"] for row in found] == [b"one", b"two"][:records]
     assert closing == {"archive_path": "a.gz", "archive_status": status, "file_bytes": len(content)}
 
@@ -59,8 +65,22 @@ def test_records_before_any_damage_are_kept(tmp_path, content, records, status):
 def test_large_records_come_back_whole_in_bounded_batches(tmp_path):
     bodies = [bytes(9 << 20), random.Random(0).randbytes(100_000), b""]
     (tmp_path / "a.gz").write_bytes(archive(*bodies))
-    listed = pa.record_batch([["a.gz"], [str(tmp_path / "a.gz")]], ["archive_path", "location"])
-    assert [batch["payload"].to_pylist() for batch in scan_batches([listed])] == [bodies[:1], [*bodies[1:], None]]
+    batches = in_batches(archive_rows(LocalFileSystem(), str(tmp_path), "a.gz"), pa.schema({"payload": pa.binary()}))
+    assert [batch["payload"].to_pylist() for batch in batches] == [bodies[:1], [*bodies[1:], None]]
+
+
+@pytest.mark.parametrize("body_bytes", [10, 1_000])
+def test_a_corrupt_block_costs_no_record_before_it(tmp_path, body_bytes):
+    bodies, member = [random.Random(no).randbytes(body_bytes) for no in range(40)], zlib.compressobj(wbits=31)
+    sound = member.compress(b"".join(map(framed, bodies))) + member.flush(zlib.Z_FULL_FLUSH)
+    (tmp_path / "a.gz").write_bytes(sound + b"\xff" * 50)
+    *found, closing = archive_rows(LocalFileSystem(), str(tmp_path), "a.gz")
+    assert [row["payload"] for row in found] == bodies and closing["archive_status"] == "damaged"
+
+
+def test_a_header_line_may_have_any_length():
+    stream = io.BytesIO(ONE + framed(b"", url="u" * (9 << 20)) + TWO)
+    assert [len(headers.get("WARC-Target-URI", "")) for _, headers, _ in frame_records(stream)] == [0, 9 << 20, 0]
 
 
 def test_a_folder_is_listed_record_by_record(spark, tmp_path):
@@ -96,3 +116,77 @@ def test_ranges_and_audits_account_for_every_path(spark, tmp_path):
             ("unlisted", 0, "damaged", 0, 0),
         ],
     )
+
+
+def test_another_spelling_of_a_path_finds_no_archive(spark, tmp_path):
+    aliases = ["./x/a.gz", "x//a.gz", "/x/a.gz", "x/../x/a.gz", "x/a.gz/", "../manifest.txt", "x", ""]
+    crawl = write_crawl(tmp_path, {"x/a.gz": archive(b"{}")}, [*aliases, "x/a.gz"])
+    expected = [("x/a.gz", True), *((alias, False) for alias in aliases)]
+    assert_rows(count_range(spark, crawl).select("archive_path", "found"), expected)
+    assert_rows(audit_download(spark, crawl).selectExpr("archive_path", "status != 'missing'"), expected)
+
+
+def test_a_large_tree_is_listed_by_several_tasks(spark, tmp_path):
+    content = {f"{a}/{b}/.{c}": bytes(c) for a in range(3) for b in range(4) for c in range(2)}
+    with patch("linkloom.sources.archives.FOLDERS_PER_TASK", 2):
+        listed = list_archives(spark, write_crawl(tmp_path, content).prefix)
+    assert_rows(listed, [(name, len(data)) for name, data in content.items()])
+
+
+def test_tasks_open_a_bucket_with_the_settings_of_the_session(spark):
+    # The credentials are made up for the test.
+    options = {"access.key": "anyone", "secret.key": "hush", "bucket.crawl.access.key": "me", "endpoint": "s3.test"}
+    with sql_settings(spark, {f"fs.s3a.{name}": value for name, value in options.items()}):
+        store = Store.of(spark, "s3a://crawl/wat")
+    with patch("pyarrow.fs.S3FileSystem") as connect:
+        assert store.fs is connect.return_value
+    connect.assert_called_once_with(access_key="me", secret_key="hush", endpoint_override="s3.test", anonymous=False)
+    assert store.path("s3a://crawl/wat/a.gz") == "crawl/wat/a.gz" and "hush" not in repr(store)
+    with sql_settings(spark, {"dfs.nameservices": "main"}):
+        assert Store.of(spark, "hdfs://main/wat").options["dfs.nameservices"] == "main"
+    with pytest.raises(ValueError, match="cannot open"):
+        Store.of(spark, "ftp://host/wat")
+
+
+def test_indexed_records_are_read_from_their_ranges_alone(spark, tmp_path, output):
+    a, b, c = (framed(name.encode(), url=name) for name in "abc")
+    members = [gzip.compress(part) for part in (ONE, a + b[:30], b"", b[30:-4], b[-4:] + c + a)]
+    offsets = [sum(map(len, members[:no])) for no in range(6)]
+    cut, misframed = gzip.compress(c + a)[:-6], gzip.compress(b + b"junk" * 9_000)
+    contents = {"x": b"".join(members), "cut": cut, "misframed": misframed + members[0], "empty": b""}
+    crawl = write_crawl(tmp_path, contents)
+    assert index_archives(spark, crawl.prefix, output) == {"records": 7}
+    index = spark.read.parquet(f"{output}/index")
+    expected = [
+        ("x", 1, "a", offsets[1], len(members[1]), 0),
+        ("x", 2, "b", offsets[1], offsets[4] - offsets[1], len(a)),
+        ("x", 3, "c", offsets[4], len(members[4]), 4),
+        ("x", 4, "a", offsets[4], len(members[4]), 4 + len(c)),
+        ("cut", 0, "c", 0, len(cut), 0),
+        ("cut", 1, "a", 0, len(cut), len(c)),
+        ("misframed", 0, "b", 0, len(misframed), 0),
+    ]
+    assert_rows(index, expected)
+
+    Path(crawl.prefix, "x").write_bytes(bytes(offsets[1]) + b"".join(members[1:]))
+    found = look_up_records(index, frame(spark, [(url,) for url in "aabc?"], "url string"), crawl.prefix)
+    assert_rows(found.select("archive_path", "record_no", "payload"), [(*row[:2], row[2].encode()) for row in expected])
+
+
+def test_records_of_the_chosen_domains_are_exported_once_and_unchanged(spark, tmp_path, output):
+    both, other = wat_body("http://a.org/?b.org", None), wat_body("http://c.org/", ["http://a.org/"])
+    content = archive(both, other, b"{", both) + gzip.compress(framed(both, "text/plain")) + b"junk"
+    crawl = write_crawl(tmp_path, {"x": content, "unlisted": archive(both)}, ["x", "gone", "x"])
+    report = export_domain_archives(spark, output, crawl, ["a.org", "b.org"])
+    assert report == {"archives": 2, "missing_archives": 1, "damaged_archives": 1, "records": 2}
+    [name] = lines_in(f"{output}/manifest")
+    written = Path(output, "archives", name).read_bytes()
+    assert gzip.decompress(written) == 2 * framed(both) == 2 * zlib.decompressobj(31).decompress(written)
+
+
+def test_a_failed_writer_leaves_no_archive_that_a_reader_would_see(spark, output):
+    record = "if(id < 40000, 'text', raise_error('planned stop')) AS record"
+    records = spark.range(50_000, numPartitions=1).selectExpr(record)
+    with pytest.raises(Exception, match="planned stop"):
+        write_records(records, output, gzip_level=None)
+    assert not list(Path(output).glob("part-*"))
