@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.domains import Domains
 from linkloom.operators.host_links import judge_hosts
 from linkloom.operators.page_links import judge_pages
 from linkloom.operators.records import parse_wat
@@ -22,7 +23,7 @@ def exceptions(level: str) -> Column:
     return F.count_if((F.col("status") == "malformed") | F.col(f"{level}_exception")).alias(f"{level}_exceptions")
 
 
-def crawl_stats(records: DataFrame, domains: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def crawl_stats(records: DataFrame, domains: Domains, by: Sequence[str] = ()) -> DataFrame:
     """Records read and exceptions at both levels per ``by`` group; a ``record_id`` counts once.
 
     Records are reduced to their flags before repeats are removed, so no body is shuffled.

@@ -1,57 +1,136 @@
-"""Matching pages and routing edges by a list of chosen domains.
+"""Matching pages and routing edges by an ordered list of domains, of any length.
 
-A domain matches any text that contains it. The list is a job parameter of checked length and
-travels inside the plan, so neither step needs a join or a shuffle.
+A domain matches any text that contains it. A handful of domains are tested one by one in the plan. A longer
+list goes to the tasks as an Aho-Corasick automaton, whose time does not depend on its length. Neither needs a
+shuffle. A list that is too long to send stays a table and is joined on a short piece of each domain.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections import Counter
 from collections.abc import Sequence
+from typing import Iterator
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.urls import domain_label
+from linkloom.operators.skew import broadcast_rows, spread_join, tiled_join
+from linkloom.runtime.scratch import materialize, snapshot
 
-MAX_DOMAINS = 10_000
+# Names in matching order, or a table ``(domain, domain_no)`` with one row per name.
+Domains = Sequence[str] | DataFrame
 
+_HANDFUL = 32
+_PIECE_CHARS = 8
 
-def checked_domains(domains: Sequence[str]) -> list[str]:
-    """``domains`` as a list, refusing one that is too long to be a parameter."""
+
+def domain_list(names: DataFrame) -> Domains:
+    """The list that rows ``(domain, domain_no)`` give: as names if they are few enough to send, else as a table."""
+    limit = broadcast_rows(names.sparkSession)
+    first = names.select("domain", "domain_no").limit(limit + 1).toArrow()
+    if first.num_rows <= limit:
+        return first.sort_by("domain_no")["domain"].to_pylist()
+    return materialize(names.groupBy("domain").agg(F.min("domain_no").alias("domain_no")))
+
+
+def domain_names(domains: Domains) -> Iterator[str]:
+    """The distinct names in order; those of a table are fetched a partition at a time."""
     if isinstance(domains, str):
         raise TypeError("domains must be a list of names, not one string")
-    if len(domains) > MAX_DOMAINS:
-        raise ValueError(f"a run takes at most {MAX_DOMAINS} domains")
-    return list(domains)
+    if isinstance(domains, DataFrame):
+        return (row.domain for row in domains.orderBy("domain_no").toLocalIterator())
+    return iter(dict.fromkeys(domains))
+
 
+def fingerprint(domains: Domains) -> str:
+    """A short text that changes with the list or its order."""
+    digest = hashlib.sha256()
+    for name in domain_names(domains):
+        digest.update(json.dumps(name).encode())
+    return digest.hexdigest()
 
-def validate_labels(domains: Sequence[str], full_names: bool = False) -> None:
+
+def validate_labels(domains: Domains, full_names: bool = False) -> None:
     """Fail unless every domain has a label of its own to name its output by."""
-    checked_domains(domains)
     if full_names:
         return
-    if dotless := [domain for domain in domains if "." not in domain]:
+    if isinstance(domains, DataFrame):
+        dotless = [row.domain for row in domains.where(~F.col("domain").contains(".")).take(10)]
+        labels = domains.groupBy(domain_label(F.col("domain")).alias("label")).count()
+        repeated = [row.label for row in labels.where("count > 1").take(10)]
+    else:
+        dotless = [domain for domain in domain_names(domains) if "." not in domain]
+        repeated = [label for label, count in Counter(name.partition(".")[0] for name in domains).items() if count > 1]
+    if dotless:
         raise ValueError(f"domains without a dot have no label: {dotless}")
-    labels = Counter(domain.partition(".")[0] for domain in domains)
-    if repeated := sorted(label for label, count in labels.items() if count > 1):
-        raise ValueError(f"several domains share a label: {repeated}")
+    if repeated:
+        raise ValueError(f"several domains share a label: {sorted(repeated)}")
+
+
+def _found_by_automaton(text: Column, names: list[str]) -> Column:
+    @F.arrow_udf("array<string>")
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton = ahocorasick.Automaton()
+        for number, name in enumerate(names):
+            automaton.add_word(name, number)
+        automaton.make_automaton()
+        everywhere = {names.index("")} if "" in names else set()
+
+        def contained(value: str) -> list[str]:
+            return [names[number] for number in sorted(everywhere.union(found for _, found in automaton.iter(value)))]
+
+        for texts in batches:
+            yield pa.array([[] if own is None else contained(own) for own in texts.to_pylist()], pa.list_(pa.utf8()))
+
+    return find(F.make_valid_utf8(text))
+
+
+def _pieces(text: str, chars: Column | int) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - chars + 1, F.lit(1)))
+    return F.transform(starts, lambda start: F.substr(text, start, F.lit(chars)))
+
+
+def _found_by_join(rows: DataFrame, column: str, domains: DataFrame) -> DataFrame:
+    """Look each domain up by the piece of it that the fewest others have, and confirm what that finds."""
+    own = F.array_distinct(_pieces("domain", F.least(F.length("domain"), F.lit(_PIECE_CHARS))))
+    pieces = snapshot(domains.withColumn("piece", F.explode(own)))
+    rarest = F.min(F.struct("count", "piece"))["piece"].alias("piece")
+    counted = spread_join(pieces, pieces.df.groupBy("piece").count(), ["piece"])
+    keyed = counted.groupBy("domain", "domain_no").agg(rarest)
+    keyed = snapshot(keyed, lengths=F.collect_set(F.length("piece")))
+    pieces.drop()
 
+    stored = snapshot(rows)
+    offered = F.concat(*(_pieces(column, chars) for chars in {_PIECE_CHARS, *keyed.metrics["lengths"]}))
+    texts = materialize(stored.df.select(column).distinct()).withColumn("piece", F.explode(F.array_distinct(offered)))
+    matches = tiled_join(texts, keyed, ["piece"]).where(F.col(column).contains(F.col("domain")))
+    # A text holds no more domains than it has substrings.
+    found = matches.groupBy(column).agg(F.sort_array(F.collect_list(F.struct("domain_no", "domain"))).alias("domains"))
+    joined = spread_join(stored, found, [column], "left")
+    return joined.select(*rows.columns, F.coalesce("domains.domain", F.array()).alias("domains"))
 
-def domains_in(text: Column, domains: Sequence[str]) -> Column:
-    """The distinct listed domains that ``text`` contains, in list order."""
-    distinct = list(dict.fromkeys(checked_domains(domains)))
-    return F.filter(F.lit(distinct).cast("array<string>"), lambda domain: text.contains(domain))
 
+def with_domains(rows: DataFrame, column: str, domains: Domains) -> DataFrame:
+    """Add ``domains``: the distinct listed domains that ``column`` contains, in list order.
 
-def first_domain(text: Column, domains: Sequence[str]) -> Column:
-    """The first listed domain that ``text`` contains; null if there is none."""
-    return F.get(domains_in(text, domains), 0)
+    A stream cannot be joined back to itself, so it always takes the list to its tasks.
+    """
+    if isinstance(domains, DataFrame) and not rows.isStreaming:
+        return _found_by_join(rows, column, domains)
+    names, text = list(domain_names(domains)), F.col(column)
+    if len(names) > _HANDFUL:
+        return rows.withColumn("domains", _found_by_automaton(text, names))
+    return rows.withColumn("domains", F.filter(F.lit(names).cast("array<string>"), lambda name: text.contains(name)))
 
 
-def route_by_domain(edges: DataFrame, domains: Sequence[str]) -> DataFrame:
+def route_by_domain(edges: DataFrame, domains: Domains) -> DataFrame:
     """Repeat each row for every ``domain`` that its ``src`` contains, which may be none."""
-    return edges.select(F.explode(domains_in(F.col("src"), domains)).alias("domain"), "*")
+    return with_domains(edges, "src", domains).select(F.explode("domains").alias("domain"), *edges.columns)
 
 
 def domain_labels(routed: DataFrame, full_names: bool = False) -> DataFrame:

@@ -6,7 +6,6 @@ their page's array, where their order is at hand, and nothing is shuffled before
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions import urls
 from linkloom.operators.columns import compute_once
-from linkloom.operators.domains import first_domain, route_by_domain
+from linkloom.operators.domains import Domains, domain_list, route_by_domain, with_domains
 from linkloom.operators.records import explode_links, is_anchor, is_incomplete
 
 ON_ERROR = ("abort_page", "skip_link")
@@ -27,18 +26,19 @@ def stops_at_failure(on_error: str) -> bool:
     return on_error == "abort_page"
 
 
-def key_pages(pages: DataFrame, domains: Sequence[str]) -> DataFrame:
+def key_pages(pages: DataFrame, domains: Domains) -> DataFrame:
     """Add the matched ``domain``, the page key ``src`` and ``key_status``.
 
     The status is ``unmatched`` without a domain, ``error`` if the cut leaves nothing of the URL,
     ``empty`` if it leaves only a slash, and else ``ok``.
     """
     url, cut = F.col("page_url"), F.col("_cut")
-    matched = compute_once(pages, domain=first_domain(url, domains), _cut=urls.cut_suffix(urls.strip_scheme(url)))
+    listed = with_domains(pages, "page_url", domains)
+    matched = compute_once(listed, domain=F.get("domains", 0), _cut=urls.cut_suffix(urls.strip_scheme(url)))
     status = (
         F.when(F.col("domain").isNull(), "unmatched").when(cut == "", "error").when(cut == "/", "empty").otherwise("ok")
     )
-    return compute_once(matched, src=urls.as_page_key(cut), key_status=status).drop("_cut")
+    return compute_once(matched, src=urls.as_page_key(cut), key_status=status).drop("_cut", "domains")
 
 
 def resolve_links(pages: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def _verdicts() -> Column:
     return F.transform(F.transform(F.transform(links, resolve), confine), judge)
 
 
-def judge_pages(pages: DataFrame, domains: Sequence[str], on_error: str = "abort_page") -> DataFrame:
+def judge_pages(pages: DataFrame, domains: Domains, on_error: str = "abort_page") -> DataFrame:
     """Judge the links of every page, keeping one row per page.
 
     Adds the columns of :func:`key_pages`, and for pages whose key is ``ok``: ``verdicts``, one per
@@ -89,7 +89,7 @@ def judge_pages(pages: DataFrame, domains: Sequence[str], on_error: str = "abort
     return judged.withColumns({"targets": F.array_compact(reached), "page_exception": F.coalesce(raised, F.lit(False))})
 
 
-def link_outcomes(pages: DataFrame, domains: Sequence[str]) -> DataFrame:
+def link_outcomes(pages: DataFrame, domains: Domains) -> DataFrame:
     """One row per link of an in-domain page, with ``pos``, ``outcome``, ``dst`` and ``own_dst``.
 
     The outcome is ``keep``, ``skip``, ``abort`` (an incomplete entry), ``error`` or ``lost`` (behind
@@ -108,18 +108,18 @@ def link_outcomes(pages: DataFrame, domains: Sequence[str]) -> DataFrame:
     )
 
 
-def routed_links(judged: DataFrame, domains: Sequence[str]) -> DataFrame:
+def routed_links(judged: DataFrame, domains: Domains) -> DataFrame:
     """``(domain, src, dst)`` for every kept link of judged pages, with repeats."""
     routed = route_by_domain(judged.select("src", "targets"), domains)
     return routed.select("domain", "src", F.explode("targets").alias("dst"))
 
 
-def page_graph(pages: DataFrame, domains: Sequence[str], on_error: str = "abort_page") -> DataFrame:
+def page_graph(pages: DataFrame, domains: Domains, on_error: str = "abort_page") -> DataFrame:
     """The distinct ``(domain, src, dst)`` edges of every listed domain's internal graph."""
     return routed_links(judge_pages(pages, domains, on_error), domains).distinct()
 
 
-def lenient_edge_counts(pages: DataFrame, domains: Sequence[str]) -> DataFrame:
+def lenient_edge_counts(pages: DataFrame, domains: Domains) -> DataFrame:
     """Links per ``(domain, src, dst)`` when failures cost only themselves, and when they end the page."""
     links = link_outcomes(pages, domains).where(F.col("own_dst").isNotNull())
     edges = links.select("src", F.col("own_dst").alias("dst"), "outcome")
@@ -128,3 +128,15 @@ def lenient_edge_counts(pages: DataFrame, domains: Sequence[str]) -> DataFrame:
         .groupBy("domain", "src", "dst")
         .agg(F.count("*").alias("link_count"), F.count_if(F.col("outcome") == "keep").alias("strict_count"))
     )
+
+
+def domain_coverage(pages: DataFrame, names: DataFrame) -> DataFrame:
+    """Per listed name ``(domain, domain_no)``: the fetches that contain it, those that it wins, and its edges."""
+    domains = domain_list(names)
+    matches = with_domains(pages.select("page_url"), "page_url", domains).select(F.posexplode("domains"))
+    fetches = matches.groupBy(F.col("col").alias("domain")).agg(
+        F.count("*").alias("matched_fetches"), F.count_if(F.col("pos") == 0).alias("claimed_fetches")
+    )
+    edges = page_graph(pages.select("page_url", "links"), domains).groupBy("domain").count()
+    edges = edges.withColumnRenamed("count", "edge_count")
+    return names.select("domain").distinct().join(fetches, "domain", "left").join(edges, "domain", "left").fillna(0)

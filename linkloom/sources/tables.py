@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.operators.domains import MAX_DOMAINS, checked_domains
+from linkloom.operators.domains import Domains, domain_list
 from linkloom.sources.text import good_lines, parse_arc_lines, parse_edge_lines
 
 _FETCH = "record_id long, crawl string, fetched_at timestamp, page_url string, http_status int"
@@ -35,10 +35,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_domains(spark: SparkSession, data_dir: str) -> list[str]:
-    """The chosen domains in list order. The list is a job parameter, so its length is checked."""
-    listed = read_table(spark, data_dir, "crawl_domains").orderBy("domain_no").take(MAX_DOMAINS + 1)
-    return checked_domains([row.domain_name for row in listed])
+def read_domains(spark: SparkSession, data_dir: str) -> Domains:
+    """The chosen domains in list order."""
+    return domain_list(read_table(spark, data_dir, "crawl_domains").withColumnRenamed("domain_name", "domain"))
 
 
 def read_fetches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ import duckdb
 import pytest
 
 from linkloom.operators import domains, host_links, page_links
+from linkloom.operators.skew import BROADCAST_ROWS
 from linkloom.plans import links_sql
+from linkloom.runtime.session import sql_settings
 from linkloom.sources.tables import SCHEMAS
 from tests.crawls import fetch, pages_of
 from tests.helpers import arrow_table, assert_matches_sql, assert_rows, frame
@@ -114,10 +116,33 @@ def test_labels_are_the_first_part_of_a_domain(spark):
     assert_rows(domains.domain_labels(routed), [("a", "a.b.org/x", "y"), ("b", "a.b.org/x", "y")])
 
 
-@pytest.mark.parametrize("listed", [["localhost"], ["ex.com", "ex.org"], [f"d{no}.org" for no in range(10_001)]])
-def test_unusable_domain_lists_are_refused(listed):
-    with pytest.raises(ValueError):
-        domains.validate_labels(listed)
+@pytest.mark.parametrize("listed", [["localhost"], ["ex.com", "ex.org"]])
+def test_unusable_domain_lists_are_refused(spark, listed):
+    for form in (listed, frame(spark, enumerate(listed), "domain_no long, domain string")):
+        with pytest.raises(ValueError):
+            domains.validate_labels(form)
+
+
+@pytest.mark.parametrize(
+    ("filler", "broadcast_rows"), [(0, 100), (50_000, 100_000), (50_000, 100)], ids=["plan", "automaton", "join"]
+)
+def test_a_domain_list_of_any_length_matches_in_order(spark, filler, broadcast_rows):
+    names = ["docs.example.com", *(f"site{no}.example.org" for no in range(filler)), "example.com", "é", "x", "", "x"]
+    texts = ["http://docs.example.com/é?site7.example.org", "site49999.example.org", "x", "x", "xx" * 900, "", None]
+    with sql_settings(spark, {BROADCAST_ROWS: broadcast_rows}):
+        listed = domains.domain_list(frame(spark, enumerate(names), "domain_no long, domain string"))
+        matched = domains.with_domains(frame(spark, zip(texts), "url string"), "url", listed)
+    found = [(text, [name for name in dict.fromkeys(names) if text is not None and name in text]) for text in texts]
+    assert_rows(matched, found)
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 100])
+def test_coverage_shows_which_names_lose_their_pages(spark, broadcast_rows):
+    pages = pages_of(spark, *(fetch(no, "http://docs.ex.com/ex.com", ["/a"]) for no in (1, 2)), fetch(3, None, None))
+    names = frame(spark, enumerate(["docs.ex.com", "ex.com", "none", "docs.ex.com"]), "domain_no long, domain string")
+    with sql_settings(spark, {BROADCAST_ROWS: broadcast_rows}):
+        coverage = page_links.domain_coverage(pages, names)
+    assert_rows(coverage, [("docs.ex.com", 2, 2, 1), ("ex.com", 2, 0, 1), ("none", 0, 0, 0)])
 
 
 def test_jumbled_urls_are_judged_as_in_sql(spark):
