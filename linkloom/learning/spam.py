@@ -14,7 +14,7 @@ from linkloom.operators.communities import find_communities
 from linkloom.operators.graph import both_ways, out_degrees, reverse_edges, simple_edges, vertices
 from linkloom.operators.ordering import first_per_group
 from linkloom.operators.skew import attach_ends, spread_join
-from linkloom.runtime.scratch import materialize, snapshot
+from linkloom.runtime.scratch import materialize, snapshot, tidy
 
 
 def _spam_odds(spam: Column, honest: Column) -> Column:
@@ -87,7 +87,8 @@ def area_under_roc(scores: DataFrame, verdicts: DataFrame) -> float | None:
     return evaluator.evaluate(stored.df)
 
 
-def link_farms(links: DataFrame, verdicts: DataFrame, least_score: float = 0.5, least_boosters: int = 3) -> DataFrame:
+@tidy
+def link_farms(links: DataFrame, verdicts: DataFrame, least_score: float = 0.5) -> DataFrame:
     """One row per member of a link farm, with the farm's ``target``, size and number of ``boosters``.
 
     Suspects are the hosts judged spam and the unjudged ones scored above ``least_score``. A farm is a
@@ -101,7 +102,7 @@ def link_farms(links: DataFrame, verdicts: DataFrame, least_score: float = 0.5,
     members = snapshot(find_communities(attach_ends(edges, suspects.select("id"))).members.toDF("id", "farm"))
 
     votes = spread_join(edges, members.df.toDF("src", "farm"), ["src"]).groupBy("farm", F.col("dst").alias("target"))
-    votes = snapshot(votes.agg(F.count("*").alias("boosters")).where(F.col("boosters") >= least_boosters))
+    votes = snapshot(votes.agg(F.count("*").alias("boosters")))
     sources = out_degrees(reverse_edges(edges.df)).toDF("target", "sources")
     lifted = spread_join(votes, sources, ["target"]).withColumn("boosted_share", F.col("boosters") / F.col("sources"))
     targets = first_per_group(lifted, ["farm"], [(F.col("boosters") * F.col("boosted_share")).desc(), "target"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -66,12 +67,14 @@ def _connected_groups(pairs: Snapshot, joining: DataFrame, members: DataFrame) -
     return Communities(groups, modularity(pairs, groups))
 
 
-def find_communities(edges: DataFrame, votes: int = 5, max_sweeps: int = 12, least_gain: float = 0.002) -> Communities:
+def find_communities(edges: DataFrame, votes: int = 5, least_gain: float = 0.002) -> Communities:
     """Group the vertices with a neighbor into connected communities, each named by its least id.
 
     Label propagation gives a first grouping, and moves that raise modularity refine it until they
     gain too little. The best grouping is split into connected parts, which can only improve it.
     """
+    if not least_gain > 0:
+        raise ValueError("least_gain must be positive")
     pairs = snapshot(neighbor_pairs(edges))
     degrees = materialize(out_degrees(both_ways(pairs.df), "degree"))
     arcs = both_ways(attach_ends(pairs, degrees))
@@ -81,7 +84,7 @@ def find_communities(edges: DataFrame, votes: int = 5, max_sweeps: int = 12, lea
         start = graph.vertices().withColumn("label", F.col("id"))
         labels = graph.run(repeat(lambda state: _vote(graph, state), start, votes))
         best, best_score = labels, -1.0
-        for sweep in range(max_sweeps):
+        for sweep in itertools.count():
             moved = _move(graph, labels, max(1, 2 * pairs.rows), sweep)
             score = round(moved.metrics["modularity"] or 0.0, 9)
             gained = score - best_score

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +32,9 @@ RESET = 0.15
 TOLERANCE = 0.0001
 ITERATIONS = 5
 
+# A copy of the arcs that are still in use pays once they belong to so many times fewer vertices.
+_NARROWING = 6
+
 
 def check_parameters(reset: float = RESET, tolerance: float = TOLERANCE) -> None:
     """Refuse values with which ranking is meaningless or would never end."""
@@ -76,6 +81,11 @@ def unsent(score: str) -> str:
     return f"unsent_{score}"
 
 
+def arriving(score: str) -> str:
+    """The optional column of the arcs that holds the share of ``score`` which arrives of what is sent along them."""
+    return f"arriving_{score}"
+
+
 def _scores(changes: DataFrame) -> list[str]:
     return [name for name in changes.columns if unsent(name) in changes.columns]
 
@@ -104,6 +114,8 @@ def change_sender(
     for score in scores:
         change = F.col(unsent(score))
         sent = F.when(F.abs(change) > tolerance, (1 - reset) * change * F.col("share"))
+        if arriving(score) in graph.arcs.columns:
+            sent *= F.col(arriving(score))
         gained = F.when(is_memory(), F.col(score)).otherwise(sent)
         totals += [F.sum(gained).alias(score), F.sum(sent).alias(unsent(score))]
     sends = _largest_unsent(scores) > tolerance
@@ -118,31 +130,65 @@ def change_sender(
     return send_on
 
 
+@dataclass(frozen=True)
+class _Neighborhood:
+    """The part of a graph that has the out-links of just the vertices ``members``."""
+
+    graph: PinnedGraph
+    members: DataFrame
+
+    def run(self, steps: DataFrame, may_have_sent: Column, **metrics: Column) -> Snapshot | None:
+        """The result of ``steps``, or None if a vertex outside may have had to send, which makes it wrong."""
+        marked = steps.join(self.members.withColumn("_member", F.lit(True)), self.members.columns, "left")
+        stored = self.graph.run(marked, strays=F.count_if(may_have_sent & F.col("_member").isNull()), **metrics)
+        if not stored.metrics["strays"]:
+            return replace(stored, df=stored.df.drop("_member"))
+        stored.drop()
+        return None
+
+
 def pass_on_changes(
     graph: PinnedGraph,
     changes: DataFrame,
     tolerance: float,
     reset: float = RESET,
     max_steps: float = math.inf,
-    **metrics: Column,
+    stop_below: float = 0.0,
 ) -> Iterator[tuple[int, Snapshot]]:
-    """Send rank changes along the arcs until none exceeds ``tolerance``, or for ``max_steps``.
+    """Send positive changes along the arcs until none exceeds ``tolerance`` or ``stop_below``, or for ``max_steps``.
 
     After each job this yields the steps done so far and the changes of that job alone, whose metric
     ``largest`` is the largest that is still unsent.
+
+    Once few vertices take part, jobs run on a copy of only their arcs. A job in which the changes spread
+    beyond those is done again on the whole graph, so results are the same either way.
     """
-    send_on = change_sender(graph, _scores(changes), tolerance, reset)
-    metrics["largest"] = F.coalesce(F.max(_largest_unsent(_scores(changes))), F.lit(0.0))
-    done, expected = 0, STEPS_PER_JOB
-    while done < max_steps:
-        steps = int(min(STEPS_PER_JOB, expected, max_steps - done))
-        stored = graph.run(send_on(changes, steps), **metrics)
-        done += steps
-        yield done, stored
-        if stored.metrics["largest"] <= tolerance:
-            return
-        # Changes fade by the damping factor, which tells how many steps are still worth planning.
-        changes, expected = stored.df, math.ceil(math.log(tolerance / stored.metrics["largest"], 1 - reset)) + 1
+    scores, goal = _scores(changes), max(tolerance, stop_below)
+    gained, waiting = F.greatest(F.lit(0.0), *scores), _largest_unsent(scores)
+    takes_part = (waiting > 0) | (gained > STEPS_PER_JOB * tolerance)
+    metrics = {"largest": F.coalesce(F.max(waiting), F.lit(0.0)), "taking_part": F.count_if(takes_part)}
+    sender = partial(change_sender, scores=scores, tolerance=tolerance, reset=reset)
+    done, expected, near, setbacks = 0, STEPS_PER_JOB, None, 0
+    with ExitStack() as cleanup:
+        while done < max_steps:
+            steps = int(min(STEPS_PER_JOB, expected, max_steps - done))
+            stored = near and near.run(sender(near.graph)(changes, steps), gained > tolerance, **metrics)
+            if not stored:
+                near, setbacks = None, setbacks + bool(near)
+                stored = graph.run(sender(graph)(changes, steps), **metrics)
+            done += steps
+            yield done, stored
+            if stored.metrics["largest"] <= goal:
+                return
+            # Changes fade by the damping factor, which tells how many steps are still worth planning.
+            changes, expected = stored.df, math.ceil(math.log(goal / stored.metrics["largest"], 1 - reset)) + 1
+            current = near.graph if near else graph
+            are_few = stored.metrics["taking_part"] * _NARROWING ** (1 + setbacks) <= current.sources
+            if are_few and current.partitions > 2:
+                members = changes.where(takes_part).select(*graph.by, "id")
+                edges = current.run(current.edges_from(members))
+                near = _Neighborhood(cleanup.enter_context(pinned_graph(edges.df, graph.by, memory=True)), members)
+                edges.drop()
 
 
 def add_up_changes(changes: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame:

@@ -15,7 +15,7 @@ import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
@@ -50,6 +50,7 @@ class PinnedGraph:
     which the vertex hands its own state to the next step. That keeps a chain of steps linear in size,
     where joining the old state again would double the plan at every step.
 
+    ``sources`` is the approximate number of vertices with an out-link.
     For a graph cut into ranges, ``routes`` says which of them hold each source's arcs.
     """
 
@@ -57,6 +58,7 @@ class PinnedGraph:
     by: Sequence[str]
     partitions: int
     routes: DataFrame | None = None
+    sources: int = 0
 
     @cached_property
     def _target(self) -> Column:
@@ -78,6 +80,11 @@ class PinnedGraph:
         messages = self.arcs.join(routed.hint("shuffle_hash"), [*keys, "_range"])
         return messages.selectExpr("*", "weight / _total AS share")
 
+    def edges_from(self, vertices: DataFrame) -> DataFrame:
+        """The edges that leave the distinct ``vertices``, as they were given to :func:`pinned_graph`."""
+        columns = [name for name in self.arcs.columns if name not in ("share", "_range")]
+        return self.send(vertices).where(~is_memory()).select(columns).withColumnRenamed("id", "src")
+
     def receive(self, messages: DataFrame, *keys: str) -> GroupedData:
         """Group the rows of :meth:`send` by their target, which becomes ``id``, and by ``keys``."""
         return messages.groupBy(*self.by, *keys, self._target)
@@ -189,11 +196,12 @@ def pinned_graph(
     """
     spark = edges.sparkSession
     weighted = edges if "weight" in edges.columns else edges.withColumn("weight", F.lit(1))
-    stored = snapshot(weighted.withColumnRenamed("src", "id"), out_degree=largest_key_rows(*by, "id"))
+    sizes = {"out_degree": largest_key_rows(*by, "id"), "sources": F.approx_count_distinct(F.xxhash64(*by, "id"), 0.1)}
+    stored = snapshot(weighted.withColumnRenamed("src", "id"), **sizes)
     arcs = _with_memory_arcs(stored.df, by) if memory else stored.df
     partitions = _partition_count(spark, stored.rows * max(1, state_bytes // PLAIN_STATE_BYTES))
     is_small = stored.rows <= _arcs_per_task(spark) and stored.metrics["out_degree"] <= hot_key_rows(spark)
     pin = _pin_by_hash if is_small else _pin_in_ranges
     with ExitStack() as cleanup:
         cleanup.callback(stored.drop)
-        yield pin(arcs, by, partitions, cleanup)
+        yield replace(pin(arcs, by, partitions, cleanup), sources=stored.metrics["sources"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -14,42 +14,40 @@ from linkloom.operators.pagerank import (
     RESET,
     TOLERANCE,
     add_up_changes,
+    arriving,
     converge,
     pass_on_changes,
     start_changes,
-    unsent,
 )
 from linkloom.operators.propagation import PinnedGraph, pinned_graph
-from linkloom.runtime.scratch import materialize
+from linkloom.operators.skew import spread_join
+from linkloom.runtime.scratch import materialize, snapshot, tidy
 
 TOPICS_PER_PASS = 8
 
 
+@tidy
 def estimate_ranks(arcs: DataFrame, max_error: float = 0.1, reset: float = RESET) -> DataFrame:
-    """``(id, rank)`` from the first steps of the propagation, with the rest extrapolated.
+    """``(id, rank)`` from the first steps of the propagation; no rank lacks more than ``max_error`` of itself.
 
-    It stops once all rank still under way, real or extrapolated, is at most ``max_error`` of the rank
-    given out, which bounds the summed absolute error by that share.
+    True ranks are what ``reset`` on every vertex leads to. So once no vertex has more than ``max_error``
+    times that amount unsent, no vertex has more than that share of its rank still to come.
     """
     with pinned_graph(edge_counts(arcs), memory=True) as graph:
-        start = graph.run(start_changes(graph.vertices(), rank=reset))
-        if not start.rows:
-            return add_up_changes([start.df])
-        parts, given_out, factor = [start.df], start.rows * reset, 0.0
-        totals = {"gained": F.sum("rank"), "under_way": F.sum(unsent("rank"))}
-        for steps, stored in pass_on_changes(graph, start.df, EXACT_TOLERANCE, reset, **totals):
-            parts.append(stored.df)
-            given_out += stored.metrics["gained"] or 0.0
-            under_way = stored.metrics["under_way"] or 0.0
-            fade = (under_way / (start.rows * reset)) ** (1 / steps)
-            factor = fade / (1 - fade)
-            if under_way * (factor + (1 - reset) / reset) <= max_error * given_out:
-                break
-    return add_up_changes([*parts, parts[-1].withColumn("rank", F.col(unsent("rank")) * factor)])
+        start = start_changes(graph.vertices(), rank=reset)
+        jobs = pass_on_changes(graph, start, EXACT_TOLERANCE, reset, stop_below=max_error * reset)
+        return graph.run(add_up_changes([start, *(stored.df for _, stored in jobs)])).df
+
+
+def discounted_ranks(edges: DataFrame, credit: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """Each vertex's ``rank``, and its ``clean_rank`` if of all that a vertex sends only its ``credit`` arrives."""
+    arcs = spread_join(snapshot(edge_counts(edges)), credit.toDF("src", arriving("clean_rank")), ["src"], "left")
+    with pinned_graph(arcs.fillna(1.0, arriving("clean_rank")), memory=True) as graph:
+        return converge(graph, start_changes(graph.vertices(), rank=RESET, clean_rank=RESET), tolerance)
 
 
 def personalized_ranks(
-    arcs: DataFrame, seeds: DataFrame, topics: Sequence[str], tolerance: float = TOLERANCE
+    arcs: DataFrame, seeds: DataFrame, topics: Iterable[str], tolerance: float = TOLERANCE
 ) -> DataFrame:
     """``(topic, id, rank)``: per topic, the converged ranks that start only on its seeds, where above 0.
 

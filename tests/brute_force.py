@@ -80,6 +80,23 @@ def distances(targets: dict, start) -> dict:
     return found
 
 
+def betweenness(edges: Edges) -> dict:
+    """From the lengths and numbers of shortest paths between all pairs."""
+    names, steps = transition_matrix({(src, dst) for src, dst in edges if src != dst})
+    paths = newest = np.eye(len(names))
+    length, hops = np.where(paths > 0, 0, np.nan), 0
+    while (newest := (newest @ (steps > 0)) * (paths == 0)).any():
+        paths, hops = paths + newest, hops + 1
+        length[newest > 0] = hops
+    np.fill_diagonal(length, np.nan)
+
+    def through(via: int) -> float:
+        one, other = np.nonzero(length[:, via, None] + length[via] == length)
+        return float(np.sum(paths[one, via] * paths[via, other] / paths[one, other]))
+
+    return {name: through(no) / (len(names) * (len(names) - 1)) for no, name in enumerate(names)}
+
+
 def ball_sizes(edges: Edges) -> list[dict]:
     """For 0, 1, 2, ... edges, until nothing changes: how many vertices reach each vertex."""
     balls = {vertex: 1 << no for no, vertex in enumerate(endpoints(edges))}

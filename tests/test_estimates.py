@@ -1,14 +1,20 @@
 """Every estimate stays within its stated error of the exact answer."""
 
 import math
+import random
 
 import numpy as np
 import pytest
 
 from linkloom.operators import rank_studies, rank_variants, sketches, walks
+from linkloom.operators.betweenness import betweenness
+from linkloom.operators.skew import BROADCAST_ROWS
 from linkloom.plans import estimates, hosts_sql, lines_sql, ranks_sql, structure_sql
+from linkloom.runtime.scratch import snapshot
+from linkloom.runtime.session import sql_settings
+from linkloom.sources.tables import read_host_links
 from tests import brute_force
-from tests.helpers import assert_rows, frame, random_graph, rows_of
+from tests.helpers import assert_rows, frame, random_graph, recorded_jobs, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -34,8 +40,8 @@ def _assert_related(rows: list, edges) -> None:
     true = np.array([scores[number[origin], number[other]] for origin, other, _ in rows])
     estimated = np.array([score for *_, score in rows])
     assert true.min() > 1e-9 and estimated.min() >= 0.02
-    assert np.sum(true >= 0.03) >= 0.98 * np.sum(scores >= 0.03)
-    assert np.mean(abs(true - estimated) <= 0.01) >= 0.98
+    assert np.sum(true >= 0.03) == np.sum(scores >= 0.03)
+    assert abs(true - estimated).max() <= 0.01
 
 
 def test_sketches_are_exact_on_a_small_odd_graph(spark, as_if_large):
@@ -44,6 +50,13 @@ def test_sketches_are_exact_on_a_small_odd_graph(spark, as_if_large):
     assert_rows(sketches.distance_distribution(frame(spark, edges), 4), _pair_counts(edges, 4))
 
 
+def test_settled_vertices_leave_while_a_long_chain_is_followed(spark):
+    edges = [(no, no + 1) for no in range(40)] + [(-no, -1) for no in range(2, 60)]
+    with recorded_jobs() as jobs:
+        assert_rows(sketches.harmonic_centrality(frame(spark, edges)), _centralities(edges).items())
+    assert jobs[-1].sources < jobs[0].sources / 4
+
+
 def test_harmonic_centrality(spark, data_dir, host_edges):
     true, estimated = _centralities(host_edges), dict(rows_of(estimates.approx_harmonic_centrality(spark, data_dir)))
     assert estimated == pytest.approx(true, rel=0.15, abs=0)
@@ -66,13 +79,43 @@ def test_related_vertices_of_an_odd_graph_do_not_depend_on_row_order(spark):
     assert_rows(walks.related_vertices(frame(spark, edges[::-1]).repartition(3)), rows)
 
 
-def test_walks_are_exact_while_their_parts_stay_large(spark, as_if_large):
+def test_related_vertices_keep_their_bound_where_directories_feed_closed_rings(spark):
+    rng = random.Random(0)
+    edges = [(no, no ^ 1) for no in range(6)] + [(no, rng.randrange(6)) for no in range(100, 700)]
+    edges += [(directory, no) for directory in range(1_000, 1_100) for no in rng.sample(range(100, 700), 400)]
+    _assert_related(rows_of(walks.related_vertices(frame(spark, edges))), edges)
+
+
+@pytest.mark.parametrize("max_error", [1e-9, 0.2])
+def test_two_step_visits_are_within_their_bound_for_every_pair(spark, as_if_large, max_error):
     edges = set(random_graph(7))
     names, steps = brute_force.transition_matrix(edges)
-    visits = 0.85 * steps + 0.85**2 * steps @ steps
-    expected = [(names[a], names[b], visits[a, b]) for a, b in np.argwhere(visits)]
-    links = walks.NumberedLinks.of(frame(spark, edges))
-    assert_rows(walks.walk_visits(links, steps=2, walkers=10_000), expected, tolerance=1e-6)
+    missing = steps @ steps
+    for src, dst, visits in walks.two_step_visits(snapshot(frame(spark, edges)), max_error).collect():
+        missing[names.index(src), names.index(dst)] -= visits
+    assert -1e-9 < missing.min() and missing.max() < max_error
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000], ids=["in step", "in tasks"])
+def test_betweenness_is_exact_when_every_source_is_a_start(spark, broadcast_rows):
+    edges = random_graph(4, vertices=20, arcs=50)
+    with sql_settings(spark, {BROADCAST_ROWS: broadcast_rows}):
+        assert_rows(betweenness(frame(spark, edges)), brute_force.betweenness(edges).items(), 1e-6)
+        assert_rows(betweenness(frame(spark, [(1, 1)])), [])
+
+
+def test_sampled_betweenness(spark, data_dir, host_edges):
+    true = brute_force.betweenness(host_edges)
+    for result in (estimates.approx_betweenness(spark, data_dir), betweenness(read_host_links(spark, data_dir), 400)):
+        estimated = dict(rows_of(result))
+        assert estimated.keys() == true.keys()
+        assert all(abs(estimated[host] - value) <= 0.01 * (value > 0) + 0.2 * value for host, value in true.items())
+        assert sum(estimated.values()) == pytest.approx(sum(true.values()), rel=0.1)
+
+
+def test_estimated_ranks_wait_for_a_wave_of_rank_on_a_chain(spark):
+    arcs = [(-no, 0) for no in range(1, 10_001)] + [(no, no + 1) for no in range(40)]
+    assert_rows(rank_variants.estimate_ranks(frame(spark, arcs)), brute_force.converged_ranks(arcs, 1e-12).items(), 0.1)
 
 
 def test_estimated_ranks(spark, data_dir, duck):

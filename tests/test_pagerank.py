@@ -1,5 +1,7 @@
 """The ranking methods on small graphs whose results are known or can be computed directly."""
 
+from unittest.mock import patch
+
 import pytest
 
 from linkloom.operators import exact_ranks, rank_studies, rank_variants
@@ -12,10 +14,11 @@ from linkloom.operators.pagerank import (
     with_normalized_rank,
 )
 from linkloom.operators.propagation import pinned_graph
+from linkloom.operators.skew import HOT_KEY_ROWS
 from linkloom.runtime.session import sql_settings
 from tests import brute_force
 from tests.crawls import day
-from tests.helpers import assert_rows, frame, random_graph
+from tests.helpers import assert_rows, frame, random_graph, recorded_jobs
 
 # A repeated arc, a self-loop, a dead end, and a chain that the fixed method loses vertex by vertex.
 TELLING = [(1, 2), (1, 2), (1, 3), (2, 1), (3, 3), (3, 4), (5, 1), (6, 5)]
@@ -49,6 +52,27 @@ def test_split_hubs_change_no_rank(spark, as_if_large):
     assert_rows(pagerank_converged(arcs, 1e-3, 0.3, by=["g"]), converged)
 
 
+@pytest.mark.parametrize("hot_key_rows", [10_000, 6], ids=["hashed", "in ranges"])
+@pytest.mark.parametrize("chain", [0, 20], ids=["rank stays", "rank moves on"])
+def test_late_jobs_run_on_the_arcs_still_in_use_and_change_no_rank(spark, hot_key_rows, chain):
+    arcs = [(-no, 0) for no in range(1, 300)] + [(-1, -no) for no in range(2, 20)]
+    arcs += [(no, no + 1) for no in range(chain + 1)] + [(chain + 1, chain)]
+    with (
+        sql_settings(spark, {HOT_KEY_ROWS: hot_key_rows}),
+        patch("linkloom.operators.propagation._LEAST_ARCS_PER_TASK", 120),
+        recorded_jobs() as jobs,
+    ):
+        ranks = pagerank_converged(frame(spark, arcs), 1e-3, 0.3)
+    assert_rows(ranks, brute_force.converged_ranks(arcs, 1e-3, 0.3).items())
+    assert jobs[-2].sources < jobs[0].sources / 10
+
+
+def test_a_discount_loses_rank_without_stopping_a_sender(spark):
+    credit = frame(spark, [(1, 0.5), (2, 0.0001)], "id long, credit double")
+    ranks = rank_variants.discounted_ranks(frame(spark, [(1, 2), (2, 3)]), credit)
+    assert_rows(ranks, [(1, 0.15, 0.15), (2, 0.2775, 0.21375), (3, 0.385875, 0.15 + 0.85 * 0.21375 * 0.0001)])
+
+
 def test_rescaled_ranks_equal_those_of_graphx(spark, tmp_path):
     arcs = random_graph(5)
     (tmp_path / "arcs").write_text("".join(f"{src}\t{dst}\n" for src, dst in arcs))
