@@ -16,40 +16,42 @@ from pyspark.sql import functions as F
 from linkloom.operators.graph import both_ways, drop_self_links, simple_edges
 from linkloom.operators.ordering import number_rows, top_per_group
 from linkloom.operators.skew import attach_ends, spread_join
-from linkloom.runtime.scratch import Snapshot, materialize, snapshot
+from linkloom.runtime.scratch import Snapshot, materialize, snapshot, tidy
 from linkloom.runtime.session import shuffle_partitions
 
 
 def _meetings(members: DataFrame, block_size: int) -> DataFrame:
-    """``(one, other)`` for the members that share a group, from rows ``(group, size, member)``.
+    """``(one, other)`` once for each two members of a group, and for each with itself, from ``(group, size, member)``.
 
     A group is cut into blocks of about ``block_size``, and each two blocks meet in a task of their own.
     """
     blocks = F.ceil(F.col("size") / block_size)
     block = F.pmod(F.xxhash64("member"), blocks)
     lists = members.groupBy("group", blocks.alias("blocks"), block.alias("block"))
-    lists = lists.agg(F.collect_list("member").alias("members"))
-    copies = lists.select("group", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "members")
+    # Both copies of a block must list its members in the same order.
+    lists = lists.agg(F.sort_array(F.collect_list("member")).alias("members"))
+    later_blocks = "explode(sequence(block, blocks - 1)) AS column"
+    rows = lists.selectExpr("group", "block AS row", later_blocks, "members AS ones")
+    columns = lists.selectExpr("group", "explode(sequence(0, block)) AS row", "block AS column", "members AS others")
 
     # These rows are few but stand for much work, so their partitions must not be merged by size.
     tile, partitions = ["group", "row", "column"], shuffle_partitions(members.sparkSession)
-    rows = copies.toDF("group", "row", "column", "ones").repartition(partitions, *tile)
-    columns = copies.toDF("group", "column", "row", "others").repartition(partitions, *tile)
-    halves = rows.join(columns, tile).select(F.explode("ones").alias("one"), "others")
-    return halves.select("one", F.explode("others").alias("other"))
+    tiles = rows.repartition(partitions, *tile).join(columns.repartition(partitions, *tile), tile)
+    halves = tiles.selectExpr("posexplode(ones) AS (pos, one)", "others", "row = column AS is_diagonal")
+    return halves.selectExpr("one", "explode(if(is_diagonal, slice(others, 1, pos + 1), others)) AS other")
 
 
-def _common_broad() -> Column:
-    return F.array_size(F.array_intersect("one.broad", "other.broad")).cast("long")
+def _common(one: str, other: str) -> Column:
+    return F.array_size(F.array_intersect(one, other)).cast("long")
 
 
 def _through_narrow_sources(citations: DataFrame, block_size: int) -> DataFrame:
     """``(src, dst, shared)`` in both directions for the pairs with a common source that is not broad."""
     members = citations.select("src", "fanout", F.struct("dst", "broad")).toDF("group", "size", "member")
-    pairs = _meetings(members, block_size).where(F.col("one.dst") < F.col("other.dst"))
-    counts = pairs.groupBy(F.col("one.dst").alias("src"), F.col("other.dst").alias("dst"))
-    counts = counts.agg((F.count("*") + F.max(_common_broad())).alias("shared"))
-    return both_ways(counts.where(F.col("shared") > 1)).drop("forward")
+    pairs = _meetings(members, block_size).where(F.col("one.dst") != F.col("other.dst"))
+    counts = pairs.groupBy(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")).count()
+    shared = counts.select("one.dst", "other.dst", F.col("count") + _common("one.broad", "other.broad"))
+    return both_ways(shared.toDF("src", "dst", "shared").where(F.col("shared") > 1)).drop("forward")
 
 
 def _through_broad_sources(citations: DataFrame, k: int, block_size: int) -> DataFrame:
@@ -67,9 +69,11 @@ def _through_broad_sources(citations: DataFrame, k: int, block_size: int) -> Dat
     classes = snapshot(firsts.groupBy("number", "broad").agg(F.collect_list("dst").alias("firsts")))
     sized = spread_join(classes, classes.df.groupBy("number").count(), ["number"])
     members = sized.select("number", "count", F.struct("broad", "firsts")).toDF("group", "size", "member")
+    met = _meetings(members, block_size).toDF("src", "dst")
     offers = (
-        _meetings(members, block_size)
-        .select("one.broad", _common_broad().alias("shared"), "other.firsts")
+        both_ways(met.withColumn("shared", _common("src.broad", "dst.broad")))
+        .where(F.col("forward") | (F.col("src") != F.col("dst")))
+        .select("src.broad", "shared", "dst.firsts")
         .where(F.col("shared") > 1)
         .select("broad", "shared", F.explode("firsts").alias("partner"))
     )
@@ -86,6 +90,7 @@ def _with_source_numbers(links: Snapshot, narrow_limit: int) -> Snapshot:
     return snapshot(spread_join(links, fanouts.join(broad, "src", "left"), ["src"]), broad=F.count("number"))
 
 
+@tidy
 def cocited(edges: DataFrame, k: int = 5, narrow_limit: int = 256, block_size: int = 1_000) -> DataFrame:
     """``(id, place, related, shared, jaccard)``: the ``k`` vertices sharing most sources, at least two.
 

@@ -8,10 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.operators.components import weak_components
 from linkloom.operators.graph import both_ways, neighbor_pairs, out_degrees
 from linkloom.operators.propagation import PinnedGraph, Step, is_memory, pinned_graph
 from linkloom.operators.skew import attach_ends, spread_join
-from linkloom.runtime.scratch import materialize, snapshot
+from linkloom.runtime.scratch import Snapshot, materialize, snapshot, tidy
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def _h_index_step(graph: PinnedGraph, low: int, high: int) -> Step:
     core, own = F.col("core"), F.max("own")
     tally = [F.count("share").alias("neighbors"), F.max(F.when(is_memory(), core)).alias("own")]
     supported = F.least(core, F.sum("neighbors").over(Window.partitionBy("id").orderBy(core.desc())))
-    value = F.when((own > low) & (own <= high), F.max("supported")).otherwise(own)
+    value = F.when((own > low) & (own <= high), F.least(own, F.max("supported"))).otherwise(own)
     update = [value.alias("core"), own.alias("before"), (value != own).alias("changed")]
 
     def step(state: DataFrame) -> DataFrame:
@@ -58,12 +59,31 @@ def _h_index_step(graph: PinnedGraph, low: int, high: int) -> Step:
     return step
 
 
+@tidy
+def _topple(ties: Snapshot, values: DataFrame) -> DataFrame:
+    """Let a fall run the whole length of a chain at once.
+
+    A vertex with no more neighbors at its value than it needs falls when any of them does. So a connected
+    group of such vertices with one value falls together as soon as one of them has too few.
+    """
+    holding = F.count_if(F.col("src_core") >= F.col("dst_core"))
+    spare = attach_ends(ties, values).groupBy("dst", "dst_core").agg(holding - F.col("dst_core"))
+    brittle = materialize(spare.toDF("id", "core", "spare").where(F.col("spare") <= 0))
+    leaning = attach_ends(ties, brittle.drop("spare")).where(F.col("src_core") == F.col("dst_core"))
+    groups = snapshot(weak_components(leaning).join(brittle, "id"))
+    falling = spread_join(groups, groups.df.where(F.col("spare") < 0).select("component").distinct(), ["component"])
+    lowered = values.union(falling.select("id", F.col("core") - 1))
+    return materialize(lowered.groupBy("id").agg(F.min("core").alias("core")))
+
+
+@tidy
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``(id, core_number)``: the greatest ``k`` for which the vertex is in a set of minimum degree ``k``.
 
     Every vertex repeatedly takes the h-index of its neighbors' values, which falls from its degree
-    to its core number. A fall only affects values within its own span. So the work goes in phases of
-    doubling length, each on just the links into vertices that the latest falls can still affect.
+    to its core number. A fall only affects values within its own span. So the work goes in short phases,
+    each on just the links into vertices that the latest falls can still affect. Falls that outlast two
+    phases are running along chains, which are then toppled whole.
     """
     ties = snapshot(both_ways(neighbor_pairs(edges)).drop("forward"))
     states, low, high = [materialize(out_degrees(ties.df, "core"))], 0, ties.rows
@@ -71,11 +91,13 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     span = {"low": F.min(F.when(changed, core)), "high": F.max(F.when(changed, F.col("before")))}
     for phase in itertools.count(1):
         with pinned_graph(ties.df, memory=True) as graph:
-            fallen = graph.settle(states[-1], _h_index_step(graph, low, high), 6, max_jobs=2**phase, **span)
+            fallen = graph.settle(states[-1], _h_index_step(graph, low, high), 6, max_jobs=3, **span)
         states.append(fallen.df.select("id", "core"))
         if not fallen.metrics["changed"]:
             break
         low, high = fallen.metrics["low"], fallen.metrics["high"]
         affected = fallen.df.where((core > low) & (core <= high)).select(F.col("id").alias("dst"))
         ties = snapshot(spread_join(ties, affected, ["dst"], "left_semi"))
+        if phase > 1:
+            states[-1] = _topple(ties, states[-1])
     return reduce(DataFrame.union, states).groupBy("id").agg(F.min(core).cast("int").alias("core_number"))
