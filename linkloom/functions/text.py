@@ -7,8 +7,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What stands in a text file for the characters that would break its fields or lines.
-SEPARATOR_ESCAPES = {"\t": "%09", "\n": "%0A", "\r": "%0D"}
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+# The characters that would break the fields or lines of a tab-separated file.
+SEPARATORS = "\t\n\r"
 
 
 def to_int64(token: Column) -> Column:
@@ -16,10 +17,10 @@ def to_int64(token: Column) -> Column:
     return F.when(token.rlike(r"^[+-]?[0-9]+\z"), token.try_cast("long"))
 
 
-def escape_separators(text: Column) -> Column:
-    """``text`` with tabs and line breaks percent-encoded."""
-    for separator, escape in SEPARATOR_ESCAPES.items():
-        text = F.replace(text, F.lit(separator), F.lit(escape))
+def escape_separators(text: Column, separators: str = SEPARATORS) -> Column:
+    """``text`` with tabs and line breaks, or other ``separators``, percent-encoded."""
+    for separator in separators:
+        text = F.replace(text, F.lit(separator), F.lit(f"%{ord(separator):02X}"))
     return text
 
 

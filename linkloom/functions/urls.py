@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkloom.functions.text import lower_ascii
+from linkloom.functions.text import WHITE_SPACE, lower_ascii
 
 # Schemes that are left out of keys.
 SCHEMES = ("http://", "https://")
@@ -26,6 +26,9 @@ NO_HOST_PREFIXES = ("/", ".", "#", "javascript")
 PAGE_STOPS = "?#%"
 HOST_STOPS = "?#/"
 
+# Endings under which domains are registered with three labels.
+TWO_LABEL_ENDINGS = ("co.uk", "co.jp", "com.au")
+
 _SAME_PAGE = r"(?s)^(?:www\.)?([^/]*?)(?::80|:443)?(/.*?)??(?:/index\.(?:html?|php))?\z"
 
 
@@ -88,8 +91,22 @@ def page_host(page_name: Column) -> Column:
 
 
 def canonical_name(page_name: Column) -> Column:
-    """A page name without what seldom makes another page: capitals, ``www.``, a standard port, an index file."""
-    return F.regexp_replace(lower_ascii(page_name), _SAME_PAGE, "$1$2")
+    """A page name without what seldom makes another page: ``www.``, host capitals, a usual port, an index file."""
+    host = page_host(page_name)
+    return F.regexp_replace(F.concat(lower_ascii(host), F.substr(page_name, F.length(host) + 1)), _SAME_PAGE, "$1$2")
+
+
+def clean_host(host: Column) -> Column:
+    """``host`` trimmed, in lower case and without its port; null if that is no host name."""
+    bare = F.regexp_replace(lower_ascii(F.btrim(host, F.lit(WHITE_SPACE))), r":[0-9]+\z", "")
+    is_flawed = bare.rlike(r"^\.|\.\.|\.\z|[\s:@]") | _has_page_ending(bare)
+    return F.when(bare.contains(".") & ~is_flawed, bare)
+
+
+def registered_domain(host: Column, endings: Iterable[str] = TWO_LABEL_ENDINGS) -> Column:
+    """The last two labels of a clean ``host``, or three if those two are one of the ``endings``."""
+    last_two = F.substring_index(host, ".", -2)
+    return F.when(last_two.isin(*endings), F.substring_index(host, ".", -3)).otherwise(last_two)
 
 
 def too_short_for_host(url: Column) -> Column:

@@ -66,17 +66,19 @@ def host_edge_counts(pages: DataFrame) -> DataFrame:
     )
 
 
-def sitewide_links(pages: DataFrame, least_share: float = 0.5, least_pages: int = 5) -> DataFrame:
-    """The links ``(src, dst)`` that stand on ``least_share`` of a host's URLs, as template and paid links do.
+def sitewide_links(pages: DataFrame, least_share: float = 0.5) -> DataFrame:
+    """The links ``(src, dst)`` that stand on ``least_share`` of a host's pages, as template and paid links do.
 
-    Only URLs fetched with a link list count, and only hosts with ``least_pages`` of them.
+    A page is a page key that was fetched with a link list, under however many URLs. Every host is
+    covered; ``host_pages`` says how much evidence there is.
     """
     listed = judge_hosts(pages).where(F.col("target_hosts").isNotNull())
+    listed = compute_once(listed, page=urls.page_key(F.col("page_url"))).where(F.col("page").isNotNull())
     # A null target stands for the page itself, so one aggregation also counts each host's pages.
     with_page = listed.withColumn("target_hosts", F.array_append("target_hosts", F.lit(None).cast("string")))
-    counts = snapshot(edge_counts(host_pairs(with_page, "page_url").distinct(), "linking_pages"))
+    counts = snapshot(edge_counts(host_pairs(with_page, "page").distinct(), "linking_pages"))
     hosts = counts.df.where(F.col("dst").isNull()).select("src", F.col("linking_pages").alias("host_pages"))
-    links = spread_join(counts, hosts.where(F.col("host_pages") >= least_pages), ["src"]).dropna()
+    links = spread_join(counts, hosts, ["src"]).dropna()
     shares = links.withColumn("page_share", F.col("linking_pages") / F.col("host_pages"))
     return shares.where(F.col("page_share") >= least_share)
 

@@ -126,7 +126,7 @@ def split_ranks(ranks: DataFrame, index: DataFrame) -> DataFrame:
     """The pages that are ranked under several spellings of their name, with the rank they have together."""
     ranked = index.join(ranks.withColumnRenamed("id", "page_id"), "page_id")
     variants = ranked.groupBy(canonical_name(F.col("page_name")).alias("canonical_name")).agg(
-        F.count("*").alias("variants"),
+        F.count_distinct("page_name").alias("variants"),
         F.min("page_id").alias("first_page_id"),
         F.sum("rank").alias("total_rank"),
         F.max("rank").alias("max_rank"),

@@ -41,7 +41,8 @@ def test_repeated_arcs_count_but_add_no_referrer(spark, as_if_large):
 
 def test_spellings_of_one_page_get_one_name(spark):
     cases = [
-        ("WWW.A.org:80/Index.html", "a.org"),
+        ("WWW.A.org:80/index.html", "a.org"),
+        ("A.org/A", "a.org/A"),
         ("a.org:443/d/index.php", "a.org/d"),
         ("a.org:8080/www.x:80", "a.org:8080/www.x:80"),
         ("a.org/index.html/\nÉ", "a.org/index.html/\nÉ"),
@@ -58,15 +59,23 @@ def test_only_ranked_spellings_share_a_rank(spark):
     assert_rows(sites.split_ranks(ranks, index), [("a.org", 2, 1, 1.5, 1.0)])
 
 
-def test_a_sitewide_link_is_counted_per_url(spark, as_if_large):
+def test_equal_names_and_paths_in_another_case_are_no_spellings_of_one_page(spark):
+    names = ["a.org/x", "a.org/x", "a.org/X", "b.org", "b.org", "B.org"]
+    ranks = frame(spark, [(no, 1.0) for no in range(6)], "id long, rank double")
+    index = frame(spark, enumerate(names), SCHEMAS["page_index"])
+    assert_rows(sites.split_ranks(ranks, index), [("b.org", 2, 3, 3.0, 1.0)])
+
+
+def test_a_sitewide_link_is_counted_per_page_on_hosts_of_any_size(spark, as_if_large):
     footer, once = "http://footer.net/", "http://once.net/"
     pages = pages_of(
         spark,
-        *(fetch(no, "http://a.org/often", [footer, once, once]) for no in range(10, 20)),
+        *(fetch(no, f"http://a.org/often?utm={no}", [footer, once, once]) for no in range(10, 20)),
         fetch(1, "http://a.org/", [footer]),
         fetch(2, "http://a.org/bare", []),
         fetch(3, "http://a.org/error", None),
         fetch(4, "http://tiny.org/", [footer]),
         fetch(5, None, [footer]),
     )
-    assert_rows(host_links.sitewide_links(pages, least_pages=3), [("a.org", "footer.net", 2, 3, 2 / 3)])
+    expected = [("a.org", "footer.net", 2, 3, 2 / 3), ("tiny.org", "footer.net", 1, 1, 1.0)]
+    assert_rows(host_links.sitewide_links(pages), expected)
