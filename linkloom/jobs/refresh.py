@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.operators.domains import Domains
 from linkloom.operators.exact_ranks import exact_ranks, update_ranks
 from linkloom.operators.fetches import current_fetches, newer_fetches
 from linkloom.operators.host_links import host_pairs, judge_hosts
 from linkloom.operators.page_links import judge_pages
 from linkloom.operators.pagerank import ITERATIONS, pagerank_fixed
 from linkloom.runtime.reports import Report
-from linkloom.runtime.scratch import cleaned_up, snapshot
+from linkloom.runtime.scratch import cleaned_up, materialize, snapshot
 from linkloom.sinks.tables import KeyedTable, VersionedTable
 
 OUT_LINKS = "src string, record_id long, fetched_at timestamp, targets array<string>"
 HOST_RANKS = "host string, rank double"
 RANK_CHANGES = "crawl string, host string, action string, old_rank double, new_rank double"
+CRAWLS_PER_PASS = 64
 
 
-def crawl_names(pages: DataFrame) -> list[str]:
-    """The distinct ``crawl`` values in order; each is the unit of one merge, so they are few."""
-    return [row.crawl for row in pages.select("crawl").distinct().orderBy("crawl").collect()]
+def crawl_names(pages: DataFrame) -> Iterator[str]:
+    """The distinct ``crawl`` values in order, fetched a bounded number at a time."""
+    names = materialize(pages.select("crawl").distinct())
+    waiting = names
+    while first := [row.crawl for row in waiting.orderBy("crawl").take(CRAWLS_PER_PASS)]:
+        yield from first
+        waiting = names.where(F.col("crawl") > first[-1])
 
 
 def _out_links(spark: SparkSession, output: str) -> KeyedTable:
@@ -31,7 +38,7 @@ def _out_links(spark: SparkSession, output: str) -> KeyedTable:
 
 
 @cleaned_up()
-def upsert_links(pages: DataFrame, output: str, domains: Sequence[str]) -> Report:
+def upsert_links(pages: DataFrame, output: str, domains: Domains) -> Report:
     """Merge fetched pages into a stored page graph: a newer fetch replaces all its page's out-links.
 
     The graph is stored with one row per page, also for pages without links. That row is what keeps
@@ -57,30 +64,32 @@ def rank_change_log(spark: SparkSession, output: str) -> VersionedTable:
 
 @cleaned_up()
 def refresh_rank_table(pages: DataFrame, output: str, iterations: int = ITERATIONS) -> Report:
-    """Publish the host ranks of each crawl not yet merged as the table ``ranks``, logging to ``changes``.
+    """Publish the host ranks of each newer crawl as the table ``ranks``, logging to ``changes``.
 
-    All waiting crawls are ranked together and then merged in order. The log is published first, so a
-    run that stops between the two tables finishes that merge without logging it again.
+    Crawls are merged in the order of their names, and one that does not come after the last merged is
+    passed over, so the table never goes back in time. The log is published first, so a run that stops
+    between the two tables finishes that merge without logging it again.
     """
     spark = pages.sparkSession
     table, log = VersionedTable(spark, f"{output}/ranks", HOST_RANKS), rank_change_log(spark, output)
-    merged = table.progress.get("crawls", [])
-    waiting = [crawl for crawl in crawl_names(pages) if crawl not in merged]
-    if not waiting:
-        return {"merged_crawls": 0}
+    logged, merged = log.progress.get("crawl"), 0
+    if logged is not None:
+        is_published = table.progress.get("crawl") == logged
+        pages = pages.where(F.col("crawl") > logged if is_published else F.col("crawl") >= logged)
 
-    edges = host_pairs(judge_hosts(pages.where(F.col("crawl").isin(waiting))), "crawl")
-    ranks = pagerank_fixed(edges, iterations, by=["crawl"])
     action = F.when(F.col("old_rank").isNull(), "insert").when(F.col("new_rank").isNull(), "delete").otherwise("update")
-    for crawl in waiting:
-        merged = [*merged, crawl]
-        new = ranks.where(F.col("crawl") == crawl).select(F.col("id").alias("host"), "rank")
-        if crawl not in log.progress.get("crawls", []):
-            both = table.read().toDF("host", "old_rank").join(new.toDF("host", "new_rank"), "host", "full")
-            changes = both.select(F.lit(crawl).alias("crawl"), "host", action.alias("action"), "old_rank", "new_rank")
-            log.append(changes, crawls=merged)
-        table.replace(new, crawls=merged)
-    return {"merged_crawls": len(waiting)}
+    for waiting in batched(crawl_names(pages), CRAWLS_PER_PASS):
+        edges = host_pairs(judge_hosts(pages.where(F.col("crawl").isin(*waiting))), "crawl")
+        ranks = pagerank_fixed(edges, iterations, by=["crawl"])
+        for crawl in waiting:
+            new = ranks.where(F.col("crawl") == crawl).select(F.col("id").alias("host"), "rank")
+            if crawl != logged:
+                both = table.read().toDF("host", "old_rank").join(new.toDF("host", "new_rank"), "host", "full")
+                changes = both.select(F.lit(crawl).alias("crawl"), "host", action.alias("action"), *both.columns[1:])
+                log.append(changes, crawl=crawl)
+            table.replace(new, crawl=crawl)
+        merged += len(waiting)
+    return {"merged_crawls": merged}
 
 
 @cleaned_up()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
+from bisect import bisect_left
 from collections.abc import Sequence
 from typing import Any
 
@@ -21,17 +22,50 @@ from linkloom.runtime import files
 from linkloom.runtime.scratch import snapshot
 
 
+# Up to so many keys are looked up by a filter that Parquet answers from its indexes.
+_POINT_LOOKUPS = 256
+
+
+def _generation(folder: str) -> int:
+    return int(folder.partition(".")[2] or 0)
+
+
+def _is_one_of(column: Column, values: Sequence[Any]) -> Column:
+    """Unlike a long ``isin``, this skips Parquet pages value by value."""
+    if len(values) <= 1:
+        return column == values[0] if values else F.lit(False)
+    return _is_one_of(column, values[::2]) | _is_one_of(column, values[1::2])
+
+
 class VersionedTable:
     """A table that is appended to or replaced, seen as of the moment it was opened or last written.
 
-    Given a ``schema``, the table reads as empty until its first version is published.
+    Given a ``schema``, the table reads as empty until its first version is published. Whenever
+    ``compact_after`` folders of one generation come together, they are rewritten as one of the next.
+    So both the number of folders and the rewrites of a row grow with the logarithm of the appends.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str = "", partition_by: Sequence[str] = ()) -> None:
-        self.spark, self.path, self.partition_by = spark, path, list(partition_by)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str = "", partition_by: Sequence[str] = (), compact_after: int = 8
+    ) -> None:
+        self.spark, self.path, self.partition_by, self.compact_after = spark, path, list(partition_by), compact_after
         self.version, self.folders, self.progress, self._schema = 0, [], {}, schema
-        if published := files.list_names(spark, f"{path}/versions"):
-            self._adopt(files.read_json(spark, f"{path}/versions/{published[-1]}"))
+        if latest := self._latest_version():
+            self._adopt(files.read_json(spark, self._version_file(latest)))
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.path}/versions/{version:010d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing them."""
+
+        def is_absent(version: int) -> bool:
+            return not files.exists(self.spark, self._version_file(version))
+
+        bound = 1
+        while not is_absent(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=is_absent)
 
     def _adopt(self, entry: dict[str, Any]) -> None:
         self.version, self.folders, self.progress = entry["version"], entry["folders"], entry["progress"]
@@ -48,17 +82,33 @@ class VersionedTable:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         if not self.exists:
             return self.spark.createDataFrame([], self._schema).limit(0)
+        return self._rows_in(self.folders)
+
+    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self._schema).option("basePath", f"{self.path}/data")
-        rows = reader.parquet(*(f"{self.path}/data/{folder}" for folder in self.folders))
+        rows = reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
         # Spark reads the partition of the empty string as null.
         return rows.select(*self._schema.names).fillna("", self.partition_by)
 
-    def stage(self, rows: DataFrame) -> str:
+    def stage(self, rows: DataFrame, generation: int = 0) -> str:
         """Write ``rows`` to a new folder that no reader sees yet, and return its name."""
-        folder = f"change={uuid.uuid4()}"
+        folder = f"change={uuid.uuid4()}.{generation}"
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}")
         return folder
 
+    def _compacted(self, rows: DataFrame, is_all: bool) -> DataFrame:
+        """How the newest folders, or all of them, are written as one."""
+        return rows.hint("rebalance", *self.partition_by)
+
+    def stage_merge(self, rows: DataFrame) -> list[str]:
+        """Write what adding ``rows`` takes, and return the folders to :meth:`publish`."""
+        kept, generation = self.folders, 0
+        while sum(_generation(folder) == generation for folder in kept) >= max(self.compact_after - 1, 1):
+            kept, generation = [folder for folder in kept if _generation(folder) > generation], generation + 1
+        if rewritten := [folder for folder in self.folders if folder not in kept]:
+            rows = self._compacted(self._rows_in(rewritten).unionByName(rows), is_all=not kept)
+        return [*kept, self.stage(rows, generation)]
+
     def publish(self, folders: Sequence[str], schema: StructType, **progress: Any) -> None:
         """Make ``folders`` the table's content and record ``progress``, in one step."""
         entry = {
@@ -67,12 +117,12 @@ class VersionedTable:
             "progress": {**self.progress, **progress},
             "schema": schema.jsonValue(),
         }
-        files.write_json(self.spark, f"{self.path}/versions/{entry['version']:010d}.json", entry)
+        files.write_json(self.spark, self._version_file(entry["version"]), entry)
         self._adopt(entry)
 
     def append(self, rows: DataFrame, **progress: Any) -> None:
         """Add ``rows`` to the table."""
-        self.publish([*self.folders, self.stage(rows)], rows.schema, **progress)
+        self.publish(self.stage_merge(rows), rows.schema, **progress)
 
     def append_new(self, rows: DataFrame) -> int:
         """Add the distinct ``rows`` that the table lacks and return their number; a repeat changes nothing."""
@@ -95,32 +145,36 @@ class VersionedTable:
 class MergedTable(VersionedTable, ABC):
     """A table with one row per key, in which a merge writes only its own rows.
 
-    A key's rows are combined when they are read. Every ``compact_after`` merges the table is
-    rewritten, which bounds both the number of folders and the rows per key.
+    A key's rows are combined when they are read. Files are sorted by key, so reading a few keys
+    touches only a few pages of each.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str = "", compact_after: int = 16
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str = "", compact_after: int = 8
     ) -> None:
-        super().__init__(spark, path, schema)
-        self.keys, self.compact_after = list(keys), compact_after
+        super().__init__(spark, path, schema, compact_after=compact_after)
+        self.keys = list(keys)
 
     @abstractmethod
     def _combine(self, rows: DataFrame) -> DataFrame:
         """Reduce stored rows to at most one per key."""
 
+    def _compacted(self, rows: DataFrame, is_all: bool) -> DataFrame:
+        return self._combine(rows.repartitionByRange(*self.keys)).sortWithinPartitions(*self.keys)
+
     def stage_merge(self, rows: DataFrame) -> list[str]:
         """Write what merging ``rows`` takes, and return the folders to :meth:`publish`."""
-        if len(self.folders) < self.compact_after:
-            return [*self.folders, self.stage(rows)]
-        return [self.stage(self._combine(super().read().unionByName(rows)))]
+        return super().stage_merge(rows.sortWithinPartitions(*self.keys))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching`` in its key columns."""
+        """The current rows, or those that agree with a row of ``matching`` in its leading key columns."""
         rows = super().read()
         if not self.exists:
             return rows
         if matching is not None:
+            wanted = [row[0] for row in matching.select(self.keys[0]).distinct().take(_POINT_LOOKUPS + 1)]
+            if len(wanted) <= _POINT_LOOKUPS:
+                rows = rows.where(_is_one_of(F.col(self.keys[0]), wanted))
             rows = rows.join(matching.distinct(), matching.columns, "left_semi").select(*rows.columns)
         return self._combine(rows)
 
@@ -129,11 +183,16 @@ class KeyedTable(MergedTable):
     """A merged table in which each key's newest row counts."""
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self.keys, [F.desc("_version")]).where(~F.col("_deleted"))
+        return first_per_group(rows, self.keys, [F.desc("_version")])
+
+    def _compacted(self, rows: DataFrame, is_all: bool) -> DataFrame:
+        # A deletion must stay on record for as long as an older folder may hold its key.
+        return super()._compacted(rows, is_all).where(~(F.col("_deleted") & is_all))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching`` in its key columns."""
-        return super().read(matching).drop("_version", "_deleted")
+        """The current rows, or those that agree with a row of ``matching`` in its leading key columns."""
+        rows = super().read(matching)
+        return rows.where(~F.col("_deleted")).drop("_version", "_deleted") if self.exists else rows
 
     def merge(self, rows: DataFrame, delete_where: Column | bool = False, **progress: Any) -> None:
         """Insert or update ``rows``, one per key; those that meet ``delete_where`` are deleted instead."""

@@ -68,6 +68,7 @@ def start_backlink_windows(spark: SparkSession, feed: Feed, output: str, days: i
     """Keep the ``k`` most linked hosts of the windows of ``days`` days that start at each UTC midnight.
 
     Counts only grow, so a window's new leaders are among its old leaders and the hosts just counted.
+    A row of state counts ``days`` consecutive windows side by side, so a sighting touches at most two.
     """
 
     def publish(changed: DataFrame, batch_id: int) -> None:
@@ -78,6 +79,11 @@ def start_backlink_windows(spark: SparkSession, feed: Feed, output: str, days: i
             leaders = top_per_group(counts, ["window_start"], [F.desc("link_count"), "host"], k)
             table.merge(leaders.select("window_start", "place", "host", "link_count"), batch=batch_id)
 
-    counts = _sightings(spark, feed).groupBy(F.window("seen_at", f"{days} days", "1 day"), "host").count()
-    dated = counts.select(utc_day(F.col("window.start")), "host", "count").toDF("window_start", "host", "link_count")
-    return publish_batches(dated, feed, output, publish)
+    spans = _sightings(spark, feed).withColumn("span", F.window("seen_at", f"{2 * days - 1} days", f"{days} days"))
+    first_day = utc_day(F.col("span.start"))
+    age = F.datediff(utc_day(F.col("seen_at")), first_day)
+    aged = spans.select(first_day.alias("first_day"), "host", age.alias("age"))
+    in_windows = (F.count_if(F.col("age").between(start, start + days - 1)) for start in range(days))
+    counts = aged.groupBy("first_day", "host").agg(F.array(*in_windows).alias("counts"))
+    windows = counts.select("*", F.posexplode("counts")).select(F.date_add("first_day", "pos"), "host", "col")
+    return publish_batches(windows.where("col > 0").toDF("window_start", "host", "link_count"), feed, output, publish)

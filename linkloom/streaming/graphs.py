@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkloom.operators.domains import domains_in
+from linkloom.operators.domains import Domains, with_domains
 from linkloom.operators.page_links import judge_pages
 from linkloom.operators.pagerank import ITERATIONS, pagerank_fixed
 from linkloom.operators.records import parse_wat
 from linkloom.runtime import files
+from linkloom.runtime.scratch import cleaned_up
 from linkloom.sinks.tables import VersionedTable
-from linkloom.sources.archives import list_archives, scan_locations
+from linkloom.sources.archives import list_archives, scan_in_place
 from linkloom.sources.text import good_lines, parse_edge_lines
 from linkloom.streaming.feeds import Feed, is_due, publish_batches
 from linkloom.streaming.repeats import new_rows
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+_HIDDEN_NAME = r"(^|/)[._]|\._COPYING_(/|$)"
+_BATCHES_PER_LISTING = 100
 
 
 def page_graph_table(spark: SparkSession, output: str) -> VersionedTable:
@@ -32,34 +36,45 @@ def bad_archive_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/bad_archives", "archive_path string")
 
 
-def _empty_files(spark: SparkSession, feed: Feed) -> DataFrame:
-    """The delivered files for which the file source gives no row; hidden ones are still being written."""
-    delivered = list_archives(spark, feed.folder).where(~F.col("archive_path").rlike("(^|/)[._]"))
-    return delivered.where(F.col("file_bytes") == 0).select("archive_path")
+def _note_overlooked_files(spark: SparkSession, feed: Feed, output: str) -> Feed:
+    """List the files that Spark's file source passes over, empty or named with ``_`` or ``.``, as a feed of their own.
+
+    A file is listed again if its size has changed, in case it was still being written.
+    """
+    table = VersionedTable(spark, f"{output}/overlooked", compact_after=sys.maxsize)
+    with cleaned_up():
+        listed = list_archives(spark, feed.folder)
+        table.append_new(listed.where((F.col("file_bytes") == 0) | F.col("archive_path").rlike(_HIDDEN_NAME)))
+    return replace(feed, folder=f"{table.path}/data")
 
 
-def start_archive_page_graphs(spark: SparkSession, feed: Feed, output: str, domains: Sequence[str]) -> StreamingQuery:
+def start_archive_page_graphs(spark: SparkSession, feed: Feed, output: str, domains: Domains) -> StreamingQuery:
     """Append each page edge found in arriving archives to its domain's graph, once.
 
     Only the paths come from the file source; the tasks stream the archives themselves. Edges and
-    notices of damage travel in one stream, so that every archive is read once.
+    notices of damage travel in one stream, so that every archive is read once. Empty files and hidden
+    names are looked for at each start, and after every hundred batches.
     """
     relative = F.substr("path", F.lit(len(files.qualified(spark, feed.folder)) + 2))
-    arrived = feed.read(spark, _BINARY_FILES, "binaryFile").select(relative, "path").toDF("archive_path", "location")
-    judged = judge_pages(parse_wat(scan_locations(arrived)), domains)
+    overlooked = _note_overlooked_files(spark, feed, output).read(spark, "archive_path string")
+    arrived = overlooked.union(feed.read(spark, _BINARY_FILES, "binaryFile").select(relative))
+    judged = judge_pages(parse_wat(scan_in_place(arrived, feed.folder)), domains)
     bad_archive = F.when(F.col("archive_status") != "ok", F.col("archive_path"))
     findings = (
-        judged.select(bad_archive.alias("archive_path"), "src", "targets")
-        .withColumn("domain", F.explode_outer(domains_in(F.col("src"), domains)))
+        with_domains(judged.select(bad_archive.alias("archive_path"), "src", "targets"), "src", domains)
+        .withColumn("domain", F.explode_outer("domains"))
         .select("archive_path", "domain", "src", F.explode_outer("targets").alias("dst"))
         .where(F.col("archive_path").isNotNull() | (F.col("domain").isNotNull() & F.col("dst").isNotNull()))
     )
 
     def publish(new: DataFrame, batch_id: int) -> None:
         edges, bad = page_graph_table(new.sparkSession, output), bad_archive_table(new.sparkSession, output)
-        bad.append_new(new.select("archive_path").dropna().union(_empty_files(new.sparkSession, feed)))
+        if is_due(bad, batch_id):
+            bad.append(new.select("archive_path").dropna(), batch=batch_id)
         if is_due(edges, batch_id):
             edges.append(new.drop("archive_path").dropna(), batch=batch_id)
+        if (batch_id + 1) % _BATCHES_PER_LISTING == 0:
+            _note_overlooked_files(new.sparkSession, feed, output)
 
     return publish_batches(new_rows(findings), feed, output, publish)
 

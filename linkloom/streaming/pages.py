@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linkloom.operators.domains import Domains
 from linkloom.operators.fetches import current_fetches, newer_fetches
 from linkloom.operators.host_links import host_pairs, judge_hosts
 from linkloom.operators.page_links import judge_pages
@@ -61,7 +61,7 @@ def frontier_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/frontier", ["page"], schema)
 
 
-def start_crawl_frontier(spark: SparkSession, feed: Feed, output: str, domains: Sequence[str]) -> StreamingQuery:
+def start_crawl_frontier(spark: SparkSession, feed: Feed, output: str, domains: Domains) -> StreamingQuery:
     """Keep, for each linked page, when it was first linked and fetched, and whether it still waits.
 
     Links and fetches are both mentions of a page. Aggregating them keeps one row of state per page,

@@ -6,6 +6,10 @@ page, or a record that is delivered over and over, would swamp.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +28,11 @@ def new_rows(stream: DataFrame) -> DataFrame:
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """One row per ``key``. Unlike :func:`new_rows`, this keeps only keys as state and may feed an aggregate.
 
-    The copies from each input partition are thinned out separately before the survivors meet.
+    Each task first drops the copies within its own batches of rows, which needs neither state nor a shuffle.
     """
-    sliced = stream.withColumn("_slice", F.spark_partition_id())
-    return sliced.dropDuplicates([key, "_slice"]).drop("_slice").dropDuplicates([key])
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

@@ -1,5 +1,6 @@
 """Scratch tables, and stored tables that survive a stop at any moment."""
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,13 +18,28 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_are_cleaned_up(spark):
     with scratch.cleaned_up():
         stored = scratch.snapshot(spark.range(5), total=F.sum("id"))
         [path, *_] = stored.df.inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", tempfile.gettempdir())
     assert files.qualified(spark, path).startswith(files.qualified(spark, shared))
     assert (stored.rows, stored.metrics) == (5, {"total": 10})
     assert not files.exists(spark, path)
     assert kept.count() == 3
 
 
+def test_a_tidy_operator_leaves_only_what_its_result_reads(spark):
+    tables = [scratch.materialize(spark.range(3))]
+
+    @scratch.tidy
+    def doubled_twice(rows):
+        for _ in range(2):
+            tables.append(rows := scratch.materialize(rows.union(rows)))
+        return rows.where("id > 0")
+
+    with scratch.cleaned_up():
+        assert doubled_twice(tables[0]).count() == 8
+        assert [files.exists(spark, table.inputFiles()[0]) for table in tables] == [True, False, True]
+    assert not files.exists(spark, tables[2].inputFiles()[0])
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -71,3 +87,31 @@ def test_merges_insert_update_and_delete_through_compaction(spark, output):
         assert_rows(table.read(), expected.items())
         assert len(table.folders) <= 2
     assert_rows(table.read(frame(spark, [(2,), (2,), (3,)], "src long")), [(2, 5)])
+
+
+def test_a_deletion_outlasts_the_compaction_of_only_newer_folders(spark, output):
+    table = KeyedTable(spark, output, ["src"], compact_after=2)
+    for change in [(1, 1), (2, 1), (3, 1), (4, 1), (1, 0), (2, 9)]:
+        table.merge(frame(spark, [change]), delete_where=F.col("dst") == 0)
+    assert len(table.folders) == 2
+    assert_rows(table.read(), [(2, 9), (3, 1), (4, 1)])
+
+
+def test_appends_are_compacted_and_the_last_version_is_found(spark, output):
+    rows = [(["", "a"][no % 2], no) for no in range(10)]
+    for version, row in enumerate(rows):
+        table = VersionedTable(spark, output, partition_by=["part"], compact_after=3)
+        assert table.version == version
+        table.append(frame(spark, [row], "part string, no long"))
+    assert len(table.folders) == 2
+    assert_rows(table.read(), rows)
+
+
+def test_a_few_keys_are_read_without_scanning_the_table(spark, output):
+    table = KeyedTable(spark, output, ["src"])
+    table.merge(spark.range(600_000, numPartitions=1).selectExpr("id * 7919 % 600000 AS src"))
+    found = table.read(frame(spark, [(key,) for key in [*range(15), 599_999]], "src long"))
+    with sql_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert len(found.collect()) == 16
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "parquet" in scan.nodeName() and scan.metrics().apply("numOutputRows").value() < 60_000

@@ -102,8 +102,9 @@ def test_arriving_archives_add_each_edge_once_and_damage_is_reported(spark, repl
     # The cut and the empty archive are made up for the test.
     first = {"one two.gz": archive(wat_body(A + "p", ["/q"])), "empty.gz": b""}
     second = {"cut.gz": archive(wat_body(A + "p", ["/q", "/r\t"]), b"{}")[:-30]}
+    second["_hidden.gz"] = archive(wat_body(A + "p", ["/q", "/s"]))
     replay(graphs.start_archive_page_graphs, None, first, second, "edges", domains=["a.org"])
-    expected = [("a.org", "a.org/p", "a.org/q"), ("a.org", "a.org/p", "a.org/r\t")]
+    expected = [("a.org", "a.org/p", f"a.org/{name}") for name in ("q", "r\t", "s")]
     assert_rows(graphs.page_graph_table(spark, output).read(), expected)
     assert_rows(graphs.bad_archive_table(spark, output).read(), [("cut.gz",), ("empty.gz",)])
 
