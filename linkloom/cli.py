@@ -7,18 +7,19 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from linkloom.jobs import archives, edge_files, extract, models, rank, records, refresh
+from linkloom.jobs import archives, edge_files, extract, hosts, models, rank, records, refresh
 from linkloom.operators.page_links import ON_ERROR
 from linkloom.plans import catalog
 from linkloom.runtime import files
 from linkloom.runtime.session import get_session
 from linkloom.sinks.text import FORMATS
-from linkloom.sources.archives import Crawl
+from linkloom.sources.archives import Crawl, look_up_records
 from linkloom.streaming import backlinks, graphs, pages
 from linkloom.streaming import records as record_streams
 from linkloom.streaming.feeds import Feed
@@ -28,19 +29,29 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "list-records": archives.list_records,
     "count-range": archives.count_range,
     "audit-download": archives.audit_download,
+    "index-archives": archives.index_archives,
+    "look-up-records": look_up_records,
+    "export-archives": archives.export_domain_archives,
     "extract-pages": extract.extract_page_graphs,
     "extract-hosts": extract.extract_host_graph,
     "extract-ranges": extract.extract_in_ranges,
+    "extract-host-ranges": extract.extract_hosts_in_ranges,
     "check-records": records.check_records,
     "store-links": records.store_links,
+    "store-history": hosts.store_link_history,
+    "links-as-of": hosts.links_as_of,
     "merge-edges": edge_files.merge_edge_files,
     "route-edges": edge_files.route_edge_files,
     "export-graph": edge_files.export_indexed_graph,
+    "extend-graph": edge_files.extend_indexed_graph,
     "sample-graph": edge_files.sample_indexed_graph,
     "rank-edges": rank.rank_edge_file,
     "rank-graph": rank.rank_indexed_graph,
     "rank-pages": rank.rank_crawl_pages,
     "rank-hosts": rank.rank_crawl_hosts,
+    "rank-manifest-hosts": rank.rank_manifest_hosts,
+    "rank-domains": hosts.rank_registered_domains,
+    "rank-without-spam": hosts.rank_without_spam,
     "rank-resumably": rank.rank_resumably,
     "upsert-links": refresh.upsert_links,
     "refresh-ranks": refresh.refresh_rank_table,
@@ -70,7 +81,11 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "prefix": {"help": "folder to which the manifest's paths are relative"},
     "first": {"type": int, "help": "first manifest line, from 0"},
     "last": {"type": int, "help": "last manifest line, included"},
-    "domains": {"nargs": "+", "help": "domains whose internal graphs are wanted, in matching order"},
+    "domains": {"nargs": "+", "help": "the chosen domains in matching order, or @FILE with one per line"},
+    "endings": {"nargs": "*", "help": "two-label endings under which domains are registered"},
+    "urls": {"help": "the URLs to look up, in the column url"},
+    "history": {"help": "a stored link history"},
+    "moment": {"type": datetime.fromisoformat, "help": "a time such as 2025-04-01T00:00Z"},
     "on_error": {"choices": ON_ERROR, "help": "what a failing link costs"},
     "full_names": {"action": "store_true", "help": "label outputs by the whole domain"},
     "format": {"choices": FORMATS, "help": "format of the main output"},
@@ -78,7 +93,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "ranges": {"type": int, "help": "number of manifest ranges"},
     "edges": {"help": "text files of URL pairs"},
     "arcs": {"help": "the arcs of the graph"},
-    "index": {"help": "the names of the graph's vertices"},
+    "index": {"help": "the names of the graph's vertices, or the index of archives"},
     "records": {"help": "raw crawl records"},
     "pages": {"help": "fetched pages with their link lists"},
     "links": {"help": "sightings of links between hosts"},
@@ -126,7 +141,8 @@ def _returns_table(job: Callable[..., Any]) -> bool:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
-    parser = argparse.ArgumentParser(prog="linkloom", description="Extract, rank and analyse web link graphs.")
+    summary = "Extract, rank and analyse web link graphs."
+    parser = argparse.ArgumentParser(prog="linkloom", description=summary, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job).replace("``", "")

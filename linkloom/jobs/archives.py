@@ -1,12 +1,27 @@
-"""Looking into a downloaded crawl. These jobs only read, and return their findings as a DataFrame."""
+"""Looking into a downloaded crawl, indexing it, and copying parts of it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.jobs.extract import archive_counters, report_scan
 from linkloom.operators.audits import audit_archives, count_listed_records
-from linkloom.sources.archives import Crawl, list_archives, read_manifest, read_warc, scan_archives
+from linkloom.operators.domains import Domains, with_domains
+from linkloom.operators.records import parse_wat
+from linkloom.runtime import files
+from linkloom.runtime.reports import Report, write_report
+from linkloom.runtime.scratch import cleaned_up, snapshot
+from linkloom.sinks.archives import write_records
+from linkloom.sources.archives import (
+    Crawl,
+    index_records,
+    list_archives,
+    read_manifest,
+    read_warc,
+    scan_archives,
+    scan_crawl,
+)
 
 
 def list_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,3 +40,26 @@ def audit_download(spark: SparkSession, crawl: Crawl) -> DataFrame:
     """Check all files below the prefix against the manifest: missing, unlisted, twice-listed or damaged."""
     present = scan_archives(list_archives(spark, crawl.prefix), crawl.prefix)
     return audit_archives(read_manifest(spark, crawl), present)
+
+
+@cleaned_up()
+def index_archives(spark: SparkSession, folder: str, output: str) -> Report:
+    """Write the table ``index``, which gives the byte range of each record with a URL in the archives of a folder."""
+    files.require_new(spark, output)
+    index_records(spark, folder).write.parquet(f"{output}/index")
+    return write_report(spark, output, {"records": spark.read.parquet(f"{output}/index").count()})
+
+
+@cleaned_up()
+def export_domain_archives(spark: SparkSession, output: str, crawl: Crawl, domains: Domains) -> Report:
+    """Copy the link records of the chosen domains, unchanged, into new ``archives`` with their own ``manifest``."""
+    files.require_new(spark, output)
+    pages = with_domains(parse_wat(scan_crawl(spark, crawl, with_heads=True)).drop("links"), "page_url", domains)
+    is_wanted = F.array_size("domains") > 0
+    relevant = pages.where(is_wanted | F.col("archive_status").isNotNull())
+    record = F.concat("head", "payload").alias("record")
+    slim = relevant.select("archive_path", "archive_status", record)
+    digest = snapshot(slim, **archive_counters(), records=F.count("record"))
+    written = write_records(digest.df.select("record").dropna().hint("rebalance"), f"{output}/archives")
+    written.write.text(f"{output}/manifest")
+    return report_scan(digest, output)

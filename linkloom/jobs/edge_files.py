@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators.domains import domain_labels, route_by_domain, validate_labels
-from linkloom.operators.graph import encode_graph, sorted_edges
-from linkloom.operators.ordering import number_rows
+from linkloom.functions.text import WHITE_SPACE, escape_separators
+from linkloom.operators.domains import Domains, domain_labels, route_by_domain, validate_labels
+from linkloom.operators.graph import encode_graph, extend_index
+from linkloom.operators.ordering import sorted_and_numbered
 from linkloom.operators.sites import sample_sites
 from linkloom.runtime import files
 from linkloom.runtime.reports import Report, write_report
-from linkloom.runtime.scratch import cleaned_up
+from linkloom.runtime.scratch import cleaned_up, materialize
 from linkloom.sinks.text import write_edges, write_edges_by_domain, write_index
-from linkloom.sources.text import good_lines, parse_edge_lines, read_edges, read_lines
+from linkloom.sources.text import (
+    bad_lines,
+    good_lines,
+    parse_arc_lines,
+    parse_edge_lines,
+    parse_index_lines,
+    read_edges,
+    read_lines,
+)
 
 
 @cleaned_up()
@@ -26,13 +33,14 @@ def merge_edge_files(spark: SparkSession, edges: str, output: str) -> Report:
     merged = lines.groupBy("src", "dst").agg(
         F.count("*").alias("line_count"), F.count_distinct("file_name").alias("file_count")
     )
-    numbered = number_rows(merged, ["src", "dst"], "line_pos")
-    numbered.write.parquet(f"{output}/provenance")
-    return write_report(spark, output, {"edges": write_edges(sorted_edges(numbered), f"{output}/edges")})
+    with sorted_and_numbered(merged, ["src", "dst"], "line_pos") as numbered:
+        numbered.write.parquet(f"{output}/provenance")
+        return write_report(spark, output, {"edges": write_edges(numbered, f"{output}/edges")})
 
 
+@cleaned_up()
 def route_edge_files(
-    spark: SparkSession, edges: str, output: str, domains: Sequence[str], full_names: bool = False
+    spark: SparkSession, edges: str, output: str, domains: Domains, full_names: bool = False
 ) -> Report:
     """Split edge files into ``edges/label=<label>``, one distinct list per domain that a source contains."""
     validate_labels(domains, full_names)
@@ -41,6 +49,20 @@ def route_edge_files(
     return write_report(spark, output, {"edges": write_edges_by_domain(routed.distinct(), f"{output}/edges")})
 
 
+def load_indexed_graph(
+    spark: SparkSession, arcs: str, index: str, quarantine: str, strict: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The arcs and entries of a graph's text files. Bad lines go to ``quarantine``, or with ``strict`` raise."""
+    arc_lines = parse_arc_lines(read_lines(spark, arcs), strict)
+    index_lines = parse_index_lines(read_lines(spark, index), strict)
+    bad_arcs, bad_entries = (
+        bad_lines(lines).select(F.lit(kind).alias("input"), "file_name", "line_text")
+        for kind, lines in (("arcs", arc_lines), ("index", index_lines))
+    )
+    bad_arcs.union(bad_entries).write.parquet(quarantine)
+    return good_lines(arc_lines, "src", "dst"), good_lines(index_lines, "id", "name")
+
+
 def _write_indexed_graph(arcs: DataFrame, index: DataFrame, output: str) -> Report:
     report = {"index_entries": write_index(index, f"{output}/index"), "arcs": write_edges(arcs, f"{output}/arcs")}
     return write_report(arcs.sparkSession, output, report)
@@ -53,6 +75,22 @@ def export_indexed_graph(spark: SparkSession, edges: str, output: str) -> Report
     return _write_indexed_graph(*encode_graph(read_edges(spark, edges)), output)
 
 
+@cleaned_up()
+def extend_indexed_graph(spark: SparkSession, arcs: str, index: str, links: DataFrame, output: str) -> Report:
+    """Write a graph's ``arcs`` and ``index`` with new links added and every old id kept, so stored ranks still join.
+
+    White space in names is percent-encoded. The table ``links`` gives each distinct link's ids and whether
+    it was new, and bad lines of the old files go to ``quarantine``.
+    """
+    files.require_new(spark, output)
+    old_arcs, old_index = map(materialize, load_indexed_graph(spark, arcs, index, f"{output}/quarantine"))
+    named = links.select(*(escape_separators(F.col(end), WHITE_SPACE).alias(end) for end in ("src", "dst")))
+    encoded, new_entries = extend_index(old_arcs, old_index, named)
+    encoded.withColumnsRenamed({"src": "src_host", "dst": "dst_host"}).write.parquet(f"{output}/links")
+    new_arcs = spark.read.parquet(f"{output}/links").where("is_new").select("src_id", "dst_id")
+    return _write_indexed_graph(old_arcs.union(new_arcs), old_index.unionByName(new_entries), output)
+
+
 def sample_indexed_graph(arcs: DataFrame, index: DataFrame, output: str, share: float = 0.25) -> Report:
     """Write a repeatable sample of whole sites as ``arcs`` and ``index`` files, for trial runs."""
     files.require_new(arcs.sparkSession, output)

@@ -6,14 +6,15 @@ which edges, counters and the list of bad archives are all derived.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import escape_separators
 from linkloom.operators.counters import exceptions, records_in
-from linkloom.operators.domains import domain_labels, route_by_domain, validate_labels
+from linkloom.operators.domains import Domains, domain_labels, fingerprint, route_by_domain, validate_labels
 from linkloom.operators.graph import edge_counts, sorted_edges
 from linkloom.operators.host_links import judge_hosts
 from linkloom.operators.page_links import judge_pages
@@ -27,17 +28,31 @@ from linkloom.sources.archives import Crawl, read_manifest, scan_archives, scan_
 
 
 class CountedEdges(MergedTable):
-    """The table that :func:`extract_in_ranges` keeps: each edge's links, and the first range with one."""
+    """The table that extraction in ranges keeps: each edge's links, and the first range with one.
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        schema = "label string, src string, dst string, link_count long, first_range int"
-        super().__init__(spark, f"{output}/edges", ["label", "src", "dst"], schema)
+    Page edges are ``labelled`` by their domain; host edges are not.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, labelled: bool = True) -> None:
+        keys = ["label", "src", "dst"] if labelled else ["src", "dst"]
+        schema = "".join(f"{key} string, " for key in keys) + "link_count long, first_range int"
+        super().__init__(spark, f"{output}/edges", keys, schema)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         totals = [F.sum("link_count").alias("link_count"), F.min("first_range").alias("first_range")]
         return rows.groupBy(*self.keys).agg(*totals)
 
 
+def archive_counters() -> dict[str, Column]:
+    """Aggregates over the closing rows of a scan."""
+    status = F.col("archive_status")
+    return {
+        "archives": F.count(status),
+        "missing_archives": F.count_if(status == "missing"),
+        "damaged_archives": F.count_if(status == "damaged"),
+    }
+
+
 def _digest(judged: DataFrame, level: str, src: str, targets: str) -> Snapshot:
     status = F.col("archive_status")
     slim = judged.select(
@@ -48,31 +63,34 @@ def _digest(judged: DataFrame, level: str, src: str, targets: str) -> Snapshot:
         F.when(F.array_size(targets) > 0, F.col(src)).alias("src"),
         F.col(targets).alias("targets"),
     )
-    counters = {
-        "archives": F.count(status),
-        "missing_archives": F.count_if(status == "missing"),
-        "damaged_archives": F.count_if(status == "damaged"),
-        "records_in": records_in(),
-        f"{level}_exceptions": exceptions(level),
-    }
-    return snapshot(slim, **counters)
+    return snapshot(slim, **archive_counters(), records_in=records_in(), **{f"{level}_exceptions": exceptions(level)})
 
 
-def digest_pages(scan: DataFrame, domains: Sequence[str], on_error: str = "abort_page") -> Snapshot:
+def digest_pages(scan: DataFrame, domains: Domains, on_error: str = "abort_page") -> Snapshot:
     """The page links of an archive scan, with the scan's counters as metrics."""
     return _digest(judge_pages(parse_wat(scan), domains, on_error), "page", "src", "targets")
 
 
+def digest_hosts(scan: DataFrame, on_error: str = "abort_page") -> Snapshot:
+    """The links between sites of an archive scan, with the scan's counters as metrics."""
+    return _digest(judge_hosts(parse_wat(scan), on_error), "host", "host", "target_hosts")
+
+
 def _escaped_links(rows: DataFrame) -> DataFrame:
     links = rows.withColumn("dst", F.explode("targets")).drop("targets")
     return links.withColumns({end: escape_separators(F.col(end)) for end in ("src", "dst")})
 
 
-def labelled_links(digest: Snapshot, domains: Sequence[str], full_names: bool = False) -> DataFrame:
+def labelled_links(digest: Snapshot, domains: Domains, full_names: bool = False) -> DataFrame:
     """``(label, src, dst)`` for every link of a page digest, spelled as in text outputs."""
     return _escaped_links(domain_labels(route_by_domain(digest.df.select("src", "targets"), domains), full_names))
 
 
+def site_links(digest: Snapshot) -> DataFrame:
+    """``(src, dst)`` for every link of a host digest, spelled as in text outputs."""
+    return _escaped_links(digest.df.select("src", "targets"))
+
+
 def _bad_archives(digest: Snapshot) -> DataFrame:
     return digest.df.where(F.col("archive_status") != "ok").select("archive_path", "archive_status")
 
@@ -88,7 +106,7 @@ def extract_page_graphs(
     spark: SparkSession,
     output: str,
     crawl: Crawl,
-    domains: Sequence[str],
+    domains: Domains,
     on_error: str = "abort_page",
     full_names: bool = False,
     format: str = "text",
@@ -114,45 +132,35 @@ def extract_host_graph(
 ) -> Report:
     """Write the distinct links between different sites to ``edges``."""
     files.require_new(spark, output)
-    digest = _digest(judge_hosts(parse_wat(scan_crawl(spark, crawl)), on_error), "host", "host", "target_hosts")
-    edges = _escaped_links(digest.df.select("src", "targets")).distinct()
+    digest = digest_hosts(scan_crawl(spark, crawl), on_error)
+    edges = site_links(digest).distinct()
     write_edges(sorted_edges(edges) if sort else edges, f"{output}/edges", format)
     return report_scan(digest, output)
 
 
-@cleaned_up()
-def extract_in_ranges(
-    spark: SparkSession,
+def _count_in_ranges(
+    table: CountedEdges,
     output: str,
     crawl: Crawl,
-    domains: Sequence[str],
-    ranges: int = 4,
-    *,
-    before_publish: Callable[[int], None] | None = None,
+    plan: dict[str, Any],
+    extract: Callable[[DataFrame], tuple[Snapshot, DataFrame]],
+    before_publish: Callable[[int], None] | None,
 ) -> Report:
-    """Count page links range by range into the table ``edges``, going on where an earlier run stopped.
-
-    The manifest lines are split evenly, and a path listed twice belongs to its first line. A range's
-    edges and the record that it is finished are published together, so no stop loses or repeats any.
-    ``before_publish`` is called with a range's number once its edges are written; raising vetoes it.
-    Missing and damaged archives, if any, go to the table ``bad_archives``.
-    """
-    validate_labels(domains)
+    """Merge into ``table`` the links that ``extract`` finds in the scan of each unfinished range."""
+    spark, ranges = table.spark, plan["ranges"]
     if ranges < 1:
         raise ValueError("at least one range is needed")
     lines = snapshot(read_manifest(spark, crawl), checksum=F.bit_xor(F.xxhash64("line_pos", "archive_path")))
-    plan = {"manifest": lines.metrics["checksum"], "ranges": ranges, "domains": list(domains)}
-    table, bad = CountedEdges(spark, output), VersionedTable(spark, f"{output}/bad_archives")
+    plan, bad = plan | {"manifest": lines.metrics["checksum"]}, VersionedTable(spark, f"{output}/bad_archives")
     if table.progress.get("plan", plan) != plan:
-        raise ValueError(f"{output} was begun with another manifest, domain list or number of ranges")
+        raise ValueError(f"{output} was begun with another manifest or other options")
 
     range_no = F.floor(ranges * (F.min("line_pos") - crawl.first) / max(lines.rows, 1))
     archives = lines.df.groupBy("archive_path").agg(range_no.alias("range_no"))
     for number in range(table.progress.get("finished_ranges", 0), ranges):
         with cleaned_up():
-            digest = digest_pages(scan_archives(archives.where(F.col("range_no") == number), crawl.prefix), domains)
-            counted = edge_counts(labelled_links(digest, domains), "link_count", ["label"])
-            counted = counted.withColumn("first_range", F.lit(number))
+            digest, links = extract(scan_archives(archives.where(F.col("range_no") == number), crawl.prefix))
+            counted = edge_counts(links, "link_count", table.keys[:-2]).withColumn("first_range", F.lit(number))
             folders = table.stage_merge(counted)
             if digest.metrics["missing_archives"] or digest.metrics["damaged_archives"]:
                 bad.append_new(_bad_archives(digest))
@@ -162,3 +170,55 @@ def extract_in_ranges(
         counters = {name: so_far.get(name, 0) + count for name, count in digest.metrics.items()}
         table.publish(folders, counted.schema, plan=plan, finished_ranges=number + 1, counters=counters)
     return table.progress["counters"]
+
+
+@cleaned_up()
+def extract_in_ranges(
+    spark: SparkSession,
+    output: str,
+    crawl: Crawl,
+    domains: Domains,
+    ranges: int = 4,
+    on_error: str = "abort_page",
+    full_names: bool = False,
+    *,
+    before_publish: Callable[[int], None] | None = None,
+) -> Report:
+    """Count page links range by range into the table ``edges``, going on where an earlier run stopped.
+
+    The manifest lines are split evenly, and a path listed twice belongs to its first line. A range's
+    edges and the record that it is finished are published together, so no stop loses or repeats any.
+    ``before_publish`` is called with a range's number once its edges are written; raising vetoes it.
+    Missing and damaged archives, if any, go to the table ``bad_archives``.
+    """
+
+    def extract(scan: DataFrame) -> tuple[Snapshot, DataFrame]:
+        digest = digest_pages(scan, domains, on_error)
+        return digest, labelled_links(digest, domains, full_names)
+
+    validate_labels(domains, full_names)
+    plan = {"ranges": ranges, "domains": fingerprint(domains), "on_error": on_error, "full_names": full_names}
+    return _count_in_ranges(CountedEdges(spark, output), output, crawl, plan, extract, before_publish)
+
+
+@cleaned_up()
+def extract_hosts_in_ranges(
+    spark: SparkSession,
+    output: str,
+    crawl: Crawl,
+    ranges: int = 4,
+    on_error: str = "abort_page",
+    *,
+    before_publish: Callable[[int], None] | None = None,
+) -> Report:
+    """Count links between sites range by range into the table ``edges``, going on where an earlier run stopped.
+
+    Ranges, stops and bad archives are handled as for page links.
+    """
+
+    def extract(scan: DataFrame) -> tuple[Snapshot, DataFrame]:
+        digest = digest_hosts(scan, on_error)
+        return digest, site_links(digest)
+
+    plan = {"ranges": ranges, "on_error": on_error}
+    return _count_in_ranges(CountedEdges(spark, output, labelled=False), output, crawl, plan, extract, before_publish)

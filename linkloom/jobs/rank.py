@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.jobs.extract import digest_pages, labelled_links, report_scan
+from linkloom.jobs.edge_files import load_indexed_graph
+from linkloom.jobs.extract import digest_hosts, digest_pages, labelled_links, report_scan, site_links
 from linkloom.operators.counters import exceptions, records_in
-from linkloom.operators.domains import validate_labels
+from linkloom.operators.domains import Domains, validate_labels
 from linkloom.operators.graph import edge_counts
 from linkloom.operators.host_links import host_pairs, judge_hosts
-from linkloom.operators.ordering import rank_order, with_places
+from linkloom.operators.ordering import rank_order, sorted_and_numbered
 from linkloom.operators.pagerank import (
     ITERATIONS,
     RESET,
@@ -34,7 +35,7 @@ from linkloom.runtime.scratch import cleaned_up, snapshot
 from linkloom.sinks.tables import VersionedTable
 from linkloom.sinks.text import write_ranks
 from linkloom.sources.archives import Crawl, scan_crawl
-from linkloom.sources.text import bad_lines, good_lines, parse_arc_lines, parse_index_lines, read_edges, read_lines
+from linkloom.sources.text import read_edges
 
 
 @cleaned_up()
@@ -70,16 +71,8 @@ def rank_indexed_graph(
     """
     check_parameters(reset, tolerance)
     files.require_new(spark, output)
-    arc_lines = parse_arc_lines(read_lines(spark, arcs), strict)
-    index_lines = parse_index_lines(read_lines(spark, index), strict)
-    bad_arcs, bad_entries = (
-        bad_lines(lines).select(F.lit(kind).alias("input"), "file_name", "line_text")
-        for kind, lines in (("arcs", arc_lines), ("index", index_lines))
-    )
-    bad_arcs.union(bad_entries).write.parquet(f"{output}/quarantine")
-
-    ranks = pagerank_converged(good_lines(arc_lines, "src", "dst"), tolerance, reset)
-    named = label_ranks(ranks, good_lines(index_lines, "id", "name"))
+    graph, names = load_indexed_graph(spark, arcs, index, f"{output}/quarantine", strict)
+    named = label_ranks(pagerank_converged(graph, tolerance, reset), names)
     report = {
         "ranked": write_ranks(named, f"{output}/ranks", "name", format),
         "bad_lines": spark.read.parquet(f"{output}/quarantine").count(),
@@ -87,10 +80,12 @@ def rank_indexed_graph(
     return write_report(spark, output, report)
 
 
-def _write_ranking(ranks: DataFrame, output: str, key: str, by: Sequence[str] = ()) -> None:
-    named = ranks.withColumnRenamed("id", key)
-    write_ranks(named.orderBy(*by, *rank_order(key)), f"{output}/ranks", key, by=by)
-    with_places(named, key, by).write.parquet(f"{output}/places")
+def write_ranking(ranks: DataFrame, output: str, key: str, by: Sequence[str] = ()) -> int:
+    """Write ``ranks`` as text in place order and as the table ``places``; returns the number of rows."""
+    with sorted_and_numbered(ranks.withColumnRenamed("id", key), rank_order(key), "place", by, start=1) as placed:
+        placed.write.parquet(f"{output}/places")
+        # A partitioned writer sorts by its partition columns alone unless the rows are known to be in order.
+        return write_ranks(placed.sortWithinPartitions(*by, "place") if by else placed, f"{output}/ranks", key, by=by)
 
 
 @cleaned_up()
@@ -98,7 +93,7 @@ def rank_crawl_pages(
     spark: SparkSession,
     output: str,
     crawl: Crawl,
-    domains: Sequence[str],
+    domains: Domains,
     iterations: int = ITERATIONS,
     tolerance: float | None = None,
     on_error: str = "abort_page",
@@ -117,7 +112,22 @@ def rank_crawl_pages(
         ranks = pagerank_fixed(edges, iterations, by=by)
     else:
         ranks = pagerank_converged(edges, tolerance, by=by)
-    _write_ranking(ranks, output, "page", by)
+    write_ranking(ranks, output, "page", by)
+    return report_scan(digest, output)
+
+
+@cleaned_up()
+def rank_manifest_hosts(
+    spark: SparkSession, output: str, crawl: Crawl, tolerance: float = TOLERANCE, on_error: str = "abort_page"
+) -> Report:
+    """Rank all hosts to a tolerance straight from the archives.
+
+    Writes ``ranks`` in place order, and the same as the table ``places``.
+    """
+    check_parameters(tolerance=tolerance)
+    files.require_new(spark, output)
+    digest = digest_hosts(scan_crawl(spark, crawl), on_error)
+    write_ranking(pagerank_converged(site_links(digest).distinct(), tolerance), output, "host")
     return report_scan(digest, output)
 
 
@@ -141,7 +151,7 @@ def rank_crawl_hosts(
     )
     edges = host_pairs(digest.df).distinct()
     ranks = pagerank_converged(edges, tolerance) if iterations is None else pagerank_fixed(edges, iterations)
-    _write_ranking(ranks, output, "host")
+    write_ranking(ranks, output, "host")
     return write_report(records.sparkSession, output, digest.metrics)
 
 

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.dates import SECONDS_PER_DAY
 from linkloom.functions.urls import page_key
+from linkloom.operators.domains import Domains
+from linkloom.operators.host_links import judge_hosts
 from linkloom.operators.ordering import first_per_group, number_rows, with_places
 from linkloom.operators.page_links import judge_pages, page_graph
 from linkloom.operators.pagerank import pagerank_converged
 from linkloom.operators.records import is_anchor
 from linkloom.operators.skew import HotKeys, spread_join
-from linkloom.runtime.scratch import materialize
+from linkloom.runtime.scratch import materialize, tidy
 
 
 def current_fetches(fetches: DataFrame, key: str) -> DataFrame:
@@ -30,7 +30,7 @@ def newer_fetches(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame
     return incoming.join(known, key, "left").where(supersedes).drop("_stored")
 
 
-def broken_links(pages: DataFrame, domains: Sequence[str]) -> DataFrame:
+def broken_links(pages: DataFrame, domains: Domains) -> DataFrame:
     """Links of current fetches whose target's current fetch has an HTTP status of 400 or more."""
     fetches = judge_pages(pages, domains).where(F.col("src").isNotNull())
     slim = fetches.select("src", "record_id", "fetched_at", "http_status", F.array_distinct("targets").alias("targets"))
@@ -42,7 +42,7 @@ def broken_links(pages: DataFrame, domains: Sequence[str]) -> DataFrame:
     return spread_join(links, failed, ["dst"]).select("src", "dst", "http_status", "checked_at")
 
 
-def link_churn(pages: DataFrame, domains: Sequence[str]) -> DataFrame:
+def link_churn(pages: DataFrame, domains: Domains) -> DataFrame:
     """Targets ``added``, ``removed`` and ``kept`` by each page that is in a crawl and in the one before.
 
     Every link is counted under its own crawl and, as the earlier state, under the next one. A null
@@ -101,7 +101,29 @@ def change_rates(pages: DataFrame) -> DataFrame:
     )
 
 
-def crawl_frontier(pages: DataFrame, domains: Sequence[str]) -> DataFrame:
+@tidy
+def link_periods(pages: DataFrame) -> DataFrame:
+    """``(page, dst_host, valid_from, valid_to, fetch_count)`` for each run of a page's fetches that link to a site.
+
+    Only dated fetches with status 200 count, and of those at one moment the greatest ``record_id``. A period
+    ends with the next fetch, if there is one. Within a run, visits and sightings count up together.
+    """
+    fetches = judge_hosts(pages.where(F.col("http_status") == 200)).select(
+        page_key(F.col("page_url")).alias("page"), "fetched_at", "record_id", "target_hosts"
+    )
+    moment = ["page", "fetched_at"]
+    moments = first_per_group(fetches.dropna(subset=moment), moment, [F.desc("record_id")])
+    visits = materialize(number_rows(materialize(moments), ["fetched_at"], "visit", by=["page"]))
+    links = visits.select("page", F.explode(F.array_distinct("target_hosts")).alias("dst_host"), "visit", "fetched_at")
+    sightings = number_rows(links, ["visit"], "sighting", by=["page", "dst_host"])
+    runs = sightings.groupBy("page", "dst_host", F.col("visit") - F.col("sighting")).agg(
+        F.min("fetched_at").alias("valid_from"), (F.max("visit") + 1).alias("visit"), F.count("*").alias("fetch_count")
+    )
+    ended = runs.join(visits.select("page", "visit", F.col("fetched_at").alias("valid_to")), ["page", "visit"], "left")
+    return ended.select("page", "dst_host", "valid_from", "valid_to", "fetch_count")
+
+
+def crawl_frontier(pages: DataFrame, domains: Domains) -> DataFrame:
     """Each domain's linked but never fetched pages, with rank, linking pages and place."""
     edges = materialize(page_graph(pages, domains))
     linking = edges.groupBy("domain", F.col("dst").alias("id")).agg(F.count("*").alias("linking_pages"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.ordering import number_rows
 from linkloom.operators.skew import attach_ends
-from linkloom.runtime.scratch import snapshot
+from linkloom.runtime.scratch import materialize, snapshot
 
 
 def distinct_edges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -151,6 +151,26 @@ def encode_graph(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return arcs.toDF("src", "dst"), index
 
 
+def extend_index(arcs: DataFrame, index: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Number named ``edges`` to fit an existing graph: ``(src, dst, src_id, dst_id, is_new)``, and the new entries.
+
+    A known name keeps the least of its ids. The others follow the greatest id in use, in name order.
+    """
+    named = snapshot(distinct_edges(edges))
+    known = materialize(index.groupBy("name").agg(F.min("id").alias("id")))
+    greatest = index.select("id").union(arcs.select(F.greatest("src", "dst"))).agg(F.max("id")).first()[0]
+    numbered = number_rows(vertices(named.df).toDF("name").join(known, "name", "anti"), ["name"], "id", start=1)
+    following = F.try_add("id", F.lit(-1 if greatest is None else greatest))
+    ids = snapshot(numbered.withColumn("id", following), ids=F.count("id"))
+    if ids.metrics["ids"] < ids.rows:
+        raise OverflowError("the new ids would pass 64 bits")
+
+    encoded = attach_ends(named, known.union(ids.df).toDF("id", "no")).select("src", "dst", "src_no", "dst_no")
+    old = distinct_edges(arcs).toDF("src_id", "dst_id").withColumn("is_new", F.lit(False))
+    marked = encoded.toDF("src", "dst", "src_id", "dst_id").join(old, ["src_id", "dst_id"], "left").fillna(True)
+    return marked.select("src", "dst", "src_id", "dst_id", "is_new"), ids.df
+
+
 def decode_graph(arcs: DataFrame, index: DataFrame) -> DataFrame:
     """``(src_id, dst_id, src, dst)``: numeric arcs with the names that the index gives their ends."""
     named = attach_ends(arcs, index.select("id", "name"))

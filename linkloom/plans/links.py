@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.jobs import hosts as host_jobs
 from linkloom.jobs import records as record_jobs
 from linkloom.jobs import refresh
 from linkloom.operators import counters, fetches, host_links, page_links, records
 from linkloom.runtime.scratch import new_path
 from linkloom.sources.tables import read_domains, read_fetches, read_table
+from linkloom.sources.text import good_lines, parse_index_lines
 
 
 def parse_wat_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -66,6 +68,13 @@ def page_graph_skip_bad_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_links.lenient_edge_counts(read_fetches(spark, data_dir), read_domains(spark, data_dir))
 
 
+def domain_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which names of the host index match fetched pages, which lose them to earlier names, and each one's edges."""
+    entries = good_lines(parse_index_lines(read_table(spark, data_dir, "index_lines")), "name", "line_id")
+    names = entries.toDF("domain", "domain_no").where(F.col("domain") != "")
+    return page_links.domain_coverage(read_fetches(spark, data_dir), names)
+
+
 def host_edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and on how many fetches, each site links to each other site."""
     return host_links.host_edge_counts(read_fetches(spark, data_dir))
@@ -92,6 +101,13 @@ def page_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.change_rates(read_fetches(spark, data_dir))
 
 
+def backlink_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """When each page began and ceased to link to each other site."""
+    output = output or new_path(spark)
+    host_jobs.store_link_history(read_fetches(spark, data_dir), output)
+    return spark.read.parquet(f"{output}/history")
+
+
 def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current internal links whose target answered with an error when last fetched."""
     return fetches.broken_links(read_fetches(spark, data_dir), read_domains(spark, data_dir))

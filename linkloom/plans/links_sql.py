@@ -1,5 +1,7 @@
 """The results of :mod:`linkloom.plans.links` in DuckDB SQL."""
 
+from linkloom.plans.lines_sql import PARSED_INDEX_LINES
+
 _LINKS_PATH = '$.Envelope."Payload-Metadata"."HTTP-Response-Metadata"."HTML-Metadata".Links'
 _URL_PATH = '$.Envelope."WARC-Header-Metadata"."WARC-Target-URI"'
 
@@ -164,15 +166,32 @@ FROM ({cross_site_links(FETCHED_PAGES)}) GROUP BY src, dst
 """
 
 SITEWIDE_LINKS = f"""
-WITH hosts AS (
+WITH keyed AS (SELECT * FROM wat_pages JOIN ({PAGE_KEYS}) USING (record_id) WHERE page_key IS NOT NULL),
+sizes AS (
     SELECT regexp_extract(regexp_replace(page_url, '^https?://', ''), '^[^?#/]*') AS src,
-           count(DISTINCT page_url) AS host_pages
-    FROM wat_pages WHERE links IS NOT NULL AND length(page_url) >= 8 GROUP BY src HAVING host_pages >= 5)
-SELECT src, dst, count(DISTINCT page_url) AS linking_pages, host_pages, linking_pages / host_pages AS page_share
-FROM ({cross_site_links(FETCHED_PAGES)}) JOIN wat_pages USING (record_id) JOIN hosts USING (src)
+           count(DISTINCT page_key) AS host_pages
+    FROM keyed WHERE links IS NOT NULL AND length(page_url) >= 8 GROUP BY src)
+SELECT src, dst, count(DISTINCT page_key) AS linking_pages, host_pages, linking_pages / host_pages AS page_share
+FROM ({cross_site_links(FETCHED_PAGES)}) JOIN keyed USING (record_id) JOIN sizes USING (src)
 GROUP BY src, dst, host_pages HAVING page_share >= 0.5
 """
 
+LINK_PERIODS = f"""
+WITH fetches AS (
+    SELECT record_id, page_key AS page, fetched_at FROM wat_pages JOIN ({PAGE_KEYS}) USING (record_id)
+    WHERE http_status = 200 AND fetched_at IS NOT NULL AND page IS NOT NULL
+    QUALIFY record_id = max(record_id) OVER (PARTITION BY page, fetched_at)),
+visits AS (
+    SELECT *, row_number() OVER own AS visit, lead(fetched_at) OVER own AS next_at
+    FROM fetches WINDOW own AS (PARTITION BY page ORDER BY fetched_at)),
+runs AS (
+    SELECT *, visit - row_number() OVER (PARTITION BY page, dst ORDER BY visit) AS run
+    FROM visits JOIN (SELECT DISTINCT record_id, dst FROM ({cross_site_links(FETCHED_PAGES)})) USING (record_id))
+SELECT page, dst AS dst_host, min(fetched_at) AS valid_from, arg_max_null(next_at, visit) AS valid_to,
+       count(*) AS fetch_count
+FROM runs GROUP BY page, dst, run
+"""
+
 ANCHOR_TEXTS = rf"""
 WITH texts AS (
     SELECT src, dst AS host, translate(trim(regexp_replace(link.text, '[ \t-\r]+', ' ', 'g'), ' '),
@@ -219,3 +238,16 @@ CURRENT_LINKS = f"""
 SELECT DISTINCT src, dst, record_id, fetched_at
 FROM ({newest_rows(f"{KEYED_FETCHES} WHERE status = 'ok'", "page_key")}) JOIN ({KEPT_LINKS}) USING (record_id)
 """
+
+DOMAIN_COVERAGE = f"""
+WITH crawl_domains AS MATERIALIZED (
+    SELECT name AS domain_name, min(line_id) AS domain_no FROM ({PARSED_INDEX_LINES}) WHERE name <> '' GROUP BY name),
+matched AS (SELECT domain_name AS domain, count(*) AS n FROM crawl_domains JOIN wat_pages
+            ON contains(page_url, domain_name) GROUP BY ALL),
+claimed AS (SELECT domain, count(*) AS n FROM ({PAGE_KEYS}) GROUP BY ALL),
+linked AS (SELECT domain, count(*) AS n FROM ({DOMAIN_EDGES}) GROUP BY ALL)
+SELECT domain, coalesce(matched.n, 0) AS matched_fetches, coalesce(claimed.n, 0) AS claimed_fetches,
+       coalesce(linked.n, 0) AS edge_count
+FROM (SELECT domain_name AS domain FROM crawl_domains)
+LEFT JOIN matched USING (domain) LEFT JOIN claimed USING (domain) LEFT JOIN linked USING (domain)
+"""

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.jobs import hosts as host_jobs
 from linkloom.jobs import rank as rank_jobs
 from linkloom.jobs import refresh
 from linkloom.operators import exact_ranks, fetches, pagerank, rank_studies, rank_variants, sites
 from linkloom.operators.backlinks import split_latest_month
-from linkloom.operators.domains import domains_in
+from linkloom.operators.domains import domain_names, with_domains
 from linkloom.operators.graph import simple_edges
 from linkloom.operators.ordering import top_ranked
 from linkloom.operators.page_links import page_graph
@@ -105,8 +106,8 @@ def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_personalized_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole page graph ranked as seen from each chosen domain."""
     (arcs, index), domains = read_indexed_graph(spark, data_dir), read_domains(spark, data_dir)
-    seeds = index.select("page_id", domains_in(F.col("page_name"), domains)).toDF("id", "topics")
-    return rank_variants.personalized_ranks(arcs, seeds, domains).withColumnRenamed("topic", "domain")
+    seeds = with_domains(index, "page_name", domains).select("page_id", "domains").toDF("id", "topics")
+    return rank_variants.personalized_ranks(arcs, seeds, domain_names(domains)).withColumnRenamed("topic", "domain")
 
 
 def host_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +135,20 @@ def rank_crawl_hosts(spark: SparkSession, data_dir: str, output: str | None = No
     return spark.read.parquet(f"{output}/places")
 
 
+def rank_registered_domains(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """All registered domains in rank order, with subdomains and spellings of hosts folded into them."""
+    output = output or new_path(spark)
+    host_jobs.rank_registered_domains(read_host_links(spark, data_dir), output)
+    return spark.read.parquet(f"{output}/places")
+
+
+def rank_without_spam(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Host ranks before and after discounting the links of likely spam, and the places that each host loses."""
+    output = output or new_path(spark)
+    host_jobs.rank_without_spam(read_host_links(spark, data_dir), read_table(spark, data_dir, "host_labels"), output)
+    return spark.read.parquet(f"{output}/places")
+
+
 def rank_with_resume(spark: SparkSession, data_dir: str, output: str | None = None, pause_after: int = 5) -> DataFrame:
     """Host ranks weighted by link count, in two runs of which the second knows only the saved state."""
     output = output or new_path(spark)

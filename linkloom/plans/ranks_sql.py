@@ -90,11 +90,13 @@ WHERE giver IS NOT NULL GROUP BY giver
 
 SPLIT_RANKS = rf"""
 WITH names AS (
-    SELECT page_id, translate(page_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS name
+    SELECT *, translate(split_part(page_name, '/', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+              || regexp_extract(page_name, '(?s)/.*') AS name
     FROM page_index)
 SELECT regexp_replace(regexp_replace(name, '^www\.|/index\.(html?|php)$', '', 'g'), '^([^/]*):(80|443)(/|$)', '\1\3')
            AS canonical_name,
-       count(*) AS variants, min(page_id) AS first_page_id, sum(rank) AS total_rank, max(rank) AS max_rank
+       count(DISTINCT page_name) AS variants, min(page_id) AS first_page_id,
+       sum(rank) AS total_rank, max(rank) AS max_rank
 FROM names JOIN ({FIXED_RANKS}) ON page_id = id GROUP BY canonical_name HAVING variants > 1
 """
 
@@ -198,3 +200,21 @@ OLD_AND_NEW_RANKS = f"""
 SELECT id AS host, max(rank) FILTER (g = 'old') AS old_rank, max(rank) FILTER (g = 'new') AS new_rank
 FROM ({converged_ranks(_OLD_AND_NEW_EDGES, "age", tolerance=1e-13)}) GROUP BY id
 """
+
+REGISTERED_DOMAIN_RANKS = rf"""
+WITH cleaned AS (
+    SELECT DISTINCT name, regexp_replace(translate(regexp_replace(name, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'),
+                          'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ':[0-9]+$', '') AS host
+    FROM (SELECT unnest([src_host, dst_host]) AS name FROM host_links)),
+hosts AS (
+    SELECT *, regexp_extract(host, '(?:^|\.)([^.]+\.(?:co\.uk|co\.jp|com\.au|[^.]+))$', 1) AS domain FROM cleaned
+    WHERE regexp_full_match(host, '[^. \t-\r:@]+(\.[^. \t-\r:@]+)+') AND NOT regexp_matches(host, '\.(html?|php)$')),
+pairs AS MATERIALIZED (
+    SELECT a.host AS one, b.host AS other, a.domain AS src, b.domain AS dst
+    FROM host_links JOIN hosts a ON a.name = src_host JOIN hosts b ON b.name = dst_host),
+counts AS (
+    SELECT id, count(*) AS host_count FROM (SELECT src AS id, one FROM pairs UNION SELECT dst, other FROM pairs)
+    GROUP BY id)
+SELECT id AS domain, host_count, rank, {place("id")} AS place
+FROM ({converged_ranks("SELECT DISTINCT src, dst FROM pairs WHERE src <> dst")}) JOIN counts USING (id)
+"""

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from linkloom import cli
-from linkloom.jobs import edge_files, extract, rank
+from linkloom.jobs import edge_files, extract, hosts, rank
 from linkloom.sinks.tables import VersionedTable
 from linkloom.sources.archives import Crawl
 from linkloom.sources.text import BadLineError, read_ranks
@@ -95,6 +95,53 @@ def test_ranges_resume_without_rereading_or_double_counting(spark, crawl, output
         extract.extract_in_ranges(spark, output, replace(crawl, last=2), DOMAINS, ranges=2)
 
 
+def test_host_ranges_resume_without_rereading_or_double_counting(spark, crawl, output):
+    def stop_in_the_third(number: int) -> None:
+        if number == 2:
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        extract.extract_hosts_in_ranges(spark, output, crawl, ranges=6, before_publish=stop_in_the_third)
+    Path(crawl.prefix, "0/a.gz").write_bytes(b"")
+    assert extract.extract_hosts_in_ranges(spark, output, crawl, ranges=6) == {**SCANNED, "host_exceptions": 1}
+    counted = extract.CountedEdges(spark, output, labelled=False).read()
+    assert_rows(counted, [("ex.com", "other.org", 1, 0), ("ex.com", "x%09y", 2, 2)])
+
+
+def test_hosts_are_ranked_from_a_manifest_and_stay_whole(spark, tmp_path, output):
+    page = wat_body("http://a.org/", ["http://two words, (b).org/"] * 2 + ["http://x\ty/"])
+    report = rank.rank_manifest_hosts(spark, output, write_crawl(tmp_path, {"a": archive(page)}, ["a", "gone", "a"]))
+    assert (report["records_in"], report["missing_archives"]) == (1, 1)
+    expected = [("two words, (b).org", 0.21375, 1), ("x%09y", 0.21375, 2), ("a.org", 0.15, 3)]
+    assert_rows(spark.read.parquet(f"{output}/places"), expected)
+    assert [line[1:].rpartition(",")[0] for line in lines_in(f"{output}/ranks")] == [row[0] for row in expected]
+
+
+def test_hosts_are_folded_into_registered_domains(spark, output):
+    links = [(" WWW.A.org:80\t", "shop.b.co.uk"), ("a.org", "b.co.uk"), ("m.a.org", "a.org"), ("x.org", "x.org")]
+    flawed = [("n.a.org", host) for host in ("index.html", "me@c.org", "c..org", "c.org.", "c", "c.org:1:2", "c d.org")]
+    report = hosts.rank_registered_domains(frame(spark, links + flawed, "src string, dst string"), output)
+    assert report == {"ranked": 2, "set_aside": len(flawed)}
+    assert_rows(spark.read.parquet(f"{output}/places"), [("b.co.uk", 2, 0.2775, 1), ("a.org", 3, 0.15, 2)])
+    assert_rows(spark.read.parquet(f"{output}/quarantine"), flawed)
+
+
+def test_an_extended_graph_keeps_its_ids_and_extends_to_itself(spark, tmp_path, output):
+    arcs = _text_files(tmp_path / "arcs", old="1\t2\n1\t2\n2\t40\nbad\n")
+    index = _text_files(tmp_path / "index", old="a\t1\nb\t7\nb\t2\n")
+    links = frame(spark, [("a", "b"), ("a", "new one"), ("a", "new%20one"), ("", "")], "src string, dst string")
+    assert edge_files.extend_indexed_graph(spark, arcs, index, links, output) == {"index_entries": 5, "arcs": 5}
+    expected = [("a", "b", 1, 2, False), ("a", "new%20one", 1, 42, True), ("", "", 41, 41, True)]
+    assert_rows(spark.read.parquet(f"{output}/links"), expected)
+    assert_rows(spark.read.parquet(f"{output}/quarantine").select("line_text"), [("bad",)])
+
+    edge_files.extend_indexed_graph(spark, f"{output}/arcs", f"{output}/index", links, f"{output}-again")
+    assert_rows(spark.read.parquet(f"{output}-again/links"), [(*row[:4], False) for row in expected])
+    full = _text_files(tmp_path / "full", old=f"a\t{2**63 - 2}\n")
+    with pytest.raises(OverflowError):
+        edge_files.extend_indexed_graph(spark, arcs, full, links, f"{output}-full")
+
+
 def test_a_crawl_is_ranked_per_domain_in_place_order(spark, as_if_large, crawl, output):
     rank.rank_crawl_pages(spark, output, crawl, DOMAINS)
     ranks = brute_force.fixed_ranks(EX_EDGES)

@@ -40,6 +40,8 @@ EXACT = {
     links.link_churn_between_crawls: links_sql.LINK_CHURN,
     links.broken_links: links_sql.BROKEN_LINKS,
     links.upsert_recrawled_links: links_sql.CURRENT_LINKS,
+    links.backlink_history: links_sql.LINK_PERIODS,
+    links.domain_list_coverage: links_sql.DOMAIN_COVERAGE,
     structure.vertex_degrees: structure_sql.VERTEX_DEGREES,
     structure.graph_summary: structure_sql.GRAPH_SUMMARY,
     structure.degree_distribution: structure_sql.DEGREE_DISTRIBUTION,
@@ -69,6 +71,7 @@ EXACT = {
     ranks.host_trust_rank: ranks_sql.TRUST_RANKS,
     ranks.hubs_and_authorities: ranks_sql.HUBS_AND_AUTHORITIES,
     ranks.rank_crawl_hosts: ranks_sql.CRAWL_HOST_RANKS,
+    ranks.rank_registered_domains: ranks_sql.REGISTERED_DOMAIN_RANKS,
     ranks.rank_with_resume: ranks_sql.WEIGHTED_HOST_RANKS,
     ranks.refresh_rank_table: ranks_sql.RANK_TABLE_CHANGES,
 }
@@ -97,3 +100,13 @@ def test_query_equals_its_sql_on_empty_tables(spark, tmp_path, query):
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table([], schema), tmp_path / f"{name}.parquet")
     assert_matches_sql(query(spark, str(tmp_path)), connect(str(tmp_path)), EXACT[query])
+
+
+def test_spam_hosts_lose_places_when_their_votes_are_discounted(spark, data_dir, duck):
+    placed = ranks.rank_without_spam(spark, data_dir)
+    converged = ranks_sql.converged_ranks(hosts_sql.HOST_EDGES)
+    plain = f"SELECT id AS host, rank, {ranks_sql.place('id')} AS place FROM ({converged})"
+    assert_matches_sql(placed.select("host", "rank", "place"), duck, plain)
+    assert placed.where("clean_rank > rank + 1e-9 or places_lost != clean_place - place").isEmpty()
+    spam = placed.toPandas().merge(duck.sql("SELECT host FROM host_labels WHERE is_spam AND fold = 'test'").df())
+    assert spam.places_lost.mean() > 0

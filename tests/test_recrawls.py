@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from linkloom.jobs import refresh
+from linkloom.jobs import hosts, refresh
 from linkloom.operators import fetches
 from linkloom.sinks.tables import VersionedTable
 from tests.crawls import day, fetch, pages_of
@@ -55,6 +55,28 @@ def test_a_stopped_refresh_logs_each_change_once(spark, output):
     )
 
 
+def test_a_late_crawl_is_never_published_over_a_newer_one(spark, output):
+    def ring(crawl, one, other):
+        return fetch(1, one, [other], crawl=crawl), fetch(2, other, [one], crawl=crawl)
+
+    may, march = ring("2025-05", "http://a.org", "http://b.org"), ring("2025-03", "http://c.org", "http://d.org")
+    refresh.refresh_rank_table(pages_of(spark, *may), output)
+    assert refresh.refresh_rank_table(pages_of(spark, *may, *march), output) == {"merged_crawls": 0}
+    assert_rows(VersionedTable(spark, f"{output}/ranks").read(), [("a.org", 1.0), ("b.org", 1.0)])
+
+
+def test_a_link_that_vanishes_and_returns_has_two_periods(spark, as_if_large, output):
+    site = "http://other.org/"
+    visits = [fetch(no, f"{A}?{no}", [site, site], day(no)) for no in range(1, 10) if no != 4]
+    visits += [fetch(20, A, [site], day(4)), fetch(21, A, None, day(4)), fetch(22, A, [], day(6, hour=1), status=404)]
+    hosts.store_link_history(pages_of(spark, *visits, fetch(23, B, [site], None)), output)
+    history = spark.read.parquet(f"{output}/history")
+    first, second = ("ex.com/a", "other.org", day(1), day(4), 3), ("ex.com/a", "other.org", day(5), None, 5)
+    assert_rows(history, [first, second])
+    for moment, standing in [(day(1), [first]), (day(4), []), (day(30), [second])]:
+        assert_rows(hosts.links_as_of(history, moment), standing)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_churn_compares_only_neighboring_crawls(spark):
     pages = pages_of(
