@@ -20,7 +20,8 @@ _FURNITURE_WORDS = frozenset(
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = CONTAINERS | _FURNITURE_TAGS | _HEADINGS | frozenset(
-    "address blockquote caption dd details dl dt fieldset figcaption figure li ol p pre summary tfoot th thead ul".split()
+    "address blockquote caption dd details dl dt fieldset figcaption figure "
+    "li ol p pre summary tfoot th thead ul".split()
 )
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
@@ -98,7 +99,7 @@ def subtree_sums(elements: list[Element], own: dict[int, float]) -> list[float]:
 
 
 def _mark_furniture(elements: list[Element], blocks: list[Block]) -> list[bool]:
-    """A hint holds for all below it. It is ignored on a wrapper of the whole article, and on an article's own header."""
+    """A hint holds for all below it, except on a wrapper of the whole article and on an article's own header."""
     lengths = Counter()
     for block in blocks:
         lengths[block.element] += block.unlinked

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from linkloom.llm.batches import Columns, map_batches, map_texts, text_slices
 from linkloom.llm.html_pages import CONTAINERS, Block, Page, parse_page, subtree_sums
 from linkloom.llm.ragged import Ragged
-from linkloom.llm.tables import lookup_join
-from linkloom.runtime.scratch import materialize, snapshot
+from linkloom.operators.skew import lookup_join
+from linkloom.runtime.scratch import materialize, snapshot, tidy
 
 _TOKEN = "token: long, parent: long, is_text: boolean, occurrences: int, chars: int, unlinked: int, prose: int"
 _TEMPLATE = (
@@ -83,7 +83,8 @@ def _tokenize(sources: Ragged) -> Columns:
 
 def _unordered_classes(seen: DataFrame, frequent: DataFrame) -> DataFrame:
     """``(host, vector)`` for the classes whose tokens do not come in the same order on all their pages."""
-    classes = frequent.groupBy("host", "vector").agg(F.collect_list("token").alias("members")).where("size(members) > 1")
+    classes = frequent.groupBy("host", "vector").agg(F.collect_list("token").alias("members"))
+    classes = classes.where(F.size("members") > 1)
     sizes = F.sum(F.size("members")).alias("size")
     per_host = classes.groupBy("host").agg(F.collect_list(F.struct("vector", "members")).alias("classes"), sizes)
     stored = snapshot(per_host, size=F.sum("size"))
@@ -121,7 +122,8 @@ def _nest(tokens: list[dict]) -> tuple[list[tuple], list[int]]:
             explained[role["token"]] += (1 - _FIXED_WEIGHT) * sum(text["prose"] for text in stock)
         explained[role["parent"]] += explained[role["token"]]
         is_menu = role["unlinked"] < (1 - _NEARLY_ALL) * role["chars"]
-        roles.append((role["token"], part, outer_part, role["pages"], role["prose"] - explained[role["token"]], is_menu))
+        varying = role["prose"] - explained[role["token"]]
+        roles.append((role["token"], part, outer_part, role["pages"], varying, is_menu))
     return roles, fixed_texts
 
 
@@ -130,6 +132,7 @@ def _with_host(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", F.nullif(host, F.lit("")).alias("host"), F.col("html").alias("text"))
 
 
+@tidy
 def deduce_templates(pages: DataFrame, least_pages: int = 3, least_share: float = 0.02) -> DataFrame:
     """``(host, roles, fixed_texts)`` from all pages of each host; pages with the same content count once.
 
@@ -155,10 +158,7 @@ def deduce_templates(pages: DataFrame, least_pages: int = 3, least_share: float
             yield batch["host"], *zip(*(_nest(own.as_py()) for own in batch["tokens"]))
 
     per_host = ordered.groupBy("host").agg(F.collect_list(F.struct(*ordered.columns[1:])).alias("tokens"))
-    templates = materialize(map_batches(per_host, nest, f"host string, {_TEMPLATE}"))
-    seen.drop()
-    frequent.drop()
-    return templates
+    return materialize(map_batches(per_host, nest, f"host string, {_TEMPLATE}"))
 
 
 def _article_slot(page: Page, blocks: list[Block], template: _Template) -> int:
@@ -187,13 +187,33 @@ def _article_slot(page: Page, blocks: list[Block], template: _Template) -> int:
         alike = [elements[child].role for child in boxes if elements[child][1:3] == (tag, name)]
         parts = {template.roles[other].part if other in template.roles else None for other in alike}
         is_section = len(alike) > 1 and tag != "article" and (name or tag == "section" or len(parts) > 1)
-        is_paragraph = counts[best] == 1 and role not in template.roles and not name and tag != "article"
+        is_paragraph = counts[best] == 1 and own[best] and tag == "div" and not name
         if is_section or is_paragraph or weights[role] <= weights.total() * (2 / 3 if len(alike) > 1 else 1 / 2):
             break
         slot = best
     return slot
 
 
+def _without_template(page: Page, body: list[Block], template: _Template) -> Iterator[Block]:
+    """Leave fixed texts and menus out of an article, but never a block of the kind that carries most of its text."""
+    holders = (page.elements[block.element] for block in body)
+    kinds = [(page.elements[holder.parent].role, holder.tag, holder.name) for holder in holders]
+    chars, unlinked, fixed = Counter(), Counter(), Counter()
+    for kind, block in zip(kinds, body):
+        chars[kind] += len(block.text)
+        unlinked[kind] += block.unlinked
+        fixed[kind] += len(block.text) * (block.token in template.fixed_texts)
+    running = max(unlinked, key=lambda kind: unlinked[kind] * (1 - (1 - _FIXED_WEIGHT) * fixed[kind] / chars[kind]))
+    # If even that is fixed, the host only has versions of this article, and its template tells nothing.
+    fixed_texts = template.fixed_texts if fixed[running] < _NEARLY_ALL * chars[running] else ()
+    for kind, block in zip(kinds, body):
+        element = page.elements[block.element]
+        known = template.roles.get(element.role)
+        is_menu = known.is_menu if known else unlinked[kind] < (1 - _NEARLY_ALL) * chars[kind]
+        if kind == running or not (block.token in fixed_texts or (is_menu and element.tag != "h1")):
+            yield block
+
+
 def _main_text(page: Page, template: _Template) -> str:
     elements = page.elements
     blocks = [block for block in page.blocks if not page.is_furniture[block.element]]
@@ -213,20 +233,7 @@ def _main_text(page: Page, template: _Template) -> str:
             element = elements[block.element]
             if element.tag not in CONTAINERS and element.parent == elements[before[titles[-1]].element].parent:
                 body.insert(0, block)
-
-    chars, unlinked = Counter(), Counter()
-    for block in body:
-        chars[elements[block.element].role] += len(block.text)
-        unlinked[elements[block.element].role] += block.unlinked
-    running_text = max(unlinked, key=unlinked.get)
-
-    def is_content(block: Block) -> bool:
-        _, tag, _, role, _ = elements[block.element]
-        known = template.roles.get(role)
-        is_menu = known.is_menu if known else unlinked[role] < (1 - _NEARLY_ALL) * chars[role]
-        return role == running_text or not (block.token in template.fixed_texts or (is_menu and tag != "h1"))
-
-    return "\n".join(block.text for block in body if is_content(block))
+    return "\n".join(block.text for block in _without_template(page, body, template))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from linkloom.llm import queries
 from linkloom.llm.html_pages import parse_page
 from linkloom.llm.html_templates import deduce_templates, extract_main_text
-from linkloom.llm.tables import BROADCAST_ROWS
+from linkloom.operators.skew import BROADCAST_ROWS
 from linkloom.runtime.session import sql_settings
 from tests.helpers import assert_rows
 from tests.llm.samples import PAGE, cluttered, prose
@@ -79,7 +79,7 @@ def test_broken_html_is_split_into_clean_blocks(source, blocks):
 def test_articles_are_found_in_three_layouts(spark, as_if_large, broadcast_rows):
     layouts = {"semantic": semantic_page, "opaque": opaque_page, "table": table_page}
     seeds = [*range(10, 22), *[10] * 9]
-    rows = [(seed, f"https://{host}.example/{seed}", layouts[host](seed, *article(seed))) for host in layouts for seed in seeds]
+    rows = [(n, f"https://{host}.example/{n}", layouts[host](n, *article(n))) for host in layouts for n in seeds]
     with sql_settings(spark, {BROADCAST_ROWS: broadcast_rows}):
         texts = extracted(spark, rows)
     assert_rows(texts.drop("n_chars"), [(seed, url, "\n".join(article(seed))) for seed, url, _ in rows])
@@ -101,7 +101,8 @@ def test_a_template_nests_its_classes_and_leaves_out_one_whose_order_varies(spar
 def test_odd_pages(spark):
     known, long = article(13), [line(n) for n in range(3000)]
     page, text = semantic_page(13, *known), "\n".join(known)
-    cases = [(1, "http://a", None, ""), (2, "http://a", "", ""), (None, None, page, text), (3, "", "bare  text", "bare text")]
+    cases = [(1, "http://a", None, ""), (2, "http://a", "", "")]
+    cases += [(None, None, page, text), (3, "", "bare  text", "bare text")]
     cases += [(4, "http://copies", page, text)] * 5 + [(5, "http://a", "<nav>menu</nav>", "")]
     cases += [(6, "http://long", wrapped("p", long), "\n".join(long))]
     cases += [(7, "http://near", semantic_page(13, *known, f"v{n}"), f"{text}\nv{n}") for n in range(4)]
