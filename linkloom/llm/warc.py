@@ -7,7 +7,6 @@ report candidates, each with the offset of its successor. The true records are t
 
 from __future__ import annotations
 
-import gzip
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -17,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.llm.batches import Columns, map_batches, map_texts
-from linkloom.llm.ragged import Ragged
+from linkloom.llm.batches import Columns, map_batches
 from linkloom.llm.tables import keep_rows, mark_firsts, numbered, row_key
-from linkloom.llm.warc_frames import EMPTY_MEMBER, Archive, chain_ends
+from linkloom.llm.warc_frames import Archive, chain_ends
 from linkloom.operators.skew import spread_join
 from linkloom.runtime import files
 from linkloom.runtime.scratch import cleaned_up, materialize, snapshot
+from linkloom.sinks.archives import write_records
 from linkloom.sources.stores import Store
 
 RECORD_SCHEMA = (
@@ -62,23 +61,7 @@ def _record(fields: dict[str, Column], payload: Column, date: datetime) -> Colum
     }
     lines = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())
     head = F.concat_ws("\r\n", F.lit("WARC/1.0"), *lines)
-    return F.concat(head, F.lit("\r\n\r\n"), http_head, payload, F.lit("\r\n\r\n")).alias("text")
-
-
-def _write_records(records: DataFrame, path: str, compress: bool) -> None:
-    """Use Spark's text writer, whose commit protocol discards the files of failed tasks.
-
-    That writer ends each row with a separator, so a record leaves its own last byte to it: a line feed, or
-    the top byte of a gzip member's length. That is zero, except from 16 MiB on, where an empty member is added.
-    """
-
-    def as_rows(texts: Ragged) -> Columns:
-        whole = (gzip.compress(text, compresslevel=1, mtime=0) if compress else text.tobytes() for text in texts)
-        return [[(data if data.endswith(last) else data + EMPTY_MEMBER)[:-1] for data in whole]]
-
-    last = b"\0" if compress else b"\n"
-    rows = map_texts(records, as_rows, "value binary", carry=()).select(F.col("value").cast("string"))
-    rows.write.text(path, compression="none", lineSep=last.decode())
+    return F.concat(head, F.lit("\r\n\r\n"), http_head, payload).alias("record")
 
 
 @cleaned_up()
@@ -112,7 +95,7 @@ def write_archives(
     date = date or datetime.now(UTC)
     responses = keep_rows(rows, key, marked).withColumns(facts).select(_record(response, F.col("html"), date))
     revisits = marked.where(~F.col("kept")).select(_record(revisit, F.lit(""), date))
-    _write_records(responses.union(revisits), path, compress)
+    write_records(responses.union(revisits), path, gzip_level=1 if compress else None)
 
 
 def _opened(batches: Iterable[pa.RecordBatch], store: Store) -> Iterator[tuple[Archive, dict]]:
@@ -122,7 +105,7 @@ def _opened(batches: Iterable[pa.RecordBatch], store: Store) -> Iterator[tuple[A
 
 
 def find_candidates(splits: DataFrame, store: Store) -> DataFrame:
-    """``(path, length, offset, successor, exit)`` for each seeming record; ``exit`` is where its chain leaves its range."""
+    """``(path, length, offset, successor, exit)`` per seeming record; its chain leaves its range at ``exit``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for archive, split in _opened(batches, store):
@@ -141,7 +124,8 @@ def reachable_entries(candidates: DataFrame, archives: DataFrame) -> DataFrame:
     onward = F.when(F.col("exit") < F.col("length"), F.col("exit"))
     pointers = candidates.select("path", "offset", onward.alias("jump"), F.lit(True).alias("is_record"))
     exits = candidates.select("path", "length", onward.alias("offset")).dropna()
-    entries = exits.union(archives.select("path", "length", F.lit(0))).distinct().join(pointers, ["path", "offset"], "left")
+    targets = exits.union(archives.select("path", "length", F.lit(0))).distinct()
+    entries = targets.join(pointers, ["path", "offset"], "left")
     unfinished = F.count_if((F.col("offset") == 0) & F.col("jump").isNotNull())
     state = snapshot(entries.fillna(False).withColumn("reached", F.col("offset") == 0), unfinished=unfinished)
     while state.metrics["unfinished"]:
@@ -180,7 +164,7 @@ def _read_records(splits: DataFrame, store: Store) -> DataFrame:
 
 @dataclass(frozen=True)
 class Scan:
-    """``records`` has :data:`RECORD_SCHEMA`, and ``breaks`` a ``(path, offset)`` for each file that is damaged there."""
+    """``records`` has :data:`RECORD_SCHEMA`, and ``breaks`` the ``(path, offset)`` at which a file is damaged."""
 
     records: DataFrame
     breaks: DataFrame

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 import zlib
@@ -15,8 +14,6 @@ _LINE_END = b"\r\n"
 _RECORD_END = 2 * _LINE_END
 _VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _RECORD_MAGIC, _GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
-# Adds nothing to a file's content, and counts as part of the record before it.
-EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _PACKED_BYTES, _BLOCK_BYTES = 8 << 10, 1 << 20
 
 
@@ -96,10 +93,7 @@ class Archive:
                 return None
         except (_NoRecord, zlib.error):
             return None
-        successor = self._file.tell()
-        if self._is_packed and self._file.read(len(EMPTY_MEMBER)) == EMPTY_MEMBER:
-            successor += len(EMPTY_MEMBER)
-        return Frame(headers, b"".join(block), successor)
+        return Frame(headers, b"".join(block), self._file.tell())
 
     def candidates(self, start: int, stop: int) -> Iterator[tuple[int, int]]:
         """``(offset, successor)`` for all that looks like a record and begins in the range, inside a payload or not."""

@@ -9,9 +9,9 @@ from pathlib import Path
 import pytest
 
 from linkloom.llm import queries
-from linkloom.llm.tables import BROADCAST_ROWS
 from linkloom.llm.warc import resolve_payloads, scan_archives, write_archives
 from linkloom.llm.warc_frames import Archive
+from linkloom.operators.skew import BROADCAST_ROWS
 from linkloom.runtime.session import sql_settings
 from linkloom.sources.warc import frame_records
 from tests.helpers import assert_rows
@@ -37,12 +37,14 @@ def described(page_id, html, record_type, refers_to=None):
 def test_only_records_on_the_chain_from_the_start_are_read(spark, tmp_path, split_bytes):
     expected, breaks = [], []
     for kind, pack in (("plain", bytes), ("packed", stored)):
-        # A chain of quoted records, one that ends exactly where its host does, and one that claims the rest of the file.
-        bodies = [b"", pack(record(b"x" * 30)) * 6, record(b"tail")[:-4], record(b"", length=10**12), b"y" * 400, b"WARC/1."]
+        # A chain of quoted records, one that ends exactly where its host does, and one that claims too much.
+        quotes = [pack(record(b"x" * 30)) * 6, record(b"tail")[:-4], record(b"", length=10**12)]
+        bodies = [b"", *quotes, b"y" * 400, b"WARC/1."]
         records = [pack(record(body, str(number))) for number, body in enumerate(bodies)]
         whole, offsets = b"".join(records), [sum(map(len, records[:number])) for number in range(7)]
         assert len(list(Archive(io.BytesIO(whole), len(whole)).candidates(0, len(whole)))) >= len(records) + 6
-        variants = {"whole": (whole, 6), "cut": (whole[: offsets[2] - 9], 1), "gap": (whole[: offsets[4]] + b"?" + whole, 4)}
+        cut, with_gap = whole[: offsets[2] - 9], whole[: offsets[4]] + b"?" + whole
+        variants = {"whole": (whole, 6), "cut": (cut, 1), "gap": (with_gap, 4)}
         for name, (content, count) in variants.items():
             (path := tmp_path / f"{kind} {name}%.warc").write_bytes(content)
             expected += [(f"file:{path}", offsets[number], str(number), bodies[number]) for number in range(count)]
@@ -58,19 +60,22 @@ def test_only_records_on_the_chain_from_the_start_are_read(spark, tmp_path, spli
 @pytest.mark.parametrize(("compress", "broadcast_rows"), [(True, 1000), (False, 0)])
 def test_odd_pages_come_back_whole_with_revisits_of_the_smallest_id(spark, output, compress, broadcast_rows):
     quoting, long = record(b"inner").decode() * 3 + "é", "long " * (4 << 20)
-    rows = [(5, "http://a/\r\nWARC-Type: x", quoting), (2, None, quoting), (None, "u", quoting), (3, "u", None), (4, "", "")]
+    rows = [(5, "http://a/\r\nWARC-Type: x", quoting), (2, None, quoting), (None, "u", quoting)]
+    rows += [(3, "u", None), (4, "", "")]
     rows += [(6, "u", "twice"), (6, "u", "twice"), (6, "u", "other"), (None, None, "no id"), (7, "u", long)]
     with sql_settings(spark, {BROADCAST_ROWS: broadcast_rows}):
         write_archives(cluttered(spark, rows, PAGE), output, compress=compress)
     scan = scan_archives(spark, output)
     responses = [(2, quoting), (3, None), (6, "twice"), (6, "other"), (None, "no id"), (7, long)]
     revisits = [(5, quoting, 2), (None, quoting, 2), (4, "", 3), (6, "twice", 6)]
-    expected = [described(*row, "response") for row in responses] + [described(a, b, "revisit", c) for a, b, c in revisits]
+    expected = [described(*row, "response") for row in responses]
+    expected += [described(page_id, html, "revisit", first) for page_id, html, first in revisits]
     assert_rows(resolve_payloads(scan.records), expected)
     assert scan.breaks.isEmpty()
 
     content = b"".join(path.read_bytes() for path in Path(output).glob("part-*"))
-    sequential = [headers for headers, _ in frame_records(io.BytesIO(gzip.decompress(content) if compress else content))]
+    stream = io.BytesIO(gzip.decompress(content) if compress else content)
+    sequential = [headers for _, headers, _ in frame_records(stream)]
     assert len({headers["WARC-Record-ID"] for headers in sequential}) == len(sequential) == len(rows)
     assert "http://a/%0D%0AWARC-Type: x" in {headers.get("WARC-Target-URI") for headers in sequential}
 
@@ -78,7 +83,8 @@ def test_odd_pages_come_back_whole_with_revisits_of_the_smallest_id(spark, outpu
 def test_small_payloads_are_never_revisited_and_a_hot_one_is_stored_once(spark, output, as_if_large):
     rows = [(1, "u", "tiny"), (1, "u", "tiny"), *((n, "u", prose(1)) for n in range(10, 70))]
     write_archives(cluttered(spark, rows, PAGE), output, least_revisit_bytes=5)
-    expected = [described(*row[::2], "response") for row in rows[:3]] + [described(*row[::2], "revisit", 10) for row in rows[3:]]
+    expected = [described(page_id, html, "response") for page_id, _, html in rows[:3]]
+    expected += [described(page_id, html, "revisit", 10) for page_id, _, html in rows[3:]]
     assert_rows(resolve_payloads(scan_archives(spark, output).records), expected)
 
 
@@ -89,5 +95,6 @@ def test_no_pages_give_no_records(spark, output):
 
 def test_the_sample_pages_come_back(spark, data_dir, corpus):
     rows = corpus.sql("SELECT page_id, html, min(page_id) OVER (PARTITION BY coalesce(html, '')) FROM pages").fetchall()
-    expected = [described(own, html, *(["response"] if own == first else ["revisit", first])) for own, html, first in rows]
+    expected = [described(own, html, "response") for own, html, first in rows if own == first]
+    expected += [described(own, html, "revisit", first) for own, html, first in rows if own != first]
     assert_rows(queries.warc_round_trip(spark, data_dir), expected)
