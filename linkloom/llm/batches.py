@@ -63,7 +63,12 @@ def map_texts(
 
 def filter_texts(docs: DataFrame, accept: Callable[[Ragged], np.ndarray]) -> DataFrame:
     """The rows whose texts ``accept`` marks, with all their columns and without a shuffle."""
-    return docs.mapInArrow(lambda batches: (rows.filter(accept(own)) for rows, own in text_slices(batches)), docs.schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_slices(batches):
+            yield rows.filter(accept(texts))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def count_slots(docs: DataFrame, slots_of: Callable[[Ragged], np.ndarray], size: int) -> np.ndarray:

@@ -42,7 +42,7 @@ def _word_ids(words: pa.Array, vocabulary: Vocabulary, lexicon: Transducer | Non
         return vocabulary.merge(words)
     known, listed = lexicon.look_up(Ragged.of_bytes(words))
     merged = vocabulary.merge(words.filter(~known))
-    both = Ragged(np.append(listed.values, merged.values), np.append(listed.offsets, merged.offsets[1:] + len(listed.values)))
+    both = Ragged(np.append(listed.values, merged.values), offsets_of(np.append(listed.lengths, merged.lengths)))
     return both.take(np.where(known, np.arange(len(words)), len(words) - 1 + np.cumsum(~known)))
 
 

@@ -1,275 +1,62 @@
 """An exact Jaccard self-join on word shingles, and the groups of near copies that it links.
 
-1. A table of hashed counters over all shingles orders them, rarest first. Each document keeps only its first
-   shingles, enough to meet any partner, and the name of a family that its near copies most likely share.
-2. The index lists of those shingles are probed with block skipping, which gives candidate pairs of families.
-3. Only the texts of those families are fetched. A family is cut into tiles of bounded size, and tiles are
-   compared by deriving each set's answers from its pivot's (see :mod:`linkloom.llm.set_skipping`).
-
-Order and families only save work; any choice of them gives the same links. Equal sets are compared once, and a
-pair of tiles reports a spanning forest and counts, never its pairs. Shingles are compared by 64-bit hashes.
+An index of each document's rarest shingles, probed with block skipping, gives candidate pairs of families
+(:mod:`linkloom.llm.jaccard_index`). Only the texts of those families are fetched, and their sets are compared
+through the answers of pivots (:mod:`linkloom.llm.jaccard_tiles`). Equal sets take part once. Shingles are
+told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from fractions import Fraction
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.batches import Columns, count_slots, map_batches, map_texts
-from linkloom.llm.ragged import Ragged, offsets_of, ranges, row_sums, run_starts
-from linkloom.llm.set_skipping import ENOUGH_MATCHES, Tile, prefix_lengths, probe_lists
-from linkloom.llm.tables import keep_rows, lookup_join, mark_firsts, numbered, row_key
-from linkloom.llm.words import hash_windows, hash_words, lower_ascii, mix, split_words
-from linkloom.operators.components import weak_components
-from linkloom.operators.skew import HOT_KEY_ROWS, HotKeys
-from linkloom.operators.stars import lowest_connected
-from linkloom.runtime.scratch import Snapshot, materialize, snapshot
-from linkloom.runtime.session import shuffle_partitions, sql_settings
-
-# A shingle's place in the order: the logarithm of its counter in the top 16 bits, then its hash.
-_LEVELS_PER_DOUBLING = 1400
-_HASH_BITS = np.uint64(48)
-_ENTRIES_PER_TASK = 1 << 19
-_TILE_SHINGLES = 1 << 19
-_TILE_PAIRS_PER_TASK = 1_000
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Documents link if their sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
-
-    The other fields shape the work and never the result: ``2**counter_bits`` counters order the shingles, index
-    lists are split beyond ``list_entries``, and a tile holds about ``tile_sets`` sets.
-    """
-
-    width: int = 5
-    threshold: float = 0.8
-    counter_bits: int = 22
-    list_entries: int = 1_000
-    tile_sets: int = 512
-
-    def __post_init__(self) -> None:
-        if self.width < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("width must be positive, and threshold above 0 and at most 1")
-
-    @property
-    def exact_threshold(self) -> Fraction:
-        """The threshold as the fraction that was meant, so that a similarity equal to it links."""
-        return Fraction(self.threshold).limit_denominator(1_000_000)
-
-
-def _sort_rows(rows: Ragged) -> Ragged:
-    for row in rows:
-        row.sort()
-    return rows
-
-
-def shingle_sets(texts: Ragged, width: int) -> Ragged:
-    """The sorted, distinct shingle hashes of each text. A text with too few words is filled up to one shingle."""
-    words, per_text = split_words(lower_ascii(texts))
-    counts = np.diff(per_text)
-    missing = np.where(counts > 0, np.maximum(width - counts, 0), 0)
-    hashes = np.insert(hash_words(words), np.repeat(per_text[1:], missing), 0)
-    shingles = _sort_rows(hash_windows(Ragged(hashes, offsets_of(counts + missing)), width))
-    distinct = run_starts(shingles.values, shingles.owners)
-    return Ragged(shingles.values[distinct], offsets_of(row_sums(distinct, shingles.offsets)))
-
-
-def _family_names(ordered: Ragged, prefix: np.ndarray) -> np.ndarray:
-    """Name each set after the extreme hashes among its shingles that are about as frequent as its last indexed one.
-
-    That passes over a near copy's own edits, which are rarer, and over boilerplate, which is commoner.
-    """
-    names, filled = np.zeros(len(ordered), np.uint64), prefix > 0
-    starts, levels = ordered.offsets[:-1][filled], (ordered.values >> _HASH_BITS).astype(np.int32)
-    typical = np.abs(levels - np.repeat(levels[starts + prefix[filled] - 1], ordered.lengths[filled])) <= _LEVELS_PER_DOUBLING
-    hashes = ordered.values << (np.uint64(64) - _HASH_BITS)
-    names[filled] = mix(np.maximum.reduceat(hashes * typical, starts)) ^ np.maximum.reduceat(~hashes * typical, starts)
-    return names.view(np.int64)
-
-
-def _describe(docs: DataFrame, similarity: Similarity) -> Snapshot:
-    """Per row its set's size, digest, family and ``prefix``, of which the first ``n_rare`` shingles have short lists."""
-    unused_bits = np.uint64(64 - similarity.counter_bits)
-
-    def slots(sets: Ragged) -> np.ndarray:
-        return (sets.values >> unused_bits).view(np.int64)
-
-    def level(counts: np.ndarray) -> np.ndarray:
-        return (_LEVELS_PER_DOUBLING * np.log2(1 + counts, dtype=np.float32)).astype(np.uint16)
-
-    counters = count_slots(docs, lambda texts: slots(shingle_sets(texts, similarity.width)), 1 << similarity.counter_bits)
-    hot_level = level(np.median(counters) + similarity.list_entries)
-    levels = docs.sparkSession.sparkContext.broadcast(level(counters))
-
-    def work(texts: Ragged) -> Columns:
-        sets = shingle_sets(texts, similarity.width)
-        own = levels.value[slots(sets)]
-        places = own.astype(np.uint64) << _HASH_BITS | sets.values & ((np.uint64(1) << _HASH_BITS) - np.uint64(1))
-        ordered, prefix = _sort_rows(Ragged(places, sets.offsets)), prefix_lengths(similarity.exact_threshold, sets.lengths)
-        indexed = Ragged(ordered.values[ranges(sets.offsets[:-1], prefix)].view(np.int64), offsets_of(prefix))
-        digests, n_rare = [xxhash.xxh3_128_digest(row) for row in sets], row_sums(own <= hot_level, sets.offsets)
-        return sets.lengths, digests, _family_names(ordered, prefix), n_rare, indexed.to_list()
-
-    results = "size int, digest binary, family long, n_rare int, prefix array<long>"
-    described = map_texts(docs.select(row_key(), "text"), work, results, ["row_key"])
-    rows = numbered(described, entries=F.sum(F.size("prefix")), hot=F.count_if(F.size("prefix") > F.col("n_rare")))
-    levels.destroy()
-    return rows
-
-
-def _candidate_families(rows: Snapshot, similarity: Similarity) -> DataFrame:
-    """``(one, other)`` for at least all pairs of different families that have a link between them."""
-    entries = rows.df.select("size", "family", "n_rare", F.posexplode("prefix").alias("position", "list"))
-    columns, count = ["list", "size", "family", "position"], rows.metrics["entries"] or 0
-    index = entries.where("position < n_rare").select(columns)
-    if rows.metrics["hot"]:
-        # Copies shrink to an entry per family and size. A list that stays long is cut up, and each two parts meet.
-        hot = materialize(entries.where("position >= n_rare").groupBy(columns[:3]).agg(F.min("position").alias("position")))
-        parts = F.ceil(F.col("count") / similarity.list_entries)
-        lengths = snapshot(hot.groupBy("list").count(), entries=F.sum(F.col("count") * parts))
-        sized = lookup_join(hot, lengths.df, lengths.rows, ["list"], "inner")
-        paired = sized.withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1)))
-        meeting = F.sort_array(F.array(F.pmod(F.xxhash64("family"), parts), "partner"))
-        index = index.union(paired.withColumn("list", F.xxhash64("list", meeting)).select(columns))
-        count += lengths.metrics["entries"]
-
-    def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        if held := [np.array(batch.columns, np.int64) for batch in batches]:
-            yield from probe_lists(similarity.exact_threshold, np.hstack(held))
-
-    tasks = max(count // _ENTRIES_PER_TASK + 1, min(shuffle_partitions(rows.df.sparkSession), count // 50_000))
-    matches = map_batches(index.repartition(tasks, "list"), probe, "one long, other long, weight int")
-    weights = matches.groupBy("one", "other").agg(F.sum("weight").alias("weight"))
-    return weights.where(F.col("weight") >= ENOUGH_MATCHES).drop("weight")
-
+from linkloom.llm.jaccard_index import candidate_families, describe_sets
+from linkloom.llm.jaccard_tiles import all_links, components_of, connecting_links
+from linkloom.llm.shingles import Similarity
+from linkloom.llm.tables import keep_rows, mark_firsts, row_key
+from linkloom.operators.skew import lookup_join
+from linkloom.runtime.scratch import Snapshot, materialize, snapshot, tidy
 
-def _build_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(family, tile_no, content)`` from ``members`` that are already dealt to tiles."""
 
-    def encode(own: pa.StructArray) -> dict:
-        tile = Tile.of(shingle_sets(Ragged.of_bytes(own.field("text")), similarity.width))
-        sets = np.array([own.field("set_id"), own.field("copies"), tile.changes.lengths], "<i8")
-        return {"sets": sets.tobytes(), "pivot": tile.pivot.tobytes(), "changes": tile.changes.values.tobytes()}
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            yield batch["family"], batch["tile_no"], [encode(own.values) for own in batch["sets"]]
-
-    gathered = members.groupBy("family", "tile_no").agg(F.collect_list(F.struct("set_id", "copies", "text")).alias("sets"))
-    return map_batches(gathered, run, "family long, tile_no long, content struct<sets binary, pivot binary, changes binary>")
-
-
-def _compare_tiles(pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(set_id, joins, n_links)`` per linked set of each pair of tiles; ``joins`` is a set that it is connected to."""
-
-    def decode(content: dict) -> tuple[np.ndarray, np.ndarray, Tile]:
-        ids, copies, lengths = np.frombuffer(content["sets"], "<i8").reshape(3, -1)
-        pivot, changes = (np.frombuffer(content[name], np.uint64) for name in ("pivot", "changes"))
-        return ids, copies, Tile(pivot, Ragged(changes, offsets_of(lengths)))
-
-    def compare(one: dict, other: dict | None) -> np.ndarray:
-        ids, copies, tile = decode(one)
-        other_ids, other_copies, other_tile = decode(other) if other else (ids, copies, tile)
-        linked = tile.links(other_tile, threshold)
-        rows, columns = np.nonzero(linked)
-        n_links = linked @ other_copies
-        if other:
-            ids, n_links, columns = np.append(ids, other_ids), np.append(n_links, copies @ linked), columns + len(ids)
-        return np.array([ids, ids[lowest_connected(len(ids), rows, columns)], n_links])[:, n_links > 0]
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            yield np.hstack([compare(one.as_py(), other.as_py()) for one, other in zip(*batch.columns)])
-
-    return map_batches(pairs, run, "set_id long, joins long, n_links long")
-
-
-def _find_links(members: DataFrame, families: DataFrame, similarity: Similarity, all_tiles: bool) -> tuple[DataFrame, Snapshot]:
-    """The links within the pairs ``(one, other)`` of ``families``, and the families that fill several tiles.
-
-    Without ``all_tiles``, two such families are only sampled: each of their tiles meets itself and a neighbor.
-    """
-    needed = F.ceil(F.greatest(F.count("*") / similarity.tile_sets, F.sum("size") / _TILE_SHINGLES))
-    large = snapshot(members.groupBy("family").agg(needed.alias("tiles")).where("tiles > 1"))
-
-    def with_tile_count(rows: DataFrame, family: str, name: str) -> DataFrame:
-        return lookup_join(rows, large.df.toDF(family, name), large.rows, [family], "left").fillna(1, name)
-
-    dealt = with_tile_count(members, "family", "tiles").withColumn("tile_no", F.pmod(F.xxhash64("set_id"), F.col("tiles")))
-    tiles = snapshot(_build_tiles(dealt, similarity))
-
-    sized = with_tile_count(with_tile_count(families, "one", "one_tiles"), "other", "other_tiles")
-    if all_tiles:
-        rows = sized.withColumn("one_no", F.expr("explode(sequence(0, one_tiles - 1))")).repartition("one", "one_no", "other")
-        wanted = rows.withColumn("other_no", F.expr("explode(sequence(if(one = other, one_no, 0), other_tiles - 1))"))
-    else:
-        steps = sized.withColumn("step", F.expr("explode(sequence(1, greatest(one_tiles, other_tiles)))"))
-        wanted = steps.withColumns({"one_no": F.expr("step % one_tiles"), "other_no": F.expr("(step + 1) % other_tiles")})
-    pairs = materialize(wanted.where("one != other or one_no != other_no").select("one", "one_no", "other", "other_no"))
-    with sql_settings(members.sparkSession, {HOT_KEY_ROWS: _TILE_PAIRS_PER_TASK}):
-        hot = {side: HotKeys.find(pairs, [side, f"{side}_no"]) for side in ("one", "other")}
-    for side, keys in hot.items():
-        pairs = keys.join(pairs, tiles.df.toDF(*keys.keys, f"{side}_content"))
-    alone = tiles.df.select("content", F.lit(None))
-    links = materialize(_compare_tiles(pairs.select("one_content", "other_content").union(alone), similarity.exact_threshold))
-    tiles.drop()
-    return links, large
-
-
-def _components(links: DataFrame) -> DataFrame:
-    edges = links.where("set_id != joins").select("set_id", "joins").toDF("src", "dst")
-    return weak_components(edges).withColumnRenamed("id", "set_id")
-
-
-def _connect(members: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough links for the right components, without comparing sets that a first sample has already connected."""
-    links, large = _find_links(members, families, similarity, all_tiles=False)
-    if not large.rows:
-        return links
-    known = _components(links).where(F.col("component_size") > similarity.tile_sets).select("set_id", "component")
-    open_members = lookup_join(members, large.df, large.rows, ["family"], "semi").join(known, "set_id", "left")
-    regrouped = materialize(open_members.withColumns({"origin": F.col("family"), "family": F.xxhash64("family", "component")}))
-    groups = regrouped.select("origin", F.struct("family", "component").alias("group")).distinct()
-    sides = families.join(groups.toDF("one", "a"), "one").join(groups.toDF("other", "b"), "other")
-    apart = sides.where("a.component is null or not a.component <=> b.component")
-    pairs = apart.selectExpr("least(a.family, b.family) one", "greatest(a.family, b.family) other").distinct()
-    return links.union(_find_links(regrouped, pairs, similarity, all_tiles=True)[0])
-
-
-def _join(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
-    """Per row: ``row_key``, ``serial``, ``size``, ``component`` (a serial) and ``n_links`` (right if counted)."""
-    rows = _describe(docs, similarity)
+def _distinct_sets(rows: Snapshot) -> DataFrame:
+    """One row per non-empty set, with the key of a row from which its text can be fetched."""
     firsts = (F.min(name).alias(name) for name in ("row_key", "family", "size"))
     equal = rows.df.where("size > 0").groupBy("digest")
-    sets = materialize(equal.agg(F.min("serial").alias("set_id"), F.count("*").alias("copies"), *firsts))
-    plural = sets.groupBy("family").count().where("count > 1").select("family", "family")
-    families = snapshot(_candidate_families(rows, similarity).union(plural))
+    return equal.agg(F.min("serial").alias("set_id"), F.count("*").alias("copies"), *firsts)
+
 
+def _fetch_members(docs: DataFrame, sets: DataFrame, families: Snapshot) -> DataFrame:
     involved = families.df.select(F.explode(F.array("one", "other")).alias("family")).distinct()
     wanted = snapshot(lookup_join(sets.drop("digest"), involved, 2 * families.rows, ["family"], "semi"))
-    fetched = lookup_join(docs.select(row_key(), "text"), wanted.df, wanted.rows, ["row_key"], "inner")
-    members = snapshot(fetched.distinct())
-    if count_links:
-        links, _ = _find_links(members.df, families.df, similarity, all_tiles=True)
-    else:
-        links = _connect(members.df, families.df, similarity)
+    return lookup_join(docs.select(row_key(), "text"), wanted.df, wanted.rows, ["row_key"]).distinct()
+
+
+def _join(docs: DataFrame, similarity: Similarity, find_links: Callable[..., DataFrame]) -> DataFrame:
+    """Each row's ``size`` and ``n_links``, with the marks of the first row of its component."""
+    rows = describe_sets(docs, similarity)
+    sets = materialize(_distinct_sets(rows))
+    plural = sets.groupBy("family").count().where("count > 1").select("family", "family")
+    families = snapshot(candidate_families(rows, similarity).union(plural))
+    members = snapshot(_fetch_members(docs, sets, families))
+    links = find_links(members.df, families.df, similarity)
     members.drop()
 
-    found = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")).join(_components(links), "set_id")
-    grouped = sets.join(found, "set_id", "left").where("copies > 1 or component is not null")
-    grouped = snapshot(grouped.selectExpr("digest", "nvl(component, set_id) component", "copies - 1 + nvl(n_links, 0) n_links"))
-    marked = lookup_join(rows.df.select("row_key", "serial", "size", "digest"), grouped.df, grouped.rows, ["digest"], "left")
-    return marked.selectExpr("row_key", "serial", "size", "nvl(component, serial) component", "nvl(n_links, 0) n_links")
+    linked = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")).join(components_of(links), "set_id")
+    in_company = snapshot(
+        sets.join(linked, "set_id", "left")
+        .where("copies > 1 or component is not null")
+        .selectExpr("digest", "nvl(component, set_id) AS component", "copies - 1 + nvl(n_links, 0) AS n_links")
+    )
+    placed = lookup_join(rows.df.drop("prefix"), in_company.df, in_company.rows, ["digest"], "left").selectExpr(
+        "row_key", "serial", "size", "nvl(component, serial) AS component", "nvl(n_links, 0) AS n_links"
+    )
+    return mark_firsts(snapshot(placed), "component")
 
 
+@tidy
 def link_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` per row: the smallest id that links lead to, and its partners.
 
@@ -280,13 +67,12 @@ def link_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Counting links takes every pair of tiles in a group of distinct near copies; :func:`drop_near_copies` does not.
     """
-    rows = snapshot(_join(docs, similarity, count_links=True))
-    return mark_firsts(rows, "component").selectExpr(
-        "row_key.id doc_id", "bigint(size) n_shingles", "first_key.id component_id", "n_links"
+    return _join(docs, similarity, all_links).selectExpr(
+        "row_key.id AS doc_id", "bigint(size) AS n_shingles", "first_key.id AS component_id", "n_links"
     )
 
 
+@tidy
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with the smallest id and all its columns, of each component of :func:`link_near_copies`."""
-    rows = snapshot(_join(docs, similarity, count_links=False))
-    return keep_rows(docs, row_key(), mark_firsts(rows, "component"))
+    return keep_rows(docs, row_key(), _join(docs, similarity, connecting_links))

@@ -100,7 +100,8 @@ def pack_documents(
     total = docs.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 1
     id_type = np.min_scalar_type(max(len(vocabulary.tokens), end_id))
     piece = f"doc_id {dict(docs.dtypes)['doc_id']}, start long, length long, doc_tokens long, offset long"
-    schema = StructType.fromDDL(f"sequence_id long, n_tokens long, cost double, ids binary, pieces array<struct<{piece}>>")
+    totals = "sequence_id long, n_tokens long, cost double"
+    schema = StructType.fromDDL(f"{totals}, ids binary, pieces array<struct<{piece}>>")
     layout = to_arrow_schema(schema)
 
     def pack(pool: pa.Table) -> pa.Table:

@@ -22,7 +22,7 @@ from linkloom.llm.batches import Columns, count_keys
 from linkloom.llm.lookups import KeysOf, Lookup, sum_lookups
 from linkloom.llm.ragged import Ragged, offsets_of, ranges
 from linkloom.llm.words import eight_bytes, lower_ascii, split_words, squeeze_spaces
-from linkloom.runtime.scratch import materialize, snapshot
+from linkloom.runtime.scratch import materialize, snapshot, tidy
 
 # Normalized text has no line breaks, so this byte can stand before a text and end it.
 _END = b"\n"
@@ -68,7 +68,7 @@ def _log_chance(seen: Column, total: Column, kinds: Column, after_escape: Column
 
 
 def _trie_level(grams: DataFrame, depth: int) -> DataFrame:
-    """Add to ``(key, seen)`` its context's ``total`` and ``kinds``, and an unseen byte's log chance ``after_escape``."""
+    """Add to ``(key, seen)`` its context's ``total`` and ``kinds``, and its log chance ``after_escape`` if unseen."""
     node = Window.partitionBy(F.col("key").bitwiseAND(256**depth - 1))
     is_seen = F.col("seen") > 0
     sums = {"total": F.sum("seen").over(node), "kinds": F.count_if(is_seen).over(node)}
@@ -85,6 +85,7 @@ def _trie_level(grams: DataFrame, depth: int) -> DataFrame:
     return linked.select(*grams.columns, *sums, after_escape.alias("after_escape"))
 
 
+@tidy
 def score_documents(docs: DataFrame, held_out: Column, order: int = 4, broadcast_keys: int = 500_000) -> DataFrame:
     """Score every text under models learned from all rows for which ``held_out`` is false.
 

@@ -142,7 +142,8 @@ def fit_quality(
 
     def spread_chunks(texts: Ragged) -> Columns:
         chunks, per_text = cut_chunks(texts)
-        picks = (np.linspace(a, b - 1, min(b - a, chunks_per_example), dtype=int) for a, b in zip(per_text, per_text[1:]))
+        counts = np.minimum(np.diff(per_text), chunks_per_example)
+        picks = (np.linspace(*span, dtype=int) for span in zip(per_text, per_text[1:] - 1, counts))
         return [[chunks[pick].tobytes() for pick in picks]]
 
     sample = map_texts(labelled_sample(docs, labels, max_examples), spread_chunks, "chunks binary", ["doc_id", "label"])

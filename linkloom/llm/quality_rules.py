@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.batches import Columns, map_texts
 from linkloom.llm.ragged import Ragged, row_sums
-from linkloom.llm.tables import lookup_join, usable_labels
+from linkloom.llm.tables import usable_labels
 from linkloom.llm.words import hash_windows, hash_words, is_capital, mix, split_words
-from linkloom.operators.skew import spread_join
+from linkloom.operators.skew import lookup_join, spread_join
 from linkloom.runtime.scratch import materialize, snapshot
 
 # Each rule is the first count as a share of the second.

@@ -16,6 +16,8 @@ from linkloom.runtime.scratch import new_path
 DECISION_THRESHOLD = 0.7
 END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 4096
+# For each model, the number of folds and the one that it does not learn from.
+_TOXICITY_FOLD, _QUALITY_FOLD, _LANGUAGE_FOLD = (3, 1), (4, 2), (7, 2)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,12 +45,14 @@ def word_vocabulary(folder: str | None = None) -> Vocabulary:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity model of a folder, learned without the labels of a third of its documents."""
-    return fit_toxicity(_table(spark, data_dir, "documents"), _training_labels(spark, data_dir, "toxic", _in_fold(3, 1)))
+    labels = _training_labels(spark, data_dir, "toxic", _in_fold(*_TOXICITY_FOLD))
+    return fit_toxicity(_table(spark, data_dir, "documents"), labels)
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityNetwork:
     """The quality network of a folder, learned without the labels of a quarter of its documents."""
-    return fit_quality(_table(spark, data_dir, "documents"), _training_labels(spark, data_dir, "quality", _in_fold(4, 2)))
+    labels = _training_labels(spark, data_dir, "quality", _in_fold(*_QUALITY_FOLD))
+    return fit_quality(_table(spark, data_dir, "documents"), labels)
 
 
 def pack_into_pieces(docs: DataFrame) -> DataFrame:
@@ -64,7 +68,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, once disguised spelling is undone."""
-    return _decide(score_toxicity(_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir)), _in_fold(3, 1))
+    scored = score_toxicity(_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return _decide(scored, _in_fold(*_TOXICITY_FOLD))
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +91,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ppm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of each document under models of six sevenths of the corpus."""
-    return ppm.score_documents(_table(spark, data_dir, "documents"), _in_fold(7, 2))
+    return ppm.score_documents(_table(spark, data_dir, "documents"), _in_fold(*_LANGUAGE_FOLD))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +114,8 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, judged from its bytes."""
-    return _decide(score_quality(_table(spark, data_dir, "documents"), quality_model(spark, data_dir)), _in_fold(4, 2))
+    scored = score_quality(_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    return _decide(scored, _in_fold(*_QUALITY_FOLD))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

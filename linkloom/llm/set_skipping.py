@@ -90,7 +90,8 @@ class Tile:
         _, codes, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
         members = list(sets)
         pivot = members[row_sums(2 * holders[codes] - len(sets), sets.offsets).argmax()]
-        return cls(pivot, Ragged.of_rows([np.setxor1d(member, pivot, assume_unique=True) for member in members], np.uint64))
+        changes = [np.setxor1d(member, pivot, assume_unique=True) for member in members]
+        return cls(pivot, Ragged.of_rows(changes, np.uint64))
 
     @cached_property
     def _signs(self) -> np.ndarray:

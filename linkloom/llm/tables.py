@@ -9,19 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.skew import spread_join
+from linkloom.operators.skew import lookup_join, spread_join
 from linkloom.runtime.scratch import Snapshot, materialize, snapshot
 
-BROADCAST_ROWS = "spark.linkloom.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def lookup_join(many: DataFrame, few: DataFrame, size: int, keys: Sequence[str], how: str) -> DataFrame:
-    """Join ``many`` to a table of ``size`` short entries: in place if those are few, else with hot keys split."""
-    if size <= int(many.sparkSession.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS))):
-        return many.join(F.broadcast(few), list(keys), how)
-    return spread_join(many, few, keys, how)
-
 
 def row_key(id_column: str = "doc_id", content: Sequence[str] = ("text",)) -> Column:
     """What finds a row again without its content, even if its id is null or shared with a different row."""

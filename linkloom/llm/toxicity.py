@@ -98,7 +98,9 @@ class ToxicityModel:
 
 
 @cleaned_up()
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_words: int = 5_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_words: int = 5_000
+) -> ToxicityModel:
     """Learn spelling from all ``docs``, and toxicity from at most ``max_examples`` of those in ``labels``.
 
     ``labels`` is ``(doc_id, label)`` with 1 for toxic. Rows with a null, and contradicting labels, are no
@@ -109,7 +111,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
     restored = map_texts(sample, lambda texts: [_plain_words(texts, characters)], "text string", ["doc_id", "label"])
     examples = snapshot(restored, toxic=F.count_if("label"))
     lexicon = _choose_lexicon(examples, max_words)
-    found = map_texts(examples.df, lambda plain: [_hits(plain, lexicon).to_list()], "hits array<int>", ["doc_id", "label"])
+
+    def find_hits(plain: Ragged) -> Columns:
+        return [_hits(plain, lexicon).to_list()]
+
+    found = map_texts(examples.df, find_hits, "hits array<int>", ["doc_id", "label"])
     table = found.toArrow().sort_by("doc_id")
     weights = _fit_weights(Ragged.of_rows(table["hits"].to_numpy(), np.int64), table["label"].to_numpy(), len(lexicon))
     return ToxicityModel(characters, lexicon, np.exp(weights["log_words"]), float(weights["bias"][0]))

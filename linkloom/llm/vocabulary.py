@@ -20,7 +20,11 @@ from linkloom.llm.words import split_words
 
 # The text handling that a file must declare. Under it, no token reaches across white space.
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 # Latin, Cyrillic and common punctuation: always in NFC, and classed alike by every Unicode version.
 _STABLE_CHARACTERS = "!-~¡-ɏЀ-ҁ‐-‧"
 

@@ -27,7 +27,9 @@ def prose(seed: int, words: int = 120) -> str:
     rng = random.Random(seed)
 
     def word() -> str:
-        return rng.choice(_COMMON_WORDS) if rng.random() < 0.3 else "".join(rng.choices(_SYLLABLES, k=rng.randint(2, 4)))
+        if rng.random() < 0.3:
+            return rng.choice(_COMMON_WORDS)
+        return "".join(rng.choices(_SYLLABLES, k=rng.randint(2, 4)))
 
     sentences = (" ".join(word() for _ in range(min(12, words - done))) for done in range(0, words, 12))
     return "".join(sentence.capitalize() + rng.choice([". ", ". ", ".\n"]) for sentence in sentences).strip()

@@ -15,17 +15,22 @@ from linkloom.runtime.scratch import new_path
 from tests.helpers import assert_rows, frame
 from tests.llm.samples import ODD_DOCUMENTS, cluttered, prose, texts_of
 
-FRAGMENTS = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "'s", "'LL", "'", "</w>", "ΟΔΟΣ", "é", "İ", "ing", " "]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4) | st.text("aAé1!. \n", max_size=6), max_size=12).map("".join)
+FRAGMENTS = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"]
+FRAGMENTS += ["'s", "'LL", "'", "</w>", "ΟΔΟΣ", "é", "İ", "ing", " "]
+PARTS = st.sampled_from(FRAGMENTS) | st.text(max_size=4) | st.text("aAé1!. \n", max_size=6)
+TEXTS = st.lists(PARTS, max_size=12).map("".join)
 
 
 def test_words_with_the_same_ending_share_states():
-    entries = [(stem + ending, (first, last)) for first, stem in enumerate([b"walk", b"talk"]) for last, ending in enumerate([b"ed", b"ing"])]
+    entries = [(b"walked", (1, 8)), (b"walking", (1, 9)), (b"talked", (2, 8)), (b"talking", (2, 9))]
     # The start; after the first letter, a, l and k; after e, i and n; after either ending; and the final state.
     assert Transducer.compile(entries).n_states == 10
 
 
-@given(st.dictionaries(st.text("abé", min_size=1, max_size=5), st.lists(st.integers(0, 2), max_size=4)), st.lists(st.text("abé", max_size=6)))
+@given(
+    st.dictionaries(st.text("abé", min_size=1, max_size=5), st.lists(st.integers(0, 2), max_size=4)),
+    st.lists(st.text("abé", max_size=6)),
+)
 @settings(deadline=None)
 def test_the_transducer_knows_exactly_its_words(entries, others):
     lexicon = Transducer.compile((word.encode(), tuple(ids)) for word, ids in entries.items())

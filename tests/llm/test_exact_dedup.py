@@ -12,7 +12,7 @@ from linkloom.llm.exact_dedup import (
     find_exact_copies,
     verified_id_bytes,
 )
-from linkloom.llm.tables import BROADCAST_ROWS
+from linkloom.operators.skew import BROADCAST_ROWS
 from linkloom.runtime.session import sql_settings
 from tests.helpers import arrow_table, assert_matches_sql, assert_rows
 from tests.llm.samples import DOCUMENT, ODD_DOCUMENTS, cluttered, prose, texts_of
@@ -44,7 +44,8 @@ def test_recipes_and_distinct_chunks_rebuild_the_texts(spark):
     texts = [" ".join(text.split()) for text in (LONG, prose(8) + " " + LONG, "")]
     docs = cluttered(spark, enumerate(texts))
     stored = dict(distinct_chunks(docs, 256).collect())
-    rebuilt = {row.row_key.id: b"".join(map(stored.get, row.recipe)).decode() for row in chunk_recipes(docs, 256).collect()}
+    recipes = chunk_recipes(docs, 256).collect()
+    rebuilt = {row.row_key.id: b"".join(map(stored.get, row.recipe)).decode() for row in recipes}
     assert rebuilt == dict(enumerate(texts))
     assert sum(map(len, stored.values())) < 1.2 * len(LONG.encode())
 
@@ -66,7 +67,8 @@ def test_one_whole_row_of_each_group_stays(spark, corpus, as_if_large, broadcast
         kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
     digest = F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s+", " "), 256)
-    assert_rows(kept.select("doc_id", digest), plainly_compared(corpus).filter("kept").select("doc_id, text_sha256").fetchall())
+    expected = plainly_compared(corpus).filter("kept").select("doc_id, text_sha256")
+    assert_rows(kept.select("doc_id", digest), expected.fetchall())
 
 
 def test_no_documents_give_no_rows(spark):

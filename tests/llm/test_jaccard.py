@@ -10,11 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linkloom.llm import jaccard, queries
-from linkloom.llm.jaccard import Similarity, drop_near_copies, link_near_copies
+from linkloom.llm import jaccard_tiles, queries
+from linkloom.llm.jaccard import drop_near_copies, link_near_copies
 from linkloom.llm.ragged import Ragged
 from linkloom.llm.set_skipping import ENOUGH_MATCHES, Tile, prefix_lengths, probe_lists
-from linkloom.llm.tables import BROADCAST_ROWS
+from linkloom.llm.shingles import Similarity
+from linkloom.operators.skew import BROADCAST_ROWS
 from linkloom.runtime.session import sql_settings
 from tests.helpers import assert_rows
 from tests.llm.samples import ODD_DOCUMENTS, cluttered, prose, words_of
@@ -30,7 +31,7 @@ def is_linked(one, other, threshold):
 def plainly_joined(rows, width, threshold):
     """``(doc_id, n_shingles, component_id, n_links)`` per row, and the smallest id of each component."""
     lists = [words_of(text, lower=True) for _, text in rows]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in lists]
+    sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in lists]
     holders, groups, links = defaultdict(list), [{row} for row in range(len(rows))], Counter()
     for row, own in enumerate(sets):
         for other, shared in Counter(other for shingle in own for other in holders[shingle]).items():
@@ -73,7 +74,9 @@ def test_answers_derived_from_the_pivots_are_exact(ones, others, threshold):
     assert one.links(one, threshold).tolist() == within
 
 
-@given(st.lists(st.frozensets(st.integers(0, 19)), min_size=2, max_size=12), st.sampled_from([1, 30, 60, 110]), THRESHOLDS)
+@given(
+    st.lists(st.frozensets(st.integers(0, 19)), min_size=2, max_size=12), st.sampled_from([1, 30, 60, 110]), THRESHOLDS
+)
 @settings(deadline=None, max_examples=300)
 def test_block_skipping_loses_no_link_even_if_sets_differ_in_their_first_tokens(heads, shared, threshold):
     sets, entries, weights = [head | set(range(20, 20 + shared)) for head in heads], [], Counter()
@@ -93,7 +96,8 @@ def test_entries_that_stand_too_late_or_in_a_block_of_small_sets_are_skipped():
 
 
 @pytest.mark.parametrize(
-    ("similarity", "broadcast_rows"), [(Similarity(3, 0.9), 10_000), (Similarity(5, 0.8, 16, list_entries=4, tile_sets=8), 0)]
+    ("similarity", "broadcast_rows"),
+    [(Similarity(3, 0.9), 10_000), (Similarity(5, 0.8, 16, list_entries=4, tile_sets=8), 0)],
 )
 def test_links_and_groups_equal_those_of_all_pairs(spark, similarity, broadcast_rows):
     rows = crowded_corpus()
@@ -114,13 +118,13 @@ def test_a_similarity_equal_to_the_threshold_links(spark):
 
 def test_dropping_a_large_group_takes_a_few_comparisons_per_tile(spark):
     docs = cluttered(spark, [(n, f"{prose(30)} number{n}") for n in range(800)])
-    compare, compared = jaccard._compare_tiles, []
+    compare, compared = jaccard_tiles.compare_tiles, []
 
     def counting(pairs, threshold):
         compared.append(pairs.count())
         return compare(pairs, threshold)
 
-    with patch.object(jaccard, "_compare_tiles", counting):
+    with patch.object(jaccard_tiles, "compare_tiles", counting):
         assert_rows(drop_near_copies(docs, Similarity(tile_sets=16)).select("doc_id"), [(0,)])
     assert sum(compared) <= 3 * 800 / 16
 

@@ -43,14 +43,16 @@ def test_the_quadratic_term_decides_between_equally_full_sequences():
 
 
 def test_sequences_hold_every_id_of_odd_rows_once_and_are_nearly_full(spark, vocabulary, tokenizer):
-    rows = [*ODD_DOCUMENTS, *((n, prose(n, random.Random(n).randint(1, 200))) for n in range(200)), *[(7, "same")] * 300]
+    rows = [(n, prose(n, random.Random(n).randint(1, 200))) for n in range(200)]
+    rows += ODD_DOCUMENTS + [(7, "same")] * 300
     sequences = pack_documents(cluttered(spark, rows), vocabulary, 70_000, 256, 0.01, pool_bytes=200_000).collect()
     found, pools_of_copies = Counter(), set()
     for sequence in sequences:
         ids, offset = np.frombuffer(sequence.ids, "<u4").tolist(), 0
         for piece in sequence.pieces:
             assert piece.offset == offset and piece.length > 0
-            found.update((piece.doc_id, piece.doc_tokens, piece.start + at, ids[offset + at]) for at in range(piece.length))
+            own = enumerate(ids[offset : offset + piece.length], piece.start)
+            found.update((piece.doc_id, piece.doc_tokens, at, token) for at, token in own)
             offset += piece.length
             pools_of_copies.update([sequence.sequence_id >> 32] * (piece.doc_id == 7))
         assert offset == len(ids) == sequence.n_tokens <= 256
@@ -63,7 +65,7 @@ def test_sequences_hold_every_id_of_odd_rows_once_and_are_nearly_full(spark, voc
 
 def test_the_packing_does_not_depend_on_the_partitions(spark, vocabulary):
     docs = cluttered(spark, [(n, prose(n % 20, 30)) for n in range(100)])
-    first, second = (pack_documents(rows, vocabulary, 2, 128, pool_bytes=10_000) for rows in (docs, docs.repartition(5)))
+    first, second = (pack_documents(docs.repartition(n), vocabulary, 2, 128, pool_bytes=10_000) for n in (2, 5))
     assert_rows(list_pieces(first), list_pieces(second))
 
 

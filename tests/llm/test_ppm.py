@@ -57,7 +57,8 @@ def test_exclusion_wastes_no_probability(context):
 
 @pytest.mark.parametrize(("order", "broadcast_keys"), [(0, 10**6), (4, 300), (6, 0)])
 def test_scores_equal_the_plain_trie_however_few_keys_are_broadcast(spark, order, broadcast_keys):
-    rows = [*ODD_DOCUMENTS, *((n, prose(n + 10)) for n in range(12)), (14, "Quite unheard-of: xyzzy thé"), (17, " THE\t\tof ")]
+    rows = [(n, prose(n + 10)) for n in range(12)]
+    rows += [*ODD_DOCUMENTS, (14, "Quite unheard-of: xyzzy thé"), (17, " THE\t\tof ")]
     scored = score_documents(cluttered(spark, rows), F.pmod("doc_id", F.lit(3)) == 2, order, broadcast_keys)
     assert_rows(scored, plainly_scored(rows, lambda doc_id: doc_id is None or doc_id % 3 == 2, order))
 

@@ -28,7 +28,8 @@ def base_counts(text):
 
 def test_odd_rows_are_counted_whole_and_judged_by_the_base_rules_without_labels(spark):
     passage = "a b c d e f g h"
-    texts = ["x\nx\n \n \nx \nx", f"{passage} i {passage} i <#>", "w " * 9, passage, passage, f"{passage} i " * 2 + prose(4, 42)]
+    at_the_limit = f"{passage} i " * 2 + prose(4, 42)
+    texts = ["x\nx\n \n \nx \nx", f"{passage} i {passage} i <#>", "w " * 9, passage, passage, at_the_limit]
     rows = [(doc_id, text, None) for doc_id, text in [*ODD_DOCUMENTS, *enumerate(texts)]]
     verdicts = screen_documents(cluttered(spark, rows, STRATIFIED), labels_of(spark, [(1, None), (None, 0)])).verdicts
     counted = [(doc_id, *base_counts(text)) for doc_id, text, _ in rows]
@@ -48,7 +49,8 @@ def test_the_bound_is_where_the_exact_binomial_tail_meets_the_error(hits, trials
 
 
 def test_only_strata_with_enough_labels_get_cutoffs(spark, as_if_large):
-    rows = [(n, junk(n // 5) if n % 5 == 0 else prose(n), ["en", None][n % 2] if n < 960 else "rare") for n in range(1000)]
+    languages = ["en", None] * 480 + ["rare"] * 40
+    rows = [(n, junk(n // 5) if n % 5 == 0 else prose(n), lang) for n, lang in enumerate(languages)]
     labels = [(n, int(n % 5 > 0)) for n in range(1000) if n % 3]
     screening = screen_documents(cluttered(spark, rows, STRATIFIED), labels_of(spark, labels + labels[:9] + [(1, 0)]))
     kept = dict(screening.verdicts.select("doc_id", "kept").collect())
