@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from linkloom.llm.batches import Columns, count_keys, map_batches, map_texts
-from linkloom.llm.ragged import Ragged, portions
+from linkloom.llm.ragged import Ragged, offsets_of, portions
 from linkloom.llm.tables import most_frequent
 from linkloom.llm.transducer import Transducer
 from linkloom.llm.vocabulary import Vocabulary
