@@ -19,12 +19,14 @@ from linkloom.llm.batches import Columns, count_keys, filter_texts, map_texts
 from linkloom.llm.deobfuscation import CharacterModel, only_letters, to_strings
 from linkloom.llm.descent import Weights, descend, sigmoid
 from linkloom.llm.ragged import Ragged, offsets_of, row_sums, run_starts
+from linkloom.llm.shingles import shingle_sets
 from linkloom.llm.tables import labelled_sample
 from linkloom.llm.words import split_words
+from linkloom.operators.ordering import first_per_group
 from linkloom.runtime.scratch import Snapshot, cleaned_up, snapshot
 
 # A lexicon word is this many times as common in toxic documents, with this log-likelihood ratio.
-_LEAST_LIFT, _LEAST_EVIDENCE = 4, 4
+_LEAST_LIFT, _LEAST_EVIDENCE = 4, 6
 _PENALTY = 0.1
 
 
@@ -53,7 +55,21 @@ def _count_documents(rows: pa.RecordBatch, plain: Ragged) -> Columns:
     return coded.dictionary, np.bincount(word), toxic.astype(np.int64)
 
 
-def _choose_lexicon(examples: Snapshot, max_words: int) -> pa.Array:
+def _independent_examples(sample: DataFrame, characters: CharacterModel) -> Snapshot:
+    """The restored sample with one of each group of near copies, whose every word would else seem significant."""
+
+    def restore(texts: Ragged) -> Columns:
+        sketches = np.array([row[[0, -1]] if len(row) else (0, 0) for row in shingle_sets(texts, 5)], np.uint64)
+        return _plain_words(texts, characters), *sketches.view(np.int64).T
+
+    examples = map_texts(sample, restore, "text string, lowest long, highest long", ["doc_id", "label"])
+    for shingle in ("lowest", "highest"):
+        examples = first_per_group(examples, ["label", shingle], ["doc_id"])
+    return snapshot(examples, toxic=F.count_if("label"))
+
+
+def _choose_lexicon(examples: Snapshot, max_words: int) -> tuple[pa.Array, np.ndarray]:
+    """The words that speak most for toxicity, and the evidence for each."""
     prior = (examples.metrics["toxic"] + 0.5) / (examples.rows + 1)
     counts = count_keys(examples.df, _count_documents, "word binary, documents long, toxic long")
     toxic, clean = F.col("toxic"), F.col("documents") - F.col("toxic")
@@ -62,19 +78,23 @@ def _choose_lexicon(examples: Snapshot, max_words: int) -> pa.Array:
         for count, share in ((toxic, prior), (clean, 1 - prior))
     )
     telling = counts.where((toxic / prior >= _LEAST_LIFT * clean / (1 - prior)) & (evidence >= _LEAST_EVIDENCE))
-    chosen = telling.orderBy(evidence.desc(), "word").limit(max_words)
-    return chosen.toArrow()["word"].combine_chunks().cast(pa.large_binary())
+    chosen = telling.withColumn("evidence", evidence).orderBy(F.desc("evidence"), "word").limit(max_words).toArrow()
+    return chosen["word"].combine_chunks().cast(pa.large_binary()), chosen["evidence"].to_numpy()
+
 
+def _fit_weights(hits: Ragged, labels: np.ndarray, evidence: np.ndarray) -> Weights:
+    """Logistic regression whose word weights, kept as logarithms, can only speak for toxicity.
 
-def _fit_weights(hits: Ragged, labels: np.ndarray, n_words: int) -> Weights:
-    """Logistic regression whose word weights, kept as logarithms, can only speak for toxicity."""
-    owners = hits.owners
+    A weight is drawn towards what its word's evidence suggests rather than towards zero. So a word still
+    counts alone although in training it always came with others.
+    """
+    owners, n_words, suggested = hits.owners, len(evidence), 2 * np.log(evidence / 4)
 
     def gradient(weights: Weights) -> Weights:
         words = np.exp(weights["log_words"])
         errors = sigmoid(row_sums(words[hits.values], hits.offsets, np.float64) + weights["bias"]) - labels
         return {
-            "log_words": words * (np.bincount(hits.values, errors[owners], n_words) + _PENALTY * (1 + words)),
+            "log_words": words * (np.bincount(hits.values, errors[owners], n_words) + _PENALTY * (words - suggested)),
             "bias": errors.sum(keepdims=True),
         }
 
@@ -107,17 +127,15 @@ def fit_toxicity(
     examples, and a repeated id is one. Without toxic examples the lexicon is empty and every score is low.
     """
     characters = CharacterModel.fit(docs)
-    sample = labelled_sample(docs, labels, max_examples)
-    restored = map_texts(sample, lambda texts: [_plain_words(texts, characters)], "text string", ["doc_id", "label"])
-    examples = snapshot(restored, toxic=F.count_if("label"))
-    lexicon = _choose_lexicon(examples, max_words)
+    examples = _independent_examples(labelled_sample(docs, labels, max_examples), characters)
+    lexicon, evidence = _choose_lexicon(examples, max_words)
 
     def find_hits(plain: Ragged) -> Columns:
         return [_hits(plain, lexicon).to_list()]
 
     found = map_texts(examples.df, find_hits, "hits array<int>", ["doc_id", "label"])
     table = found.toArrow().sort_by("doc_id")
-    weights = _fit_weights(Ragged.of_rows(table["hits"].to_numpy(), np.int64), table["label"].to_numpy(), len(lexicon))
+    weights = _fit_weights(Ragged.of_rows(table["hits"].to_numpy(), np.int64), table["label"].to_numpy(), evidence)
     return ToxicityModel(characters, lexicon, np.exp(weights["log_words"]), float(weights["bias"][0]))
 
 
