@@ -57,7 +57,7 @@ def _join(docs: DataFrame, similarity: Similarity, find_links: Callable[..., Dat
 
 
 @tidy
-def link_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def link_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` per row: the smallest id that links lead to, and its partners.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case, from whole texts. A text with
@@ -65,11 +65,13 @@ def link_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     similarity equal to the threshold links. Repeated rows link with each other, a null id names no component
     unless it is all there is, and no rows give none.
 
-    Counting links takes every pair of tiles in a group of distinct near copies; :func:`drop_near_copies` does not.
+    Counting compares every two tiles of a group of distinct near copies. Without ``count_links``, the column
+    ``n_links`` is left out and sets are compared only until they are connected.
     """
-    return _join(docs, similarity, all_links).selectExpr(
+    joined = _join(docs, similarity, all_links if count_links else connecting_links).selectExpr(
         "row_key.id AS doc_id", "bigint(size) AS n_shingles", "first_key.id AS component_id", "n_links"
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 @tidy

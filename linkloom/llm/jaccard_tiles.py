@@ -28,7 +28,7 @@ from linkloom.runtime.session import sql_settings
 
 _TILE_SHINGLES = 1 << 19
 _TILE_PAIRS_PER_TASK = 1_000
-_TILE = "family long, tile_no long, content struct<sets binary, pivot binary, changes binary>"
+_TILE = "family long, tile_no long, spread double, content struct<sets binary, pivot binary, changes binary>"
 
 
 def _large_families(members: DataFrame, similarity: Similarity) -> Snapshot:
@@ -43,14 +43,16 @@ def _with_tile_count(rows: DataFrame, large: Snapshot, family: str) -> DataFrame
 
 
 def _build_tiles(members: DataFrame, large: Snapshot, width: int) -> DataFrame:
-    def encode(own: pa.StructArray) -> dict:
+    """Tiles with their ``spread``: in how many shingles their sets differ from the pivot on average."""
+
+    def encode(own: pa.StructArray) -> tuple[float, tuple]:
         tile = Tile.of(shingle_sets(Ragged.of_bytes(own.field("text")), width))
         sets = np.array([own.field("set_id"), own.field("copies"), tile.changes.lengths], "<i8")
-        return {"sets": sets.tobytes(), "pivot": tile.pivot.tobytes(), "changes": tile.changes.values.tobytes()}
+        return tile.changes.lengths.mean(), (sets.tobytes(), tile.pivot.tobytes(), tile.changes.values.tobytes())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield batch["family"], batch["tile_no"], [encode(own.values) for own in batch["sets"]]
+            yield batch["family"], batch["tile_no"], *zip(*(encode(own.values) for own in batch["sets"]))
 
     tile_no = F.pmod(F.xxhash64("set_id"), F.col("family_tiles")).alias("tile_no")
     dealt = _with_tile_count(members, large, "family").groupBy("family", tile_no)
@@ -91,10 +93,16 @@ def _all_tile_pairs(families: DataFrame) -> DataFrame:
     return rows.repartition("one", "one_no", "other").withColumn("other_no", columns)
 
 
-def _neighboring_tile_pairs(families: DataFrame) -> DataFrame:
-    """A partner for each tile. If either family has just one tile, those are all pairs."""
-    steps = families.withColumn("step", F.expr("explode(sequence(1, greatest(one_tiles, other_tiles)))"))
-    return steps.withColumns({"one_no": F.expr("step % one_tiles"), "other_no": F.expr("(step + 1) % other_tiles")})
+def _central_tile_pairs(families: DataFrame, tiles: DataFrame, large: Snapshot) -> DataFrame:
+    """Each tile of the larger family with the most central one of the other; all pairs if that has just one."""
+    in_large = lookup_join(tiles.drop("content"), large.df, large.rows, ["family"], "semi")
+    centers = in_large.groupBy("family").agg(F.min_by("tile_no", F.struct("spread", "tile_no")))
+    rows = families.selectExpr(
+        "if(one_tiles < other_tiles, other, one) AS one",
+        "if(one_tiles < other_tiles, one, other) AS other",
+        "explode(sequence(0, greatest(one_tiles, other_tiles) - 1)) AS one_no",
+    )
+    return lookup_join(rows, centers.toDF("other", "other_no"), large.rows, ["other"], "left").fillna(0, "other_no")
 
 
 def _links(
@@ -102,12 +110,12 @@ def _links(
 ) -> DataFrame:
     tiles = snapshot(_build_tiles(members, large, similarity.width))
     sized = _with_tile_count(_with_tile_count(families, large, "one"), large, "other")
-    wanted = (_all_tile_pairs if all_pairs else _neighboring_tile_pairs)(sized)
+    wanted = _all_tile_pairs(sized) if all_pairs else _central_tile_pairs(sized, tiles.df, large)
     pairs = materialize(wanted.where("one != other or one_no != other_no").select("one", "one_no", "other", "other_no"))
     with sql_settings(members.sparkSession, {HOT_KEY_ROWS: _TILE_PAIRS_PER_TASK}):
         hot = {side: HotKeys.find(pairs, [side, f"{side}_no"]) for side in ("one", "other")}
     for side, keys in hot.items():
-        pairs = keys.join(pairs, tiles.df.toDF(*keys.keys, f"{side}_content"))
+        pairs = keys.join(pairs, tiles.df.drop("spread").toDF(*keys.keys, f"{side}_content"))
     contents = pairs.select("one_content", "other_content").union(tiles.df.select("content", F.lit(None)))
     links = materialize(compare_tiles(contents, similarity.exact_threshold))
     tiles.drop()
@@ -128,7 +136,8 @@ def all_links(members: DataFrame, families: DataFrame, similarity: Similarity) -
 def connecting_links(members: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough rows of :func:`compare_tiles` for the right components.
 
-    In large families each tile first meets only a neighbor. Sets that this connects are never compared again.
+    In a large family each tile first meets only the most central one, which holds the original if there is
+    one. Sets that this connects are never compared again, so a group of copies takes linear work.
     """
     large = _large_families(members, similarity)
     links = _links(members, families, similarity, large, all_pairs=False)

@@ -116,8 +116,10 @@ def test_a_similarity_equal_to_the_threshold_links(spark):
     assert_rows(linked, [(22, 20, 20, 1), (20, 18, 20, 1), (17, 15, 17, 0)])
 
 
-def test_dropping_a_large_group_takes_a_few_comparisons_per_tile(spark):
-    docs = cluttered(spark, [(n, f"{prose(30)} number{n}") for n in range(800)])
+@pytest.mark.parametrize("added", [1, 20], ids=["all alike", "alike only through the original"])
+def test_dropping_a_large_group_takes_a_few_comparisons_per_tile(spark, added):
+    copies = [(n, prose(30) + "".join(f" word{n}.{at}" for at in range(added))) for n in range(799)]
+    docs = cluttered(spark, [*copies, (799, prose(30))])
     compare, compared = jaccard_tiles.compare_tiles, []
 
     def counting(pairs, threshold):
@@ -135,4 +137,4 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_sample_corpus_equals_all_pairs(spark, data_dir, corpus):
     joined, _ = plainly_joined(corpus.sql("SELECT doc_id, text FROM documents").fetchall(), 3, Fraction(9, 10))
-    assert_rows(queries.near_copies(spark, data_dir), joined)
+    assert_rows(queries.near_copies(spark, data_dir), [row[:3] for row in joined])
