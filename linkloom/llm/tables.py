@@ -47,7 +47,8 @@ def keep_rows(rows: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
     kept = lookup_join(keyed, touched.df.select("row_key"), touched.rows, ["row_key"], "anti")
     if touched.metrics["tied"]:
         tied = lookup_join(keyed, touched.df.where("kept"), touched.metrics["tied"], ["row_key"], "semi")
-        kept = kept.unionByName(tied.groupBy("row_key").agg(F.min("row").alias("row")))
+        least = F.min_by("row", F.col("row").cast("string")).alias("row")
+        kept = kept.unionByName(tied.groupBy("row_key").agg(least))
     return kept.select("row.*")
 
 

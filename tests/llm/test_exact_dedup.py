@@ -62,7 +62,7 @@ def test_clashing_identifiers_are_lengthened(spark):
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
 def test_one_whole_row_of_each_group_stays(spark, corpus, as_if_large, broadcast_rows):
-    docs = cluttered(spark, ROWS)
+    docs = cluttered(spark, ROWS).withColumn("tags", F.create_map(F.lit("id"), "doc_id"))
     with sql_settings(spark, {BROADCAST_ROWS: broadcast_rows}):
         kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
