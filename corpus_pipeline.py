@@ -8,10 +8,14 @@ other columns pass through, and no rows give none.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.llm import exact_dedup, jaccard, quality_network, queries, toxicity
+from linkloom.llm.shingles import Similarity
 from linkloom.runtime import scratch
+from linkloom.runtime.session import get_session
 from linkloom.sinks.tables import VersionedTable
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -39,7 +43,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first of each group that a similarity of 0.8 in shingles of five words holds together."""
-    return jaccard.drop_near_copies(_documents(docs), jaccard.Similarity(width=5, threshold=0.8))
+    return jaccard.drop_near_copies(_documents(docs), Similarity(width=5, threshold=0.8))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -70,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
                 table.replace(stage(spark, docs, sf_dir))
         docs = table.read()
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or from ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the table of each stage")
+    options = parser.parse_args()
+    run(get_session("corpus pipeline"), options.data_dir, options.output)
+
+
+if __name__ == "__main__":
+    main()
