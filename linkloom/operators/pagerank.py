@@ -23,10 +23,11 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph import distinct_edges, edge_counts
-from linkloom.operators.propagation import STEPS_PER_JOB, PinnedGraph, is_memory, pinned_graph, repeat
-from linkloom.operators.skew import spread_join
-from linkloom.runtime.scratch import Snapshot
+from linkloom.operators.graph import distinct_edges, edge_counts, vertices
+from linkloom.operators.ordering import number_rows
+from linkloom.operators.propagation import STEPS_PER_JOB, PinnedGraph, arcs_per_task, is_memory, pinned_graph, repeat
+from linkloom.operators.skew import attach_ends, spread_join
+from linkloom.runtime.scratch import Snapshot, snapshot, tidy
 
 RESET = 0.15
 TOLERANCE = 0.0001
@@ -90,10 +91,10 @@ def _scores(changes: DataFrame) -> list[str]:
     return [name for name in changes.columns if unsent(name) in changes.columns]
 
 
-def start_changes(vertices: DataFrame, **amounts: Column | float) -> DataFrame:
-    """The changes that give each row of ``vertices`` its first amount of each named score."""
+def start_changes(members: DataFrame, **amounts: Column | float) -> DataFrame:
+    """The changes that give each row of ``members`` its first amount of each named score."""
     columns = {name: F.lit(amount) for score, amount in amounts.items() for name in (score, unsent(score))}
-    return vertices.withColumns(columns)
+    return members.withColumns(columns)
 
 
 def _largest_unsent(scores: Sequence[str]) -> Column:
@@ -206,13 +207,29 @@ def converge(graph: PinnedGraph, start: DataFrame, tolerance: float = TOLERANCE,
     return ranks
 
 
+@tidy
 def pagerank_converged(
     arcs: DataFrame, tolerance: float = TOLERANCE, reset: float = RESET, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``(*by, id, rank)`` for every vertex. A change too small to send stays in its vertex's rank."""
+    """``(*by, id, rank)`` for every vertex. A change too small to send stays in its vertex's rank.
+
+    A large graph of names is numbered in name order first, so that the many steps shuffle numbers, not URLs.
+    """
+
+    def rank(weighted: DataFrame) -> DataFrame:
+        with pinned_graph(weighted, by, memory=True) as graph:
+            return converge(graph, start_changes(graph.vertices(), rank=reset), tolerance, reset)
+
     check_parameters(reset, tolerance)
-    with pinned_graph(edge_counts(arcs, by=by), by, memory=True) as graph:
-        return converge(graph, start_changes(graph.vertices(), rank=reset), tolerance, reset)
+    if dict(arcs.dtypes)["src"] != "string":
+        return rank(edge_counts(arcs, by=by))
+    named = snapshot(edge_counts(arcs, by=by))
+    if named.rows <= arcs_per_task(arcs.sparkSession):
+        return rank(named.df)
+    numbers = number_rows(vertices(named.df), ["id"], "number")
+    numbered = attach_ends(named, numbers).selectExpr(*by, "src_number AS src", "dst_number AS dst", "weight")
+    ranks = rank(numbered).withColumnRenamed("id", "number")
+    return spread_join(ranks, numbers, ["number"]).select(*by, "id", "rank")
 
 
 def with_normalized_rank(ranks: DataFrame) -> DataFrame:

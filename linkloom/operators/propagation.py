@@ -145,13 +145,14 @@ def _loop_settings(partitions: int) -> dict[str, str | int | bool]:
 
 
 def _partition_count(spark: SparkSession, arcs: int) -> int:
-    needed = math.ceil(arcs / _arcs_per_task(spark))
+    needed = math.ceil(arcs / arcs_per_task(spark))
     needed = min(needed, math.isqrt(needed * _MANY_PARTITIONS))
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(arcs / _LEAST_ARCS_PER_TASK))
     return max(2, needed, worthwhile)
 
 
-def _arcs_per_task(spark: SparkSession) -> int:
+def arcs_per_task(spark: SparkSession) -> int:
+    """The number of arcs that one task of an iteration should hold."""
     return int(spark.conf.get(ARCS_PER_TASK, str(DEFAULT_ARCS_PER_TASK)))
 
 
@@ -200,7 +201,7 @@ def pinned_graph(
     stored = snapshot(weighted.withColumnRenamed("src", "id"), **sizes)
     arcs = _with_memory_arcs(stored.df, by) if memory else stored.df
     partitions = _partition_count(spark, stored.rows * max(1, state_bytes // PLAIN_STATE_BYTES))
-    is_small = stored.rows <= _arcs_per_task(spark) and stored.metrics["out_degree"] <= hot_key_rows(spark)
+    is_small = stored.rows <= arcs_per_task(spark) and stored.metrics["out_degree"] <= hot_key_rows(spark)
     pin = _pin_by_hash if is_small else _pin_in_ranges
     with ExitStack() as cleanup:
         cleanup.callback(stored.drop)

@@ -13,7 +13,7 @@ from linkloom.operators.pagerank import (
     rank_step,
     with_normalized_rank,
 )
-from linkloom.operators.propagation import pinned_graph
+from linkloom.operators.propagation import ARCS_PER_TASK, pinned_graph
 from linkloom.operators.skew import HOT_KEY_ROWS
 from linkloom.runtime.session import sql_settings
 from tests import brute_force
@@ -67,6 +67,14 @@ def test_late_jobs_run_on_the_arcs_still_in_use_and_change_no_rank(spark, hot_ke
     assert jobs[-2].sources < jobs[0].sources / 10
 
 
+def test_a_large_graph_of_names_is_ranked_alike_through_numbers(spark):
+    graphs = {g: [(f"page {src}", f"page {dst}") for src, dst in random_graph(1)[::g]] for g in (1, 2)}
+    arcs = frame(spark, [(g, *arc) for g, rows in graphs.items() for arc in rows], "g int, src string, dst string")
+    expected = [(g, *rank) for g, rows in graphs.items() for rank in brute_force.converged_ranks(rows, 0.02).items()]
+    with sql_settings(spark, {ARCS_PER_TASK: 100}):
+        assert_rows(pagerank_converged(arcs, 0.02, by=["g"]), expected)
+
+
 def test_a_discount_loses_rank_without_stopping_a_sender(spark):
     credit = frame(spark, [(1, 0.5), (2, 0.0001)], "id long, credit double")
     ranks = rank_variants.discounted_ranks(frame(spark, [(1, 2), (2, 3)]), credit)
