@@ -105,21 +105,6 @@ class CharacterModel:
 
     surprise: np.ndarray
 
-    @classmethod
-    def fit(cls, docs: DataFrame) -> CharacterModel:
-        """Count the 4-grams of all texts, and smooth them with shorter ones (Witten-Bell)."""
-
-        def grams_of(texts: Ragged) -> np.ndarray:
-            return _grams(_SYMBOL_OF.take(_characters(texts)[0], mode="clip"))[_CONTEXT:]
-
-        counts = count_slots(docs, grams_of, _STATES * _SYMBOLS).reshape([_SYMBOLS] * (_CONTEXT + 1))
-        chances = np.full(_SYMBOLS, 1 / _SYMBOLS)
-        for forgotten in range(_CONTEXT, -1, -1):
-            seen = counts.sum(axis=tuple(range(forgotten)))
-            kinds = np.maximum((seen > 0).sum(axis=-1, keepdims=True), 1)
-            chances = (seen + kinds * chances) / (seen.sum(axis=-1, keepdims=True) + kinds)
-        return cls(np.minimum(-100 * np.log(chances), 3000).astype(np.int16).ravel())
-
     def _gain_of_skipping(self, grams: np.ndarray, at: np.ndarray) -> np.ndarray:
         gain, closed = self.surprise[grams[at]].astype(np.int32), grams[at - 1]
         for ahead in range(1, _CONTEXT + 1):
@@ -183,6 +168,21 @@ class CharacterModel:
         return Ragged(np.delete(restored, dropped), fences - np.searchsorted(dropped, fences))
 
 
+def fit_characters(docs: DataFrame) -> CharacterModel:
+    """Count the 4-grams of all texts, and smooth them with shorter ones (Witten-Bell)."""
+
+    def grams_of(texts: Ragged) -> np.ndarray:
+        return _grams(_SYMBOL_OF.take(_characters(texts)[0], mode="clip"))[_CONTEXT:]
+
+    counts = count_slots(docs, grams_of, _STATES * _SYMBOLS).reshape([_SYMBOLS] * (_CONTEXT + 1))
+    chances = np.full(_SYMBOLS, 1 / _SYMBOLS)
+    for forgotten in range(_CONTEXT, -1, -1):
+        seen = counts.sum(axis=tuple(range(forgotten)))
+        kinds = np.maximum((seen > 0).sum(axis=-1, keepdims=True), 1)
+        chances = (seen + kinds * chances) / (seen.sum(axis=-1, keepdims=True) + kinds)
+    return CharacterModel(np.minimum(-100 * np.log(chances), 3000).astype(np.int16).ravel())
+
+
 def to_strings(characters: Ragged) -> pa.Array:
     """Rows of code points as strings."""
     return pa.array([str(row, "utf-32-le") for row in characters], pa.string())

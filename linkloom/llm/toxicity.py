@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.batches import Columns, count_keys, filter_texts, map_texts
-from linkloom.llm.deobfuscation import CharacterModel, only_letters, to_strings
+from linkloom.llm.deobfuscation import CharacterModel, fit_characters, only_letters, to_strings
 from linkloom.llm.descent import Weights, descend, sigmoid
 from linkloom.llm.ragged import Ragged, offsets_of, row_sums, run_starts
 from linkloom.llm.shingles import shingle_sets
@@ -126,7 +126,7 @@ def fit_toxicity(
     ``labels`` is ``(doc_id, label)`` with 1 for toxic. Rows with a null, and contradicting labels, are no
     examples, and a repeated id is one. Without toxic examples the lexicon is empty and every score is low.
     """
-    characters = CharacterModel.fit(docs)
+    characters = fit_characters(docs)
     examples = _independent_examples(labelled_sample(docs, labels, max_examples), characters)
     lexicon, evidence = _choose_lexicon(examples, max_words)
 
