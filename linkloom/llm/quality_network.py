@@ -43,7 +43,7 @@ def cut_chunks(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
 
 
 def initial_weights(random: np.random.Generator) -> Weights:
-    """An untrained network, which gives every text the probability 0.5."""
+    """An untrained network, which gives every text the probability 0.9, as most text is good."""
 
     def drawn(rows: int, columns: int, spread: float) -> np.ndarray:
         return random.normal(0, spread, (rows, columns)).astype(np.float32)
@@ -55,7 +55,7 @@ def initial_weights(random: np.random.Generator) -> Weights:
         "hidden": drawn(_HIDDEN, _FILTERS, _FILTERS**-0.5),
         "hidden_bias": drawn(_HIDDEN, 1, 0),
         "output": drawn(1, _HIDDEN, 0),
-        "output_bias": drawn(1, 1, 0),
+        "output_bias": np.full((1, 1), np.log(9), np.float32),
     }
 
 
@@ -137,7 +137,7 @@ def fit_quality(
 
     The sample holds up to ``chunks_per_example`` chunks of each, spread evenly over the whole text, which
     bounds it at 21 MB by default. Rows with a null, and contradicting labels, are no examples, and a repeated
-    id is one. Without examples the network stays untrained.
+    id is one. Without examples the network stays untrained and accepts every text.
     """
 
     def spread_chunks(texts: Ragged) -> Columns:

@@ -69,10 +69,10 @@ def test_the_network_tells_unseen_junk_from_prose_and_reads_whole_texts(spark):
     assert dict(odd)[9001] == pytest.approx(dict(odd)[9002], abs=1e-5) and dict(odd)[9006] > 0.9
 
 
-def test_without_examples_every_text_is_undecided(spark):
+def test_without_examples_every_text_is_accepted(spark):
     untrained = fit_quality(cluttered(spark, []), labels_of(spark, []))
     assert score_quality(cluttered(spark, []), untrained).isEmpty()
-    assert untrained.score(texts_of(prose(1), None)).tolist() == [0.5, 0.5]
+    assert untrained.score(texts_of(prose(1), None)) == pytest.approx([0.9, 0.9])
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir, corpus):
