@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from types import FunctionType
+from unittest.mock import patch
 
 import duckdb
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from linkloom.operators.skew import HOT_KEY_ROWS
@@ -26,6 +29,21 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def self_contained_tasks() -> Iterator[None]:
+    """Fail on task code that runs only where the package can be imported, as it can beside these tests."""
+    reduce = cloudpickle.Pickler.reducer_override
+
+    def checked(pickler: cloudpickle.Pickler, part: object):
+        shipped = reduce(pickler, part)
+        if shipped is NotImplemented and isinstance(part, type | FunctionType):
+            assert not str(part.__module__).startswith("linkloom"), f"a task would have to import {part}"
+        return shipped
+
+    with patch.object(cloudpickle.Pickler, "reducer_override", checked):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir(request: pytest.FixtureRequest) -> str:
     if "TEST_DATA_DIR" not in os.environ:
