@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from linkloom.runtime import files
 
-# Vertex keys are too varied for dictionaries, which nearly double the time of a write.
-_WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
+# Vertex keys are too varied for dictionaries, which nearly double the time of a write, and nobody reads a marker.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _own_folders: dict[str, str] = {}
 _to_drop: ContextVar[list[Snapshot]] = ContextVar("scratch tables of the innermost cleaned_up block")
