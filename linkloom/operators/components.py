@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from functools import partial
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from linkloom.operators import stars
 from linkloom.operators.floods import lowest_labels
 from linkloom.operators.graph import both_ways, distinct_edges, drop_self_links, neighbor_pairs, vertices
-from linkloom.operators.skew import attach_ends, spread_join
+from linkloom.operators.skew import attach_ends, hot_key_rows, spread_join
 from linkloom.runtime.scratch import Snapshot, materialize, snapshot, tidy
 
 _LEAST_LONG = -(2**63)
@@ -29,23 +32,24 @@ def _label_all(members: DataFrame, labels: DataFrame) -> DataFrame:
     return members.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
 
 
-def _as_stars(edges: DataFrame, seed: int) -> Snapshot:
+def _as_stars(edges: DataFrame, seed: int, chunk_bytes: float = 64 << 20) -> Snapshot:
     """Fewer edges that connect the same vertices, found by each task alone."""
     priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
-    pairs = edges.select("src", "dst")
-    return snapshot(pairs.withColumns(priorities).mapInArrow(stars.star_batches, pairs.schema))
+    pairs, thin_out = edges.select("src", "dst"), partial(stars.star_batches, chunk_bytes=chunk_bytes)
+    return snapshot(pairs.withColumns(priorities).mapInArrow(thin_out, pairs.schema))
 
 
 @tidy
-def weak_components(edges: DataFrame, members: DataFrame | None = None) -> DataFrame:
-    """``(id, component, component_size)`` with direction ignored, for ``members`` or all endpoints.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(id, label)`` with one of its ids as the label of each weak component; that vertex itself may lack a row.
 
     Each task first thins its edges out to stars. Every vertex then merges into the neighbor, or
     itself, with the lowest hash, and the shrunken graph is treated alike with a new hash. A constant
     share of the vertices goes each time, so the number of passes is logarithmic even for long chains.
+    Once no more edges are left than one key may have, a single task finishes them.
     """
     pairs, merges = _as_stars(edges, seed=0), []
-    while pairs.rows:
+    while pairs.rows > hot_key_rows(edges.sparkSession):
         choices = both_ways(pairs.df).select("src", F.explode(F.array("src", "dst"))).toDF("id", "label")
         lowest = F.min_by("label", F.xxhash64(F.lit(len(merges)), "label"))
         merges.append(snapshot(choices.groupBy("id").agg(lowest.alias("label"))))
@@ -53,11 +57,17 @@ def weak_components(edges: DataFrame, members: DataFrame | None = None) -> DataF
         previous, pairs = pairs, _as_stars(neighbor_pairs(merged), seed=len(merges))
         previous.drop()
 
-    labels = merges.pop().df if merges else pairs.df.toDF("id", "label")
+    labels = _as_stars(pairs.df.coalesce(1), len(merges), math.inf).df.toDF("id", "label")
     for merge in reversed(merges):
         followed = spread_join(merge, labels.toDF("label", "final"), ["label"], "left")
         labels = followed.select("id", F.coalesce("final", "label").alias("label"))
-    return _name_groups(_label_all(vertices(edges) if members is None else members, labels))
+    return labels
+
+
+@tidy
+def weak_components(edges: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """``(id, component, component_size)`` with direction ignored, for ``members`` or all endpoints."""
+    return _name_groups(_label_all(vertices(edges) if members is None else members, component_labels(edges)))
 
 
 def _ways_through(edges: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import re
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 
 from linkloom.operators.graph import distinct_edges
+from linkloom.operators.ordering import number_rows
 from linkloom.operators.pagerank import init_ranks, rank_step
 from linkloom.operators.propagation import pinned_graph, repeat
 from linkloom.operators.records import parse_wat
@@ -76,3 +78,9 @@ def test_a_rank_step_does_not_move_the_arcs(spark, hot_key_rows, shuffles):
             [job] = context.statusTracker().getJobIdsForGroup(group)
             stages.append(len(context.statusTracker().getJobInfo(job).stageIds))
     assert stages[1] - stages[0] == 3 * shuffles
+
+
+def test_numbering_groups_shuffles_their_rows_once(spark, plan_of):
+    with patch("linkloom.operators.ordering.materialize", lambda rows: rows):
+        plan = plan_of(number_rows(frame(spark, random_graph(1)), ["dst"], "place", by=["src"]))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
