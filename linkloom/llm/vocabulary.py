@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
+import unicodedata
 from functools import cached_property
 from pathlib import Path
 
@@ -12,7 +13,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 from linkloom.llm.ragged import Ragged, offsets_of, row_sums
@@ -38,6 +38,14 @@ def _byte_characters() -> list[str]:
     return [chr(byte if chr(byte).isprintable() and byte != 0x20 else next(spare)) for byte in range(256)]
 
 
+def _stable_pattern() -> str:
+    """The word pattern for lower-cased stable characters, with its classes spelled out, which matches faster."""
+    stable = re.findall(f"[{_STABLE_CHARACTERS}]", "".join(map(chr, range(ord(max(_STABLE_CHARACTERS)) + 1))))
+    lowered = sorted(set("".join(stable).lower()))
+    letters, numbers = ("".join(char for char in lowered if unicodedata.category(char)[0] == kind) for kind in "LN")
+    return _PATTERN.replace(r"\p{L}", letters).replace(r"\p{N}", numbers)
+
+
 class Vocabulary:
     """The tokens and merges of a lower-casing tokenizer that marks word ends and drops white space."""
 
@@ -54,10 +62,8 @@ class Vocabulary:
         self._byte_ids = np.array([[ids[char + end] for char in _byte_characters()] for end in ("", suffix)])
         self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in model["merges"]])
         self._merged = np.array([ids[left + right] for left, right in model["merges"]])
-
-    @cached_property
-    def _special_pattern(self) -> str:
-        return "|".join(map(re.escape, self.specials)) or r"[^\s\S]"
+        self._word_or_line_end = f"\n|{_stable_pattern()}"
+        self._special_pattern = "|".join(map(re.escape, self.specials)) or r"[^\s\S]"
 
     def _split_slowly(self, runs: list[bytes]) -> list[bytes]:
         """The words of each run, joined by spaces, by the Unicode tables of the ``tokenizers`` library."""
@@ -78,7 +84,7 @@ class Vocabulary:
         is_plain = pc.and_not(is_plain, pc.match_substring_regex(runs, self._special_pattern))
         plain = Ragged.of_bytes(runs.filter(is_plain))
         lines = np.insert(plain.values, plain.offsets[1:], ord("\n")).tobytes().decode().lower()
-        spaced = pa.array([" ".join(regex.findall(f"{_PATTERN}|\n", lines))], pa.large_binary())
+        spaced = pa.array([" ".join(re.findall(self._word_or_line_end, lines))], pa.large_binary())
         split = pc.replace_with_mask(runs, is_plain, pc.split_pattern(spaced, "\n").flatten())
         if len(others := runs.filter(pc.invert(is_plain))):
             slow = pa.array(self._split_slowly(others.to_pylist()), pa.large_binary())
