@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,10 +16,17 @@ from linkloom.llm.ragged import Ragged, portions
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
 SLICE_BYTES = 1 << 19
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _COUNTERS_PER_ROW = 1 << 14
 _TALLY_KEYS = 1 << 19
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send 6 MiB at a time to Python instead of 64, unless it has a setting of its own."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "6m")
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.llm import bpe, exact_dedup, html_templates, jaccard, packing, ppm, quality_rules, warc
+from linkloom.llm.batches import prefer_small_batches
 from linkloom.llm.quality_network import QualityNetwork, fit_quality, score_quality
+from linkloom.llm.shingles import Similarity
 from linkloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from linkloom.llm.vocabulary import Vocabulary
 from linkloom.runtime.scratch import new_path
@@ -21,6 +23,7 @@ _TOXICITY_FOLD, _QUALITY_FOLD, _LANGUAGE_FOLD = (3, 1), (4, 2), (7, 2)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -119,5 +122,6 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of partners, at a similarity of 0.9 in shingles of three words."""
-    return jaccard.link_near_copies(_table(spark, data_dir, "documents"), jaccard.Similarity(width=3, threshold=0.9))
+    """Each document's group of near copies, at a similarity of 0.9 in shingles of three words."""
+    docs = _table(spark, data_dir, "documents")
+    return jaccard.link_near_copies(docs, Similarity(width=3, threshold=0.9), count_links=False)
