@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linkloom.llm.ragged import Ragged, portions
+from linkloom.runtime.session import shuffle_partitions
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
@@ -81,33 +82,38 @@ def filter_texts(docs: DataFrame, accept: Callable[[Ragged], np.ndarray]) -> Dat
 def count_slots(docs: DataFrame, slots_of: Callable[[Ragged], np.ndarray], size: int) -> np.ndarray:
     """How often ``slots_of`` gives each number below ``size``, over all texts.
 
-    A task sends its counters once, in blocks. Each block is summed as a stream, so that only
-    ``size`` numbers are ever held or collected.
+    A task sends its counters once, in blocks. Each block is summed as a stream, on a wide cluster in two
+    levels, so that only ``size`` numbers are ever held or collected.
     """
+    n_blocks, schema = -(-size // _COUNTERS_PER_ROW), "block int, dtype string, data binary"
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        counters = np.zeros(size, np.int64)
-        for _, texts in text_slices(batches):
-            np.add.at(counters, slots_of(texts), 1)
-        for start in range(0, size, _COUNTERS_PER_ROW):
-            block = counters[start : start + _COUNTERS_PER_ROW]
+    def as_rows(blocks: Iterable[tuple[int, np.ndarray]]) -> Iterator[Columns]:
+        for number, block in blocks:
             if block.any():
                 narrow = block.astype(np.min_scalar_type(block.max()))
-                yield [start], [narrow.dtype.str], [narrow.tobytes()]
+                yield [number], [narrow.dtype.str], [narrow.tobytes()]
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        counters = np.zeros((n_blocks, _COUNTERS_PER_ROW), np.int64)
+        for _, texts in text_slices(batches):
+            np.add.at(counters.ravel(), slots_of(texts), 1)
+        return as_rows(enumerate(counters))
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for start, dtype, data in zip(*batch.to_pydict().values()):
-                sums[start] = sums.get(start, 0) + np.frombuffer(data, dtype).astype("<i8")
-        for start, block in sums.items():
-            yield [start], [block.tobytes()]
-
-    blocks = map_batches(docs.select("text"), count, "start int, dtype string, data binary")
-    totals = np.zeros(size, np.int64)
-    for start, data in map_batches(blocks.repartition("start"), add, "start int, data binary").collect():
-        totals[start : start + _COUNTERS_PER_ROW] = np.frombuffer(data, "<i8")
-    return totals
+            for number, dtype, data in zip(*batch.to_pydict().values()):
+                sums[number] = sums.get(number, 0) + np.frombuffer(data, dtype).astype(np.int64)
+        return as_rows(sums.items())
+
+    blocks, partitions = map_batches(docs.select("text"), count, schema), shuffle_partitions(docs.sparkSession)
+    if (tasks_per_block := partitions // n_blocks) >= 4:
+        blocks = map_batches(blocks.repartition("block", F.spark_partition_id() % tasks_per_block), add, schema)
+    summed = map_batches(blocks.repartitionById(min(n_blocks, partitions), "block"), add, schema)
+    totals = np.zeros((n_blocks, _COUNTERS_PER_ROW), np.int64)
+    for number, dtype, data in summed.collect():
+        totals[number] = np.frombuffer(data, dtype)
+    return totals.ravel()[:size]
 
 
 def count_keys(

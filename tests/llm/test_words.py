@@ -2,11 +2,15 @@
 
 import re
 
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from linkloom.llm.batches import count_slots
 from linkloom.llm.words import hash_words, lower_ascii, split_words, squeeze_spaces
-from tests.llm.samples import texts_of, words_of
+from linkloom.runtime.session import sql_settings
+from tests.llm.samples import ODD_DOCUMENTS, cluttered, texts_of, words_of
 
 TEXTS = st.lists(st.none() | st.text("aAbZ@[ \t\n\r\x0b\x0c\x08\x0e\x00É🙂", max_size=30), min_size=1, max_size=6)
 
@@ -28,3 +32,14 @@ def test_words_and_spaces_never_reach_across_texts(texts):
 def test_hashes_are_equal_just_for_equal_words(words):
     hashes = hash_words(texts_of(*words)).tolist()
     assert len(set(hashes)) == len(set(words)) == len(set(zip(words, hashes)))
+
+
+@pytest.mark.parametrize("partitions", [1, 12], ids=["one level", "two levels"])
+def test_counters_are_summed_over_all_tasks(spark, partitions):
+    def slots_of(texts):
+        return 100 * texts.values.astype(int)
+
+    with sql_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        counted = count_slots(cluttered(spark, ODD_DOCUMENTS), slots_of, 25_600)
+    expected = np.bincount(slots_of(texts_of(*(text for _, text in ODD_DOCUMENTS))), minlength=25_600)
+    assert counted.tolist() == expected.tolist()
