@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.jaccard_index import candidate_families, describe_sets
-from linkloom.llm.jaccard_tiles import all_links, components_of, connecting_links
+from linkloom.llm.jaccard_tiles import all_links, connecting_links, with_components
 from linkloom.llm.shingles import Similarity
 from linkloom.llm.tables import keep_rows, mark_firsts, row_key
 from linkloom.operators.skew import lookup_join
@@ -44,7 +44,7 @@ def _join(docs: DataFrame, similarity: Similarity, find_links: Callable[..., Dat
     links = find_links(members.df, families.df, similarity)
     members.drop()
 
-    linked = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")).join(components_of(links), "set_id")
+    linked = with_components(links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), links)
     in_company = snapshot(
         sets.join(linked, "set_id", "left")
         .where("copies > 1 or component is not null")

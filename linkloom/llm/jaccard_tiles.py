@@ -20,7 +20,7 @@ from linkloom.llm.batches import Columns, map_batches
 from linkloom.llm.ragged import Ragged, offsets_of
 from linkloom.llm.set_skipping import Tile
 from linkloom.llm.shingles import Similarity, shingle_sets
-from linkloom.operators.components import weak_components
+from linkloom.operators.components import component_labels
 from linkloom.operators.skew import HOT_KEY_ROWS, HotKeys, lookup_join
 from linkloom.operators.stars import lowest_connected
 from linkloom.runtime.scratch import Snapshot, materialize, snapshot
@@ -122,10 +122,11 @@ def _links(
     return links
 
 
-def components_of(links: DataFrame) -> DataFrame:
-    """``(set_id, component, component_size)`` for the sets that have a link."""
-    edges = links.where("set_id != joins").select("set_id", "joins").toDF("src", "dst")
-    return weak_components(edges).withColumnRenamed("id", "set_id")
+def with_components(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to each ``set_id`` its ``component``, which is named after one of its sets."""
+    labels = component_labels(links.where("set_id != joins").select("set_id", "joins").toDF("src", "dst"))
+    labelled = sets.join(labels.toDF("set_id", "component"), "set_id", "left")
+    return labelled.withColumn("component", F.coalesce("component", "set_id"))
 
 
 def all_links(members: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
@@ -143,12 +144,16 @@ def connecting_links(members: DataFrame, families: DataFrame, similarity: Simila
     links = _links(members, families, similarity, large, all_pairs=False)
     if not large.rows:
         return links
-    known = components_of(links).where(F.col("component_size") > similarity.tile_sets).select("set_id", "component")
-    unsettled = lookup_join(members, large.df, large.rows, ["family"], "semi").join(known, "set_id", "left")
-    names = {"origin": F.col("family"), "family": F.xxhash64("family", "component")}
-    regrouped = materialize(unsettled.withColumns(names))
+    unsettled = snapshot(with_components(lookup_join(members, large.df, large.rows, ["family"], "semi"), links))
+    known = snapshot(unsettled.df.groupBy("component").count().where(F.col("count") > similarity.tile_sets))
+
+    # The part of a family in one large component becomes a family of its own, and so does all the rest.
+    component = F.when(F.col("count").isNotNull(), F.col("component"))
+    names = {"origin": F.col("family"), "family": F.xxhash64("family", component), "component": component}
+    regrouped = lookup_join(unsettled.df, known.df, known.rows, ["component"], "left").withColumns(names)
     groups = regrouped.select("origin", F.struct("family", "component")).distinct()
     sides = families.join(groups.toDF("one", "a"), "one").join(groups.toDF("other", "b"), "other")
     apart = sides.where("a.component is null or not a.component <=> b.component")
-    pairs = apart.selectExpr("least(a.family, b.family) AS one", "greatest(a.family, b.family) AS other").distinct()
-    return links.union(all_links(regrouped, pairs, similarity))
+    ordered = apart.selectExpr("least(a.family, b.family) AS one", "greatest(a.family, b.family) AS other")
+    pairs = snapshot(ordered.distinct())
+    return links.union(all_links(regrouped, pairs.df, similarity)) if pairs.rows else links
