@@ -18,6 +18,7 @@ from linkloom.operators.pagerank import (
     converge,
     pass_on_changes,
     start_changes,
+    unsent,
 )
 from linkloom.operators.propagation import PinnedGraph, pinned_graph
 from linkloom.operators.skew import spread_join
@@ -28,15 +29,21 @@ TOPICS_PER_PASS = 8
 
 @tidy
 def estimate_ranks(arcs: DataFrame, max_error: float = 0.1, reset: float = RESET) -> DataFrame:
-    """``(id, rank)`` from the first steps of the propagation; no rank lacks more than ``max_error`` of itself.
+    """``(id, rank)`` from the first steps of the propagation; no rank is off by more than ``max_error`` of itself.
 
     True ranks are what ``reset`` on every vertex leads to. So once no vertex has more than ``max_error``
-    times that amount unsent, no vertex has more than that share of its rank still to come.
+    times that amount unsent, no vertex has more than that share of its rank still to come. This small
+    rest is extrapolated from how fast the changes have faded, but never beyond that share.
     """
     with pinned_graph(edge_counts(arcs), memory=True) as graph:
-        start = start_changes(graph.vertices(), rank=reset)
-        jobs = pass_on_changes(graph, start, EXACT_TOLERANCE, reset, stop_below=max_error * reset)
-        return graph.run(add_up_changes([start, *(stored.df for _, stored in jobs)])).df
+        start = graph.run(start_changes(graph.vertices(), rank=reset))
+        jobs = list(pass_on_changes(graph, start.df, EXACT_TOLERANCE, reset, stop_below=max_error * reset))
+    steps, last = jobs[-1]
+    under_way = last.df.agg(F.sum(unsent("rank"))).first()[0] or 0.0
+    fade = (under_way / (max(start.rows, 1) * reset)) ** (1 / steps)
+    rest = F.least(F.coalesce(unsent("rank"), F.lit(0.0)) * (fade / (1 - fade)), max_error * F.col("rank"))
+    ranks = add_up_changes([start.df, *(stored.df for _, stored in jobs)]).join(last.df.drop("rank"), "id", "left")
+    return ranks.select("id", (F.col("rank") + rest).alias("rank"))
 
 
 def discounted_ranks(edges: DataFrame, credit: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
