@@ -37,7 +37,10 @@ _LEET_COST, _LITERAL_COST = 100, 250
 _DOUBLE_COST, _REPEAT_COST = 800, 50
 _SPACING_COST, _SPLIT_COST, _BLANK_SPLIT_COST = 100, 400, 1000
 _LONGEST_GAP = 3
-_LONGEST_STRETCH = 256
+# A long stretch is decided in parts, each searched with a margin on either side in which the rival paths merge.
+_PART, _MARGIN = 768, 128
+# Enough for the cost of any path through such a window.
+_SCORE_BITS = 22
 
 
 def _symbol(char: str) -> int:
@@ -86,7 +89,7 @@ def _best_arcs(
         score = score[origin] + costs[row, arc] + np.where(skips, 0, surprise[gram])
         state = np.where(skips, state, gram % _STATES)
         rivals = row * _STATES + np.where(is_last[row], 0, state)
-        order = np.argsort(rivals << 20 | score, kind="stable")
+        order = np.argsort(rivals << _SCORE_BITS | score, kind="stable")
         best = order[run_starts(rivals[order])]
         ended, going = best[is_last[row[best]]], best[~is_last[row[best]]]
         survivors = np.concatenate([going, ended])
@@ -99,6 +102,18 @@ def _best_arcs(
     return taken
 
 
+def _windows(opens: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """The rows of each part of a stretch with its margins, and where among these each row is decided."""
+    bounds = np.append(np.flatnonzero(opens), len(opens))
+    counts = -(-np.diff(bounds) // _PART)
+    first, end = np.repeat(bounds[:-1], counts), np.repeat(bounds[1:], counts)
+    starts = first + _PART * ranges(np.zeros_like(counts), counts)
+    stops = np.minimum(starts + _PART, end)
+    low, high = np.maximum(starts - _MARGIN, first), np.minimum(stops + _MARGIN, end)
+    windows = Ragged(ranges(low, high - low), offsets_of(high - low))
+    return windows, ranges(windows.offsets[:-1] + starts - low, stops - starts)
+
+
 @dataclass(frozen=True)
 class CharacterModel:
     """``surprise`` is the cost of the last symbol of each 4-gram."""
@@ -152,18 +167,18 @@ class CharacterModel:
         for shift in (1, 2):
             searched[shift:] |= searched[:-shift]
         at = np.flatnonzero(searched)
+        opens = run_starts(at - np.arange(len(at)), np.searchsorted(fences + _CONTEXT, at, "right"))
+        windows, decided = _windows(opens)
+        rows, starts = at[windows.values], windows.offsets[:-1]
 
-        readings = np.column_stack([chars[at], _READINGS[leet[at]], chars[at]])
+        readings = np.column_stack([chars[rows], _READINGS[leet[rows]], chars[rows]])
         costs = np.where(readings > 0, np.int16(_LEET_COST), np.int16(_CLOSED))
-        costs[:, _AS_WRITTEN], costs[:, _SKIP] = np.where(leet[at] > 0, _LITERAL_COST, 0), skip[at]
-        rows = np.arange(len(at))
-        opens = run_starts(at - rows, np.searchsorted(fences + _CONTEXT, at, "right"))
-        starts = np.flatnonzero((rows - np.maximum.accumulate(rows * opens)) % _LONGEST_STRETCH == 0)
+        costs[:, _AS_WRITTEN], costs[:, _SKIP] = np.where(leet[rows] > 0, _LITERAL_COST, 0), skip[rows]
         emitted = _SYMBOL_OF.take(readings, mode="clip")
-        taken = _best_arcs(self.surprise, emitted, costs, starts, grams[at[starts] - 1] % _STATES)
+        taken = _best_arcs(self.surprise, emitted, costs, starts, grams[rows[starts] - 1] % _STATES)[decided]
 
         restored = chars.copy()
-        restored[at] = readings[rows, taken]
+        restored[at] = readings[decided, taken]
         dropped = np.sort(np.append(at[taken == _SKIP], fences[:, None] + np.arange(_CONTEXT)))
         return Ragged(np.delete(restored, dropped), fences - np.searchsorted(dropped, fences))
 
@@ -197,6 +212,7 @@ def only_letters(characters: Ragged) -> Ragged:
 def restore_texts(docs: DataFrame, model: CharacterModel) -> DataFrame:
     """``(doc_id, restored)`` for every row: its whole text in lower case, with disguises undone; empty for null.
 
-    A run of over 256 doubtful characters is searched in parts of that length.
+    A run of over 768 doubtful characters is searched in overlapping windows. That gives the best path too,
+    unless two readings stay rivals for over 128 characters around a cut.
     """
     return map_texts(docs, lambda texts: [to_strings(model.restore(texts))], "restored string")

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -72,6 +73,17 @@ def test_viterbi_finds_the_cheapest_of_all_paths(seed):
         assert cost(rows, taken[rows], state) == min(cost(rows, path, state) for path in paths)
 
 
+def test_a_wholly_disguised_passage_is_restored_as_by_one_uncut_search(model):
+    leet = str.maketrans("ileos", "11305")
+    letters = (with_words(seed, INSULTS, 600).translate(leet).replace(" ", "") for seed in range(20))
+    passages = texts_of(*map(" ".join, letters))
+    with patch.object(deobfuscation, "_PART", 10_000):
+        uncut = to_strings(model.characters.restore(passages)).to_pylist()
+    assert to_strings(model.characters.restore(passages)).to_pylist() == uncut
+    with patch.object(deobfuscation, "_MARGIN", 0):
+        assert to_strings(model.characters.restore(passages)).to_pylist() != uncut
+
+
 @given(st.lists(st.text("ab1$ .-\n🙂İ", max_size=12), min_size=1, max_size=5))
 @settings(deadline=None)
 def test_a_text_is_restored_alike_whatever_its_neighbors(model, texts):
