@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.runtime.scratch import cleaned_up, materialize
@@ -21,6 +21,8 @@ STATE_DEFAULTS = {
     # Counting the keys would cost a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Spark refuses a sum behind custom state, lest a watermark drop that state's output. These streams have none.
+_CHAINED_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 # By default Spark passes over files that are a week older than the newest one.
 _EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
@@ -63,18 +65,23 @@ def publish_batches(
 
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with sql_settings(spark, {key: spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}):
+    store = {key: spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
+    with sql_settings(spark, store | _CHAINED_STATE):
         return writer.option("checkpointLocation", f"{output}/checkpoint").start()
 
 
 def keep_current(
-    stream: DataFrame, feed: Feed, output: str, open_table: Callable[[SparkSession, str], KeyedTable]
+    stream: DataFrame,
+    feed: Feed,
+    output: str,
+    open_table: Callable[[SparkSession, str], KeyedTable],
+    delete_where: Column | bool = False,
 ) -> StreamingQuery:
-    """Start a query that merges the rows a streaming aggregate has changed into a stored table."""
+    """Start a query that merges the rows a streaming aggregate has changed into a stored table, or deletes them."""
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         table = open_table(changed.sparkSession, output)
         if is_due(table, batch_id):
-            table.merge(changed, batch=batch_id)
+            table.merge(changed, delete_where, batch=batch_id)
 
     return publish_batches(stream, feed, output, publish)

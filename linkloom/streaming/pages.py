@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.operators.domains import Domains
-from linkloom.operators.fetches import current_fetches, newer_fetches
 from linkloom.operators.host_links import host_pairs, judge_hosts
 from linkloom.operators.page_links import judge_pages
-from linkloom.runtime.scratch import materialize
 from linkloom.sinks.tables import KeyedTable
 from linkloom.sources.tables import FETCHES
-from linkloom.streaming.feeds import Feed, is_due, keep_current, publish_batches
-
-_CURRENT = "page_url string, record_id long, fetched_at timestamp, host string, target_hosts array<string>"
+from linkloom.streaming.feeds import Feed, keep_current
+from linkloom.streaming.successions import successions
 
 
 def current_edge_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -25,34 +20,17 @@ def current_edge_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/edges", ["src", "dst"], "src string, dst string, url_count long")
 
 
-def _apply_fetches(output: str, batch: DataFrame, batch_id: int) -> None:
-    """Count the links of superseding fetches in, and those of the fetches they replace out.
+def start_current_host_graph(spark: SparkSession, feed: Feed, output: str) -> StreamingQuery:
+    """Keep the host graph of each URL's newest fetch, withdrawing links that a recrawl no longer finds.
 
-    The fetches are published last, so a repeated batch derives the same changes from them.
+    Newest fetches and counts are both in the state store, so a batch looks nothing up in the stored graph.
     """
-    spark = batch.sparkSession
-    fetches, edges = KeyedTable(spark, f"{output}/fetches", ["page_url"], _CURRENT), current_edge_table(spark, output)
-    if not is_due(fetches, batch_id):
-        return
-    stored = materialize(fetches.read(batch.select("page_url")))
-    newer = materialize(newer_fetches(current_fetches(batch, "page_url"), stored, "page_url"))
-    if is_due(edges, batch_id):
-        added = host_pairs(newer, F.lit(1).alias("url_count"))
-        withdrawn = host_pairs(stored.join(newer, "page_url", "left_semi"), F.lit(-1).alias("url_count"))
-        total = F.sum("url_count").alias("url_count")
-        changes = materialize(added.union(withdrawn).groupBy("src", "dst").agg(total).where(F.col("url_count") != 0))
-        counts = edges.read(changes.select("src", "dst")).unionByName(changes).groupBy("src", "dst").agg(total)
-        edges.merge(counts, delete_where=F.col("url_count") == 0, batch=batch_id)
-    fetches.merge(newer, batch=batch_id)
-
-
-def start_current_host_graph(spark: SparkSession, feed: Feed, output: str) -> StreamingQuery:
-    """Keep the host graph of each URL's newest fetch, withdrawing links that a recrawl no longer finds."""
     pages = feed.read(spark, FETCHES).where(F.col("page_url").isNotNull())
-    fetches = judge_hosts(pages).select(
-        "page_url", "record_id", "fetched_at", "host", F.array_distinct("target_hosts").alias("target_hosts")
-    )
-    return publish_batches(fetches, feed, output, partial(_apply_fetches, output))
+    fetches = judge_hosts(pages).withColumn("target_hosts", F.array_distinct("target_hosts"))
+    recency = [F.unix_micros("fetched_at"), F.col("record_id")]
+    changes = host_pairs(successions(fetches, ["page_url"], recency, ["host", "target_hosts"]), "change")
+    counts = changes.groupBy("src", "dst").agg(F.sum("change").alias("url_count"))
+    return keep_current(counts, feed, output, current_edge_table, delete_where=F.col("url_count") == 0)
 
 
 def frontier_table(spark: SparkSession, output: str) -> KeyedTable:

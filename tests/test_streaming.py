@@ -5,11 +5,13 @@ from datetime import date
 from functools import partial
 from itertools import chain
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from linkloom.runtime.session import sql_settings
+from linkloom.sinks.tables import KeyedTable
 from linkloom.sources.tables import SCHEMAS
 from linkloom.streaming import backlinks, graphs, pages, records, repeats
 from linkloom.streaming.feeds import Feed, publish_batches
@@ -67,10 +69,18 @@ def test_a_recrawl_withdraws_links_and_an_older_fetch_changes_nothing(spark, rep
     first = [fetch(1, A, [B, C], day(5)), fetch(2, A + "x", [B, B], day(5)), fetch(3, B, [C], day(5))]
     second = [fetch(4, A, [B], day(5)), fetch(5, A + "x", [C], day(1))]
     second += [fetch(6, B, None, day(9)), fetch(7, C, [A], None)]
-    replay(pages.start_current_host_graph, "wat_pages", first, second, "fetches")
+    replay(pages.start_current_host_graph, "wat_pages", first, second, "edges")
     assert_rows(pages.current_edge_table(spark, output).read(), [("a.org", "b.org", 2), ("c.org", "a.org", 1)])
 
 
+def test_a_page_fetched_over_and_over_is_followed_without_reading_the_stored_graph(spark, replay, output):
+    first = [fetch(2**62 + no, A, [B], day(5)) for no in range(12_000)]
+    second = [*first, fetch(2**62 + 12_000, A, [C], day(5)), fetch(2**62 + 12_001, A, [B], None)]
+    with patch.object(KeyedTable, "read", side_effect=AssertionError("a batch read the stored graph")):
+        replay(pages.start_current_host_graph, "wat_pages", first, second, "edges")
+    assert_rows(pages.current_edge_table(spark, output).read(), [("a.org", "c.org", 1)])
+
+
 def test_links_meet_fetches_in_either_order(spark, replay, output):
     first = [fetch(1, A + "early", ["/late", "/never"], day(5))]
     second = [fetch(2, A + "late", ["/early", "/never"], None), fetch(3, A + "unlinked", None, day(2))]
