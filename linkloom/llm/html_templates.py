@@ -4,34 +4,39 @@ A token is an element, or a block of text, in its place in the page's tree. Toke
 each page of a host form an equivalence class. A class is valid if it is frequent, keeps its order on every
 page and hangs below valid classes. The valid classes, nested, are the template; what it leaves open are its
 slots, and the article is the slot that holds most of the host's varying prose.
+
+Where a host has several layouts, each also gets a template of its own pages, so that a rare one is not outvoted.
+It is kept within the host's, with the layout's hash mixed into every token by exclusive or.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.batches import Columns, map_batches, map_texts, text_slices
 from linkloom.llm.html_pages import CONTAINERS, Block, Page, parse_page, subtree_sums
 from linkloom.llm.ragged import Ragged
 from linkloom.operators.skew import lookup_join
-from linkloom.runtime.scratch import materialize, snapshot, tidy
+from linkloom.runtime.scratch import Snapshot, materialize, snapshot, tidy
 
 _TOKEN = "token: long, parent: long, is_text: boolean, occurrences: int, chars: int, unlinked: int, prose: int"
 _TEMPLATE = (
-    "roles array<struct<role: long, part: int, outer_part: int, pages: long, prose: double, is_menu: boolean>>, "
+    "roles array<struct<role: long, part: long, outer_part: long, pages: long, prose: double, is_menu: boolean>>, "
     "fixed_texts array<long>"
 )
 # A role is taken for fixed text, or for a menu, if this share of its characters is repeated or linked.
 _NEARLY_ALL = 0.9
 # Fixed text still weighs a little, so that the article is found on a host that only has copies of it.
 _FIXED_WEIGHT = 0.05
+# A template with more roles and fixed texts than this takes several rows.
+_ENTRIES_PER_ROW = 1_024
 
 
 class _Role(NamedTuple):
@@ -74,57 +79,148 @@ def _tokens(page: Page) -> list[tuple]:
     ]
 
 
+def _layout(page: Page) -> int:
+    """A hash of the outermost containers among which a page's text is divided, furniture aside."""
+    elements, boxes = page.elements, defaultdict(list)
+    counts = subtree_sums(elements, {block.element: 1 for block in page.blocks if not page.is_furniture[block.element]})
+    for number, element in enumerate(elements):
+        if counts[number] and element.tag in CONTAINERS:
+            boxes[element.parent].append(number)
+    frame = [0]
+    while len(frame) == 1 and boxes[frame[0]] and elements[frame[0]].tag != "article":
+        frame = boxes[frame[0]]
+    return _digest([elements[number].role for number in frame])
+
+
+def _digest(numbers: list[int]) -> int:
+    return xxhash.xxh3_64_intdigest(repr(numbers).encode()) >> 1
+
+
+def _parse_all(sources: Ragged) -> Iterator[Page]:
+    return (parse_page(source.tobytes().decode(errors="replace")) for source in sources)
+
+
 def _tokenize(sources: Ragged) -> Columns:
-    """Per page, a hash of its content and its tokens."""
-    pages = [parse_page(source.tobytes().decode(errors="replace")) for source in sources]
+    """Per page, a hash of its content, its layout and its tokens."""
+    pages = [*_parse_all(sources)]
     contents = ([block.token for block in page.blocks if not page.is_furniture[block.element]] for page in pages)
-    return [xxhash.xxh3_64_intdigest(repr(content).encode()) >> 1 for content in contents], [*map(_tokens, pages)]
+    return [*map(_digest, contents)], [*map(_layout, pages)], [*map(_tokens, pages)]
+
+
+def _with_layout_copies(seen: DataFrame, least_pages: int) -> DataFrame:
+    """``(host, identity, tokens)`` for each page, and once more in terms of its layout if its host has several."""
+    layouts = materialize(seen.groupBy("host", "layout").count())
+    mixed = layouts.groupBy("host").count().where("count > 1")
+    apart = snapshot(layouts.where(F.col("count") >= least_pages).join(mixed, "host", "semi").drop("count"))
+    copies = lookup_join(seen, apart.df, apart.rows, ["host", "layout"], "semi")
+    layout = F.col("layout")
+
+    def in_layout(token: Column) -> Column:
+        parent = F.when(token.parent >= 0, token.parent.bitwiseXOR(layout)).otherwise(token.parent)
+        return token.withField("token", token.token.bitwiseXOR(layout)).withField("parent", parent)
+
+    copies = copies.select("host", F.col("identity").bitwiseXOR(layout), F.transform("tokens", in_layout))
+    return seen.select("host", "identity", "tokens").union(copies)
 
 
-def _unordered_classes(seen: DataFrame, frequent: DataFrame) -> DataFrame:
+def _on_pages(seen: DataFrame, tokens: Snapshot, *columns: str) -> DataFrame:
+    """``(host, token, identity, place, *columns)`` for each of the ``tokens`` on each page that has it."""
+    places = seen.select("host", "identity", F.posexplode("tokens.token").alias("place", "token"))
+    return lookup_join(places, tokens.df.select("host", "token", *columns), tokens.rows, ["host", "token"])
+
+
+def _unordered_classes(seen: DataFrame, frequent: Snapshot) -> DataFrame:
     """``(host, vector)`` for the classes whose tokens do not come in the same order on all their pages."""
-    classes = frequent.groupBy("host", "vector").agg(F.collect_list("token").alias("members"))
-    classes = classes.where(F.size("members") > 1)
-    sizes = F.sum(F.size("members")).alias("size")
-    per_host = classes.groupBy("host").agg(F.collect_list(F.struct("vector", "members")).alias("classes"), sizes)
-    stored = snapshot(per_host, size=F.sum("size"))
-    sequences = seen.select("host", F.col("tokens.token").alias("sequence"))
-    paired = lookup_join(sequences, stored.df, stored.metrics["size"] or 0, ["host"], "inner")
-    present = F.filter("classes", lambda own: F.array_contains("sequence", own.members[0]))
-    order = F.xxhash64(F.array_intersect("sequence", "members"))
-    orders = paired.select("host", "sequence", F.inline(present)).select("host", "vector", order.alias("order"))
+    order = F.xxhash64(F.sort_array(F.collect_list(F.struct("place", "token")))["token"])
+    orders = _on_pages(seen, frequent, "vector").groupBy("host", "identity", "vector").agg(order.alias("order"))
     return orders.groupBy("host", "vector").agg((F.min("order") < F.max("order")).alias("varies")).where("varies")
 
 
-def _nest(tokens: list[dict]) -> tuple[list[tuple], list[int]]:
-    """One host's template from the tokens of its ordered classes. A class that straddles parts is split among them."""
-    below, parts, placed = defaultdict(list), {}, []
-    for token in sorted(tokens, key=lambda token: token["token"]):
+def _outlines(seen: DataFrame, ordered: Snapshot) -> DataFrame:
+    """``(host, identity, tokens)``: the ``ordered`` tokens of each page that is the ``witness`` of one of them.
+
+    A page that has a token also has its ancestors and its whole class, which is all that it takes to nest it.
+    """
+    columns = [name for name in ordered.df.columns if name not in ("host", "token")]
+    witnesses = snapshot(ordered.df.select("host", F.col("witness").alias("identity")).distinct())
+    found = _on_pages(lookup_join(seen, witnesses.df, witnesses.rows, ["host", "identity"], "semi"), ordered, *columns)
+    tokens = F.collect_list(F.struct("token", *columns)).alias("tokens")
+    return materialize(found.groupBy("host", "identity").agg(tokens))
+
+
+def _nest(tokens: list[dict]) -> list[tuple[dict, int, int]]:
+    """The tokens that hang below the root, with their part and outer part. A class that straddles parts is split."""
+    below = defaultdict(list)
+    for token in tokens:
         below[token["parent"]].append(token)
-    placed.extend((root, 0, 0) for root in below[-1])
+    placed = [(root, 0, 0) for root in below[-1]]
     for outer, part, outer_part in placed:
         for token in below[outer["token"]]:
             if token["vector"] == outer["vector"]:
                 placed.append((token, part, outer_part))
             else:
-                placed.append((token, parts.setdefault((part, token["vector"]), len(parts) + 1), part))
-
-    markup = {token["vector"] for token, _, _ in placed if not token["is_text"]}
-    roles, fixed_texts, explained = [], [], Counter()
-    for role, part, outer_part in reversed(placed):
-        if role["is_text"]:
-            continue
-        # Text that comes with certain markup is fixed; so are a few texts that take turns in a single place.
-        is_single = role["occurrences"] == role["pages"]
-        stock = [text for text in below[role["token"]] if text["is_text"] and (is_single or text["vector"] in markup)]
-        if sum(text["chars"] for text in stock) >= _NEARLY_ALL * role["chars"]:
-            fixed_texts.extend(text["token"] for text in stock)
-            explained[role["token"]] += (1 - _FIXED_WEIGHT) * sum(text["prose"] for text in stock)
-        explained[role["parent"]] += explained[role["token"]]
-        is_menu = role["unlinked"] < (1 - _NEARLY_ALL) * role["chars"]
-        varying = role["prose"] - explained[role["token"]]
-        roles.append((role["token"], part, outer_part, role["pages"], varying, is_menu))
-    return roles, fixed_texts
+                placed.append((token, _digest([part, token["vector"]]), part))
+    return placed
+
+
+def _stock_texts(identity: int, tokens: list[dict]) -> Iterator[tuple]:
+    """Of the texts that a page witnesses, those that come with certain markup or take turns in a single place."""
+    placed = {token["token"]: token for token, _, _ in _nest(tokens)}
+    markup = {token["vector"] for token in placed.values() if not token["is_text"]}
+    for text in placed.values():
+        if text["is_text"] and text["witness"] == identity:
+            role = placed[text["parent"]]
+            if role["occurrences"] == role["pages"] or text["vector"] in markup:
+                yield text["token"], text["chars"], text["prose"], role["token"], role["chars"], role["witness"]
+
+
+def _role_shares(identity: int, tokens: list[dict], fixed: list[dict] | None) -> Iterator[tuple]:
+    """A page's roles, each with the prose of those ``fixed`` roles at or below it that this page witnesses."""
+    explained = Counter({role["role"]: role["prose"] for role in fixed or []})
+    for role, part, outer_part in reversed(_nest(tokens)):
+        share = explained[role["token"]]
+        explained[role["parent"]] += share
+        if not role["is_text"] and (share or role["witness"] == identity):
+            is_menu = role["unlinked"] < (1 - _NEARLY_ALL) * role["chars"]
+            yield role["token"], part, outer_part, role["pages"], role["prose"], is_menu, share
+
+
+def _map_outlines(outlines: DataFrame, work: Callable[..., Iterable[tuple]], results: str) -> DataFrame:
+    """``host`` and the ``results`` that ``work`` yields from the other columns of each row."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            rows = ([value.as_py() for value in row] for row in zip(*batch.columns))
+            if made := [(host, *result) for host, *outline in rows for result in work(*outline)]:
+                yield [*zip(*made)]
+
+    return map_batches(outlines, run, f"host string, {results}")
+
+
+def _entries(outlines: DataFrame) -> DataFrame:
+    """``(host, token, role)`` for the roles of all templates and, with a null ``role``, for their fixed texts."""
+    columns = "token long, chars long, prose long, role long, role_chars long, identity long"
+    stock = materialize(_map_outlines(outlines, _stock_texts, columns))
+    sums = (F.sum(name).alias(name) for name in ("chars", "prose"))
+    per_role = stock.groupBy("host", "role", "role_chars", "identity").agg(*sums)
+    fixed = snapshot(per_role.where(F.col("chars") >= _NEARLY_ALL * F.col("role_chars")))
+    texts = lookup_join(stock, fixed.df.select("host", "role"), fixed.rows, ["host", "role"], "semi")
+
+    per_page = fixed.df.groupBy("host", "identity").agg(F.collect_list(F.struct("role", "prose")).alias("fixed"))
+    columns = "role long, part long, outer_part long, pages long, prose long, is_menu boolean, explained long"
+    shares = _map_outlines(outlines.join(per_page, ["host", "identity"], "left"), _role_shares, columns)
+    roles = shares.groupBy("host", "role", *_Role._fields).agg(F.sum("explained").alias("explained"))
+    roles = roles.withColumn("prose", F.col("prose") - (1 - _FIXED_WEIGHT) * F.col("explained"))
+    roles = roles.select("host", F.col("role").alias("token"), F.struct("role", *_Role._fields).alias("role"))
+    return roles.unionByName(texts.select("host", "token"), allowMissingColumns=True)
+
+
+def _packed(entries: DataFrame, key: str) -> DataFrame:
+    """``(host, key, roles, fixed_texts)`` from the entries of each host and ``key``."""
+    texts = F.collect_list(F.when(F.col("role").isNull(), F.col("token")))
+    return entries.groupBy("host", key).agg(
+        F.sort_array(F.collect_list("role")).alias("roles"), F.sort_array(texts).alias("fixed_texts")
+    )
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -133,32 +229,41 @@ def _with_host(pages: DataFrame) -> DataFrame:
 
 
 @tidy
-def deduce_templates(pages: DataFrame, least_pages: int = 3, least_share: float = 0.02) -> DataFrame:
+def deduce_templates(pages: DataFrame, least_pages: int = 3) -> DataFrame:
     """``(host, roles, fixed_texts)`` from all pages of each host; pages with the same content count once.
 
-    A token is frequent if ``least_pages`` and ``least_share`` of a host's pages have it, so a template has at
-    most ``1 / least_share`` times the tokens of an average page. An occurrence vector is held as a hash that
-    tasks add up in any order, so the pages of a host are never brought together.
+    A token is frequent if ``least_pages`` of a host's pages have it, however large the host. An occurrence vector
+    is held as a hash that tasks add up in any order, classes are nested page by page, and a large template is
+    dealt over several rows. So neither the pages nor the tokens of a host are ever brought together.
     """
     hosted = _with_host(pages).where("host is not null")
-    tokenized = map_texts(hosted, _tokenize, f"identity long, tokens array<struct<{_TOKEN}>>", ["host"])
-    seen = snapshot(tokenized.groupBy("host", "identity").agg(F.min("tokens").alias("tokens")))
-    tokens = seen.df.select("host", "identity", F.inline("tokens")).groupBy("host", "token", "parent", "is_text")
+    tokenized = map_texts(hosted, _tokenize, f"identity long, layout long, tokens array<struct<{_TOKEN}>>", ["host"])
+    distinct = materialize(tokenized.groupBy("host", "identity", "layout").agg(F.min("tokens").alias("tokens")))
+    seen = _with_layout_copies(distinct, least_pages)
+    tokens = seen.select("host", "identity", F.inline("tokens")).groupBy("host", "token", "parent", "is_text")
     counted = tokens.agg(
         F.bit_xor(F.xxhash64("identity", "occurrences")).alias("vector"),
+        F.min("identity").alias("witness"),
         F.count("*").alias("pages"),
         *(F.sum(name).alias(name) for name in ("occurrences", "chars", "unlinked", "prose")),
     )
-    repeated = counted.where(F.col("pages") >= least_pages).join(seen.df.groupBy("host").count(), "host")
-    frequent = snapshot(repeated.where(F.col("pages") >= least_share * F.col("count")).drop("count"))
-    ordered = frequent.df.join(_unordered_classes(seen.df, frequent.df), ["host", "vector"], "anti")
-
-    def nest(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            yield batch["host"], *zip(*(_nest(own.as_py()) for own in batch["tokens"]))
-
-    per_host = ordered.groupBy("host").agg(F.collect_list(F.struct(*ordered.columns[1:])).alias("tokens"))
-    return materialize(map_batches(per_host, nest, f"host string, {_TEMPLATE}"))
+    frequent = snapshot(counted.where(F.col("pages") >= least_pages))
+    ordered = snapshot(frequent.df.join(_unordered_classes(seen, frequent), ["host", "vector"], "anti"))
+    entries = materialize(_entries(_outlines(seen, ordered)))
+    sizes = snapshot(entries.groupBy("host").agg(F.ceil(F.count("*") / _ENTRIES_PER_ROW).alias("n_rows")))
+    dealt = lookup_join(entries, sizes.df, sizes.rows, ["host"]).withColumn("row", F.pmod("token", "n_rows"))
+    return materialize(_packed(dealt, "row").drop("row"))
+
+
+def _for_layout(page: Page, template: _Template) -> _Template:
+    """The template of a page's layout with the fixed texts of its whole host, or else just that of the host."""
+    layout, (roles, fixed_texts) = _layout(page), template
+    if layout not in roles:
+        return template
+    return _Template(
+        {element.role: roles[element.role ^ layout] for element in page.elements if element.role ^ layout in roles},
+        frozenset(block.token for block in page.blocks if fixed_texts & {block.token, block.token ^ layout}),
+    )
 
 
 def _article_slot(page: Page, blocks: list[Block], template: _Template) -> int:
@@ -174,10 +279,15 @@ def _article_slot(page: Page, blocks: list[Block], template: _Template) -> int:
     slot = 0
     while elements[slot].tag != "article":
         weights, outer = Counter({None: own[slot]}), template.roles.get(elements[slot].role)
+        present = {elements[child].role for child in children[slot]} & template.roles.keys()
+        # A rare child is an extra beside those that usually hold the prose. Without them, it takes their place.
+        is_usual = present and 2 * sum(template.roles[role].prose for role in present) > outer.prose
         for child in children[slot]:
             role = elements[child].role
-            known = template.roles.get(role)
-            weights[role] = known.prose / outer.pages if known else weights[role] + prose[child]
+            if known := template.roles.get(role):
+                weights[role] = known.prose / (outer.pages if is_usual else known.pages)
+            else:
+                weights[role] += prose[child]
         boxes = [child for child in children[slot] if elements[child].tag in CONTAINERS]
         best = max(boxes, key=lambda child: weights[elements[child].role], default=None)
         if best is None:
@@ -236,6 +346,41 @@ def _main_text(page: Page, template: _Template) -> str:
     return "\n".join(block.text for block in _without_template(page, body, template))
 
 
+def _lookup_keys(sources: Ragged) -> Columns:
+    """Per page, its tokens in terms of its host and of its layout."""
+
+    def keys(page: Page) -> list[int]:
+        tokens = {element.role for element in page.elements} | {block.token for block in page.blocks}
+        return [token ^ layout for layout in (0, _layout(page)) for token in tokens]
+
+    return [[*map(keys, _parse_all(sources))]]
+
+
+def _attach(pages: DataFrame, templates: DataFrame, keys: list[str]) -> DataFrame:
+    size = templates.select(F.sum(F.size("roles") + F.size("fixed_texts"))).first()[0] or 0
+    return lookup_join(pages, templates, size, keys, "left")
+
+
+def _with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add a template of one row whole. Of a larger one, add the ``excerpt`` that concerns the page's own tokens."""
+    large = snapshot(templates.groupBy("host").count().where("count > 1"), n_rows=F.sum("count"))
+    if not large.rows:
+        return _attach(pages, templates, ["host"]).withColumn("excerpt", F.lit(0))
+
+    def split(rows: DataFrame) -> list[DataFrame]:
+        return [lookup_join(rows, large.df.select("host"), large.rows, ["host"], how) for how in ("anti", "semi")]
+
+    (plain, keyed), (whole, dealt) = split(pages), split(templates)
+    roles = dealt.select("host", F.explode("roles").alias("role")).withColumn("token", F.col("role.role"))
+    entries = roles.unionByName(dealt.select("host", F.explode("fixed_texts").alias("token")), allowMissingColumns=True)
+    keyed = keyed.withColumn("excerpt", F.xxhash64("text"))
+    keys = map_texts(keyed, _lookup_keys, "tokens array<long>", ["host", "excerpt"]).dropDuplicates(["host", "excerpt"])
+    wanted = materialize(keys).select("host", "excerpt", F.explode("tokens").alias("token"))
+    found = lookup_join(wanted, entries, large.metrics["n_rows"] * _ENTRIES_PER_ROW, ["host", "token"])
+    excerpted = _attach(keyed, materialize(_packed(found, "excerpt")), ["host", "excerpt"])
+    return excerpted.unionByName(_attach(plain, whole, ["host"]), allowMissingColumns=True)
+
+
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for every row: the blocks of the article's slot, a line each.
 
@@ -248,13 +393,13 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for rows, sources in text_slices(batches, 4 << 20):
             loaded, texts = {}, []
-            for row, (host, source) in enumerate(zip(rows["host"].to_pylist(), sources)):
-                if host not in loaded:
+            keys = zip(rows["host"].to_pylist(), rows["excerpt"].to_pylist())
+            for row, (key, page) in enumerate(zip(keys, _parse_all(sources))):
+                if key not in loaded:
                     roles = {role.pop("role"): _Role(**role) for role in rows["roles"][row].as_py() or []}
-                    loaded[host] = _Template(roles, frozenset(rows["fixed_texts"][row].as_py() or []))
-                texts.append(_main_text(parse_page(source.tobytes().decode(errors="replace")), loaded[host]))
+                    loaded[key] = _Template(roles, frozenset(rows["fixed_texts"][row].as_py() or []))
+                texts.append(_main_text(page, _for_layout(page, loaded[key])))
             yield rows["page_id"], rows["url"], texts, [*map(len, texts)]
 
-    size = templates.select(F.sum(F.size("roles") + F.size("fixed_texts"))).first()[0] or 0
-    paired = lookup_join(_with_host(pages), templates, size, ["host"], "left")
+    paired = _with_templates(_with_host(pages), templates)
     return map_batches(paired, run, f"page_id {dict(pages.dtypes)['page_id']}, url string, text string, n_chars long")

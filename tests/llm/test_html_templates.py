@@ -85,6 +85,43 @@ def test_articles_are_found_in_three_layouts(spark, as_if_large, broadcast_rows)
     assert_rows(texts.drop("n_chars"), [(seed, url, "\n".join(article(seed))) for seed, url, _ in rows])
 
 
+def plain_page(seed, title, *paragraphs):
+    """Its article stands where :func:`opaque_page` has fixed text."""
+    return f"<div><ul>{links(1)}</ul></div><div><h1>{title}</h1>{wrapped('p', paragraphs)}</div>"
+
+
+def framed(layout):
+    return lambda *parts: f"<div id=top>{line(1, 60)}</div><div id=middle>{layout(*parts)}</div>"
+
+
+def test_a_rare_layout_of_a_large_host_gets_its_template(spark):
+    hosts = {
+        "apart": (semantic_page, opaque_page),
+        "overlapping": (plain_page, opaque_page),
+        "framed": (framed(table_page), framed(opaque_page)),
+    }
+    rows = [(n, f"//{host}/{n}", hosts[host][n < 22](n, *article(n))) for host in hosts for n in range(10, 710)]
+    assert_rows(extracted(spark, rows).drop("n_chars"), [(n, url, "\n".join(article(n))) for n, url, _ in rows])
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100_000])
+def test_the_notices_of_many_small_sections_are_all_left_out(spark, as_if_large, broadcast_rows):
+    def page(n):
+        return f"<div><h1>Title {n}</h1><p>{line(n)}</p><p class=q>Filed under section {n // 3}</p></div>"
+
+    numbers = [("//large", n) for n in [*range(3_300), 0]] + [("//small", n) for n in range(6)]
+    cases = [(n, url, page(n), f"Title {n}\n{line(n)}") for url, n in numbers]
+    cases += [(None, "//large", None, ""), (1, None, "bare", "bare")]
+    pages = cluttered(spark, [case[:3] for case in cases], PAGE)
+    with sql_settings(spark, {BROADCAST_ROWS: broadcast_rows}):
+        templates = deduce_templates(pages)
+        texts = extract_main_text(pages, templates)
+    assert_rows(texts.drop("n_chars"), [(*case[:2], case[3]) for case in cases])
+    sizes = [len(row.fixed_texts) for row in templates.where("host = 'large'").collect()]
+    # The empty page is a second layout, so each notice is held for the host and for its own layout.
+    assert max(sizes) < 1_100 and sum(sizes) == 2 * 1_100
+
+
 def test_a_template_nests_its_classes_and_leaves_out_one_whose_order_varies(spark):
     def page(seed):
         swapped = wrapped("h5", ["left", "right"][:: 1 if seed % 4 else -1]) * (seed % 2 == 0)
