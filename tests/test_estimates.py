@@ -86,14 +86,15 @@ def test_related_vertices_keep_their_bound_where_directories_feed_closed_rings(s
     _assert_related(rows_of(walks.related_vertices(frame(spark, edges))), edges)
 
 
-@pytest.mark.parametrize("max_error", [1e-9, 0.2])
-def test_two_step_visits_are_within_their_bound_for_every_pair(spark, as_if_large, max_error):
+@pytest.mark.parametrize("listed", [0, 150])
+def test_two_step_visits_are_exact_for_every_pair(spark, as_if_large, listed):
     edges = set(random_graph(7))
+    edges |= {(src, 1_000) for src, _ in edges if listed} | {(1_000, no) for no in range(listed)}
     names, steps = brute_force.transition_matrix(edges)
     missing = steps @ steps
-    for src, dst, visits in walks.two_step_visits(snapshot(frame(spark, edges)), max_error).collect():
+    for src, dst, visits in walks.two_step_visits(snapshot(frame(spark, edges))).collect():
         missing[names.index(src), names.index(dst)] -= visits
-    assert -1e-9 < missing.min() and missing.max() < max_error
+    assert -1e-9 < missing.min() and missing.max() < 1e-9
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1_000], ids=["in step", "in tasks"])

@@ -132,6 +132,14 @@ def test_a_source_that_has_most_targets_is_offered_all_the_rest(spark, as_if_lar
     assert_rows(predicted, [("directory", 1, "rare"), ("a", 1, "t0"), ("a", 2, "t1")])
 
 
+def test_a_target_that_only_broad_directories_lead_to_is_predicted(spark, as_if_large):
+    rows = [(directory, f"{directory}{no}") for directory in "xy" for no in range(110)]
+    rows += [("a", "x"), ("a", "y"), ("x", "shared"), ("y", "shared"), *((src, "popular") for src in "bcd")]
+    candidates = link_prediction.candidate_links(frame(spark, rows, NAMED), 1)
+    predicted = link_prediction.predict_links(candidates, link_prediction.UNTRAINED, 1)
+    assert_rows(predicted.where("src = 'a'"), [("a", 1, "shared")])
+
+
 def test_hosts_of_one_clique_get_alike_embeddings(spark, tmp_path):
     cliques = [[f"{group}{no}" for no in range(5)] for group in ("a", "É ")]
     pairs = [pair for clique in cliques for pair in itertools.combinations(clique, 2)] * 2 + [("", "")]
