@@ -4,19 +4,24 @@ Each written character is an arc of a lattice, and doubtful ones have more: a le
 for, or nothing at all. The Viterbi algorithm picks the path that costs least under the channel and a
 character 4-gram model of the corpus. Three plain characters bring all paths into the same state, so only
 the stretches around doubtful characters are searched, all of a slice in step. Costs are in hundredths of a nat.
+
+A run of separators between two parts of words, however wide, is searched as one blank that costs more to skip the
+wider it is. So the model weighs a word's end against none, and not how odd the run itself looks. Only between two
+single letters does that count as a sign of disguise: there each separator is skipped by itself, at a cost each.
 """
 
 from __future__ import annotations
 
 import unicodedata
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from linkloom.llm.batches import count_slots, map_texts
-from linkloom.llm.ragged import Ragged, offsets_of, ranges, run_starts
+from linkloom.llm.ragged import Ragged, offsets_of, ranges, row_sums, run_starts
 
 # The letters that a digit or sign may stand for.
 LEETSPEAK = {
@@ -36,7 +41,8 @@ _CLOSED = -1
 _LEET_COST, _LITERAL_COST = 100, 250
 _DOUBLE_COST, _REPEAT_COST = 800, 50
 _SPACING_COST, _SPLIT_COST, _BLANK_SPLIT_COST = 100, 400, 1000
-_LONGEST_GAP = 3
+# Added for each doubling of a gap's width.
+_WIDTH_COST = 50
 # A long stretch is decided in parts, each searched with a margin on either side in which the rival paths merge.
 _PART, _MARGIN = 768, 128
 # Enough for the cost of any path through such a window.
@@ -57,6 +63,7 @@ _IS_LETTER = ~np.isin(_SYMBOL_OF, (_SPACE, _DIGIT, _SIGN))
 _IS_SEPARATOR = np.isin(np.arange(1 << 16), [*map(ord, SEPARATORS)])
 _LEET_NUMBER = np.zeros(1 << 16, np.uint8)
 _LEET_NUMBER[[*map(ord, LEETSPEAK)]] = np.arange(1, len(LEETSPEAK) + 1)
+_IN_WORD = _IS_LETTER | (_LEET_NUMBER > 0)
 _READINGS = np.array([[*map(ord, letters.ljust(2, "\0"))] for letters in ("", *LEETSPEAK.values())], np.uint32)
 
 
@@ -67,6 +74,36 @@ def _characters(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined.encode("utf-32-le"), "<u4"), offsets_of([len(text) + _CONTEXT for text in lowered])
 
 
+def _runs(marked: np.ndarray) -> np.ndarray:
+    """The starts and the stops of all runs of marked characters, none of which is the first or the last."""
+    return (np.flatnonzero(marked[1:] != marked[:-1]) + 1).reshape(-1, 2).T
+
+
+class _WideGaps(NamedTuple):
+    """Runs of several separators: the place of the blank that stands for each, and what was written there."""
+
+    places: np.ndarray
+    widths: np.ndarray
+    has_blank: np.ndarray
+
+    def as_written(self, places: np.ndarray) -> np.ndarray:
+        """Where these places of the narrowed text begin in the written one."""
+        return places + offsets_of(self.widths - 1)[np.searchsorted(self.places, places)]
+
+
+def _narrowed(written: np.ndarray) -> tuple[np.ndarray, _WideGaps]:
+    """The characters with one blank for each wide gap between parts of words, unless both are single letters."""
+    is_separator = _IS_SEPARATOR.take(written, mode="clip")
+    firsts, lasts = _runs(is_separator[:-1] & is_separator[1:])
+    inside = _IN_WORD.take(written[firsts - 1], mode="clip") & _IN_WORD.take(written[lasts + 1], mode="clip")
+    inside &= _IN_WORD.take(written[firsts - 2], mode="clip") | _IN_WORD.take(written[lasts + 2], mode="clip")
+    firsts, widths = firsts[inside], (lasts + 1 - firsts)[inside]
+    has_blank = row_sums(written[ranges(firsts, widths)] == ord(" "), offsets_of(widths)) > 0
+    chars, places = np.delete(written, ranges(firsts + 1, widths - 1)), firsts - offsets_of(widths - 1)[:-1]
+    chars[places] = ord(" ")
+    return chars, _WideGaps(places, widths, has_blank)
+
+
 def _grams(symbols: np.ndarray) -> np.ndarray:
     """For each position, its symbol and the three before it as one number."""
     grams = symbols.astype(np.int32)
@@ -128,11 +165,11 @@ class CharacterModel:
             gain += self.surprise[written] - self.surprise[closed]
         return gain
 
-    def _doubts(self, chars: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _doubts(self, chars: np.ndarray, grams: np.ndarray, wide: _WideGaps) -> tuple[np.ndarray, np.ndarray]:
         """Per character, the number of its leetspeak readings (0 for none) and the cost of skipping it."""
         leet = _LEET_NUMBER.take(chars, mode="clip")
-        in_word = _IS_LETTER.take(chars, mode="clip") | (leet > 0)
-        starts, stops = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
+        in_word = _IN_WORD.take(chars, mode="clip")
+        starts, stops = _runs(in_word)
         gaps, widths, single = stops[:-1], starts[1:] - stops[:-1], stops - starts == 1
         skip = np.full(len(chars), _CLOSED, np.int16)
 
@@ -141,9 +178,11 @@ class CharacterModel:
         blanks, signs = splits[chars[splits] == ord(" ")], splits[chars[splits] != ord(" ")]
         skip[blanks[self._gain_of_skipping(grams, blanks) > _BLANK_SPLIT_COST]] = _BLANK_SPLIT_COST
         skip[signs[_IS_SEPARATOR.take(chars[signs], mode="clip")]] = _SPLIT_COST
-        spaced = np.flatnonzero(single[:-1] & single[1:] & (widths <= _LONGEST_GAP))
+        skip[wide.places] = np.where(wide.has_blank, _BLANK_SPLIT_COST, _SPLIT_COST)
+        spaced = np.flatnonzero(single[:-1] & single[1:])
         between = ranges(gaps[spaced], widths[spaced])
-        skip[between[_IS_SEPARATOR.take(chars[between], mode="clip")]] = _SPACING_COST
+        others = row_sums(~_IS_SEPARATOR.take(chars[between], mode="clip"), offsets_of(widths[spaced]))
+        skip[between[np.repeat(others == 0, widths[spaced])]] = _SPACING_COST
 
         # Numbers and signs that stand apart from all letters mean what they say.
         words, counts = np.unique(np.searchsorted(stops, np.flatnonzero(leet), "right"), return_counts=True)
@@ -152,6 +191,7 @@ class CharacterModel:
         literal = ranges(starts[bare], stops[bare] - starts[bare])
         leet[literal], in_word[literal] = 0, False
         skip[starts[bare] - 1] = skip[stops[bare]] = _CLOSED
+        skip[wide.places] += (skip[wide.places] != _CLOSED) * (_WIDTH_COST * np.log2(wide.widths)).astype(np.int16)
 
         again = np.flatnonzero((chars[1:] == chars[:-1]) & in_word[1:]) + 1
         is_double = (chars[again - 2] != chars[again]) & (chars[again + 1] != chars[again])
@@ -160,14 +200,16 @@ class CharacterModel:
 
     def restore(self, texts: Ragged) -> Ragged:
         """The likeliest intended code points of each text, in lower case."""
-        chars, fences = _characters(texts)
+        written, fences = _characters(texts)
+        chars, wide = _narrowed(written)
         grams = _grams(_SYMBOL_OF.take(chars, mode="clip"))
-        leet, skip = self._doubts(chars, grams)
+        leet, skip = self._doubts(chars, grams, wide)
         searched = (leet > 0) | (skip != _CLOSED)
         for shift in (1, 2):
             searched[shift:] |= searched[:-shift]
         at = np.flatnonzero(searched)
-        opens = run_starts(at - np.arange(len(at)), np.searchsorted(fences + _CONTEXT, at, "right"))
+        origins = wide.as_written(at)
+        opens = run_starts(at - np.arange(len(at)), np.searchsorted(fences + _CONTEXT, origins, "right"))
         windows, decided = _windows(opens)
         rows, starts = at[windows.values], windows.offsets[:-1]
 
@@ -177,9 +219,10 @@ class CharacterModel:
         emitted = _SYMBOL_OF.take(readings, mode="clip")
         taken = _best_arcs(self.surprise, emitted, costs, starts, grams[rows[starts] - 1] % _STATES)[decided]
 
-        restored = chars.copy()
-        restored[at] = readings[decided, taken]
-        dropped = np.sort(np.append(at[taken == _SKIP], fences[:, None] + np.arange(_CONTEXT)))
+        restored, skips = written.copy(), taken == _SKIP
+        restored[origins] = np.where(taken == _AS_WRITTEN, written[origins], readings[decided, taken])
+        skipped = ranges(origins[skips], wide.as_written(at[skips] + 1) - origins[skips])
+        dropped = np.sort(np.append(skipped, fences[:, None] + np.arange(_CONTEXT)))
         return Ragged(np.delete(restored, dropped), fences - np.searchsorted(dropped, fences))
 
 

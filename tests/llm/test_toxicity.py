@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from linkloom.llm import deobfuscation, queries
@@ -44,6 +44,13 @@ def model(spark):
         ("stuuuuupiiiid", "stupid"),
         ("worthlessssss", "worthless"),
         ("stu-pid", "stupid"),
+        ("stu - pid", "stupid"),
+        ("stu..pid", "stupid"),
+        ("id  iot", "idiot"),
+        ("l    o    s    e    r", "loser"),
+        ("w0rth -*- l3ss", "worthless"),
+        pytest.param("stu" + "." * 2_000 + "pid", "stupid", id="a gap wider than a window"),
+        ("idiot  and...loser - stupid", "idiot  and...loser - stupid"),
         ("l0000s3r", "loser"),
         ("worthless, 2025 | bake", "worthless, 2025 | bake"),
     ],
@@ -85,6 +92,7 @@ def test_a_wholly_disguised_passage_is_restored_as_by_one_uncut_search(model):
 
 
 @given(st.lists(st.text("ab1$ .-\n🙂İ", max_size=12), min_size=1, max_size=5))
+@example(texts=["1.", "1"])
 @settings(deadline=None)
 def test_a_text_is_restored_alike_whatever_its_neighbors(model, texts):
     alone = [to_strings(model.characters.restore(texts_of(text)))[0] for text in texts]
