@@ -1,8 +1,8 @@
 """Exact deduplication by recipes of content-defined chunks.
 
-Texts are cut where their own bytes say, so equal passages give equal chunks wherever they stand. Each
-distinct chunk crosses the network once per task, to prove that no other chunk has its identifier. From
-then on a document is only its recipe, the ordered list of those identifiers, and equal recipes mean equal texts.
+Texts are cut where their own bytes say, so equal passages give equal chunks wherever they stand. A document
+is then only its recipe, the ordered list of its chunks' identifiers. Different recipes mean different texts. Only the
+chunks of documents that share a recipe cross the network, to prove that no two of them have one identifier.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from linkloom.llm.batches import Columns, map_batches, map_texts, text_slices
 from linkloom.llm.ragged import Ragged, offsets_of, ranges
 from linkloom.llm.tables import keep_rows, mark_firsts, numbered, row_key
 from linkloom.llm.words import eight_bytes, squeeze_spaces
+from linkloom.operators.presence import presence_test
+from linkloom.runtime.scratch import snapshot, tidy
 
 _WINDOW = 8
 # An odd multiplier that carries every byte of a window into the product's top bits.
@@ -76,9 +78,20 @@ def verified_id_bytes(docs: DataFrame, chunk_bytes: int = 1024, id_bytes: int =
     return id_bytes
 
 
+@tidy
 def _mark_copies(docs: DataFrame, chunk_bytes: int, id_bytes: int) -> DataFrame:
-    recipes = chunk_recipes(docs, chunk_bytes, verified_id_bytes(docs, chunk_bytes, id_bytes))
-    return mark_firsts(numbered(recipes), "recipe")
+    is_shared = F.col("group_size") > 1
+    # One string sorts and compares much faster than a list of identifiers.
+    flat = F.unhex(F.array_join(F.transform("recipe", lambda chunk_id: F.hex(chunk_id)), ""))
+    while True:
+        recipes = numbered(chunk_recipes(docs, chunk_bytes, id_bytes).withColumn("recipe", flat))
+        marked = snapshot(mark_firsts(recipes, "recipe").drop("recipe"), shared=F.count_if(is_shared))
+        if not marked.metrics["shared"]:
+            return marked.df
+        may_be_copy = presence_test(marked.df.where(is_shared), F.col("row_key"), marked.metrics["shared"])
+        tried, id_bytes = id_bytes, verified_id_bytes(docs.where(may_be_copy(row_key())), chunk_bytes, id_bytes)
+        if id_bytes == tried:
+            return marked.df
 
 
 def find_exact_copies(docs: DataFrame, chunk_bytes: int = 1024, id_bytes: int = 12) -> DataFrame:

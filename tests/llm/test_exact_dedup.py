@@ -1,5 +1,7 @@
 """Chunk recipes, and exact copies against a plain comparison of texts."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +62,14 @@ def test_clashing_identifiers_are_lengthened(spark):
     assert verified_id_bytes(cluttered(spark, [(n, str(n)) for n in range(300)]), id_bytes=1) == 5
 
 
+def test_texts_without_a_copy_are_not_shuffled(spark):
+    docs = cluttered(spark, [(n, f"text {n}") for n in range(600)] + [(600 + n, f"text  {n}") for n in range(5)])
+    with patch("linkloom.llm.exact_dedup.distinct_chunks", wraps=distinct_chunks) as shuffled:
+        assert find_exact_copies(docs).where("NOT kept").count() == 5
+    compared = {row.doc_id for call in shuffled.call_args_list for row in call.args[0].collect()}
+    assert compared >= {*range(5), *range(600, 605)} and len(compared) < 30
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
 def test_one_whole_row_of_each_group_stays(spark, corpus, as_if_large, broadcast_rows):
     docs = cluttered(spark, ROWS).withColumn("tags", F.create_map(F.lit("id"), "doc_id"))
