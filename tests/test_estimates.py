@@ -105,6 +105,13 @@ def test_betweenness_is_exact_when_every_source_is_a_start(spark, broadcast_rows
         assert_rows(betweenness(frame(spark, [(1, 1)])), [])
 
 
+def test_a_partitioned_search_sends_no_row_per_start_and_edge(spark):
+    edges = [(0, 1), (0, 2), (1, 3), (2, 3), (3, 0), (4, 3)]
+    with sql_settings(spark, {BROADCAST_ROWS: 0}), recorded_jobs() as row_jobs:
+        assert_rows(betweenness(frame(spark, edges)), brute_force.betweenness(edges).items(), 1e-6)
+    assert not row_jobs
+
+
 def test_sampled_betweenness(spark, data_dir, host_edges):
     true = brute_force.betweenness(host_edges)
     for result in (estimates.approx_betweenness(spark, data_dir), betweenness(read_host_links(spark, data_dir), 400)):
