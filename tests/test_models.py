@@ -6,10 +6,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from linkloom.jobs import models as jobs
 from linkloom.learning import embeddings, link_prediction, spam
-from linkloom.learning.linear import LinearModel
+from linkloom.learning.linear import LinearModel, fit
 from linkloom.plans import hosts_sql, models, ranks_sql
 from linkloom.runtime.reports import read_report
 from linkloom.sources.tables import SCHEMAS
@@ -125,6 +126,12 @@ def test_predicted_links_beat_the_most_popular_targets(spark, data_dir, duck, ou
     assert len(pairs & later) >= 1.2 * len(baseline & later)
 
 
+def test_counting_equal_examples_gives_the_same_model(spark):
+    examples = spark.range(60_000).selectExpr("double(id % 3) AS x", "id % 1000 <= id % 3 AS y")
+    plain, counted = (fit(examples, ["x"], F.col("y"), "binomial", 1e-4, count_equal=way) for way in (False, True))
+    assert (counted.intercept, counted.weights["x"]) == pytest.approx((plain.intercept, plain.weights["x"]), abs=2e-6)
+
+
 def test_a_source_that_has_most_targets_is_offered_all_the_rest(spark, as_if_large):
     rows = [("directory", f"t{no}", day(1)) for no in range(20)] + [("a", "rare", None), ("a", "directory", day(2))]
     links = frame(spark, rows, f"{NAMED}, seen_at timestamp")
