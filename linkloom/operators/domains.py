@@ -2,7 +2,7 @@
 
 A domain matches any text that contains it. A handful of domains are tested one by one in the plan. A longer
 list goes to the tasks as an Aho-Corasick automaton, whose time does not depend on its length. Neither needs a
-shuffle. A list that is too long to send stays a table and is joined on a short piece of each domain.
+shuffle. A list that is too long to send stays a table and is joined to the parts of texts that may be on it.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import hashlib
 import json
 from collections import Counter
 from collections.abc import Sequence
+from itertools import groupby
 from typing import Iterator
 
 import ahocorasick
@@ -19,14 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.urls import domain_label
-from linkloom.operators.skew import broadcast_rows, spread_join, tiled_join
-from linkloom.runtime.scratch import materialize, snapshot
+from linkloom.operators.presence import presence_test
+from linkloom.operators.skew import broadcast_rows, spread_join
+from linkloom.runtime.scratch import materialize, snapshot, tidy
 
 # Names in matching order, or a table ``(domain, domain_no)`` with one row per name.
 Domains = Sequence[str] | DataFrame
 
 _HANDFUL = 32
-_PIECE_CHARS = 8
 
 
 def domain_list(names: DataFrame) -> Domains:
@@ -90,27 +91,38 @@ def _found_by_automaton(text: Column, names: list[str]) -> Column:
     return find(F.make_valid_utf8(text))
 
 
-def _pieces(text: str, chars: Column | int) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - chars + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.substr(text, start, F.lit(chars)))
-
+def _likely_domains(texts: DataFrame, domains: DataFrame) -> DataFrame:
+    """``(text, domain)`` for each listed domain in a ``text``, and for a few other parts of it.
 
+    A domain's head is its longest beginning with a power of two as its length. Whole domains are tried
+    only where a head may stand.
+    """
+    domain, text, start = F.col("domain"), F.col("text"), F.col("start")
+    count, lengths = domains.agg(F.count("*"), F.collect_set(F.length(domain))).first()
+    head = F.expr("left(domain, shiftleft(1, length(bin(length(domain))) - 1))")
+    may_begin, may_be_listed = (presence_test(domains, key, count) for key in (head, domain))
+    by_head = groupby(sorted(lengths or [1]), lambda chars: 1 << chars.bit_length() >> 1)
+    kinds = F.array(*(F.struct(F.lit(chars).alias("head"), F.lit(list(own)).alias("wholes")) for chars, own in by_head))
+    last_start = F.length(text) - F.col("head") + 1
+    return (
+        texts.select(text, F.inline(kinds))
+        .where(last_start > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+        .where(may_begin(F.substr(text, start, "head")))
+        .withColumn("whole", F.explode("wholes"))
+        .where(start + F.col("whole") - 1 <= F.length(text))
+        .select(text, F.substr(text, start, "whole").alias("domain"))
+        .where(may_be_listed(domain))
+    )
+
+
+@tidy
 def _found_by_join(rows: DataFrame, column: str, domains: DataFrame) -> DataFrame:
-    """Look each domain up by the piece of it that the fewest others have, and confirm what that finds."""
-    own = F.array_distinct(_pieces("domain", F.least(F.length("domain"), F.lit(_PIECE_CHARS))))
-    pieces = snapshot(domains.withColumn("piece", F.explode(own)))
-    rarest = F.min(F.struct("count", "piece"))["piece"].alias("piece")
-    counted = spread_join(pieces, pieces.df.groupBy("piece").count(), ["piece"])
-    keyed = counted.groupBy("domain", "domain_no").agg(rarest)
-    keyed = snapshot(keyed, lengths=F.collect_set(F.length("piece")))
-    pieces.drop()
-
     stored = snapshot(rows)
-    offered = F.concat(*(_pieces(column, chars) for chars in {_PIECE_CHARS, *keyed.metrics["lengths"]}))
-    texts = materialize(stored.df.select(column).distinct()).withColumn("piece", F.explode(F.array_distinct(offered)))
-    matches = tiled_join(texts, keyed, ["piece"]).where(F.col(column).contains(F.col("domain")))
+    likely = snapshot(_likely_domains(stored.df.select(F.col(column).alias("text")).distinct(), domains))
     # A text holds no more domains than it has substrings.
-    found = matches.groupBy(column).agg(F.sort_array(F.collect_list(F.struct("domain_no", "domain"))).alias("domains"))
+    in_order = F.sort_array(F.collect_set(F.struct("domain_no", "domain")))
+    found = spread_join(likely, domains, ["domain"]).groupBy("text").agg(in_order).toDF(column, "domains")
     joined = spread_join(stored, found, [column], "left")
     return joined.select(*rows.columns, F.coalesce("domains.domain", F.array()).alias("domains"))
 

@@ -176,3 +176,11 @@ def test_jumbled_urls_are_judged_as_in_sql(spark):
     assert_matches_sql(host_links.host_edge_counts(pages), duck, links_sql.HOST_EDGE_COUNTS)
     texts = host_links.anchor_texts(pages).select("host", "place", "anchor_text", "source_hosts", "link_count")
     assert_matches_sql(texts, duck, links_sql.ANCHOR_TEXTS)
+
+
+def test_only_likely_matches_are_joined_to_a_long_domain_list(spark):
+    listed = spark.range(3_000).selectExpr("concat('www.site', id, '.example') AS domain", "id AS domain_no")
+    urls = spark.range(2_900, 3_100).selectExpr("concat('https://www.site', id, '.example/a/long/path.html') AS text")
+    likely = {tuple(row) for row in domains._likely_domains(urls, listed).collect()}
+    names = [f"www.site{no}.example" for no in range(2_900, 3_000)]
+    assert likely >= {(f"https://{name}/a/long/path.html", name) for name in names} and len(likely) < 130
