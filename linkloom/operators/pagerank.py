@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -25,10 +25,13 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph import distinct_edges, edge_counts, vertices
 from linkloom.operators.ordering import number_rows
+from linkloom.operators.packed import PackedGraph, packed_arcs, packed_graph
 from linkloom.operators.propagation import STEPS_PER_JOB, PinnedGraph, arcs_per_task, is_memory, pinned_graph, repeat
 from linkloom.operators.skew import attach_ends, spread_join
 from linkloom.runtime.scratch import Snapshot, snapshot, tidy
 
+RankGraph = PinnedGraph | PackedGraph
+
 RESET = 0.15
 TOLERANCE = 0.0001
 ITERATIONS = 5
@@ -101,8 +104,21 @@ def _largest_unsent(scores: Sequence[str]) -> Column:
     return F.greatest(F.lit(0.0), *(F.abs(unsent(score)) for score in scores))
 
 
+@contextmanager
+def rank_graph(arcs: DataFrame) -> Iterator[RankGraph]:
+    """Hold arcs, of which repeats count each time, ready for sending changes: packed if they are many and numeric."""
+    with ExitStack() as cleanup:
+        stored = snapshot(arcs.select("src", "dst"), ends=F.count("src") + F.count("dst"))
+        cleanup.callback(stored.drop)
+        is_numeric = all(kind == "bigint" for _, kind in stored.df.dtypes) and stored.metrics["ends"] == 2 * stored.rows
+        if is_numeric and stored.rows > packed_arcs(arcs.sparkSession):
+            yield cleanup.enter_context(packed_graph(stored))
+        else:
+            yield cleanup.enter_context(pinned_graph(edge_counts(stored.df), memory=True))
+
+
 def change_sender(
-    graph: PinnedGraph, scores: Sequence[str], tolerance: float, reset: float
+    graph: RankGraph, scores: Sequence[str], tolerance: float, reset: float
 ) -> Callable[[DataFrame, int], DataFrame]:
     """A function from a table of changes, and a number of steps, to the changes that those steps bring.
 
@@ -111,6 +127,13 @@ def change_sender(
     vertices that they reach have a row, so shuffles shrink as the ranks settle.
     """
     check_parameters(reset, tolerance)
+    sends = _largest_unsent(scores) > tolerance
+    if isinstance(graph, PackedGraph):
+        amounts = [F.col(unsent(score)).cast("double") for score in scores]
+        names = [name for score in scores for name in (score, unsent(score))]
+        send = partial(graph.send_on, tolerance=tolerance, damping=1 - reset, names=names)
+        return lambda changes, steps: send(changes.where(sends).select("id", *amounts), steps)
+
     totals = []
     for score in scores:
         change = F.col(unsent(score))
@@ -119,7 +142,6 @@ def change_sender(
             sent *= F.col(arriving(score))
         gained = F.when(is_memory(), F.col(score)).otherwise(sent)
         totals += [F.sum(gained).alias(score), F.sum(sent).alias(unsent(score))]
-    sends = _largest_unsent(scores) > tolerance
     travels = is_memory() | sends
 
     def step(state: DataFrame) -> DataFrame:
@@ -149,7 +171,7 @@ class _Neighborhood:
 
 
 def pass_on_changes(
-    graph: PinnedGraph,
+    graph: RankGraph,
     changes: DataFrame,
     tolerance: float,
     reset: float = RESET,
@@ -161,8 +183,8 @@ def pass_on_changes(
     After each job this yields the steps done so far and the changes of that job alone, whose metric
     ``largest`` is the largest that is still unsent.
 
-    Once few vertices take part, jobs run on a copy of only their arcs. A job in which the changes spread
-    beyond those is done again on the whole graph, so results are the same either way.
+    Once few vertices of a pinned graph take part, jobs run on a copy of only their arcs. A job in which the changes
+    spread beyond those is done again on the whole graph, so results are the same either way.
     """
     scores, goal = _scores(changes), max(tolerance, stop_below)
     gained, waiting = F.greatest(F.lit(0.0), *scores), _largest_unsent(scores)
@@ -183,6 +205,8 @@ def pass_on_changes(
                 return
             # Changes fade by the damping factor, which tells how many steps are still worth planning.
             changes, expected = stored.df, math.ceil(math.log(goal / stored.metrics["largest"], 1 - reset)) + 1
+            if isinstance(graph, PackedGraph):
+                continue
             current = near.graph if near else graph
             are_few = stored.metrics["taking_part"] * _NARROWING ** (1 + setbacks) <= current.sources
             if are_few and current.partitions > 2:
@@ -198,8 +222,8 @@ def add_up_changes(changes: Sequence[DataFrame], by: Sequence[str] = ()) -> Data
     return rows.groupBy(*by, "id").agg(*(F.sum(score).alias(score) for score in _scores(rows)))
 
 
-def converge(graph: PinnedGraph, start: DataFrame, tolerance: float = TOLERANCE, reset: float = RESET) -> DataFrame:
-    """The stored scores that the changes ``start`` lead to, on a graph pinned with ``memory``."""
+def converge(graph: RankGraph, start: DataFrame, tolerance: float = TOLERANCE, reset: float = RESET) -> DataFrame:
+    """The stored scores that the changes ``start`` lead to, on a graph that is packed, or pinned with ``memory``."""
     jobs = [stored for _, stored in pass_on_changes(graph, start, tolerance, reset)]
     ranks = graph.run(add_up_changes([start, *(stored.df for stored in jobs)], graph.by)).df
     for stored in jobs:

@@ -91,10 +91,7 @@ class PinnedGraph:
 
     def run(self, steps: DataFrame, **metrics: Column) -> Snapshot:
         """Execute a chain of steps as one job and store its result."""
-        with sql_settings(steps.sparkSession, _loop_settings(self.partitions)):
-            stored = snapshot(steps, **metrics)
-        log.info("stored the state of %d rows: %s", stored.rows, stored.metrics)
-        return stored
+        return run_steps(steps, self.partitions, **metrics)
 
     def iterate(self, state: DataFrame, step: Step, times: int) -> DataFrame:
         """The stored state after so many steps."""
@@ -144,7 +141,16 @@ def _loop_settings(partitions: int) -> dict[str, str | int | bool]:
     }
 
 
-def _partition_count(spark: SparkSession, arcs: int) -> int:
+def run_steps(steps: DataFrame, partitions: int, **metrics: Column) -> Snapshot:
+    """Store ``steps`` in one job whose shuffles all have so many partitions."""
+    with sql_settings(steps.sparkSession, _loop_settings(partitions)):
+        stored = snapshot(steps, **metrics)
+    log.info("stored the state of %d rows: %s", stored.rows, stored.metrics)
+    return stored
+
+
+def partition_count(spark: SparkSession, arcs: int) -> int:
+    """The number of tasks among which so many arcs are divided."""
     needed = math.ceil(arcs / arcs_per_task(spark))
     needed = min(needed, math.isqrt(needed * _MANY_PARTITIONS))
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(arcs / _LEAST_ARCS_PER_TASK))
@@ -161,7 +167,8 @@ def _with_memory_arcs(arcs: DataFrame, by: Sequence[str]) -> DataFrame:
     return arcs.unionByName(ends.withColumn("dst", F.col("id")), allowMissingColumns=True)
 
 
-def _cached(df: DataFrame, partitions: int, cleanup: ExitStack) -> DataFrame:
+def cached(df: DataFrame, partitions: int, cleanup: ExitStack) -> DataFrame:
+    """Cache ``df`` until ``cleanup``, in a way that lets later steps rely on its partitioning."""
     with sql_settings(df.sparkSession, _loop_settings(partitions)):
         cleanup.callback(df.persist().unpersist)
     return df
@@ -170,7 +177,7 @@ def _cached(df: DataFrame, partitions: int, cleanup: ExitStack) -> DataFrame:
 def _pin_by_hash(arcs: DataFrame, by: Sequence[str], partitions: int, cleanup: ExitStack) -> PinnedGraph:
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy(*by, "id"))
     placed = arcs.repartition(partitions, *by, "id").withColumn("share", share)
-    return PinnedGraph(_cached(placed, partitions, cleanup), by, partitions)
+    return PinnedGraph(cached(placed, partitions, cleanup), by, partitions)
 
 
 def _pin_in_ranges(arcs: DataFrame, by: Sequence[str], partitions: int, cleanup: ExitStack) -> PinnedGraph:
@@ -179,11 +186,11 @@ def _pin_in_ranges(arcs: DataFrame, by: Sequence[str], partitions: int, cleanup:
     cut = arcs.repartitionByRange(partitions, *keys, "dst").sortWithinPartitions(*keys)
     stored = snapshot(cut.withColumn("_range", F.spark_partition_id()))
     cleanup.callback(stored.drop)
-    placed = _cached(stored.df.repartitionById(partitions, "_range"), partitions, cleanup)
+    placed = cached(stored.df.repartitionById(partitions, "_range"), partitions, cleanup)
 
     parts = placed.groupBy(*keys, "_range").agg(F.sum("weight").alias("weight")).repartition(partitions, *keys)
     routes = parts.select(*keys, "_range", F.sum("weight").over(Window.partitionBy(*keys)).alias("_total"))
-    return PinnedGraph(placed, by, partitions, _cached(routes, partitions, cleanup))
+    return PinnedGraph(placed, by, partitions, cached(routes, partitions, cleanup))
 
 
 @contextmanager
@@ -200,7 +207,7 @@ def pinned_graph(
     sizes = {"out_degree": largest_key_rows(*by, "id"), "sources": F.approx_count_distinct(F.xxhash64(*by, "id"), 0.1)}
     stored = snapshot(weighted.withColumnRenamed("src", "id"), **sizes)
     arcs = _with_memory_arcs(stored.df, by) if memory else stored.df
-    partitions = _partition_count(spark, stored.rows * max(1, state_bytes // PLAIN_STATE_BYTES))
+    partitions = partition_count(spark, stored.rows * max(1, state_bytes // PLAIN_STATE_BYTES))
     is_small = stored.rows <= arcs_per_task(spark) and stored.metrics["out_degree"] <= hot_key_rows(spark)
     pin = _pin_by_hash if is_small else _pin_in_ranges
     with ExitStack() as cleanup:

@@ -17,6 +17,7 @@ from linkloom.operators.pagerank import (
     arriving,
     converge,
     pass_on_changes,
+    rank_graph,
     start_changes,
     unsent,
 )
@@ -35,7 +36,7 @@ def estimate_ranks(arcs: DataFrame, max_error: float = 0.1, reset: float = RESET
     times that amount unsent, no vertex has more than that share of its rank still to come. This small
     rest is extrapolated from how fast the changes have faded, but never beyond that share.
     """
-    with pinned_graph(edge_counts(arcs), memory=True) as graph:
+    with rank_graph(arcs) as graph:
         start = graph.run(start_changes(graph.vertices(), rank=reset))
         jobs = list(pass_on_changes(graph, start.df, EXACT_TOLERANCE, reset, stop_below=max_error * reset))
     steps, last = jobs[-1]
