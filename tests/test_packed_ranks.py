@@ -21,3 +21,9 @@ def packed(spark):
 def test_estimated_ranks_keep_their_bound(spark):
     arcs = random_graph(1)
     assert_rows(rank_variants.estimate_ranks(frame(spark, arcs)), brute_force.converged_ranks(arcs, 1e-12).items(), 0.1)
+
+
+def test_topics_travel_apart(spark):
+    seeds = frame(spark, [(1, ["a"]), (2, ["a", "c"]), (3, []), (9, ["b"])], "id long, topics array<string>")
+    ranks = rank_variants.personalized_ranks(frame(spark, [(1, 2), (2, 3)]), seeds, "abc", tolerance=0.14)
+    assert_rows(ranks, [("a", 1, 0.15), ("a", 2, 0.2775), ("a", 3, 0.1275), ("c", 2, 0.15), ("c", 3, 0.1275)])
