@@ -246,7 +246,8 @@ def pagerank_converged(
 
     check_parameters(reset, tolerance)
     if dict(arcs.dtypes)["src"] != "string":
-        return rank(edge_counts(arcs, by=by))
+        with pinned_graph(edge_counts(arcs, by=by), by, memory=True) if by else rank_graph(arcs) as graph:
+            return converge(graph, start_changes(graph.vertices(), rank=reset), tolerance, reset)
     named = snapshot(edge_counts(arcs, by=by))
     if named.rows <= arcs_per_task(arcs.sparkSession):
         return rank(named.df)

@@ -1,12 +1,14 @@
 """Packed blocks, forced on small graphs, give the ranks of the definition without sending any message as a row."""
 
+from collections import Counter
 from unittest.mock import patch
 
 import pytest
 
 from linkloom.operators import rank_variants
 from linkloom.operators.packed import PACKED_ARCS
-from linkloom.operators.propagation import PinnedGraph
+from linkloom.operators.pagerank import pagerank_converged, rank_graph
+from linkloom.operators.propagation import ARCS_PER_TASK, PinnedGraph
 from linkloom.runtime.session import sql_settings
 from tests import brute_force
 from tests.helpers import assert_rows, frame, random_graph
@@ -23,6 +25,15 @@ def test_estimated_ranks_keep_their_bound(spark):
     assert_rows(rank_variants.estimate_ranks(frame(spark, arcs)), brute_force.converged_ranks(arcs, 1e-12).items(), 0.1)
 
 
+def test_a_source_that_is_split_over_blocks_changes_no_rank(spark):
+    arcs = random_graph(1) + [(7, no) for no in range(300)] + [(-(2**63), 7), (3, 2**63 - 1), (2**63 - 1, 7)]
+    with sql_settings(spark, {ARCS_PER_TASK: 220}):
+        with rank_graph(frame(spark, arcs)) as graph:
+            assert Counter(graph.cuts)[7] > 1
+        ranks = pagerank_converged(frame(spark, arcs), 1e-4, 0.3)
+    assert_rows(ranks, brute_force.converged_ranks(arcs, 1e-4, 0.3).items())
+
+
 def test_topics_travel_apart(spark):
     seeds = frame(spark, [(1, ["a"]), (2, ["a", "c"]), (3, []), (9, ["b"])], "id long, topics array<string>")
     ranks = rank_variants.personalized_ranks(frame(spark, [(1, 2), (2, 3)]), seeds, "abc", tolerance=0.14)
