@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.ordering import number_rows
 from linkloom.operators.skew import attach_ends
 from linkloom.runtime.scratch import materialize, snapshot
+from linkloom.runtime.session import tasks_for
 
 
 def distinct_edges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -23,6 +24,17 @@ def edge_counts(edges: DataFrame, name: str = "weight", by: Sequence[str] = ())
     return edges.groupBy(*by, "src", "dst").agg(F.count("*").alias(name))
 
 
+def in_even_ranges(edges: DataFrame) -> DataFrame:
+    """``(src, dst)`` in as many ranges as it takes to group each in memory; the edges are counted for that.
+
+    Few edges repeat, so grouping them where they are read would hold a whole file split, and save next to nothing.
+    """
+    pairs, spark = edges.select("src", "dst"), edges.sparkSession
+    if (tasks := tasks_for(spark, pairs.count())) <= 1:
+        return pairs
+    return pairs.repartitionByRange(max(tasks, spark.sparkContext.defaultParallelism), "src", "dst")
+
+
 def merge_edges(*edge_tables: DataFrame) -> DataFrame:
     """The distinct edges of several tables."""
     return distinct_edges(reduce(DataFrame.union, (edges.select("src", "dst") for edges in edge_tables)))
@@ -79,7 +91,7 @@ def vertex_degrees(edges: DataFrame) -> DataFrame:
     """
     out, weight = F.col("forward"), F.col("weight")
     return (
-        both_ways(edges if "weight" in edges.columns else edge_counts(edges))
+        both_ways(edges if "weight" in edges.columns else edge_counts(in_even_ranges(edges)))
         .groupBy(F.col("src").alias("id"))
         .agg(
             F.sum(F.when(out, weight).otherwise(0)).alias("out_arcs"),

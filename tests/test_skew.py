@@ -9,7 +9,7 @@ from linkloom.operators import graph
 from linkloom.operators.ordering import number_rows, top_per_group, top_ranked
 from linkloom.operators.propagation import ARCS_PER_TASK, pinned_graph
 from linkloom.operators.skew import HOT_KEY_ROWS, HotKeys, attach_ends, spread_join, tiled_join
-from linkloom.runtime.session import sql_settings
+from linkloom.runtime.session import ROWS_PER_TASK, sql_settings
 from tests.helpers import assert_rows, frame, random_graph, rows_of
 
 LEFT = [(1, no) for no in range(40)] + [(2, 0)] * 20 + [(3, 0), (4, 0)]
@@ -82,3 +82,13 @@ def test_chunks_add_up_to_the_adjacency_lists(spark, as_if_large):
         assert len(neighbors) <= 4
         joined[src] = joined.get(src, []) + neighbors
     assert_rows(graph.adjacency(edges), [(src, len(neighbors), neighbors) for src, neighbors in joined.items()])
+
+
+def test_the_arcs_of_one_split_are_divided_before_degrees_are_counted(spark, capsys):
+    arcs = spark.range(0, 20_000, 1, 1).selectExpr("id % 2 * id AS src", "id AS dst")
+    with sql_settings(spark, {ROWS_PER_TASK: 1_000}):
+        assert _largest_share(graph.in_even_ranges(arcs)) < 0.1
+        summary = graph.graph_summary(arcs)
+    summary.explain()
+    assert "Aggregate" not in capsys.readouterr().out.split("rangepartitioning")[1]
+    assert_rows(summary, [(20_000, 20_000, 10_001, 20_000, 9_999, 0, 10_000, 1)])
