@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.components import weak_components
-from linkloom.operators.graph import both_ways, neighbor_pairs, out_degrees
+from linkloom.operators.graph import both_ways, encode_graph, neighbor_pairs, out_degrees
 from linkloom.operators.propagation import PinnedGraph, Step, is_memory, pinned_graph
 from linkloom.operators.skew import attach_ends, spread_join
 from linkloom.runtime.scratch import Snapshot, materialize, snapshot, tidy
@@ -83,9 +83,10 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     Every vertex repeatedly takes the h-index of its neighbors' values, which falls from its degree
     to its core number. A fall only affects values within its own span. So the work goes in short phases,
     each on just the links into vertices that the latest falls can still affect. Falls that outlast two
-    phases are running along chains, which are then toppled whole.
+    phases are running along chains, which are then toppled whole. The steps shuffle numbers, not names.
     """
-    ties = snapshot(both_ways(neighbor_pairs(edges)).drop("forward"))
+    pairs, index = encode_graph(neighbor_pairs(edges))
+    ties = snapshot(both_ways(pairs).drop("forward"))
     states, low, high = [materialize(out_degrees(ties.df, "core"))], 0, ties.rows
     changed, core = F.col("changed"), F.col("core")
     span = {"low": F.min(F.when(changed, core)), "high": F.max(F.when(changed, F.col("before")))}
@@ -100,4 +101,5 @@ def core_numbers(edges: DataFrame) -> DataFrame:
         ties = snapshot(spread_join(ties, affected, ["dst"], "left_semi"))
         if phase > 1:
             states[-1] = _topple(ties, states[-1])
-    return reduce(DataFrame.union, states).groupBy("id").agg(F.min(core).cast("int").alias("core_number"))
+    cores = reduce(DataFrame.union, states).groupBy("id").agg(F.min(core).cast("int").alias("core_number"))
+    return cores.join(index, "id").selectExpr("name AS id", "core_number")
