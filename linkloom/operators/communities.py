@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.components import weak_components
-from linkloom.operators.graph import both_ways, neighbor_pairs, out_degrees
+from linkloom.operators.graph import both_ways, encode_graph, neighbor_pairs, out_degrees
 from linkloom.operators.propagation import PinnedGraph, is_memory, pinned_graph, repeat
 from linkloom.operators.skew import attach_ends, spread_join
 from linkloom.runtime.scratch import Snapshot, materialize, snapshot
@@ -30,8 +30,8 @@ def _vote(graph: PinnedGraph, labels: DataFrame) -> DataFrame:
     return votes.groupBy("id").agg(winner.alias("label"), F.max("size").alias("size"))
 
 
-def _move(graph: PinnedGraph, labels: Snapshot, ends: int, sweep: int) -> Snapshot:
-    """Move half of the vertices, chosen by hash, to the neighboring group that adds most modularity.
+def _move(graph: PinnedGraph, labels: Snapshot, index: DataFrame, ends: int, sweep: int) -> Snapshot:
+    """Move half of the vertices, chosen by their names' hash, to the neighboring group that adds most modularity.
 
     The metric ``modularity`` of the result is that of the grouping before the moves.
     """
@@ -43,12 +43,14 @@ def _move(graph: PinnedGraph, labels: Snapshot, ends: int, sweep: int) -> Snapsh
     )
     links, size, is_own = F.col("links"), F.col("size"), F.col("is_own")
     gain = links - size * ((F.col("volume") - F.when(is_own, size).otherwise(0)) / ends)
-    allowed = is_own | (F.xxhash64(F.lit(sweep), "id") > 0)
-    moved = options.groupBy("id").agg(
-        F.min(F.when(allowed, F.struct(-gain, ~is_own, "label")))["label"].alias("label"),
+    choices = options.groupBy("id").agg(
+        F.min(F.struct(-gain, ~is_own, "label"))["label"].alias("best"),
+        F.max(F.when(is_own, F.col("label"))).alias("own"),
         F.max("size").alias("size"),
         F.sum(F.when(is_own, (links - size * (F.col("volume") / ends)) / ends)).alias("quality"),
     )
+    label = F.when(F.xxhash64(F.lit(sweep), "name") > 0, F.col("best")).otherwise(F.col("own"))
+    moved = choices.join(index, "id").select("id", label.alias("label"), "size", "quality")
     return graph.run(moved, modularity=F.sum("quality"))
 
 
@@ -72,10 +74,12 @@ def find_communities(edges: DataFrame, votes: int = 5, least_gain: float = 0.002
 
     Label propagation gives a first grouping, and moves that raise modularity refine it until they
     gain too little. The best grouping is split into connected parts, which can only improve it.
+    Vertices are numbered in name order, so that the steps shuffle numbers and still break ties alike.
     """
     if not least_gain > 0:
         raise ValueError("least_gain must be positive")
-    pairs = snapshot(neighbor_pairs(edges))
+    numbered, index = encode_graph(neighbor_pairs(edges))
+    pairs = snapshot(numbered)
     degrees = materialize(out_degrees(both_ways(pairs.df), "degree"))
     arcs = both_ways(attach_ends(pairs, degrees))
     degree = F.when(F.col("forward"), F.col("dst_degree")).otherwise(F.col("src_degree"))
@@ -85,7 +89,7 @@ def find_communities(edges: DataFrame, votes: int = 5, least_gain: float = 0.002
         labels = graph.run(repeat(lambda state: _vote(graph, state), start, votes))
         best, best_score = labels, -1.0
         for sweep in itertools.count():
-            moved = _move(graph, labels, max(1, 2 * pairs.rows), sweep)
+            moved = _move(graph, labels, index, max(1, 2 * pairs.rows), sweep)
             score = round(moved.metrics["modularity"] or 0.0, 9)
             gained = score - best_score
             if gained > 0:
@@ -97,4 +101,7 @@ def find_communities(edges: DataFrame, votes: int = 5, least_gain: float = 0.002
     inside = attach_ends(pairs, best.df.select("id", "label")).where(F.col("src_label") == F.col("dst_label"))
     found = _connected_groups(pairs, inside, degrees.select("id"))
     # The components of the whole graph never have a negative modularity.
-    return found if found.modularity >= 0 else _connected_groups(pairs, pairs.df, degrees.select("id"))
+    if found.modularity < 0:
+        found = _connected_groups(pairs, pairs.df, degrees.select("id"))
+    named = attach_ends(found.members.toDF("src", "dst"), index)
+    return Communities(named.selectExpr("src_name AS id", "dst_name AS community"), found.modularity)

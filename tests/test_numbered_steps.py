@@ -3,6 +3,7 @@
 import itertools
 
 from linkloom.operators.cohesion import core_numbers
+from linkloom.operators.communities import find_communities
 from tests.helpers import assert_rows, frame, recorded_jobs
 
 CLIQUES = [*itertools.combinations("abcd", 2), *itertools.combinations("xyé", 2)]
@@ -13,3 +14,10 @@ def test_cores_are_found_on_numbers(spark):
         cores = core_numbers(frame(spark, CLIQUES, "src string, dst string"))
     assert_rows(cores, zip("abcdxyé", [3, 3, 3, 3, 2, 2, 2]))
     assert {dict(job.arcs.dtypes)["id"] for job in jobs} == {"bigint"}
+
+
+def test_communities_are_found_on_numbers(spark):
+    with recorded_jobs() as jobs:
+        found = find_communities(frame(spark, CLIQUES, "src string, dst string"))
+    assert_rows(found.members, zip("abcdxyé", "aaaaxxx"))
+    assert {dict(job.arcs.dtypes)["id"] for job in jobs} == {"bigint"}
