@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.learning.linear import LinearModel, fit
-from linkloom.operators.graph import edge_counts, vertex_degrees
+from linkloom.operators.graph import edge_counts, in_even_ranges, vertex_degrees
 from linkloom.operators.pagerank import RESET
 from linkloom.operators.skew import spread_join
-from linkloom.runtime.scratch import materialize, snapshot
+from linkloom.runtime.scratch import materialize, snapshot, tidy
+from linkloom.runtime.session import sized_for
 
 
+@tidy
 def nearby_link_features(arcs: DataFrame) -> DataFrame:
     """``id`` and features for every vertex, from its own arc counts and those of the pages linking to it."""
-    edges = snapshot(edge_counts(arcs))
-    counts = materialize(vertex_degrees(edges.df).select("id", "out_arcs", "in_arcs"))
+    edges = snapshot(edge_counts(in_even_ranges(arcs)).sortWithinPartitions("src"))
+    with sized_for(arcs.sparkSession, edges.rows):
+        counts = materialize(vertex_degrees(edges.df).select("id", "out_arcs", "in_arcs"))
     share = F.col("weight") / F.col("out_arcs")
     inflow = (
         spread_join(edges, counts.withColumnRenamed("id", "src"), ["src"])
@@ -30,7 +33,8 @@ def nearby_link_features(arcs: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("src") == F.col("dst"), share)).alias("own_share"),
         )
     )
-    raw = counts.join(inflow, "id", "left")
+    with sized_for(arcs.sparkSession, edges.rows):
+        raw = materialize(counts.join(inflow, "id", "left"))
     return raw.select("id", *(F.log1p(F.coalesce(name, F.lit(0))).alias(name) for name in raw.columns if name != "id"))
 
 

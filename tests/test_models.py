@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom.jobs import models as jobs
-from linkloom.learning import embeddings, link_prediction, spam
+from linkloom.learning import embeddings, link_prediction, rank_estimate, spam
 from linkloom.learning.linear import LinearModel, fit
 from linkloom.plans import hosts_sql, models, ranks_sql
 from linkloom.runtime.reports import read_report
@@ -92,6 +92,13 @@ def test_rank_estimates_beat_a_constant_guess(spark, data_dir, duck, output):
     assert min(row[2] for row in held_out) >= 0.15
 
 
+def test_link_features_are_computed_once_for_training_and_estimating(spark, capsys):
+    features = rank_estimate.nearby_link_features(frame(spark, [(1, 2), (1, 2), (2, 3)]))
+    features.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_rows(features.select("id", F.expm1("arcs_passed_on")), [(1, 0.0), (2, 0.0), (3, 2.0)])
+
+
 def test_without_training_ids_the_least_rank_is_estimated(spark, output):
     jobs.train_rank_estimator(frame(spark, [(5, -10)]), output)
     assert_rows(spark.read.parquet(f"{output}/held_out"), [(5, 0.15, 0.15), (-10, 0.2775, 0.15)])
