@@ -8,15 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph import distinct_edges
-from linkloom.operators.pagerank import RESET, change_sender, start_changes, unsent
-from linkloom.operators.propagation import STEPS_PER_JOB, PinnedGraph, is_memory, pinned_graph
+from linkloom.operators.graph import distinct_edges, encode_graph
+from linkloom.operators.packed import packed_arcs
+from linkloom.operators.pagerank import RESET, RankGraph, change_sender, rank_graph, start_changes, unsent
+from linkloom.operators.propagation import STEPS_PER_JOB
+from linkloom.runtime.scratch import snapshot, tidy
 
 # Leaving changes this small unsent keeps every rank within about 3e-8 of the solution, relatively.
 EXACT_TOLERANCE = 2e-9
 
 
-def _solve(graph: PinnedGraph, changes: DataFrame, reset: float) -> DataFrame:
+def _solve(graph: RankGraph, changes: DataFrame, reset: float) -> DataFrame:
     """``(id, rank)`` once the ``changes``, which have a row for every vertex, have all been sent on.
 
     Rank that circles in closed groups fades slowly, but by a steady factor. Each job measures that
@@ -44,10 +46,36 @@ def _solve(graph: PinnedGraph, changes: DataFrame, reset: float) -> DataFrame:
         changes = stored.df.withColumns(scaled).drop("gained", "after")
 
 
+def _missing_changes(graph: RankGraph, old_ranks: DataFrame, reset: float) -> DataFrame:
+    """The changes by which the old ranks miss the graph's equation."""
+    known = graph.run(graph.vertices().join(old_ranks, "id", "left").fillna(0.0, "rank").select("id", "rank")).df
+    sent = change_sender(graph, ["rank"], EXACT_TOLERANCE, reset)(start_changes(known, rank=F.col("rank")), 1)
+    both = known.join(sent.selectExpr("id", "rank AS received"), "id", "left").fillna(0.0, "received")
+    due = reset + F.col("received")
+    return both.select("id", due.alias("rank"), (due - F.col("rank")).alias(unsent("rank")))
+
+
+@tidy
+def _ranks(edges: DataFrame, old_ranks: DataFrame | None, reset: float) -> DataFrame:
+    """Solve afresh or from ``old_ranks``. A large graph of names is numbered first, so that it can be packed."""
+
+    def solve(arcs: DataFrame, known: DataFrame | None) -> DataFrame:
+        with rank_graph(arcs) as graph:
+            if known is None:
+                return _solve(graph, start_changes(graph.vertices(), rank=reset), reset)
+            return _solve(graph, _missing_changes(graph, known, reset), reset)
+
+    links = snapshot(distinct_edges(edges))
+    if dict(edges.dtypes)["src"] != "string" or links.rows <= packed_arcs(edges.sparkSession):
+        return solve(links.df, old_ranks)
+    arcs, index = encode_graph(links.df)
+    numbered = None if old_ranks is None else old_ranks.selectExpr("id AS name", "rank").join(index, "name")
+    return solve(arcs, numbered).join(index, "id").selectExpr("name AS id", "rank")
+
+
 def exact_ranks(edges: DataFrame, reset: float = RESET) -> DataFrame:
     """``(id, rank)``: the exact ranks of the graph of distinct edges."""
-    with pinned_graph(distinct_edges(edges), memory=True) as graph:
-        return _solve(graph, start_changes(graph.vertices(), rank=reset), reset)
+    return _ranks(edges, None, reset)
 
 
 def update_ranks(edges: DataFrame, old_ranks: DataFrame, reset: float = RESET) -> DataFrame:
@@ -56,13 +84,7 @@ def update_ranks(edges: DataFrame, old_ranks: DataFrame, reset: float = RESET) -
     Only the amount by which each old rank misses the new equation is sent on, so the work starts
     around the changed links and leaves untouched parts of the graph alone.
     """
-    with pinned_graph(distinct_edges(edges), memory=True) as graph:
-        known = graph.vertices().join(old_ranks, "id", "left").fillna(0.0, "rank")
-        own = F.sum(F.when(is_memory(), F.col("rank")))
-        received = F.sum(F.col("rank") * F.coalesce("share", F.lit(0.0)))
-        missing = reset + (1 - reset) * received - own
-        changes = graph.receive(graph.send(known)).agg((own + missing).alias("rank"), missing.alias(unsent("rank")))
-        return _solve(graph, changes, reset)
+    return _ranks(edges, old_ranks, reset)
 
 
 def pagerank_probability(edges: DataFrame, reset: float = RESET) -> DataFrame:

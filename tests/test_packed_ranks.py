@@ -5,7 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
-from linkloom.operators import rank_variants
+from linkloom.operators import exact_ranks, rank_variants
 from linkloom.operators.packed import PACKED_ARCS
 from linkloom.operators.pagerank import pagerank_converged, rank_graph
 from linkloom.operators.propagation import ARCS_PER_TASK, PinnedGraph
@@ -38,3 +38,9 @@ def test_topics_travel_apart(spark):
     seeds = frame(spark, [(1, ["a"]), (2, ["a", "c"]), (3, []), (9, ["b"])], "id long, topics array<string>")
     ranks = rank_variants.personalized_ranks(frame(spark, [(1, 2), (2, 3)]), seeds, "abc", tolerance=0.14)
     assert_rows(ranks, [("a", 1, 0.15), ("a", 2, 0.2775), ("a", 3, 0.1275), ("c", 2, 0.15), ("c", 3, 0.1275)])
+
+
+def test_the_ranks_of_names_are_updated_through_numbers(spark):
+    edges = frame(spark, [("a", "b"), ("a", "b"), ("a", "é"), ("b", "é")], "src string, dst string")
+    old = frame(spark, [("a", 0.4), ("b", 0.15), ("gone", 1.0)], "id string, rank double")
+    assert_rows(exact_ranks.update_ranks(edges, old), [("a", 0.15), ("b", 0.21375), ("é", 0.21375 * 1.85)])
