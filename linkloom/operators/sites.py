@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.urls import canonical_name, page_host, same_site
 from linkloom.operators.floods import distances
-from linkloom.operators.graph import both_ways, drop_self_links, edge_counts
-from linkloom.operators.ordering import rank_order, top_per_group
-from linkloom.operators.pagerank import RESET, contributions, converge, start_changes
-from linkloom.operators.propagation import pinned_graph
-from linkloom.operators.skew import attach_ends, hot_vertices
-from linkloom.runtime.scratch import materialize
+from linkloom.operators.graph import both_ways, drop_self_links, edge_counts, out_degrees
+from linkloom.operators.ordering import number_rows, rank_order, top_per_group
+from linkloom.operators.pagerank import pagerank_converged
+from linkloom.operators.skew import HotKeys, attach_ends, hot_vertices, spread_join
+from linkloom.runtime.scratch import materialize, snapshot, tidy
+from linkloom.runtime.session import sized_for
 
 
 def with_host(index: DataFrame) -> DataFrame:
@@ -100,26 +100,31 @@ def host_rank_rollup(ranks: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def rank_balance(arcs: DataFrame, index: DataFrame) -> DataFrame:
     """Per ``host``, where its pages' converged rank goes: ``kept``, ``exported`` or ``lost`` in dead ends.
 
     ``imported`` is what comes in from other pages. All four are measured before damping, so the first
     three add up to the host's rank. Pages without an index entry count as outside every host.
     """
-    with pinned_graph(edge_counts(arcs), memory=True) as graph:
-        ranks = converge(graph, start_changes(graph.vertices(), rank=RESET))
-        flows = graph.run(contributions(graph, ranks).dropna())
-    dead_ends = ranks.join(flows.df.select(F.col("src").alias("id")).distinct(), "id", "left_anti")
-    losses = _hosts(index).join(dead_ends, "id").select("host", F.lit("lost"), "rank")
-
-    between_hosts = attach_ends(flows, _hosts(index), "left").select("src_host", "dst_host", "contribution")
+    ranks, hosts = pagerank_converged(arcs), snapshot(_hosts(index))
+    numbers = number_rows(hosts.df.select("host").dropna().distinct(), ["host"], "number")
+    sites = materialize(spread_join(hosts, numbers, ["host"], "left").select("id", "number"))
+    pages = materialize(ranks.join(out_degrees(arcs), "id", "left").join(sites, "id", "left"))
+    losses = pages.where(F.col("out_degree").isNull()).select("number", F.lit("lost"), "rank")
+
+    # Each arc is shuffled as two numbers. Its amount is added last, and the names of hosts only to the totals.
+    to_hosts = spread_join(arcs.select("src", "dst").dropna(), sites.toDF("dst", "target"), ["dst"], "left")
+    flows = HotKeys.find(arcs, ["src"]).join(to_hosts.drop("dst"), pages.withColumnRenamed("id", "src"))
+    between_hosts = flows.select("number", "target", F.col("rank") / F.col("out_degree"))
     ends = both_ways(between_hosts.toDF("src", "dst", "amount"))
     stays, leaves = F.col("src").eqNullSafe(F.col("dst")), F.col("forward")
     item = F.when(stays, F.when(leaves, "kept")).when(leaves, "exported").otherwise("imported")
-    ledger = ends.select("src", item, "amount").union(losses).toDF("host", "item", "amount").dropna()
+    ledger = ends.select("src", item, "amount").union(losses).toDF("number", "item", "amount").dropna()
     items = ["kept", "exported", "lost", "imported"]
     totals = (F.sum(F.when(F.col("item") == name, F.col("amount")).otherwise(0.0)).alias(name) for name in items)
-    return ledger.groupBy("host").agg(*totals)
+    with sized_for(arcs.sparkSession, arcs.count()):
+        return materialize(ledger.groupBy("number").agg(*totals).join(numbers, "number").select("host", *items))
 
 
 def split_ranks(ranks: DataFrame, index: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
-from linkloom.operators import exact_ranks, rank_variants
+from linkloom.operators import exact_ranks, rank_variants, sites
 from linkloom.operators.packed import PACKED_ARCS
 from linkloom.operators.pagerank import pagerank_converged, rank_graph
 from linkloom.operators.propagation import ARCS_PER_TASK, PinnedGraph
@@ -44,3 +44,9 @@ def test_the_ranks_of_names_are_updated_through_numbers(spark):
     edges = frame(spark, [("a", "b"), ("a", "b"), ("a", "é"), ("b", "é")], "src string, dst string")
     old = frame(spark, [("a", 0.4), ("b", 0.15), ("gone", 1.0)], "id string, rank double")
     assert_rows(exact_ranks.update_ranks(edges, old), [("a", 0.15), ("b", 0.21375), ("é", 0.21375 * 1.85)])
+
+
+def test_the_balance_counts_repeats_dead_ends_and_unindexed_pages(spark):
+    index = frame(spark, [(1, "a.test/x"), (2, "a.test/y"), (3, "b.test/x")], "page_id long, page_name string")
+    balance = sites.rank_balance(frame(spark, [(9, 1), (1, 2), (1, 2), (1, 3)]), index)
+    assert_rows(balance, [("a.test", 0.185, 0.0925, 0.30725, 0.15), ("b.test", 0.0, 0.0, 0.228625, 0.0925)])
