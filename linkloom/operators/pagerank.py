@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph import distinct_edges, edge_counts, vertices
 from linkloom.operators.ordering import number_rows
-from linkloom.operators.packed import PackedGraph, packed_arcs, packed_graph
+from linkloom.operators.packed import PackedGraph, is_worth_packing, packed_graph, store_arcs
 from linkloom.operators.propagation import STEPS_PER_JOB, PinnedGraph, arcs_per_task, is_memory, pinned_graph, repeat
 from linkloom.operators.skew import attach_ends, spread_join
 from linkloom.runtime.scratch import Snapshot, snapshot, tidy
@@ -108,10 +108,9 @@ def _largest_unsent(scores: Sequence[str]) -> Column:
 def rank_graph(arcs: DataFrame) -> Iterator[RankGraph]:
     """Hold arcs, of which repeats count each time, ready for sending changes: packed if they are many and numeric."""
     with ExitStack() as cleanup:
-        stored = snapshot(arcs.select("src", "dst"), ends=F.count("src") + F.count("dst"))
+        stored = store_arcs(arcs)
         cleanup.callback(stored.drop)
-        is_numeric = all(kind == "bigint" for _, kind in stored.df.dtypes) and stored.metrics["ends"] == 2 * stored.rows
-        if is_numeric and stored.rows > packed_arcs(arcs.sparkSession):
+        if is_worth_packing(stored):
             yield cleanup.enter_context(packed_graph(stored))
         else:
             yield cleanup.enter_context(pinned_graph(edge_counts(stored.df), memory=True))
