@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators import ball_tasks, rank_tasks
-from linkloom.operators.propagation import arcs_per_task, cached, partition_count, run_steps
+from linkloom.operators.propagation import STEPS_PER_JOB, arcs_per_task, cached, partition_count, run_steps
 from linkloom.runtime.scratch import Snapshot, snapshot
 
 PACKED_ARCS = "spark.linkloom.packedArcs"
@@ -96,6 +96,21 @@ class PackedGraph:
         schema = ", ".join(["id long", *(f"{name} double" for name in names)])
         return self._deliver(parcels, partial(rank_tasks.report_block, cuts=self.cuts, names=names), schema)
 
+    def iterate_ranks(self, iterations: int, reset: float) -> DataFrame:
+        """The stored ``(id, rank)`` of the vertices that receive rank in the last of one or more iterations."""
+        parcels = self.blocks.mapInArrow(partial(rank_tasks.share_first_ranks, cuts=self.cuts), _PARCELS)
+        with ExitStack() as spent:
+            for done in range(1, iterations):
+                parcels = self._deliver(parcels, partial(rank_tasks.share_ranks, cuts=self.cuts, reset=reset), _PARCELS)
+                if done % STEPS_PER_JOB == 0:
+                    stored = self.run(parcels)
+                    spent.close()
+                    spent.callback(stored.drop)
+                    parcels = stored.df
+            report = partial(rank_tasks.report_block, cuts=self.cuts, names=["gained", "arrived"])
+            received = self._deliver(parcels, report, "id long, gained double, arrived double")
+            return self.run(received.select("id", (reset + (1 - reset) * F.col("arrived")).alias("rank"))).df
+
     def widen(self, balls: DataFrame, steps: int, width: int) -> DataFrame:
         """The ``balls`` ``(lane, id, members, registers, changed)`` after so many steps, and what each ``added``."""
         known = {"cuts": self.cuts, "width": width}
@@ -116,8 +131,8 @@ def _even_cuts(arcs: Snapshot, blocks: int, load: int, target_load: int) -> np.n
 
 
 @contextmanager
-def packed_graph(arcs: Snapshot, target_load: int = 0, lanes: int = 1) -> Iterator[PackedGraph]:
-    """Hold arcs between 64-bit ids ready for iteration. Repeats count each time, and no end may be null.
+def packed_graph(arcs: Snapshot, repeats: bool = True, target_load: int = 0, lanes: int = 1) -> Iterator[PackedGraph]:
+    """Hold arcs between 64-bit ids ready for iteration. No end may be null; ``repeats`` keeps repeated arcs.
 
     Where the state of a linked vertex takes as much memory as ``target_load`` arcs, blocks are made smaller for it.
     With several ``lanes``, fewer blocks keep all cores busy, so more messages combine.
@@ -128,10 +143,14 @@ def packed_graph(arcs: Snapshot, target_load: int = 0, lanes: int = 1) -> Iterat
     if lanes > 1:
         blocks = max(2, math.ceil(blocks / lanes), math.ceil(load / arcs_per_task(spark)))
     cuts = _even_cuts(arcs, blocks, load, target_load)
-    shared_degrees = dict(arcs.df.where(F.col("src").isin(cuts.tolist())).groupBy("src").count().collect())
-    drawn = arcs.df.select("src", "dst", F.hash(F.spark_partition_id(), "dst").alias("draw"))
-    parcels = drawn.mapInArrow(partial(rank_tasks.deal_arcs, cuts=cuts), _PARCELS).repartitionById(blocks, "block")
-    built = parcels.groupBy("block").applyInArrow(lambda own: rank_tasks.build_block(own, shared_degrees), _BLOCKS)
+    shared = arcs.df.where(F.col("src").isin(cuts.tolist())).select("src", "dst")
+    degrees = dict((shared if repeats else shared.distinct()).groupBy("src").count().collect())
+    # The copies of an arc must meet in one block to count once.
+    draw = F.hash(F.spark_partition_id(), "dst") if repeats else F.hash("dst")
+    deal = partial(rank_tasks.deal_arcs, cuts=cuts, repeats=repeats)
+    drawn = arcs.df.select("src", "dst", draw.alias("draw"))
+    parcels = drawn.mapInArrow(deal, _PARCELS).repartitionById(blocks, "block")
+    built = parcels.groupBy("block").applyInArrow(lambda own: rank_tasks.build_block(own, degrees, repeats), _BLOCKS)
     copies = built.withColumn("block", F.explode(F.sequence("block", F.lit(blocks * lanes - 1), F.lit(blocks))))
     with ExitStack() as cleanup:
         yield PackedGraph(cached(copies.repartitionById(blocks * lanes, "block"), blocks * lanes, cleanup), cuts, lanes)

@@ -76,7 +76,15 @@ def pagerank_fixed(
     edges: DataFrame, iterations: int = ITERATIONS, reset: float = RESET, by: Sequence[str] = ()
 ) -> DataFrame:
     """``(*by, id, rank)`` for the vertices at which a walk of ``iterations`` edges can end."""
-    with pinned_graph(distinct_edges(edges, by), by) as graph:
+    check_parameters(reset)
+    with ExitStack() as cleanup:
+        if iterations > 0 and not by and dict(edges.dtypes)["src"] == "bigint":
+            stored = store_arcs(edges)
+            cleanup.callback(stored.drop)
+            if is_worth_packing(stored):
+                return cleanup.enter_context(packed_graph(stored, repeats=False)).iterate_ranks(iterations, reset)
+            edges = stored.df
+        graph = cleanup.enter_context(pinned_graph(distinct_edges(edges, by), by))
         return iterate_ranks(graph, iterations, {"rank": reset})
 
 

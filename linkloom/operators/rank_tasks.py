@@ -79,10 +79,17 @@ def distinct(*parts: np.ndarray) -> np.ndarray:
     return np.concatenate([ids[:1], ids[1:][ids[1:] != ids[:-1]]])
 
 
-def deal_arcs(batches: Iterable[pa.RecordBatch], cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _first_copies(src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """The place of one copy of each arc, in order of ``src``, then ``dst``."""
+    keys = np.unique(src, return_inverse=True)[1] << 32 | np.unique(dst, return_inverse=True)[1]
+    order = np.argsort(keys)
+    return order[np.diff(keys[order], prepend=-1) > 0]
+
+
+def deal_arcs(batches: Iterable[pa.RecordBatch], cuts: np.ndarray, repeats: bool = True) -> Iterator[pa.RecordBatch]:
     """Send each arc ``(src, dst, draw)`` to one block of its source, and the ids of its ends to all of theirs."""
     for chunk in chunks(batches):
-        order = np.argsort(chunk[0])
+        order = np.argsort(chunk[0]) if repeats else _first_copies(*chunk[:2])
         src, dst, draw = (column[order] for column in chunk)
         first, last = np.searchsorted(cuts, src), np.searchsorted(cuts, src, "right")
         blocks = first + draw % (last - first + 1)
@@ -91,7 +98,7 @@ def deal_arcs(batches: Iterable[pa.RecordBatch], cuts: np.ndarray) -> Iterator[p
         yield as_batch([*arcs, *addressed(cuts, 0, 0, distinct(dst, src[first < last]))])
 
 
-def build_block(parcels: pa.Table, shared_degrees: dict[int, int]) -> pa.Table:
+def build_block(parcels: pa.Table, shared_degrees: dict[int, int], repeats: bool = True) -> pa.Table:
     """One row with a block's ``ids``, their ``fanouts`` here and ``degrees`` in all, and each arc's target."""
     ids, arcs = np.zeros(0, np.int64), [[np.zeros(0, np.int64)] * 2]
     for some in batched(zip(parcels["sender"].to_pylist(), parcels["data"]), 64):
@@ -101,9 +108,12 @@ def build_block(parcels: pa.Table, shared_degrees: dict[int, int]) -> pa.Table:
     arcs.clear()
     ids, order = distinct(ids, src), np.argsort(src)
     fanouts = np.diff(np.searchsorted(src[order], ids, "right"), prepend=0)
+    targets, places = np.unique(dst[order], return_inverse=True)
+    if not repeats:
+        pairs = distinct(np.repeat(np.arange(len(ids)), fanouts) << 32 | places)
+        fanouts, places = np.bincount(pairs >> 32, minlength=len(ids)), pairs & 0xFFFFFFFF
     degrees, shared = fanouts.copy(), np.flatnonzero(np.isin(ids, list(shared_degrees), kind="sort"))
     degrees[shared] = [shared_degrees[vertex] for vertex in ids[shared].tolist()]
-    targets, places = np.unique(dst[order], return_inverse=True)
     arrays = {"ids": ids, "fanouts": fanouts, "degrees": degrees, "targets": targets, "places": places.astype(np.int32)}
     return pa.table({"block": parcels["block"][:1]} | {name: [array.tobytes()] for name, array in arrays.items()})
 
@@ -119,9 +129,14 @@ def reported(block: pa.Table | pa.RecordBatch, cuts: np.ndarray) -> np.ndarray:
     return ids > cuts[number - 1] if number else np.ones(len(ids), bool)
 
 
+def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks of the batches, one at a time."""
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
 def list_vertices(batches: Iterable[pa.RecordBatch], cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Each ``id`` of the blocks once."""
-    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+    for block in each_block(batches):
         yield pa.record_batch({"id": array_of(block, "ids")[reported(block, cuts)]})
 
 
@@ -143,26 +158,47 @@ def _received(parcels: pa.Table, ids: np.ndarray, score: int) -> np.ndarray:
     return sums
 
 
+def _shared_out(
+    block: pa.Table, cuts: np.ndarray, score: int, amounts: np.ndarray, sends: np.ndarray
+) -> Iterator[Parcel]:
+    """The amounts of the vertices marked in ``sends``, split evenly over their arcs and added up by target."""
+    fanouts, targets = array_of(block, "fanouts"), array_of(block, "targets")
+    if (sends := sends & (fanouts > 0)).any():
+        shares = np.repeat(amounts[sends] / array_of(block, "degrees")[sends], fanouts[sends])
+        totals = np.bincount(array_of(block, "places", np.int32)[np.repeat(sends, fanouts)], shares, len(targets))
+        reached = np.flatnonzero(totals != 0)
+        yield from addressed(cuts, block["block"][0].as_py(), score, targets[reached], totals[reached])
+
+
 def step_block(
     parcels: pa.Table, block: pa.Table, cuts: np.ndarray, tolerance: float, damping: float, is_first: bool
 ) -> pa.Table:
     """Send on the arrivals that exceed ``tolerance``. Those of a first step are given, not gained."""
     sent: list[Parcel] = []
     for score in set(parcels["score"].to_pylist()) if len(block) else ():
-        number, ids, targets = block["block"][0].as_py(), array_of(block, "ids"), array_of(block, "targets")
+        number, ids = block["block"][0].as_py(), array_of(block, "ids")
         arrived, gained = _received(parcels, ids, score)
         if not is_first and len(reached := np.flatnonzero(gained + arrived != 0)):
             sent.append((number, _GAINS, score, pack(ids[reached], (gained + arrived)[reached])))
-        fanouts = array_of(block, "fanouts")
-        sends = (np.abs(arrived) > tolerance) & (fanouts > 0)
-        if sends.any():
-            shares = np.repeat(damping * arrived[sends] / array_of(block, "degrees")[sends], fanouts[sends])
-            totals = np.bincount(array_of(block, "places", np.int32)[np.repeat(sends, fanouts)], shares, len(targets))
-            reached = np.flatnonzero(totals != 0)
-            sent += addressed(cuts, number, score, targets[reached], totals[reached])
+        sent += _shared_out(block, cuts, score, damping * arrived, np.abs(arrived) > tolerance)
     return pa.Table.from_batches([as_batch(sent)])
 
 
+def share_first_ranks(batches: Iterable[pa.RecordBatch], cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Send a rank of 1 from every source of the blocks."""
+    for block in each_block(batches):
+        ranks = np.ones(len(array_of(block, "ids")))
+        yield as_batch(_shared_out(block, cuts, 0, ranks, ranks > 0))
+
+
+def share_ranks(parcels: pa.Table, block: pa.Table, cuts: np.ndarray, reset: float) -> pa.Table:
+    """Send on the whole new rank of each vertex at which something has arrived."""
+    if not len(parcels):
+        return parcels
+    arrived = _received(parcels, array_of(block, "ids"), 0)[0]
+    return pa.Table.from_batches([as_batch(_shared_out(block, cuts, 0, reset + (1 - reset) * arrived, arrived > 0))])
+
+
 def report_block(parcels: pa.Table, block: pa.Table, cuts: np.ndarray, names: Sequence[str]) -> pa.Table:
     """The ``id`` of each vertex that was reached, then per score its gain and its last arrival, under ``names``."""
     if not len(block) or not len(parcels):

@@ -7,7 +7,7 @@ import pytest
 
 from linkloom.operators import exact_ranks, rank_variants, sites
 from linkloom.operators.packed import PACKED_ARCS
-from linkloom.operators.pagerank import pagerank_converged, rank_graph
+from linkloom.operators.pagerank import pagerank_converged, pagerank_fixed, rank_graph
 from linkloom.operators.propagation import ARCS_PER_TASK, PinnedGraph
 from linkloom.runtime.session import sql_settings
 from tests import brute_force
@@ -34,6 +34,13 @@ def test_a_source_that_is_split_over_blocks_changes_no_rank(spark):
     assert_rows(ranks, brute_force.converged_ranks(arcs, 1e-4, 0.3).items())
 
 
+@pytest.mark.parametrize("iterations", [1, 14])
+def test_fixed_rounds_count_repeats_once_and_drop_unreached_vertices(spark, iterations):
+    arcs = random_graph(1) + [(7, no) for no in range(100)] * 3 + [(no, no + 1) for no in range(200, 220)]
+    ranks = pagerank_fixed(frame(spark, arcs).repartition(3), iterations)
+    assert_rows(ranks, brute_force.fixed_ranks(arcs, iterations).items())
+
+
 def test_topics_travel_apart(spark):
     seeds = frame(spark, [(1, ["a"]), (2, ["a", "c"]), (3, []), (9, ["b"])], "id long, topics array<string>")
     ranks = rank_variants.personalized_ranks(frame(spark, [(1, 2), (2, 3)]), seeds, "abc", tolerance=0.14)
