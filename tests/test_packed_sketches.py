@@ -41,6 +41,13 @@ def test_large_balls_keep_their_error_bound(spark, packed):
     assert estimated == pytest.approx(_centralities(_web()), rel=0.1, abs=0)
 
 
+@pytest.mark.parametrize("edges, tolerance", [([(1, 2), (1, 2), (2, 3), (4, 4)], 1e-9), (_web(), 0.05)])
+def test_pairs_are_counted_for_every_number_of_hops(spark, packed, edges, tolerance):
+    totals = [float(sum(sizes.values())) for sizes in brute_force.ball_sizes(edges)]
+    expected = [(hops, totals[min(hops, len(totals) - 1)]) for hops in range(1, 6)]
+    assert_rows(sketches.distance_distribution(frame(spark, edges), 5), expected, tolerance)
+
+
 def test_a_dead_end_that_grows_at_the_end_of_a_phase_keeps_its_row(spark):
     edges = [(no, no + 1) for no in range(24)]
     assert_rows(sketches.harmonic_centrality(frame(spark, edges)), _centralities(edges).items())
