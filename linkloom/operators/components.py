@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark import cloudpickle
@@ -10,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators import stars
-from linkloom.operators.floods import lowest_labels
+from linkloom.operators.floods import lowest_labels, lowest_packed_labels
 from linkloom.operators.graph import both_ways, distinct_edges, drop_self_links, neighbor_pairs, vertices
+from linkloom.operators.packed import PackedGraph, is_worth_packing, packed_graph, store_arcs
 from linkloom.operators.skew import attach_ends, hot_key_rows, spread_join
 from linkloom.runtime.scratch import Snapshot, materialize, snapshot, tidy
 
@@ -81,15 +85,90 @@ def _best_connected(ways: DataFrame) -> int:
     return ways.orderBy(F.desc("ways"), "id").first().id
 
 
-def _flood_both_ways(edges: DataFrame, start: DataFrame) -> DataFrame:
-    """``(id, up, down)``: the lowest label of ``start`` that reaches a vertex, and the lowest that it reaches."""
-    each_way = start.select(F.explode(F.lit([True, False])).alias("forward"), "id", "label")
-    up, down = (F.min(F.when(F.col("forward") == way, F.col("label"))) for way in (True, False))
-    flooded = lowest_labels(both_ways(edges), each_way, by=["forward"])
-    return flooded.groupBy("id").agg(up.alias("up"), down.alias("down"))
+@dataclass(frozen=True)
+class _RowSearch:
+    """Searches of a graph whose distinct ``edges`` are a table of rows."""
+
+    edges: Snapshot
+
+    def vertices(self) -> DataFrame:
+        return vertices(self.edges.df)
+
+    def ways_through(self) -> DataFrame:
+        return _ways_through(drop_self_links(self.edges.df))
+
+    def attach_ends(self, labels: DataFrame) -> DataFrame:
+        return attach_ends(self.edges, labels)
+
+    def flood(self, start: DataFrame) -> DataFrame:
+        each_way = start.select(F.explode(F.lit([True, False])).alias("forward"), "id", "label")
+        return lowest_labels(both_ways(self.edges.df), each_way, by=["forward"])
+
+
+@dataclass(frozen=True)
+class _PackedSearch:
+    """The same searches of a large graph, which is packed once in each direction and then never shuffled."""
+
+    forward: PackedGraph
+    backward: PackedGraph
+
+    def vertices(self) -> DataFrame:
+        return self.forward.vertices()
+
+    def ways_through(self) -> DataFrame:
+        degrees = self.forward.out_degrees().union(self.backward.out_degrees())
+        return degrees.groupBy("id").agg(F.product("degree").alias("ways"))
 
+    def attach_ends(self, labels: DataFrame) -> DataFrame:
+        return self.forward.attach_ends(labels)
 
-def _strong_labels(edges: DataFrame) -> DataFrame:
+    def flood(self, start: DataFrame) -> DataFrame:
+        up, down = (lowest_packed_labels(graph, start) for graph in (self.forward, self.backward))
+        return up.withColumn("forward", F.lit(True)).union(down.withColumn("forward", F.lit(False)))
+
+
+_Search = _RowSearch | _PackedSearch
+
+
+@contextmanager
+def _search(arcs: Snapshot, are_distinct: bool = True) -> Iterator[_Search]:
+    """Hold the arcs of :func:`store_arcs` ready for searches in both directions."""
+    if not is_worth_packing(arcs):
+        yield _RowSearch(arcs if are_distinct else snapshot(distinct_edges(arcs.df)))
+        return
+    turned = arcs.renamed("dst", "src")
+    with packed_graph(arcs, repeats=False) as forward, packed_graph(turned, repeats=False) as backward:
+        yield _PackedSearch(forward, backward)
+
+
+def _flood_both_ways(graph: _Search, start: DataFrame) -> DataFrame:
+    """``(id, up, down)``: the lowest label of ``start`` that reaches a vertex, and the lowest that it reaches."""
+    up, down = (F.min(F.when(F.col("forward") == way, F.col("label"))) for way in (True, False))
+    return graph.flood(start).groupBy("id").agg(up.alias("up"), down.alias("down"))
+
+
+def _split(graph: _Search, is_first: bool) -> tuple[DataFrame, Snapshot]:
+    """One pass of :func:`_strong_labels`: the labels that it finds, and the edges that may lie on other cycles."""
+    ways = snapshot(graph.ways_through())
+    if not ways.rows:
+        nothing = ways.df.select("id", F.col("id").alias("label"))
+        return nothing, store_arcs(nothing.toDF("src", "dst"))
+    pivot = F.lit(_best_connected(ways.df)).cast("long")
+    # Hashing one 64-bit value is a bijection, so priorities are unique. The pivot gets the lowest.
+    priority = F.xxhash64(pivot, "id").bitwiseXOR(F.xxhash64(pivot, pivot)).bitwiseXOR(_LEAST_LONG)
+    senders = ways.df.where(F.col("id") == pivot) if is_first else ways.df
+    flooded = _flood_both_ways(graph, senders.withColumn("label", priority))
+    learned = snapshot(ways.df.join(flooded, "id", "left"))
+    done = F.coalesce(F.col("up") == F.col("down"), F.lit(False))
+    roots = learned.df.where(done & (F.col("up") == priority)).select("up", F.col("id").alias("label"))
+    found = spread_join(learned, roots, ["up"]).where(done).select("id", "label")
+    # Only the first pass leaves labels out, and its one priority is not 0.
+    open_vertices = learned.df.where(~done & (F.col("ways") > 0)).select("id", "up", "down").fillna(0, ["up", "down"])
+    inside = graph.attach_ends(open_vertices).where("src_up = dst_up AND src_down = dst_down")
+    return found, _without_loose_ends(drop_self_links(inside))
+
+
+def _strong_labels(graph: _Search) -> DataFrame:
     """``(id, label)`` for at least the vertices on cycles; the label is an id in the same component.
 
     Each vertex learns the lowest priority that reaches it and the lowest that it reaches. Where both
@@ -97,31 +176,23 @@ def _strong_labels(edges: DataFrame) -> DataFrame:
     cycle and are dropped, which splits the rest into ever smaller pieces that advance together.
     The first pass only takes out the giant component, for which one sender is enough.
     """
-    remaining = snapshot(drop_self_links(edges))
-    found, is_first = remaining.df.limit(0).toDF("id", "label"), True
+    found, remaining = _split(graph, is_first=True)
     while remaining.rows:
-        ways = materialize(_ways_through(remaining.df))
-        pivot = F.lit(_best_connected(ways)).cast("long")
-        # Hashing one 64-bit value is a bijection, so priorities are unique. The pivot gets the lowest.
-        priority = F.xxhash64(pivot, "id").bitwiseXOR(F.xxhash64(pivot, pivot)).bitwiseXOR(_LEAST_LONG)
-        senders = ways.where(F.col("id") == pivot) if is_first else ways
-        flooded = _flood_both_ways(remaining.df, senders.withColumn("label", priority))
-        learned = snapshot(ways.select("id").join(flooded, "id", "left"))
-        done = F.coalesce(F.col("up") == F.col("down"), F.lit(False))
-        roots = learned.df.where(done & (F.col("up") == priority)).select("up", F.col("id").alias("label"))
-        found = found.union(spread_join(learned, roots, ["up"]).where(done).select("id", "label"))
-        open_vertices = learned.df.where(~done).select("id", F.struct("up", "down").alias("piece"))
-        inside = attach_ends(remaining, open_vertices).where(F.col("src_piece") == F.col("dst_piece"))
-        remaining, is_first = _without_loose_ends(inside.select("src", "dst")), False
+        with _search(remaining) as rest:
+            labels, remaining = _split(rest, is_first=False)
+        found = found.union(labels)
     return found
 
 
 def _without_loose_ends(edges: DataFrame) -> Snapshot:
-    """Drop the edges at vertices that lack in-links or out-links, for as long as that pays."""
-    remaining = snapshot(edges)
-    while remaining.rows:
+    """Drop the edges at vertices that lack in-links or out-links, for as long as that pays.
+
+    It does not while the edges are many: another pass over packed blocks costs less than joining them as rows.
+    """
+    remaining = store_arcs(edges)
+    while remaining.rows and not is_worth_packing(remaining):
         passable = _ways_through(remaining.df).where(F.col("ways") > 0).select("id")
-        previous, remaining = remaining, snapshot(attach_ends(remaining, passable).select("src", "dst"))
+        previous, remaining = remaining, store_arcs(attach_ends(remaining, passable))
         previous.drop()
         if remaining.rows > 0.8 * previous.rows:
             break
@@ -134,21 +205,21 @@ def strong_components(arcs: DataFrame) -> DataFrame:
 
     A trap is a component that has an arc inside it and none that leaves it.
     """
-    edges = snapshot(distinct_edges(arcs))
-    components = snapshot(_name_groups(_label_all(vertices(edges.df), _strong_labels(edges.df))))
-    traps = (
-        attach_ends(edges, components.df.select("id", "component"))
-        .groupBy(F.col("src_component").alias("component"))
-        .agg(F.bool_and(F.col("src_component") == F.col("dst_component")).alias("is_trap"))
-    )
+    with _search(store_arcs(arcs), are_distinct=False) as graph:
+        components = snapshot(_name_groups(_label_all(graph.vertices(), _strong_labels(graph))))
+        traps = materialize(
+            graph.attach_ends(components.df.select("id", "component"))
+            .groupBy(F.col("src_component").alias("component"))
+            .agg(F.bool_and(F.col("src_component") == F.col("dst_component")).alias("is_trap"))
+        )
     marked = spread_join(components, traps, ["component"], "left").fillna(False, "is_trap")
     return marked.select("id", "component", "component_size", "is_trap")
 
 
-def _regions_around(edges: DataFrame, pieces: DataFrame, pivot: int) -> DataFrame:
+def _regions_around(graph: _Search, pieces: DataFrame, pivot: int) -> DataFrame:
     """The bow tie whose core is the strong component of ``pivot``; ``pieces`` are the weak components."""
     origin = pieces.where(F.col("id") == pivot)
-    reached = _flood_both_ways(edges, origin.select("id", F.lit(0).alias("label")))
+    reached = _flood_both_ways(graph, origin.select("id", F.lit(0).alias("label")))
     is_reached, reaches = F.col("up").isNotNull(), F.col("down").isNotNull()
     region = (
         F.when(is_reached & reaches, "core")
@@ -167,14 +238,15 @@ def bow_tie_regions(arcs: DataFrame) -> DataFrame:
     Every other component lies within one region. So if the core around the best connected vertex
     outnumbers each other region it is the largest, and only otherwise are all components computed.
     """
-    edges = snapshot(distinct_edges(arcs))
+    edges = store_arcs(distinct_edges(arcs))
     if not edges.rows:
         return vertices(edges.df).withColumn("region", F.lit("core"))
     pieces = materialize(weak_components(arcs))
-    regions = _regions_around(edges.df, pieces, _best_connected(_ways_through(edges.df)))
-    sizes = dict(regions.groupBy("region").count().collect())
-    core = sizes.pop("core")
-    if all(size < core for size in sizes.values()):
-        return regions
-    largest = strong_components(edges.df).orderBy(F.desc("component_size"), "component").first()
-    return _regions_around(edges.df, pieces, largest.component)
+    with _search(edges) as graph:
+        regions = _regions_around(graph, pieces, _best_connected(_ways_through(edges.df)))
+        sizes = dict(regions.groupBy("region").count().collect())
+        core = sizes.pop("core")
+        if all(size < core for size in sizes.values()):
+            return regions
+        largest = strong_components(edges.df).orderBy(F.desc("component_size"), "component").first()
+        return _regions_around(graph, pieces, largest.component)

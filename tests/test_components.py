@@ -1,5 +1,7 @@
 """Components, distances and the bow tie against direct searches."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,8 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from linkloom.operators import components, floods
+from linkloom.operators.packed import PACKED_ARCS, packed_graph, store_arcs
+from linkloom.operators.propagation import PinnedGraph
 from linkloom.operators.stars import star_batches
 from linkloom.plans import structure
+from linkloom.runtime.session import sql_settings
 from tests import brute_force
 from tests.helpers import assert_rows, frame, random_graph
 
@@ -69,6 +74,22 @@ def test_the_core_need_not_hold_the_best_connected_vertex(spark, arcs):
     assert_rows(components.bow_tie_regions(frame(spark, arcs)), brute_force.bow_tie(arcs).items())
 
 
+def test_large_graphs_are_searched_without_sending_labels_as_rows(spark):
+    hub = [(7, no) for no in range(100, 300)] + [(-(2**63), 7), (3, 2**63 - 1), (2**63 - 1, 7)]
+    arcs = random_graph(4, vertices=30, arcs=25) + RING + RING + CHAINED_PAIRS[:6] + LONERS + [(20, 30)] + hub
+    with sql_settings(spark, {PACKED_ARCS: 0}), patch.object(PinnedGraph, "send", side_effect=AssertionError):
+        assert_rows(components.strong_components(frame(spark, arcs)), _strong_rows(arcs))
+        tie = RING + LONERS + [(0, 1), (1, 30)]
+        assert_rows(components.bow_tie_regions(frame(spark, tie)), brute_force.bow_tie(tie).items())
+
+
+def test_a_packed_flood_finishes_a_chain_that_changes_block_at_every_link(spark):
+    chain = [no * (-1) ** no for no in range(1, 51)]
+    with packed_graph(store_arcs(frame(spark, [*zip(chain, chain[1:]), (99, -1)]))) as graph:
+        found = floods.lowest_packed_labels(graph, frame(spark, [(-1, 3), (chain[45], 5)], "id long, label long"))
+    assert_rows(found, [(vertex, 3) for vertex in chain])
+
+
 def test_distances_run_to_any_depth(spark):
     found = floods.distances(frame(spark, RING + LONERS), frame(spark, [(1,), (99,)], "id long"))
     assert_rows(found, [(no, no - 1) for no in range(1, 21)] + [(99, 0)])
